@@ -18,15 +18,14 @@ _PARSED = "_parsed"
 _END_MARK = "end of document"
 _SIMPLE_PATH = re.compile(r"\$(\.[^.\[\]*]+|\[[0-9]{1,9}\])*")
 
-# A value that may have been a number, a number that VARIANT spells differently (1.50, 1e3, -0,
-# over 38 digits), and the text up to and including the next number outside a string.
-_NUMERIC = r"^-?([\d.]+(E-?\d+)?|Infinity)\z"
-_RESPELLED = r"(\.\d*0|\d[eE][+-]?\d+|-0|[\d.]{38})\s*[,\]}]"
+# A number that VARIANT would spell differently: 1.50, 1e3, -0, or one of over 38 digits.
+_VALUE_END = r"(?=\s*+[,\]}])"
+_RESPELLED = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})(-0|[-\d]+\.\d*0\b|[-.\d]+[eE]|[-.\d]{{38}})"
+# The text up to the next number outside a string, and that number.
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
-# A member name with its colon, or else a well-formed string value between its two quotes.
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER}){_VALUE_END}'
+# Two of the code points that Unicode reserves for a program's internal use.
+_SHIELD = "﷐﷯"
 
 
 def with_document(frame: DataFrame, text: ColumnOrName, name: str, schema: str) -> DataFrame:
@@ -46,8 +45,11 @@ def with_fields(frame: DataFrame, fields: dict[str, str], text: str = "resource_
     A field is null if it is absent or JSON null, if the document is invalid, or if its path
     consists of anything but ``.member`` and ``[index]`` steps.
     """
-    columns = {name: _field(F.col(text), path) for name, path in fields.items()}
-    return _parse(frame, text).withColumns(columns).drop(_PARSED)
+    # In the few documents that need it, numbers pass through the parser as shielded strings.
+    shielded = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
+    source = F.when(F.col(text).rlike(_RESPELLED), shielded).otherwise(F.col(text))
+    columns = {name: _field(path) for name, path in fields.items()}
+    return _parse(frame, source).withColumns(columns).drop(_PARSED)
 
 
 def member(value: ColumnOrName, path: str, data_type: str = "string") -> Column:
@@ -70,12 +72,6 @@ def canonical_json(value: ColumnOrName) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
-def skeleton(text: ColumnOrName) -> Column:
-    """JSON text with every string value emptied and every number 0. Invalid text stays invalid."""
-    without_strings = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
-    return F.regexp_replace(without_strings, _NEXT_NUMBER, "$1 0 ")
-
-
 def _parse(frame: DataFrame, text: ColumnOrName) -> DataFrame:
     # The parser ignores whatever follows the first value. Inside an array that ends in a mark,
     # trailing text either breaks the syntax or displaces the mark.
@@ -84,11 +80,8 @@ def _parse(frame: DataFrame, text: ColumnOrName) -> DataFrame:
     return frame.withColumn(_PARSED, enclosed).withColumn(_PARSED, whole)
 
 
-def _field(text: Column, path: str) -> Column:
+def _field(path: str) -> Column:
     if not _SIMPLE_PATH.fullmatch(path):
         return F.lit(None).cast("string")
     value = member(_PARSED, f"$[0]{path[1:]}")
-    as_written = F.get_json_object(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), path)
-    # Nested, so that only numbers pay for the search and only odd ones for the second parse.
-    original = F.when(value.rlike(_NUMERIC), F.when(text.rlike(_RESPELLED), as_written))
-    return F.coalesce(original, value)
+    return F.regexp_replace(value, f'"?{_SHIELD}({_NUMBER}){_SHIELD}"?', "$1")

@@ -3,56 +3,65 @@
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import skeleton, with_document
+_LEAF = ["resource_type", "json_path", "value_type"]
 
 
 def schema_drift(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per type, leaf path and value type: the stored and the staged rows that have it.
-
-    Documents of one structure differ only in their values. These are blanked first and equal
-    structures counted, so that Python walks each structure once rather than each row.
-    """
-
-    def shapes(rows: DataFrame, stored: bool) -> DataFrame:
-        shape = skeleton("resource_json").alias("shape")
-        return rows.select("resource_type", shape, F.lit(stored).alias("stored"))
-
-    counted = (
-        shapes(history, True)
-        .union(shapes(staged, False))
-        .groupBy("resource_type", "shape")
-        .agg(F.count_if("stored").alias("stored"), F.count_if(~F.col("stored")).alias("staged"))
-    )
-    checked = with_document(counted, "shape", "object", "struct<>")
-    leaves = _leaves(F.when(F.isnotnull("object"), F.col("shape")).otherwise("{}"))
+    """Per type, leaf path and value type: the stored and the staged rows that have it."""
+    stored = leaf_counts(history).withColumnRenamed("documents", "stored_rows")
+    delivered = leaf_counts(staged).withColumnRenamed("documents", "staged_rows")
     totals = (
-        checked.select("resource_type", "stored", "staged", F.inline(leaves))
-        .groupBy("resource_type", "json_path", "value_type")
-        .agg(F.sum("stored").alias("stored_rows"), F.sum("staged").alias("staged_rows"))
+        stored.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*_LEAF)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("stored_rows", "staged_rows")))
     )
     drift = F.when(F.col("stored_rows") == 0, "new").when(F.col("staged_rows") == 0, "gone")
     return totals.withColumn("drift", drift.otherwise("shared"))
 
 
-def _leaves(document: Column) -> Column:
-    """The distinct paths and types of a document's leaves. No built-in recurses to any depth."""
+def leaf_counts(resources: DataFrame) -> DataFrame:
+    """Each task's count of the ``documents`` that have a leaf, to be summed by the caller.
+
+    No built-in descends to any depth, so Python walks the documents; only counts are shuffled. The
+    task function is a closure, so executors need not have this package.
+    """
     words = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
-    @F.udf("array<struct<json_path: string, value_type: string>>", useArrow=True)
-    def walk(text):
-        found, pending = set(), [("$", json.loads(text))]
-        while pending:
-            path, value = pending.pop()
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def leaves(decoder: json.JSONDecoder, text: str) -> set[tuple[str, str]]:
+        try:
+            document = decoder.decode(text)
+        except (ValueError, RecursionError):
+            return set()
+        found, pending = set(), [("$", document)] if isinstance(document, dict) else []
+        for path, value in pending:
             if isinstance(value, dict):
-                pending.extend((f"{path}.{name}", child) for name, child in value.items())
+                pending += [(f"{path}.{name}", child) for name, child in value.items()]
             elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
+                pending += [(f"{path}[]", child) for child in value]
             else:
                 found.add((path, words[type(value)]))
-        return sorted(found)
+        return found
 
-    return walk(document)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder, by_type = json.JSONDecoder(parse_constant=refuse), defaultdict(Counter)
+        for batch in batches:
+            for resource_type, text in zip(*batch.to_pydict().values()):
+                by_type[resource_type].update(leaves(decoder, text))
+        rows = [(kind, *leaf, n) for kind, counts in by_type.items() for leaf, n in counts.items()]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), names=[*_LEAF, "documents"])
+
+    documents = resources.select("resource_type", "resource_json").dropna()
+    return documents.mapInArrow(
+        count, "resource_type string, json_path string, value_type string, documents bigint"
+    )

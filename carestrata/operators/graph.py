@@ -5,17 +5,11 @@ Each pass is written to shared storage, which cuts the lineage and survives the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.keyed import lookup
-from carestrata.sources.scratch import materialize
-
-
-def _store_and_count(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(frame.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"]
+from carestrata.sources.scratch import materialize, materialize_counting
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -42,7 +36,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("on.hops")).alias("hops"),
             F.coalesce("on.done", F.lit(True)).alias("done"),
         )
-        walks, left = _store_and_count(jumped.union(walks.where("done")), ~F.col("done"))
+        walks, left = materialize_counting(jumped.union(walks.where("done")), ~F.col("done"))
         if left == unfinished:
             break
         unfinished = left
@@ -62,8 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(ordered.where(F.col("high") != F.col("low")))
     moved = True
     while moved:
-        edges, moved_up = _store_and_count(_large_star(edges), F.col("moved"))
-        edges, moved_down = _store_and_count(_small_star(edges), F.col("moved"))
+        edges, moved_up = materialize_counting(_large_star(edges), F.col("moved"))
+        edges, moved_down = materialize_counting(_small_star(edges), F.col("moved"))
         moved = moved_up or moved_down
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

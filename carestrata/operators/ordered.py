@@ -13,17 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from carestrata.functions.text import ColumnOrName, as_column
+from carestrata.sources.scratch import materialize, materialize_counting
 
 MIN_SLICE_ROWS = 20_000
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the input.
 MAX_SLICES = 8_192
 _SAMPLES_PER_SLICE = 16
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -128,15 +126,17 @@ class Ordering:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), list(order)
         self._key, self._place = F.struct(*keys), F.struct(*order)
-        self._cuts = self._find_cuts(rows.select(self._key.alias("key"), self._place.alias("at")))
+        self._point = F.struct(self._key.alias("_key"), self._place.alias("_place"))
+        self._cuts, self._cut_count = self._find_cuts(rows)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-        if self._cuts is None:
+        if not self._cut_count:
             return self._windowed(rows, self._keys, measures)
 
-        sliced = rows.withColumn("_slice", self._slice_number())
+        # Stored, because the window and the summaries both read it.
+        sliced = materialize(self._with_slice(rows))
         windowed = self._windowed(sliced, [*self._keys, "_slice"], measures)
         corrections = F.broadcast(self._corrections(sliced, measures))
         corrected = {
@@ -156,43 +156,38 @@ class Ordering:
         window = Window.partitionBy(*partition).orderBy(*self._order)
         return rows.withColumns({name: m.within(name, window) for name, m in measures.items()})
 
-    @staticmethod
-    def _find_cuts(places: DataFrame) -> Column | None:
-        """A constant sorted array of cut points, or None if every key fits one slice."""
-        total = places.count()
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+        """The points at which oversized keys are cut, and their number: up to ``MAX_SLICES``."""
+        total = rows.count()
         slice_rows = max(MIN_SLICE_ROWS, total // MAX_SLICES)
         if total < 2 * slice_rows:
-            return None
+            return None, 0
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("at"))
-        cuts = (
-            places.sample(stride / slice_rows, seed=0)
+        rank = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
+        return materialize_counting(
+            rows.sample(stride / slice_rows, seed=0)
+            .select(self._key.alias("_key"), self._place.alias("_place"))
             .withColumn("rank", rank)
             .where(F.col("rank") % stride == 0)
-            .agg(F.to_json(F.sort_array(F.collect_set(F.struct("key", "at"))), _EXACT_TIMES))
-            .first()[0]
         )
-        if cuts == "[]":
-            return None
-        return F.from_json(F.lit(cuts), ArrayType(places.schema), _EXACT_TIMES)
-
-    def _slice_number(self) -> Column:
-        """The number of cut points up to the row, found by binary search."""
-        row = F.struct(self._key.alias("key"), self._place.alias("at"))
-        steps = [2**power for power in range(MAX_SLICES.bit_length(), -1, -1)]
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, passed + step - 1) <= row
-            return F.when(reached, passed + step).otherwise(passed)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cut points up to the row, found by binary search.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        Each step is a projection of its own, as a loop in a lambda would not be compiled.
+        """
+        cuts = self._cuts.agg(F.sort_array(F.collect_list(F.struct("_key", "_place")))).scalar()
+        rows, passed = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+        for power in reversed(range(self._cut_count.bit_length())):
+            reached = F.get(cuts, passed + (2**power - 1)) <= self._point
+            rows = rows.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
+        return rows
 
     def _corrections(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a cut key takes over from the others: at most two rows per cut."""
-        cut_keys = sliced.sparkSession.range(1).select(F.explode(self._cuts["key"]).alias("_key"))
         summaries = (
             sliced.withColumn("_key", self._key)
-            .join(F.broadcast(cut_keys), "_key", "left_semi")
+            .join(F.broadcast(self._cuts), "_key", "left_semi")
             .groupBy("_key", "_slice")
             .agg(*(m.summary(name, self._place).alias(name) for name, m in measures.items()))
         )

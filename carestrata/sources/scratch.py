@@ -6,7 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.sources.folders import Folder, TemporaryFolder
 
@@ -30,6 +31,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _through(scratch_folder(frame.sparkSession), frame)
 
 
+def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and count in the same pass the rows, or those that meet a condition."""
+    seen = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return materialize(frame.observe(seen, count.alias("rows"))), seen.get["rows"]
+
+
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed at the end of the block."""
