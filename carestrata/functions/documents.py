@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from carestrata.functions.text import ColumnOrName
 
 _PARSED = "_parsed"
+_SHIELDED = "_shielded"
 _END_MARK = "end of document"
 _SIMPLE_PATH = re.compile(r"\$(\.[^.\[\]*]+|\[[0-9]{1,9}\])*")
 
 # A number that VARIANT would spell differently: 1.50, 1e3, -0, or one of over 38 digits.
 _VALUE_END = r"(?=\s*+[,\]}])"
-_RESPELLED = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})(-0|[-\d]+\.\d*0\b|[-.\d]+[eE]|[-.\d]{{38}})"
+_BEFORE_NUMBER = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})"
+_RESPELLED = rf"{_BEFORE_NUMBER}(-0|[-\d]+\.\d*0\b|[-.\d]+[eE]|[-.\d]{{38}})"
 # The text up to the next number outside a string, and that number.
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER}){_VALUE_END}'
 # Two of the code points that Unicode reserves for a program's internal use.
-_SHIELD = "﷐﷯"
+_SHIELD = chr(0xFDD0) + chr(0xFDEF)
 
 
 def with_document(frame: DataFrame, text: ColumnOrName, name: str, schema: str) -> DataFrame:
@@ -38,18 +40,33 @@ def with_document(frame: DataFrame, text: ColumnOrName, name: str, schema: str)
     return _parse(frame, text).withColumn(name, document).drop(_PARSED)
 
 
-def with_fields(frame: DataFrame, fields: dict[str, str], text: str = "resource_json") -> DataFrame:
-    """Add one text column per ``name: JSON path``, parsing each document once.
+def with_fields(frame: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Add the ``field`` of ``resource_json`` for each ``name: JSON path``."""
+    return extract(frame, {name: field(path) for name, path in paths.items()})
+
+
+def extract(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are built from ``field``, parsing each ``resource_json`` once."""
+    text = F.col("resource_json")
+    # In the few documents that need it, numbers pass through the parser as shielded strings.
+    shielded = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
+    source = F.when(F.col(_SHIELDED), shielded).otherwise(text)
+    parsed = _parse(frame.withColumn(_SHIELDED, text.rlike(_RESPELLED)), source)
+    return parsed.withColumns(columns).drop(_PARSED, _SHIELDED)
+
+
+def field(path: str) -> Column:
+    """The text at a JSON path, for use in ``extract``.
 
     Strings come unquoted, numbers and booleans as written, objects and arrays as compact JSON.
     A field is null if it is absent or JSON null, if the document is invalid, or if its path
     consists of anything but ``.member`` and ``[index]`` steps.
     """
-    # In the few documents that need it, numbers pass through the parser as shielded strings.
-    shielded = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
-    source = F.when(F.col(text).rlike(_RESPELLED), shielded).otherwise(F.col(text))
-    columns = {name: _field(path) for name, path in fields.items()}
-    return _parse(frame, source).withColumns(columns).drop(_PARSED)
+    if not _SIMPLE_PATH.fullmatch(path):
+        return F.lit(None).cast("string")
+    value = member(_PARSED, f"$[0]{path[1:]}")
+    unshielded = F.regexp_replace(value, f'"?{_SHIELD}({_NUMBER}){_SHIELD}"?', "$1")
+    return F.when(F.col(_SHIELDED), unshielded).otherwise(value)
 
 
 def member(value: ColumnOrName, path: str, data_type: str = "string") -> Column:
@@ -78,10 +95,3 @@ def _parse(frame: DataFrame, text: ColumnOrName) -> DataFrame:
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     whole = F.when(member(_PARSED, "$[1]") == _END_MARK, F.col(_PARSED))
     return frame.withColumn(_PARSED, enclosed).withColumn(_PARSED, whole)
-
-
-def _field(path: str) -> Column:
-    if not _SIMPLE_PATH.fullmatch(path):
-        return F.lit(None).cast("string")
-    value = member(_PARSED, f"$[0]{path[1:]}")
-    return F.regexp_replace(value, f'"?{_SHIELD}({_NUMBER}){_SHIELD}"?', "$1")

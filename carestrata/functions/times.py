@@ -27,7 +27,8 @@ def instant(text: ColumnOrName) -> Column:
     first_missing = F.least(F.length(text) + 1, F.lit(len(_PERIOD_START)))
     completed = F.concat(text, F.substr(F.lit(_PERIOD_START), first_missing))
     zoned = F.when(text.rlike(_WITH_ZONE), text).when(text.rlike(_WITHOUT_ZONE), completed)
-    return zoned.try_cast("timestamp")
+    # Unlike try_cast, this does not build and catch an error for every impossible date.
+    return F.try_to_timestamp(zoned)
 
 
 def precision(text: ColumnOrName) -> Column:
@@ -40,7 +41,7 @@ def precision(text: ColumnOrName) -> Column:
 def valid_date(text: ColumnOrName) -> Column:
     """The calendar day written exactly as YYYY-MM-DD, else null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"{_YEAR}-\d\d-\d\d\z"), text).try_cast("date")
+    return F.try_to_date(F.when(text.rlike(rf"{_YEAR}-\d\d-\d\d\z"), text))
 
 
 def utc_day(moment: ColumnOrName) -> Column:

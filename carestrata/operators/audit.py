@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carestrata.config import RESOURCE_TYPES, DateWindow
 from carestrata.functions.times import instant, utc_day, valid_date, whole_seconds
-from carestrata.operators.ingestion import FAILED, SUCCESS, plan_fetches
-from carestrata.operators.keyed import first_per_key, lookup
+from carestrata.operators.ingestion import FAILED, SUCCESS
+from carestrata.operators.keyed import first_per_key, lookup, where_computed
 from carestrata.operators.pages import describe_pages, page_entries
 from carestrata.operators.temporal import as_of_join
 from carestrata.schemas import ADDRESS, FOLDER, VERSION
@@ -109,8 +109,8 @@ def failure_recovery(log: DataFrame) -> DataFrame:
     )
 
 
-def missing_days(feeds: DataFrame, log: DataFrame, window: DateWindow) -> DataFrame:
-    """The planned days that no call fetched after the day had ended, and why."""
+def owed_fetches(plan: DataFrame, log: DataFrame) -> DataFrame:
+    """The planned fetches whose day no call has fetched after it ended, with the ``state`` why."""
     day = valid_date("batch_date")
     attempt = F.struct("page_number", "extraction_timestamp")
     days = log.groupBy(*SOURCE, day.alias("batch_date")).agg(
@@ -120,11 +120,10 @@ def missing_days(feeds: DataFrame, log: DataFrame, window: DateWindow) -> DataFr
     )
     state = F.when(F.col("fetched"), "fetched_early").when(F.col("failures") > 0, "failed")
     return (
-        plan_fetches(feeds, window, RESOURCE_TYPES)
-        .join(days, FOLDER, "left")
+        plan.join(days, FOLDER, "left")
         .where(F.isnull("fetched_on") | (F.col("fetched_on") <= F.col("batch_date")))
         .select(
-            *FOLDER,
+            *plan.columns,
             state.otherwise("never_tried").alias("state"),
             F.zeroifnull("failures").alias("failure_count"),
         )
@@ -183,8 +182,7 @@ def page_lineage(pages: DataFrame, log: DataFrame) -> DataFrame:
     """Every landed version, with the first file that held it and the call that fetched that."""
     page = F.struct("batch_date", "feed_id", "page_number", "source_file")
     versions = (
-        page_entries(pages)
-        .dropna(subset="resource_id")
+        where_computed(page_entries(pages), F.isnotnull("resource_id"))
         .select(*VERSION, page.alias("page"))
         .distinct()
         .groupBy(*VERSION)

@@ -22,10 +22,11 @@ from carestrata.functions.times import (
 )
 from carestrata.operators.calendar import daily_totals
 from carestrata.operators.gold import by_reference, patient_id
-from carestrata.operators.keyed import lookup
-from carestrata.operators.ordered import Ordering, key_size, position, previous, scan
+from carestrata.operators.keyed import lookup, where_computed
+from carestrata.operators.ordered import in_order, key_size, position, previous
 from carestrata.operators.temporal import as_of_join, covering_join
 from carestrata.operators.typed import with_period
+from carestrata.sources.scratch import materialize
 
 # FHIR's clinical statuses of a condition, by whether the patient has it now.
 ACTIVE_STATUSES = ("active", "recurrence", "relapse")
@@ -45,6 +46,7 @@ def _has_status(statuses: tuple[str, ...]) -> Column:
 def condition_status_counts(conditions: DataFrame, patients: DataFrame) -> DataFrame:
     """Per patient reference: conditions by status, the active problems, and the first onset."""
     active, inactive = _has_status(ACTIVE_STATUSES), _has_status(INACTIVE_STATUSES)
+    problem = F.when(active, F.col("code_text"))
     counts = (
         conditions.where(F.isnotnull("patient_ref"))
         .groupBy("patient_ref")
@@ -52,7 +54,7 @@ def condition_status_counts(conditions: DataFrame, patients: DataFrame) -> DataF
             F.count_if(active).alias("active_count"),
             F.count_if(inactive).alias("inactive_count"),
             (F.count("*") - F.count_if(active) - F.count_if(inactive)).alias("other_count"),
-            F.sort_array(F.collect_set(F.when(active, F.col("code_text")))).alias("active_problems"),
+            F.sort_array(F.collect_set(problem)).alias("active_problems"),
             F.min(instant("onset_datetime")).alias("first_onset"),
         )
     )
@@ -120,23 +122,22 @@ def latest_readings(observations: DataFrame) -> DataFrame:
     series = ["patient_ref", "code_text", "value_unit"]
     readings = (
         observations.where(~F.col("status").eqNullSafe("entered-in-error"))
+        .where(F.isnotnull("patient_ref") & F.isnotnull("code_text"))
         .select(
             *series,
             F.col("resource_id").alias("observation_id"),
             number("value_quantity").alias("latest_value"),
             instant("effective_datetime").alias("latest_at"),
         )
-        .dropna(subset=["patient_ref", "code_text", "latest_value", "latest_at"])
     )
-    ordered = scan(
-        readings,
-        series,
-        ["latest_at", "observation_id"],
-        reading=position(),
-        reading_count=key_size(),
-        before=previous(F.struct("latest_value", "latest_at")),
+    reading = F.struct("latest_value", "latest_at")
+    latest = (
+        in_order(readings, series, ["latest_at", "observation_id"])
+        .transform(where_computed, F.isnotnull("latest_value") & F.isnotnull("latest_at"))
+        .scan(number=position(), reading_count=key_size(), before=previous(reading))
+        .where(F.col("number") == F.col("reading_count"))
     )
-    return ordered.where(F.col("reading") == F.col("reading_count")).select(
+    return latest.rows().select(
         *readings.columns,
         F.col("before.latest_value").alias("previous_value"),
         F.col("before.latest_at").alias("previous_at"),
@@ -147,7 +148,11 @@ def latest_readings(observations: DataFrame) -> DataFrame:
 def patient_timeline(
     patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame
 ) -> DataFrame:
-    """All dated events of each known patient, numbered in time order."""
+    """All dated events of each known patient, numbered in time order.
+
+    The patient's own row is sorted in ahead of the events and hands them its id, which saves a
+    join and its shuffle.
+    """
     onset = F.coalesce(instant("onset_datetime"), instant("recorded_date"))
     sources = [
         ("Encounter", encounters, instant("period_start"), "class_code"),
@@ -157,7 +162,7 @@ def patient_timeline(
     events = reduce(
         DataFrame.union,
         (
-            table.select(
+            table.where(F.isnotnull("patient_ref")).select(
                 "patient_ref",
                 F.lit(rank).alias("type_rank"),
                 F.lit(resource_type).alias("resource_type"),
@@ -168,12 +173,16 @@ def patient_timeline(
             for rank, (resource_type, table, moment, label) in enumerate(sources)
         ),
     )
-    ordering = Ordering(events, _PATIENT, ["event_at", "type_rank", "resource_id"])
-    dated = events.where(F.isnotnull("event_at"))
-    known = lookup(dated, by_reference(patients, patient_id()), _PATIENT, "inner")
-    return ordering.scan(known, position=position(), before=previous("event_at")).select(
+    rows = events.unionByName(by_reference(patients, patient_id()), allowMissingColumns=True)
+    known = (
+        in_order(rows, _PATIENT, ["event_at", "type_rank", "resource_id"])
+        .transform(where_computed, F.isnotnull("event_at") | F.isnotnull("patient_id"))
+        .scan(patient_id=previous("patient_id"), row=position(), before=previous("event_at"))
+        .where(F.isnotnull("patient_id"))
+    )
+    return known.rows().select(
         "patient_id",
-        "position",
+        (F.col("row") - 1).alias("position"),
         "resource_type",
         "resource_id",
         "event_at",
@@ -235,9 +244,9 @@ def daily_census(encounters: DataFrame, window: DateWindow) -> DataFrame:
     """
     ongoing = F.col("status") == "in-progress"
     last_day = F.coalesce(utc_day("end"), F.when(ongoing, F.lit(window.end)), utc_day("start"))
+    counted = with_period(encounters.where(F.col("status").isin("finished", "in-progress")))
     spans = (
-        with_period(encounters.where(F.col("status").isin("finished", "in-progress")))
-        .where(F.col("start") <= F.coalesce("end", "start"))
+        where_computed(counted, F.col("start") <= F.coalesce("end", "start"))
         .select(
             "class_code",
             "patient_ref",
@@ -273,11 +282,11 @@ def daily_census(encounters: DataFrame, window: DateWindow) -> DataFrame:
 
 def stays_with_next(encounters: DataFrame) -> DataFrame:
     """Completed inpatient stays, each with the patient's next admission as ``match``."""
-    stays = (
-        with_period(encounters.where(F.col("class_code") == INPATIENT))
-        .where(F.col("start") <= F.col("end"))
-        .select(F.col("resource_id").alias("encounter_id"), "patient_ref", "start", "end")
+    admissions = with_period(encounters.where(F.col("class_code") == INPATIENT)).select(
+        F.col("resource_id").alias("encounter_id"), "patient_ref", "start", "end"
     )
+    # Stays are a small part of all encounters, and both sides of the join below.
+    stays = materialize(where_computed(admissions, F.col("start") <= F.col("end")))
     order = ["start", "encounter_id"]
     matched = as_of_join(stays, stays.drop("end"), _PATIENT, "end", order, forward=True)
     limit = READMISSION_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND

@@ -51,7 +51,7 @@ def extended_patient_summary(
     patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame
 ) -> DataFrame:
     """One row per patient: full name, totals, and the UTC day of the latest observation."""
-    observed = observations.select("patient_ref", instant("effective_datetime").alias("observed_at"))
+    observed = observations.select("patient_ref", instant("effective_datetime").alias("taken_at"))
     activity = (
         _stacked(Encounter=encounters, Condition=conditions)
         .unionByName(observed, allowMissingColumns=True)
@@ -59,16 +59,17 @@ def extended_patient_summary(
         .agg(
             _count_of("Encounter").alias("total_encounters"),
             _count_of("Condition").alias("total_conditions"),
-            utc_day(F.max("observed_at")).alias("last_observation_date"),
+            utc_day(F.max("taken_at")).alias("last_observation_date"),
         )
     )
     name = trimmed(F.concat_ws(" ", trimmed("given_name"), trimmed("family_name")))
-    people = by_reference(patients, patient_id(), name.alias("patient_name"), "gender", "birth_date")
+    demographics = [name.alias("patient_name"), "gender", "birth_date"]
+    people = by_reference(patients, patient_id(), *demographics)
     return people.join(activity, "patient_ref", "left").drop("patient_ref").fillna(0)
 
 
 def _stacked(**tables: DataFrame) -> DataFrame:
-    parts = (table.select("patient_ref", F.lit(kind).alias("kind")) for kind, table in tables.items())
+    parts = (rows.select("patient_ref", F.lit(kind).alias("kind")) for kind, rows in tables.items())
     return reduce(DataFrame.union, parts)
 
 

@@ -29,7 +29,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
     unfinished = None
     while unfinished != 0:
-        ahead = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("on"))
+        onward = F.struct("end", "hops", "done")
+        ahead = walks.select(F.col("node").alias("end"), onward.alias("on"))
         jumped = lookup(walks.where("NOT done"), ahead, ["end"]).select(
             "node",
             F.coalesce("on.end", "end").alias("end"),

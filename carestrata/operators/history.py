@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.config import DateWindow, FieldMap
+from carestrata.config import RESOURCE_TYPES, DateWindow, FieldMap
 from carestrata.functions.documents import with_document
 from carestrata.functions.references import reference_to
 from carestrata.functions.text import sha256
 from carestrata.functions.times import MICROS_PER_SECOND, micros_between, utc_day
 from carestrata.operators.calendar import daily_totals
-from carestrata.operators.keyed import lookup, top_per_key
-from carestrata.operators.ordered import Ordering, following, key_size, position, previous, scan
-from carestrata.operators.silver import with_mapped_values, with_standard_fields
+from carestrata.operators.gold import patient_summary
+from carestrata.operators.keyed import first_per_key, lookup, top_per_key, where_computed
+from carestrata.operators.ordered import following, in_order, key_size, position, previous, scan
+from carestrata.operators.silver import mapped_names, with_mapped_values, with_standard_fields
 from carestrata.operators.temporal import as_of_join
 from carestrata.operators.versions import LOAD_ORDER, of_type, stored_versions
 from carestrata.schemas import RESOURCE, VERSION
+from carestrata.session import together
+from carestrata.sources.scratch import materialize
 
 
 def _valid_at(moment: datetime) -> Column:
@@ -26,6 +30,11 @@ def _valid_at(moment: datetime) -> Column:
     return (F.col("valid_from") <= moment) & ends_later
 
 
+def _trail(history: DataFrame, *columns: str) -> DataFrame:
+    """What places each stored row in its resource's load order, and some more of its columns."""
+    return stored_versions(history).select(*RESOURCE, *LOAD_ORDER, *columns)
+
+
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     """Every resource as it was stored at ``moment``; ``valid_rows`` above 1 shows an overlap."""
     row = F.struct("record_hash", "resource_json", "fhir_last_updated", "valid_from", "valid_to")
@@ -37,6 +46,17 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def summary_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The patient summary of the resources as they were stored at ``moment``."""
+
+    def records(resource_type: str) -> DataFrame:
+        valid = stored_versions(of_type(history, resource_type).where(_valid_at(moment)))
+        last_loaded = [F.desc(name) for name in LOAD_ORDER]
+        return first_per_key(with_standard_fields(valid, resource_type), RESOURCE, last_loaded)
+
+    return patient_summary(*map(records, RESOURCE_TYPES))
+
+
 def snapshot_diff(history: DataFrame, before: datetime, after: datetime) -> DataFrame:
     """The resources that were added, removed or changed on balance between two moments."""
     row = F.struct(*LOAD_ORDER)
@@ -66,7 +86,7 @@ def snapshot_diff(history: DataFrame, before: datetime, after: datetime) -> Data
 
 def number_versions(history: DataFrame) -> DataFrame:
     """Number each resource's rows in load order, and tell whether their content came before."""
-    rows = stored_versions(history)
+    rows = _trail(history, "valid_to", "is_current")
     numbered = scan(
         rows,
         RESOURCE,
@@ -95,19 +115,14 @@ def number_versions(history: DataFrame) -> DataFrame:
 
 def content_versions(history: DataFrame) -> DataFrame:
     """Fold consecutive rows that differ only in ``meta``, which servers touch on every save."""
-    rows = stored_versions(history)
-    ordering = Ordering(rows, RESOURCE, LOAD_ORDER)
-    without_meta = F.map_filter("members", lambda name, _: name != "meta")
-    rows = with_document(rows, "resource_json", "members", "map<string, variant>").select(
-        *RESOURCE, *LOAD_ORDER, sha256(F.to_json(without_meta)).alias("content")
+    starts = (
+        in_order(_trail(history, "resource_json"), RESOURCE, LOAD_ORDER)
+        .transform(_hash_content)
+        .scan(row=position(), row_count=key_size(), content_before=previous("content"))
+        .where(~F.col("content").eqNullSafe(F.col("content_before")))
+        .scan(version=position(), next=following(F.struct("row", "valid_from")))
     )
-    taken = F.isnotnull("content")
-    rows = ordering.scan(
-        rows.where(taken), row=position(), row_count=key_size(), content_before=previous("content")
-    )
-    starts = rows.where(~F.col("content").eqNullSafe(F.col("content_before")))
-    starts = ordering.scan(starts, version=position(), next=following(F.struct("row", "valid_from")))
-    return starts.select(
+    return starts.rows().select(
         *RESOURCE,
         F.col("version").cast("int"),
         F.col("record_hash").alias("first_hash"),
@@ -117,10 +132,20 @@ def content_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def _hash_content(rows: DataFrame) -> DataFrame:
+    """The rows that hold a JSON object, with a hash of all but its ``meta`` in its place."""
+    without_meta = F.map_filter("members", lambda name, _: name != "meta")
+    hashed = with_document(rows, "resource_json", "members", "map<string, variant>").select(
+        *RESOURCE, *LOAD_ORDER, sha256(F.to_json(without_meta)).alias("content")
+    )
+    return where_computed(hashed, F.isnotnull("content"))
+
+
 def integrity_faults(history: DataFrame) -> DataFrame:
     """The resources whose rows break the type 2 rules, with a count per rule."""
     row = F.struct("valid_to", "record_hash", "updated_at")
-    rows = scan(stored_versions(history), RESOURCE, LOAD_ORDER, before=previous(row))
+    trail = _trail(history, "valid_to", "is_current")
+    rows = scan(trail, RESOURCE, LOAD_ORDER, before=previous(row))
     before, start, end = F.col("before"), F.col("valid_from"), F.col("valid_to")
     faults = {
         "bad_rows": (F.col("is_current") != end.isNull()) | (end < start),
@@ -138,19 +163,21 @@ def integrity_faults(history: DataFrame) -> DataFrame:
 
 def field_changes(history: DataFrame, field_map: FieldMap) -> DataFrame:
     """One row per mapped field that differs between two consecutive rows of a resource."""
-    rows = stored_versions(of_type(history, *field_map))
-    compared = Ordering(rows, RESOURCE, LOAD_ORDER).scan(
-        with_mapped_values(rows, field_map), version=position(), before=previous("fields")
+    compared = (
+        in_order(_trail(of_type(history, *field_map), "resource_json"), RESOURCE, LOAD_ORDER)
+        .transform(lambda rows: with_mapped_values(rows, field_map).drop("resource_json"))
+        .scan(version=position(), before=previous("values"))
+        .where(F.col("before") != F.col("values"))
     )
-    old_value = F.col("before")[F.col("column_name")]
+    old_value = F.get("before", "index")
     return (
-        compared.where(F.col("version") > 1)
-        .select("*", F.explode("fields").alias("column_name", "new_value"))
+        compared.rows()
+        .select("*", F.posexplode("values").alias("index", "new_value"))
         .where(~old_value.eqNullSafe(F.col("new_value")))
         .select(
             *RESOURCE,
             F.col("version").cast("int"),
-            "column_name",
+            F.get(mapped_names(field_map), "index").alias("column_name"),
             F.col("valid_from").alias("changed_at"),
             old_value.alias("old_value"),
             "new_value",
@@ -178,7 +205,7 @@ def daily_growth(history: DataFrame, window: DateWindow) -> DataFrame:
     leaves = F.when(closes.isNotNull(), F.greatest(opens, closes))
     moves = F.create_map(F.lit("added"), opens, F.lit("closed"), closes, F.lit("left"), leaves)
     row_events = rows.select("resource_type", F.explode(moves).alias("event", "day"))
-    arrivals = rows.groupBy(*RESOURCE).agg(F.lit("arrived").alias("event"), F.min(opens).alias("day"))
+    arrivals = rows.groupBy(*RESOURCE).agg(F.lit("new").alias("event"), F.min(opens).alias("day"))
 
     def count(event: str) -> Column:
         return F.count_if(F.col("event") == event)
@@ -187,18 +214,28 @@ def daily_growth(history: DataFrame, window: DateWindow) -> DataFrame:
         row_events.unionByName(arrivals.drop("resource_id")),
         "resource_type",
         window,
-        flows={"added": count("added"), "closed": count("closed"), "new_resources": count("arrived")},
-        stocks={"open_rows": count("added") - count("left"), "known_resources": count("arrived")},
+        flows={"added": count("added"), "closed": count("closed"), "new_resources": count("new")},
+        stocks={"open_rows": count("added") - count("left"), "known_resources": count("new")},
     )
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """How often encounters moved from one status to another, and after how long."""
-    rows = stored_versions(of_type(history, "Encounter")).where(F.isnotnull("updated_at"))
-    ordering = Ordering(rows, ["resource_id"], ["updated_at", "record_hash", "valid_from"])
-    rows = ordering.scan(with_standard_fields(rows, "Encounter"), before=previous("status"))
-    spells = rows.where(F.coalesce(F.col("status") != F.col("before"), F.isnotnull("status")))
-    moves = ordering.scan(spells, since=previous("updated_at")).where(F.isnotnull("since"))
+    order = ["updated_at", "record_hash", "valid_from"]
+
+    def dated_statuses(rows: DataFrame) -> DataFrame:
+        rows = with_standard_fields(rows, "Encounter").select("resource_id", *order, "status")
+        return where_computed(rows, F.isnotnull("updated_at") & F.isnotnull("status"))
+
+    moves = (
+        in_order(_trail(of_type(history, "Encounter"), "resource_json"), ["resource_id"], order)
+        .transform(dated_statuses)
+        .scan(before=previous("status"))
+        .where(~F.col("status").eqNullSafe(F.col("before")))
+        .scan(since=previous("updated_at"))
+        .where(F.isnotnull("since"))
+        .rows()
+    )
     seconds = micros_between("since", "updated_at") / MICROS_PER_SECOND
     statuses = F.col("before").alias("from_status"), F.col("status").alias("to_status")
     return moves.groupBy(*statuses).agg(
@@ -223,6 +260,10 @@ def encounters_with_patient_then(history: DataFrame) -> DataFrame:
     patients = with_standard_fields(of_type(rows, "Patient"), "Patient").select(
         reference_to("Patient").alias("patient_ref"), *LOAD_ORDER, *demographics
     )
+    # The join reads its sides several times, and their JSON should be parsed only once.
+    encounters, patients = together(
+        history.sparkSession, partial(materialize, encounters), partial(materialize, patients)
+    )
     return as_of_join(encounters, patients, ["patient_ref"], "valid_from", LOAD_ORDER).select(
         *encounters.columns,
         F.col("match.record_hash").alias("patient_hash"),

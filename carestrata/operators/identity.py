@@ -39,9 +39,9 @@ def link_survivors(history: DataFrame) -> DataFrame:
         .where(F.col("link.type") == "replaced-by")
         .select(F.col("patient_id").alias("node"), "index", "link.other.reference")
     )
-    targets = patients.select(reference_to("Patient", "patient_id").alias("reference"), "patient_id")
+    target = reference_to("Patient", "patient_id").alias("reference")
     successors = (
-        lookup(links, targets, ["reference"], "inner")
+        lookup(links, patients.select(target, "patient_id"), ["reference"], "inner")
         .groupBy("node")
         .agg(F.min_by("patient_id", "index").alias("successor"))
     )
@@ -73,7 +73,7 @@ def identity_clusters(history: DataFrame) -> DataFrame:
     components = connected_components(held.select("patient_id", "first_holder").toDF("a", "b"))
 
     members = (
-        patients.select("patient_id", F.col("patient_id").alias("component"), F.lit(0).alias("holders"))
+        patients.selectExpr("patient_id", "patient_id AS component", "0 AS holders")
         .unionByName(components.withColumnRenamed("node", "patient_id"), allowMissingColumns=True)
         .unionByName(held.drop("first_holder"), allowMissingColumns=True)
         .groupBy("patient_id")
@@ -104,14 +104,15 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
     # The result itself can be quadratic in the records of one name, so those are split in tiles:
     # each record on one side picks a tile, and each on the other side goes to all of them.
     tiles = F.ceil(F.col("records") / TILE_RECORDS).alias("tiles")
-    people = lookup(people, names.select("block", "text", tiles), ["block", "text"], "inner")
+    tiled = names.select("block", "text", tiles)
+    people = lookup(people, tiled, ["block", "text"], "inner")
     others = people.select(
         "block",
         F.col("text").alias("other"),
         F.col("resource_id").alias("other_id"),
         F.pmod(F.xxhash64("resource_id"), "tiles").alias("tile"),
     )
-    matches = lookup(matches, names.select("block", F.col("text").alias("other"), tiles), ["block", "other"])
+    matches = lookup(matches, tiled.withColumnRenamed("text", "other"), ["block", "other"])
     ones = matches.join(people.drop("tiles"), ["block", "text"]).withColumn(
         "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     )

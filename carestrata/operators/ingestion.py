@@ -78,8 +78,45 @@ def audit_rows(responses: DataFrame, failures: DataFrame, saved_at: Column) -> D
         {"status": F.lit(SUCCESS), "save_timestamp": iso_text(saved_at)}
     )
     failed = failures.withColumns(
-        {"status": F.lit(FAILED), "page_number": F.lit(FAILED_PAGE_NUMBER), "record_count": F.lit(0)}
+        {
+            "status": F.lit(FAILED),
+            "page_number": F.lit(FAILED_PAGE_NUMBER),
+            "record_count": F.lit(0),
+        }
     )
     return saved.unionByName(failed, allowMissingColumns=True).select(
         *(F.col(name).cast(data_type) for name, data_type in AUDIT_LOG.items())
     )
+
+
+def check_paging(responses: DataFrame) -> DataFrame:
+    """Per fetch, whether each call went to the next link of the page before it.
+
+    A call and the link that should have led to it meet in an aggregation on their page number, so
+    the pages of a long fetch are never gathered in one task.
+    """
+    failed, nothing = _call_failed(), F.lit(None).cast("string")
+    link = F.when(~failed & (F.col("next_url") != ""), F.col("next_url"))
+    page = F.col("page_number").cast("bigint")
+    call = F.struct(F.col("api_url_or_params").alias("url"), failed.alias("failed"))
+    sides = F.array(
+        F.struct(page.alias("page"), call.alias("call"), nothing.alias("link")),
+        F.struct((page + 1).alias("page"), F.lit(None).alias("call"), link.alias("link")),
+    )
+    steps = (
+        describe_pages(responses)
+        .select(*FETCH, F.inline(sides))
+        .groupBy(*FETCH, "page")
+        .agg(F.max("call").alias("call"), F.max("link").alias("link"))
+    )
+    followed = F.coalesce(F.col("call.url") == F.col("link"), F.lit(False))
+    faults = {
+        "failed_calls": F.col("call.failed"),
+        "stray_calls": F.isnotnull("call") & (F.col("page") != 1) & ~followed,
+        "unfollowed_links": F.isnotnull("link") & ~followed,
+    }
+    fetches = steps.groupBy(*FETCH).agg(
+        F.count("call").alias("call_count"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+    )
+    return fetches.withColumn("complete", F.greatest(*faults) == 0)

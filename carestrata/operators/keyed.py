@@ -1,10 +1,10 @@
-"""Joins and per-key picks that stay balanced when one key holds a large share of the rows."""
+"""Joins, picks and filters that stay cheap when a key is hot or a column is costly to compute."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName
@@ -38,3 +38,13 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, keys, order, 1).drop("position")
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on parsed or hashed columns without computing them twice.
+
+    Catalyst would copy their expressions into a plain filter in order to push it down. It does
+    not move a generator, which here yields one row or none.
+    """
+    passing = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_passes", passing).drop("_passes")

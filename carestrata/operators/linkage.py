@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import folded
-from carestrata.functions.times import precision
+from carestrata.functions.times import instant
 from carestrata.operators.graph import connected_components
 from carestrata.operators.keyed import lookup
 from carestrata.operators.similarity import MAX_EDITS, near_texts
@@ -91,7 +91,7 @@ def _profile() -> Column:
         folded("given_name").alias("given"),
         folded("family_name").alias("family"),
         F.when(gender.isin("male", "female", "other"), gender).alias("gender"),
-        F.when(precision("birth_date").isNotNull(), F.substring("birth_date", 1, 10)).alias("birth"),
+        F.when(instant("birth_date").isNotNull(), F.substring("birth_date", 1, 10)).alias("birth"),
     )
 
 
@@ -106,8 +106,8 @@ def _with_shares(profiles: DataFrame, size: int) -> DataFrame:
     for field in FIELDS:
         value = F.explode(_periods()) if field == "birth" else F.col(field)
         share = (F.greatest(F.count("*") - 2, F.lit(0)) + 0.5) / max(size, 1)
-        shares = profiles.select(value.alias(field)).groupBy(field).agg(share.alias(f"{field}_share"))
-        described = lookup(described, shares, [field])
+        values = profiles.select(value.alias(field)).groupBy(field)
+        described = lookup(described, values.agg(share.alias(f"{field}_share")), [field])
     return described
 
 
@@ -127,7 +127,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     kind = F.struct(given.isNull(), family.isNull(), "gender", F.length(birth)).alias("kind")
     hubs = in_blocks(blocks(birth)).groupBy("block", kind).agg(F.min_by(whole, "id").alias("b"))
-    members = in_blocks(F.flatten(F.transform(_periods(), blocks))).select("block", whole.alias("a"))
+    members = in_blocks(F.flatten(F.transform(_periods(), blocks))).withColumn("a", whole)
     blocked = lookup(members, hubs, ["block"], "inner").where(F.col("a.id") != F.col("b.id"))
 
     name = F.concat(given, F.lit(" "), family)
@@ -139,7 +139,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     )
 
     # Records with one and the same profile still have to earn their link.
-    shared = profiles.where(F.col("id") != F.col("last_id")).select(whole.alias("a"), whole.alias("b"))
+    shared = profiles.where("id != last_id").select(whole.alias("a"), whole.alias("b"))
     return shared.union(blocked.select("a", "b")).union(misspelt.select("a", "b"))
 
 
@@ -201,7 +201,8 @@ def _learn(pairs: DataFrame, chance_rates: Rates, size: int) -> MatchModel:
     for _ in range(_EM_STEPS):
         odds = prior_odds * np.exp2(np.tensordot(at_level, np.log2(rates)) - chance_bits)
         matches = counts * odds / (1 + odds)
-        rates, prior_odds = _level_rates(at_level, matches, _FIRST_GUESS), (matches.sum() + 1) / all_pairs
+        rates = _level_rates(at_level, matches, _FIRST_GUESS)
+        prior_odds = (matches.sum() + 1) / all_pairs
     return MatchModel(float(prior_odds), _named(rates), chance_rates)
 
 
@@ -224,14 +225,15 @@ def _persons(records: DataFrame, profiles: DataFrame, links: DataFrame) -> DataF
     """Cluster the linked profiles, and hand the outcome back to their records."""
     ends = F.explode(F.array(F.array("a", "b"), F.array("b", "a"))).alias("ends")
     link = F.struct("match_weight", "match_probability", F.col("ends")[1].alias("partner"))
-    best = links.select("*", ends).groupBy(F.col("ends")[0].alias("id")).agg(F.max(link).alias("best"))
+    from_both_ends = links.select("*", ends).withColumn("id", F.col("ends")[0])
+    best = from_both_ends.groupBy("id").agg(F.max(link).alias("best"))
     components = connected_components(links).withColumnRenamed("node", "id")
     linked = profiles.join(best, "id").join(components, "id", "left")
-    partner = F.col("best.partner")
+    other_record = F.coalesce(F.nullif("best.partner", "patient_id"), "last_id")
     return lookup(records, linked, ["profile"]).select(
         "patient_id",
         F.coalesce("component", "id", "patient_id").alias("person_id"),
-        F.when(partner == F.col("patient_id"), F.col("last_id")).otherwise(partner).alias("matched_id"),
+        other_record.alias("matched_id"),
         "best.match_weight",
         "best.match_probability",
     )

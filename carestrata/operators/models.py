@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from carestrata.functions.times import SECONDS_PER_DAY, instant, utc_year, whole
 from carestrata.operators.care import INPATIENT, stays_with_next
 from carestrata.operators.gold import COUNTS, by_reference
 from carestrata.operators.keyed import lookup
-from carestrata.operators.ordered import Ordering, running_sum
+from carestrata.operators.ordered import running_sum, scan
 from carestrata.operators.typed import with_period
 from carestrata.session import for_each
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import materialize, materialize_counting
 
 EMERGENCY = "EMER"
 # Encounters count for this long, so that late stays do not look riskier for their longer record.
@@ -25,13 +25,14 @@ RECENT = timedelta(days=365)
 _OLDEST_AGE = 110
 
 _KMEANS_SEEDS = (1, 2, 3)
+_POINTS_PER_SEGMENT = 10
 
 
 def stay_features(encounters: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each inpatient stay of a known patient, with ``features`` as they stood at its end."""
-    ended = with_period(encounters).where(F.isnotnull("end"))
     edges = F.explode(F.create_map(F.lit(1), "end", F.lit(-1), _later("end", RECENT)))
-    visits = ended.select("*", edges.alias("visits", "at")).select(
+    visits = with_period(encounters).select("*", edges.alias("visits", "at"))
+    visits = visits.select(
         "patient_ref",
         "at",
         "resource_id",
@@ -39,19 +40,19 @@ def stay_features(encounters: DataFrame, patients: DataFrame, conditions: DataFr
         F.when(F.col("class_code") == INPATIENT, F.col("visits")).alias("admissions"),
         F.when(F.col("class_code") == EMERGENCY, F.col("visits")).alias("emergencies"),
     )
-    diagnoses = conditions.select(
-        "patient_ref", instant("recorded_date").alias("at"), "resource_id", F.lit(1).alias("diagnoses")
-    )
-    events = visits.unionByName(diagnoses, allowMissingColumns=True).dropna(subset="at")
-    events = events.withColumn("is_stay", F.lit(False))
-
-    stays = stays_with_next(encounters).withColumns(
-        {"at": F.col("end"), "resource_id": F.col("encounter_id"), "is_stay": F.lit(True)}
-    )
-    tallies = ["visits", "admissions", "emergencies", "diagnoses"]
-    tallied = Ordering(events, ["patient_ref"], ["at", "is_stay", "resource_id"]).scan(
+    recorded = instant("recorded_date").alias("at")
+    findings = conditions.select("patient_ref", recorded, "resource_id", F.lit(1).alias("findings"))
+    events = visits.unionByName(findings, allowMissingColumns=True)
+
+    # Events have no encounter_id, so that at equal times they come before the stay they count for.
+    stays = materialize(stays_with_next(encounters).drop("match")).withColumn("at", F.col("end"))
+    tallies = ["visits", "admissions", "emergencies", "findings"]
+    dated = F.isnotnull("at")
+    tallied = scan(
         stays.unionByName(events, allowMissingColumns=True),
-        **{name: running_sum(F.zeroifnull(name)) for name in tallies},
+        ["patient_ref"],
+        ["at", "encounter_id", "resource_id"],
+        **{name: running_sum(F.zeroifnull(F.when(dated, F.col(name)))) for name in tallies},
     )
 
     people = by_reference(patients, utc_year(instant("birth_date")).alias("born"))
@@ -63,7 +64,7 @@ def stay_features(encounters: DataFrame, patients: DataFrame, conditions: DataFr
         F.log1p(whole_seconds("start", "end") / SECONDS_PER_DAY),
         *map(F.log1p, tallies),
     )
-    known = lookup(tallied.where("is_stay"), people, ["patient_ref"], "inner")
+    known = lookup(tallied.where(F.isnotnull("encounter_id")), people, ["patient_ref"], "inner")
     return known.select("encounter_id", "end", "readmitted", features.alias("features"))
 
 
@@ -113,12 +114,16 @@ def segment_patients(summary: DataFrame, year: int, segments: int) -> DataFrame:
     scaled = [(axis - mean) / (deviation or 1) for axis, (mean, deviation) in zip(axes, moments)]
     features = array_to_vector(F.array(*scaled))
 
-    points = materialize(people.groupBy(*measures).count()).withColumn("features", features)
-    models = for_each(
-        summary.sparkSession,
-        _KMEANS_SEEDS,
-        lambda seed: KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=seed).fit(points),
-    )
+    points, point_count = materialize_counting(people.groupBy(*measures).count(), F.lit(True))
+    # Spark's default start samples candidates, and fails if it ends up with fewer than k.
+    start = "k-means||" if point_count >= _POINTS_PER_SEGMENT * segments else "random"
+
+    def fit(seed: int) -> KMeansModel:
+        k = min(segments, point_count)
+        kmeans = KMeans(k=k, initMode=start, weightCol="count", maxIter=50, tol=0.01, seed=seed)
+        return kmeans.fit(points.withColumn("features", features))
+
+    models = for_each(summary.sparkSession, _KMEANS_SEEDS, fit)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(people.withColumn("features", features))
     return assigned.select(*people.columns, F.col("prediction").alias("segment"))

@@ -3,23 +3,24 @@
 A plain window sorts all rows of a key in one task. Here a sample finds the oversized keys and cut
 points in their order. Their rows are windowed slice by slice, and each slice is then corrected
 with a one-row summary of the others. Results are exact whatever the sample held; it decides only
-how evenly the work is spread. Without oversized keys the plan is the plain window.
+how evenly the work is spread. All other keys go through the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName, as_column
-from carestrata.sources.scratch import materialize, materialize_counting
+from carestrata.sources.scratch import materialize
 
 MIN_SLICE_ROWS = 20_000
-# Bounds the sample, the cut points and the broadcast summaries, whatever the size of the input.
-MAX_SLICES = 8_192
+# Bounds what is broadcast, the cut points and the summaries, whatever the size of the input.
+# Slices grow with the input so that at most half as many are expected.
+MAX_CUTS = 16_384
 _SAMPLES_PER_SLICE = 16
 
 
@@ -115,89 +116,128 @@ def following(value: ColumnOrName) -> Measure:
     return Measure(as_column(value), nearest, first_value, nearest, F.coalesce)
 
 
-class Ordering:
-    """The rows of each key in ascending order of the ``order`` columns, nulls first.
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in order within their keys; those of oversized keys are kept apart. See ``in_order``.
 
-    Creating one counts and samples ``rows``. It can then scan any frame with the same key and
-    order columns, so create it from the cheapest frame that has about the same keys. The order
-    columns should tell rows apart, since equal rows cannot be cut into different slices.
+    Like a frame, it is never changed. Any number of scans, with filters between them, share one
+    shuffle and one sort.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys, self._order = list(keys), list(order)
-        self._key, self._place = F.struct(*keys), F.struct(*order)
-        self._point = F.struct(self._key.alias("_key"), self._place.alias("_place"))
-        self._cuts, self._cut_count = self._find_cuts(rows)
+    keys: list[str]
+    order: list[str]
+    ordinary: DataFrame
+    oversized: DataFrame | None = None
+    cuts: DataFrame | None = None
+    cut_count: int = 0
+
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Ordered:
+        """Apply a step that never combines rows of different keys, and keeps key and order."""
+        oversized = None if self.oversized is None else step(self.oversized, *arguments)
+        return replace(self, ordinary=step(self.ordinary, *arguments), oversized=oversized)
+
+    def where(self, condition: Column) -> Ordered:
+        """Keep the rows that meet a condition."""
+        return self.transform(DataFrame.where, condition)
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def scan(self, **measures: Measure) -> Ordered:
         """Add one column per measure."""
-        rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-        if not self._cut_count:
-            return self._windowed(rows, self._keys, measures)
-
-        # Stored, because the window and the summaries both read it.
-        sliced = materialize(self._with_slice(rows))
-        windowed = self._windowed(sliced, [*self._keys, "_slice"], measures)
-        corrections = F.broadcast(self._corrections(sliced, measures))
+        values = {name: measure.value for name, measure in measures.items()}
+        ordinary = self._windowed(self.ordinary.withColumns(values), self.keys, measures)
+        if self.oversized is None:
+            return replace(self, ordinary=ordinary)
+
+        sliced = self._sliced().withColumns(values)
         corrected = {
             name: measure.combine(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
         }
-        return (
-            windowed.withColumn("_key", self._key)
-            .join(corrections, ["_key", "_slice"], "left")
+        oversized = (
+            self._windowed(sliced, ["_slice", *self.keys], measures)
+            .withColumn("_key", F.struct(*self.keys))
+            .join(F.broadcast(self._corrections(sliced, measures)), ["_slice", "_key"], "left")
             .withColumns(corrected)
-            .select(*rows.columns)
+            .select(*sliced.columns)
         )
+        return replace(self, ordinary=ordinary, oversized=oversized)
+
+    def rows(self) -> DataFrame:
+        """All rows as one frame."""
+        if self.oversized is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.oversized.drop("_slice"))
 
     def _windowed(
         self, rows: DataFrame, partition: list[str], measures: dict[str, Measure]
     ) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self._order)
+        window = Window.partitionBy(*partition).orderBy(*self.order)
         return rows.withColumns({name: m.within(name, window) for name, m in measures.items()})
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The points at which oversized keys are cut, and their number: up to ``MAX_SLICES``."""
-        total = rows.count()
-        slice_rows = max(MIN_SLICE_ROWS, total // MAX_SLICES)
-        if total < 2 * slice_rows:
-            return None, 0
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        rank = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
-        return materialize_counting(
-            rows.sample(stride / slice_rows, seed=0)
-            .select(self._key.alias("_key"), self._place.alias("_place"))
-            .withColumn("rank", rank)
-            .where(F.col("rank") % stride == 0)
-        )
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cut points up to the row, found by binary search.
+    def _sliced(self) -> DataFrame:
+        """The oversized keys' rows with ``_slice``, the number of cut points up to each.
 
-        Each step is a projection of its own, as a loop in a lambda would not be compiled.
+        Every step of the binary search is a projection of its own, as a loop in a lambda would
+        not be compiled. The rows are stored, because windows and summaries both read them.
         """
-        cuts = self._cuts.agg(F.sort_array(F.collect_list(F.struct("_key", "_place")))).scalar()
-        rows, passed = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
-        for power in reversed(range(self._cut_count.bit_length())):
-            reached = F.get(cuts, passed + (2**power - 1)) <= self._point
+        if "_slice" in self.oversized.columns:
+            return self.oversized
+        cuts = self.cuts.agg(F.sort_array(F.collect_list("_point"))).scalar()
+        point, passed = _point(self.keys, self.order), F.col("_slice")
+        rows = self.oversized.withColumns({"_point": point, "_slice": F.lit(0)})
+        for power in reversed(range(self.cut_count.bit_length())):
+            reached = F.get(cuts, passed + (2**power - 1)) <= F.col("_point")
             rows = rows.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
-        return rows
+        return materialize(rows.drop("_point"))
 
     def _corrections(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a cut key takes over from the others: at most two rows per cut."""
-        summaries = (
-            sliced.withColumn("_key", self._key)
-            .join(F.broadcast(self._cuts), "_key", "left_semi")
-            .groupBy("_key", "_slice")
-            .agg(*(m.summary(name, self._place).alias(name) for name, m in measures.items()))
+        """What each slice takes over from the others of its key: at most two rows per cut."""
+        place = F.struct(*self.order)
+        summaries = sliced.groupBy("_slice", *self.keys).agg(
+            *(measure.summary(name, place).alias(name) for name, measure in measures.items())
         )
-        slices = Window.partitionBy("_key").orderBy("_slice")
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = F.struct(*(m.across(name, slices).alias(name) for name, m in measures.items()))
-        return summaries.select("_key", "_slice", carried.alias("_carried"))
+        key = F.struct(*self.keys)
+        return summaries.select("_slice", key.alias("_key"), carried.alias("_carried"))
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+    """The rows of each key in ascending order of the ``order`` columns, nulls first.
+
+    This counts and samples ``rows``, so pass a frame that is cheap to read, and leave costly steps
+    to ``Ordered.transform``. The order columns should tell rows apart, since equal rows cannot be
+    cut into different slices.
+    """
+    ordered, total = Ordered(list(keys), list(order), rows), rows.count()
+    slice_rows = max(MIN_SLICE_ROWS, 2 * total // MAX_CUTS)
+    if total < 2 * slice_rows:
+        return ordered
+
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.sample(stride / slice_rows, seed=0).select(_point(keys, order).alias("_point"))
+    rank = F.row_number().over(Window.partitionBy("_point.key").orderBy("_point.place"))
+    chosen = sample.withColumn("rank", rank).where(F.col("rank") % stride == 0).drop("rank")
+    points = chosen.limit(MAX_CUTS).toArrow()
+    if not points.num_rows:
+        return ordered
+
+    cuts = rows.sparkSession.createDataFrame(points, chosen.schema).coalesce(1)
+    is_cut = F.struct(*keys) == F.col("_point.key")
+    return replace(
+        ordered,
+        ordinary=rows.join(F.broadcast(cuts), is_cut, "left_anti"),
+        oversized=rows.join(F.broadcast(cuts), is_cut, "left_semi"),
+        cuts=cuts,
+        cut_count=points.num_rows,
+    )
 
 
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add window measures to rows that are cheap to read more than once."""
-    return Ordering(rows, keys, order).scan(rows, **measures)
+    return in_order(rows, keys, order).scan(**measures).rows()
+
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("place"))

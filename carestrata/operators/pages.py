@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carestrata.functions.documents import canonical_json, integer, is_object, member, with_document
 from carestrata.functions.text import sha256
 from carestrata.functions.times import instant, utc_day
-from carestrata.schemas import ADDRESS, FOLDER
+from carestrata.operators.keyed import lookup, where_computed
+from carestrata.schemas import ADDRESS, FOLDER, VERSION
 
 # Entries stay VARIANT: resources share no schema, and one inferred from a batch would make a
 # resource's text, and so its hash, depend on the resources beside it.
@@ -17,6 +18,9 @@ BUNDLE = (
     " link: array<struct<relation: string, url: string>>, entry: array<variant>>"
 )
 
+# What is kept of a page or entry that cannot be used.
+REJECT_COLUMNS = ["source_file", "entry_index", "resource_type", "reason", "content"]
+
 
 def describe_pages(pages: DataFrame) -> DataFrame:
     """Add ``readable``, ``document_type``, ``total``, ``entry_count`` and ``next_url``.
@@ -110,8 +114,7 @@ def usable_entries(staged: DataFrame) -> DataFrame:
 
 def rejected_entries(staged: DataFrame) -> DataFrame:
     """The staged rows that cannot."""
-    rejects = staged.where(F.isnotnull("reason"))
-    return rejects.select("source_file", "entry_index", "resource_type", "reason", "content")
+    return staged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
 def validate_entries(pages: DataFrame) -> DataFrame:
@@ -161,9 +164,8 @@ def check_chains(pages: DataFrame) -> DataFrame:
     Pages that end early are usually left over from a longer, earlier fetch of the same day.
     """
     continues = F.coalesce(F.col("next_url") != "", F.lit(False))
-    flagged = describe_pages(pages).select(
-        *ADDRESS, "readable", continues.alias("continues"), (F.col("readable") & ~continues).alias("ends")
-    )
+    ends = F.col("readable") & ~continues
+    flagged = describe_pages(pages).withColumns({"continues": continues, "ends": ends})
     folders = flagged.groupBy(*FOLDER).agg(
         F.count("*").alias("page_count"),
         F.max("page_number").alias("last_page"),
@@ -199,6 +201,23 @@ def reconcile_totals(pages: DataFrame) -> DataFrame:
     return folders.withColumn("verdict", verdict.otherwise("unknown"))
 
 
+def load_backlog(pages: DataFrame, history: DataFrame) -> DataFrame:
+    """Per folder, the distinct versions landed and how many of them the history has never held."""
+    entries = where_computed(page_entries(pages), F.isnotnull("resource_id"))
+    landed = entries.select(*FOLDER, "resource_id", "record_hash").distinct()
+    stored = history.select(*VERSION, F.lit(True).alias("stored")).distinct()
+    waiting = F.isnull("stored")
+    return (
+        lookup(landed, stored, VERSION)
+        .groupBy(*FOLDER)
+        .agg(
+            F.count("*").alias("landed_versions"),
+            F.count_if(waiting).alias("waiting_versions"),
+            F.min(F.when(waiting, F.col("resource_id"))).alias("first_waiting_id"),
+        )
+    )
+
+
 def page_manifest(pages: DataFrame) -> DataFrame:
     """Counts, sizes and an order-free checksum of the bodies, per resource type and day."""
     size = F.octet_length("body").cast("bigint")

@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.keyed import lookup
-from carestrata.operators.ordered import Ordering, following, position, previous
+from carestrata.operators.keyed import lookup, where_computed
+from carestrata.operators.ordered import Ordered, following, in_order, position, previous
 from carestrata.operators.versions import (
     LOAD_ORDER,
     as_versions,
@@ -22,10 +22,11 @@ from carestrata.operators.versions import (
     stored_versions,
     with_update_time,
 )
-from carestrata.schemas import HISTORY, RESOURCE, VERSION
+from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION
 
 ACTIONS = ("new", "changed", "unchanged", "late")
-ROW_KEY = [*VERSION, "valid_from"]
+
+_SOURCE_ORDER = ["valid_from", "record_hash"]
 
 
 def _common_current_hash() -> Column:
@@ -103,9 +104,9 @@ def _flag_current(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_current", F.isnull("valid_to"))
 
 
-def _chained(rows: DataFrame, ordering: Ordering) -> DataFrame:
+def _chained(rows: Ordered) -> DataFrame:
     """Number the rows of each resource as ``version``, and end each where the next one starts."""
-    linked = ordering.scan(rows, version=position(), valid_to=following("valid_from"))
+    linked = rows.scan(version=position(), valid_to=following("valid_from")).rows()
     return _flag_current(linked).withColumn("version", F.col("version").cast("int"))
 
 
@@ -129,10 +130,9 @@ def replay_runs(pending: DataFrame) -> DataFrame:
     After any merge the run's version is the only current one, so a run adds a row exactly if its
     hash differs from that of the run before it.
     """
-    ordering = Ordering(pending, RESOURCE, ["valid_from"])
-    compared = ordering.scan(pending, hash_before=previous("record_hash"))
+    compared = in_order(pending, RESOURCE, ["valid_from"]).scan(hash_before=previous("record_hash"))
     repeats = F.coalesce("hash_before", "common_hash").eqNullSafe(F.col("record_hash"))
-    return _chained(compared.where(~repeats), ordering).select(*HISTORY)
+    return _chained(compared.where(~repeats)).select(*HISTORY)
 
 
 def pool_versions(history: DataFrame, staged: DataFrame) -> DataFrame:
@@ -151,16 +151,24 @@ def unplaceable() -> Column:
     )
 
 
-def on_source_time(versions: DataFrame) -> DataFrame:
-    """A history whose intervals follow the servers' update times rather than the load times.
+def on_source_time(pooled: DataFrame) -> DataFrame:
+    """From ``pool_versions``: a history whose intervals follow the servers' update times.
 
     It is the same whatever order or how often the versions were delivered in.
     """
-    updates = versions.select(*VERSION, F.col("updated_at").alias("valid_from"))
-    ordering = Ordering(updates, RESOURCE, ["valid_from", "record_hash"])
-    compared = ordering.scan(updates.distinct(), hash_before=previous("record_hash"))
-    changes = compared.where(~F.col("hash_before").eqNullSafe(F.col("record_hash")))
-    return _chained(changes, ordering).select(
+
+    def distinct_updates(rows: DataFrame) -> DataFrame:
+        placed = F.isnotnull("record_hash") & F.isnotnull("valid_from")
+        return where_computed(rows, placed).distinct()
+
+    updates = pooled.select(*VERSION, F.col("updated_at").alias("valid_from"))
+    changes = (
+        in_order(updates.where(F.isnotnull("resource_id")), RESOURCE, _SOURCE_ORDER)
+        .transform(distinct_updates)
+        .scan(hash_before=previous("record_hash"))
+        .where(~F.col("hash_before").eqNullSafe(F.col("record_hash")))
+    )
+    return _chained(changes).select(
         *RESOURCE, "version", "record_hash", "valid_from", "valid_to", "is_current"
     )
 
@@ -171,16 +179,19 @@ def splice_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
     A version starts at the earliest time that it came with, and a late one splits the interval
     that it falls into. Only the resources in ``versions`` are looked at.
     """
+
+    def one_per_hash(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*VERSION).agg(
+            F.min("valid_from").alias("valid_from"), F.max("stored").alias("stored")
+        )
+
     touched = lookup(history, versions.select(*RESOURCE).distinct(), RESOURCE, "left_semi")
-    stored = touched.select(*ROW_KEY, F.struct("valid_from", "valid_to").alias("stored"))
+    stored = touched.select(*STORED_ROW, F.struct("valid_from", "valid_to").alias("stored"))
     arrived = versions.select(*VERSION, F.col("updated_at").alias("valid_from"))
     both = stored.unionByName(arrived, allowMissingColumns=True)
-    ordering = Ordering(both, RESOURCE, ["valid_from", "record_hash"])
-    merged = both.groupBy(*VERSION).agg(
-        F.min("valid_from").alias("valid_from"), F.max("stored").alias("stored")
-    )
+    spliced = _chained(in_order(both, RESOURCE, _SOURCE_ORDER).transform(one_per_hash))
     unchanged = F.col("stored").eqNullSafe(F.struct("valid_from", "valid_to"))
-    return _chained(merged, ordering).where(~unchanged).select(*ROW_KEY, "valid_to", "is_current")
+    return spliced.where(~unchanged).select(*STORED_ROW, "valid_to", "is_current")
 
 
 def repair(history: DataFrame) -> DataFrame:
@@ -189,17 +200,20 @@ def repair(history: DataFrame) -> DataFrame:
     Of the rows loaded at one time only the newest stays, and a row that repeats the hash of the
     one before it goes. The last row that stays is current, whatever was stored.
     """
-    rows = stored_versions(history)
-    ordering = Ordering(rows, RESOURCE, LOAD_ORDER)
-    rows = ordering.scan(rows, next_load=following("valid_from"))
     outdated = F.col("next_load").eqNullSafe(F.col("valid_from"))
-    rows = ordering.scan(rows, before=previous(F.when(~outdated, F.struct("record_hash"))))
     repeated = F.col("before") == F.struct("record_hash")
-    rows = rows.withColumn("drop_reason", F.when(outdated, "same_load").when(repeated, "repeat"))
-    stays = F.isnull("drop_reason")
-    rows = ordering.scan(rows, next_start=following(F.when(stays, F.col("valid_from"))))
+    drop_reason = F.when(outdated, "same_load").when(repeated, "repeat")
+    stays = drop_reason.isNull()
+    rows = (
+        in_order(stored_versions(history), RESOURCE, LOAD_ORDER)
+        .scan(next_load=following("valid_from"))
+        .scan(before=previous(F.when(~outdated, F.struct("record_hash"))))
+        .scan(next_start=following(F.when(stays, F.col("valid_from"))))
+        .rows()
+    )
     mended = rows.withColumns(
         {
+            "drop_reason": drop_reason,
             "valid_to": F.when(stays, F.col("next_start")).otherwise(F.col("valid_to")),
             "is_current": F.when(stays, F.isnull("next_start")).otherwise(F.col("is_current")),
         }

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.config import STANDARD_FIELDS, FieldMap
-from carestrata.functions.documents import with_fields
+from carestrata.functions.documents import extract, field, with_fields
 from carestrata.operators.versions import live_rows, newest, of_type
 from carestrata.schemas import LINEAGE, RESOURCE, no_rows
 
@@ -34,58 +36,85 @@ def with_standard_fields(rows: DataFrame, resource_type: str) -> DataFrame:
 
 
 def with_mapped_values(rows: DataFrame, field_map: FieldMap) -> DataFrame:
-    """Add ``fields``, a map from the column names of each row's type to their values."""
-    paths = sorted({path for fields in field_map.values() for path in fields.values()})
-    slots = {path: f"_path_{index}" for index, path in enumerate(paths)}
-    values = F.lit(None).cast("map<string, string>")
+    """Add ``values``, the mapped fields of each row's type, in the order of ``mapped_names``."""
+    return extract(rows, {"values": _per_type(field_map, lambda name, path: field(path))})
+
+
+def mapped_names(field_map: FieldMap) -> Column:
+    """The names of the mapped columns of each row's type."""
+    return _per_type(field_map, lambda name, path: F.lit(name))
+
+
+def _per_type(field_map: FieldMap, element: Callable[[str, str], Column]) -> Column:
+    cases = F.when(F.lit(False), F.lit(None).cast("array<string>"))
     for resource_type, fields in field_map.items():
-        own = F.map_from_arrays(F.lit(list(fields)), F.array(*map(slots.get, fields.values())))
-        values = F.when(F.col("resource_type") == resource_type, own).otherwise(values)
-    extracted = with_fields(rows, {slot: path for path, slot in slots.items()})
-    return extracted.select(*rows.columns, values.alias("fields"))
+        elements = F.array(*map(element, fields, fields.values()))
+        cases = cases.when(F.col("resource_type") == resource_type, elements)
+    return cases
 
 
 def silver_rows(history: DataFrame, resource_type: str, fields: dict[str, str]) -> DataFrame:
     """The silver table of one type. Fields are taken first, so that no JSON is shuffled."""
-    _check_names(fields)
-    slots = {name: f"_field_{index}" for index, name in enumerate(fields)}
-    paths = {slots[name]: path for name, path in fields.items()}
+    paths = {f"_field_{index}": path for index, path in enumerate(fields.values())}
     live = live_rows(with_fields(of_type(history, resource_type), paths))
-    return live.select("resource_id", *(F.col(slots[name]).alias(name) for name in fields), *LINEAGE)
+    mapped = (F.col(slot).alias(name) for slot, name in zip(paths, column_names(fields)))
+    return live.select("resource_id", *mapped, *LINEAGE)
 
 
-def _check_names(fields: dict[str, str]) -> None:
-    names = [name.lower() for name in ("resource_id", *fields, *LINEAGE)]
-    clashes = sorted({name for name in names if names.count(name) > 1})
-    if clashes:
-        raise ValueError(f"a silver table cannot have these columns twice: {clashes}")
+def column_names(fields: dict[str, str]) -> list[str]:
+    """The silver columns of some fields: their own names, as far as a table can have those.
+
+    Punctuation becomes an underscore, and a name that is taken, in any case, gets one appended.
+    """
+    taken, names = {"", "_write", "resource_id", *LINEAGE}, []
+    for given in fields:
+        name = re.sub(r"\W", "_", given)
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def delivered_rows(delivered: DataFrame, resource_type: str) -> DataFrame:
-    """The newest delivery of each resource of a type, shaped like its standard silver table."""
-    rows = newest(with_standard_fields(of_type(delivered, resource_type), resource_type))
+    """The newest delivery of each resource of a type, shaped like its standard silver table.
+
+    Most versions come several times, so it pays to pick first and to parse afterwards.
+    """
+    rows = with_standard_fields(newest(of_type(delivered, resource_type)), resource_type)
     rows = rows.withColumnRenamed("run_at", "valid_from")
     return rows.select("resource_id", *STANDARD_FIELDS[resource_type], *LINEAGE)
 
 
-def with_action(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell whether each row is ``inserted``, ``updated`` or ``kept`` compared with ``stored``."""
-    known = stored.select("resource_id", F.struct("record_hash").alias("stored"))
+def with_action(
+    rows: DataFrame, stored: DataFrame, compared: Sequence[str] = ("record_hash",)
+) -> DataFrame:
+    """Tell whether each row is ``inserted``, ``updated`` or ``kept`` against ``stored``."""
+    known = stored.select("resource_id", F.struct(*compared).alias("stored"))
     action = (
         F.when(F.isnull("stored"), "inserted")
-        .when(F.col("stored") == F.struct("record_hash"), "kept")
+        .when(F.col("stored") == F.struct(*compared), "kept")
         .otherwise("updated")
     )
     return rows.join(known, "resource_id", "left").select(*rows.columns, action.alias("action"))
 
 
-def field_values(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Silver tables of any shape as one row per resource and mapped column."""
+def changed_rows(
+    rows: DataFrame, stored: DataFrame, compared: Sequence[str] = ("record_hash",)
+) -> DataFrame:
+    """The rows that ``stored`` lacks, or holds with other values in the compared columns."""
+    return with_action(rows, stored, compared).where(F.col("action") != "kept").drop("action")
+
+
+def field_values(
+    spark: SparkSession, field_map: FieldMap, tables: dict[str, DataFrame]
+) -> DataFrame:
+    """The silver tables of a field map as one row per resource and mapped column."""
 
     def unpivoted(resource_type: str) -> DataFrame:
-        fields = tables[resource_type].drop(*LINEAGE)
-        long = fields.unpivot("resource_id", None, "column_name", "field_value")
-        return long.select(F.lit(resource_type).alias("resource_type"), "*")
+        fields = field_map[resource_type]
+        values = F.map_from_arrays(F.lit(list(fields)), F.array(*column_names(fields)))
+        return tables[resource_type].select(F.lit(resource_type), "resource_id", F.explode(values))
 
     columns = dict.fromkeys([*RESOURCE, "column_name", "field_value"], "string")
-    return reduce(DataFrame.union, map(unpivoted, tables), no_rows(spark, columns))
+    return reduce(DataFrame.union, map(unpivoted, field_map), no_rows(spark, columns))

@@ -38,7 +38,8 @@ def near_texts(texts: DataFrame) -> DataFrame:
     growths = [(0, 0), (1, 0), (0, 1), (1, 1), (1, -1), (-1, 1)]
     growth = F.col("growth")
     # Between neighbouring segments nothing shifts, so only the total growth matters there.
-    redundant = (F.col("second") == F.col("first") + 1) & (growth[1] != 0) & (growth[0] != growth[1])
+    neighbours = F.col("second") == F.col("first") + 1
+    redundant = neighbours & (growth[1] != 0) & (growth[0] != growth[1])
     probing = (
         segment_pairs.withColumn("growth", F.explode(F.lit([list(pair) for pair in growths])))
         .where(~redundant)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carestrata.config import LOOKBACK_DAYS
 from carestrata.functions.text import number
 from carestrata.functions.times import SECONDS_PER_DAY, instant, utc_day, utc_month, whole_seconds
+from carestrata.operators.keyed import where_computed
 from carestrata.operators.quality import content_columns
 from carestrata.operators.versions import stored_versions
 
@@ -35,11 +36,11 @@ def _percentiles(value: str, percents: Sequence[int], suffix: str = "") -> list[
 
 def distinct_patients(observations: DataFrame) -> DataFrame:
     """Patients per measurement and month. The period ``all`` merges the monthly sketches."""
+    named = observations.where(F.isnotnull("code_text") & F.isnotnull("patient_ref"))
     monthly = (
-        observations.where(F.isnotnull("code_text") & F.isnotnull("patient_ref"))
-        .groupBy("code_text", utc_month(instant("effective_datetime")).alias("month"))
+        where_computed(named.withColumn("at", instant("effective_datetime")), F.isnotnull("at"))
+        .groupBy("code_text", utc_month("at").alias("month"))
         .agg(F.count("*").alias("rows"), _distinct_sketch("patient_ref").alias("sketch"))
-        .where(F.isnotnull("month"))
     )
     periods = monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))
     return periods.groupBy("code_text", "period").agg(
@@ -52,7 +53,7 @@ def observation_ranges(observations: DataFrame) -> DataFrame:
     """The extremes and usual range of every measurement and unit."""
     values = observations.select("code_text", "value_unit", number("value_quantity").alias("value"))
     return (
-        values.dropna(subset=["code_text", "value"])
+        where_computed(values.where(F.isnotnull("code_text")), F.isnotnull("value"))
         .groupBy("code_text", "value_unit")
         .agg(
             F.count("*").alias("value_count"),
@@ -67,7 +68,7 @@ def ingestion_lag(history: DataFrame) -> DataFrame:
     """Seconds from a source's update to its load; late ones took longer than the lookback."""
     lags = stored_versions(history).withColumn("lag", whole_seconds("updated_at", "valid_from"))
     return (
-        lags.where(F.isnotnull("lag"))
+        where_computed(lags, F.isnotnull("lag"))
         .groupBy("resource_type", utc_day("valid_from").alias("load_date"))
         .agg(
             F.count("*").alias("version_count"),

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.keyed import lookup
+from carestrata.operators.keyed import lookup, where_computed
 from carestrata.operators.ordered import following, previous, running_max, scan
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import materialize, materialize_counting
 
 # Added to epoch microseconds so that all years from 1 to 9999 are positive numbers.
 _TICK_OFFSET = 2**58
+# At equal times, events come before the rows that ask for them.
+_TIMELINE = ["_time", "_asks", "_tie", "_spread"]
 
 
 def as_of_join(
@@ -26,24 +28,12 @@ def as_of_join(
     """Give each row, as the struct ``match``, its key's last event that is not after ``at``.
 
     ``order`` names the events' time and then any tie-breakers. With ``forward`` the match is the
-    first event strictly after ``at``. Null keys and times match nothing, and no row is lost.
+    first event strictly after ``at``. Null keys and times match nothing, and no row is lost. Both
+    sides are read more than once.
     """
-    time, *ties = order
-    candidates = events.dropna(subset=[*keys, time]).select(
-        *keys,
-        F.col(time).alias("_time"),
-        F.lit(False).alias("_asks"),
-        F.struct(time, *ties).alias("_tie"),
-        F.struct(*(name for name in events.columns if name not in keys)).alias("match"),
-    )
-    # The hash lets many rows of one key and moment fall into different slices.
-    asking = rows.withColumns(
-        {"_time": F.col(at), "_asks": F.lit(True), "_spread": F.xxhash64(*rows.columns)}
-    )
-    merged = asking.unionByName(candidates, allowMissingColumns=True)
     nearest = following("match") if forward else previous("match")
     return (
-        scan(merged, keys, ["_time", "_asks", "_tie", "_spread"], match=nearest)
+        scan(_timeline(rows, events, keys, at, order), keys, _TIMELINE, match=nearest)
         .where("_asks")
         .select(*rows.columns, F.when(F.isnotnull(at), F.col("match")).alias("match"))
     )
@@ -56,25 +46,73 @@ def covering_join(
 
     Periods include both ends; equal starts are decided by the greatest remaining columns.
 
-    This is a centred interval tree as a join. Time is halved again and again, and a period is
-    filed at the one level where a dividing line first cuts it. It reaches that line from both
-    sides, so in the cell on either side one bound decides whether it holds a moment, and a running
-    maximum from the cell's far edge towards the line finds the best period. A row visits only the
-    levels at which its key has periods, at most 60, however long or crowded the periods are.
+    One sorted pass settles most rows: either the period that started last still runs, or none
+    does. Only where a short period has come and gone within a longer one is a search needed.
+    """
+    order = [start, *(name for name in periods.columns if name not in (key, start, end))]
+    periods = where_computed(periods.select(key, *order, end), F.col(start) <= F.col(end))
+    timeline = materialize(_timeline(rows, periods, [key], at, order))
+    moment, until = F.col(at), F.col("match")[end]
+    scanned = scan(timeline, [key], _TIMELINE, match=previous("match"), _reach=running_max(until))
+    hidden = F.coalesce((until < moment) & (moment <= F.col("_reach")), F.lit(False))
+    answered, left_open = materialize_counting(
+        scanned.where("_asks").select(
+            *rows.columns,
+            F.when(moment <= until, F.col("match")).alias("match"),
+            hidden.alias("_hidden"),
+        ),
+        F.col("_hidden"),
+    )
+    settled = answered.where("NOT _hidden").drop("_hidden")
+    if not left_open:
+        return settled
+    asking = answered.where("_hidden").select(*rows.columns)
+    stored = timeline.where("NOT _asks").select(key, "match")
+    return settled.unionByName(_search_periods(asking, stored, key, at, start, end))
+
+
+def _timeline(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]
+) -> DataFrame:
+    """Rows and events as one frame, in which each event is a ``match`` on offer."""
+    event = F.struct(*(name for name in events.columns if name not in keys))
+    offers = events.dropna(subset=list(keys)).select(
+        *keys,
+        F.col(order[0]).alias("_time"),
+        F.lit(False).alias("_asks"),
+        F.struct(*order).alias("_tie"),
+        F.when(F.isnotnull(order[0]), event).alias("match"),
+    )
+    # The hash lets many rows of one key and moment fall into different slices.
+    asking = rows.withColumns(
+        {"_time": F.col(at), "_asks": F.lit(True), "_spread": F.xxhash64(*rows.columns)}
+    )
+    return asking.unionByName(offers, allowMissingColumns=True)
+
+
+def _search_periods(
+    rows: DataFrame, periods: DataFrame, key: str, at: str, start: str, end: str
+) -> DataFrame:
+    """The greatest ``match`` among the periods that hold each row: an interval tree as a join.
+
+    Time is halved again and again, and a period is filed at the one level where a dividing line
+    first cuts it. It reaches that line from both sides, so in the cell on either side one bound
+    decides whether it holds a moment, and a running maximum from the cell's far edge towards the
+    line finds the best period. A row visits only the levels at which its key has periods, at most
+    60, however long or crowded the periods are.
     """
-    others = [name for name in periods.columns if name not in (key, start, end)]
-    first, beyond = _ticks(start), _ticks(end) + 1
-    filed = periods.where(F.isnotnull(key) & (F.col(start) <= F.col(end))).select(
+    first, beyond = _ticks(f"match.{start}"), _ticks(f"match.{end}") + 1
+    filed = lookup(periods, rows.select(key).distinct(), [key], "left_semi").select(
         key,
         (F.length(F.bin(first.bitwiseXOR(beyond))) - 1).alias("_level"),
         F.array(first, beyond).alias("_bounds"),
-        F.struct(start, *others).alias("match"),
+        "match",
     )
     levels = filed.groupBy(key).agg(F.collect_set("_level").alias("_levels"))
     bounds = filed.select(key, "_level", F.explode("_bounds").alias("_tick"), "match")
     visits = lookup(rows, levels, [key]).select(
         *rows.columns,
-        F.explode_outer("_levels").alias("_level"),
+        F.explode("_levels").alias("_level"),
         _ticks(at).alias("_tick"),
         F.xxhash64(*rows.columns).alias("_visitor"),
     )
@@ -85,8 +123,8 @@ def covering_join(
     merged = visits.unionByName(bounds, allowMissingColumns=True)
     merged = materialize(merged.withColumns({"_cell": cell, "_depth": depth}).drop("_tick"))
     return (
-        scan(merged, [key, "_level", "_cell"], ["_depth", "_visitor"], match=running_max("match"))
-        .where(F.isnotnull("_visitor"))
+        scan(merged, ["_cell", "_level", key], ["_depth", "_visitor"], match=running_max("match"))
+        .dropna(subset=["_visitor", "match"])
         .groupBy(*rows.columns)
         .agg(F.max("match").alias("match"))
     )

@@ -13,6 +13,9 @@ from carestrata.operators.versions import live_rows, of_type
 # FHIR's administrative genders.
 GENDERS = ("male", "female", "other", "unknown")
 
+# Where an observation with problems keeps the texts of its converted columns.
+ORIGINAL_TEXTS = {"value_text": "value_quantity", "effective_text": "effective_datetime"}
+
 _PANEL = (
     "struct<subject: struct<reference: string>, code: struct<text: string>,"
     " effectiveDateTime: string, component: array<struct<code: struct<text: string>,"
@@ -72,24 +75,23 @@ def with_period(encounters: DataFrame) -> DataFrame:
     return encounters.withColumns({"start": instant("period_start"), "end": instant("period_end")})
 
 
-def check_observations(observations: DataFrame) -> DataFrame:
-    """Add ``value``, ``effective_at`` and ``problems``, which is empty for a usable row."""
-    typed = observations.withColumns(
-        {"value": number("value_quantity"), "effective_at": instant("effective_datetime")}
-    )
+def type_observations(observations: DataFrame) -> DataFrame:
+    """Observations with typed value and time, and their ``problems``, which a usable one lacks.
+
+    The others keep the two texts that were converted, as ``ORIGINAL_TEXTS``.
+    """
     problems = {
         "no_patient": is_blank("patient_ref"),
         "no_code": is_blank("code_text"),
         "bad_value": F.isnotnull("value_quantity") & F.isnull("value"),
         "bad_time": F.isnotnull("effective_datetime") & F.isnull("effective_at"),
     }
-    found = (F.when(applies, name) for name, applies in problems.items())
-    return typed.withColumn("problems", F.concat_ws(",", *found))
-
-
-def type_observations(checked: DataFrame) -> DataFrame:
-    """Checked observations with the typed values in place of their texts."""
-    return checked.select(
+    found = F.concat_ws(",", *(F.when(applies, name) for name, applies in problems.items()))
+    typed = observations.withColumns(
+        {"value": number("value_quantity"), "effective_at": instant("effective_datetime")}
+    )
+    accepted = F.col("problems") == ""
+    return typed.withColumn("problems", found).select(
         F.col("resource_id").alias("observation_id"),
         "status",
         "code_text",
@@ -99,7 +101,8 @@ def type_observations(checked: DataFrame) -> DataFrame:
         "value_unit",
         "effective_at",
         "problems",
-        (F.col("problems") == "").alias("accepted"),
+        accepted.alias("accepted"),
+        *(F.when(~accepted, F.col(text)).alias(name) for name, text in ORIGINAL_TEXTS.items()),
     )
 
 

@@ -7,20 +7,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from carestrata.config import RESOURCE_TYPES
 from carestrata.functions.times import iso_text
 from carestrata.operators import scd2
 from carestrata.operators.audit import SOURCE, latest_success
 from carestrata.operators.keyed import lookup
-from carestrata.operators.pages import rejected_entries, stage_entries, usable_entries
+from carestrata.operators.pages import REJECT_COLUMNS, stage_entries
 from carestrata.operators.versions import newest, of_type, with_update_time
 from carestrata.schemas import HISTORY
 from carestrata.session import for_each, together
-from carestrata.sources.catalog import Catalog, table_name
+from carestrata.sources.catalog import HISTORY_PARTITIONS, Catalog
 from carestrata.sources.scratch import materialized
-from carestrata.sources.tables import Table
+from carestrata.sources.tables import Part, Table, split
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ class MergeReport:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The merge of each history table, by table name, and the pages and entries set aside."""
+    """The merge of each resource type, and the pages and entries set aside."""
 
     merges: dict[str, MergeReport]
     unreadable_pages: int
@@ -79,33 +80,29 @@ def merge(
 
 
 def load_pages(
-    catalog: Catalog, pages: DataFrame, load_time: datetime, types: Sequence[str] | None = None
+    catalog: Catalog, pages: DataFrame, load_time: datetime, types: Sequence[str] = RESOURCE_TYPES
 ) -> LoadReport:
     """Flatten pages once, set the rejects aside, and merge the rest into each type's history.
 
-    Each of ``types`` gets a table even without pages; by default they are the types that occur.
-    Versions are stamped with the latest successful call of their feed and type.
+    Each of ``types`` gets a table even without pages, and any other type if it occurs. Versions
+    are stamped with the latest successful call of their feed and type.
     """
     rejects = Observation()
-    entries = stage_entries(pages).observe(
-        rejects,
-        F.count_if(F.col("reason") == "unreadable_page").alias("unreadable_pages"),
-        F.count_if(F.col("reason") == "no_id").alias("entries_without_id"),
-    )
-    calls = latest_success(catalog.audit_log.read())
-    with materialized(entries) as staged, materialized(calls) as stamps:
-        versions = _stamped(with_update_time(usable_entries(staged)), stamps, load_time)
-        tables = _by_table(_types_in(staged) if types is None else types)
-
-        def merge_table(name: str) -> MergeReport:
-            return merge(catalog.history(name), of_type(versions, *tables[name]), load_time)
-
-        merges, _ = together(
-            catalog.spark,
-            lambda: for_each(catalog.spark, tables, merge_table),
-            lambda: catalog.rejected_entries.upsert(rejected_entries(staged)),
+    with materialized(latest_success(catalog.audit_log.read())) as calls:
+        entries = _stamped(with_update_time(stage_entries(pages)), calls, load_time).observe(
+            rejects,
+            F.count_if(F.col("reason") == "unreadable_page").alias("unreadable_pages"),
+            F.count_if(F.col("reason") == "no_id").alias("entries_without_id"),
         )
-    report = LoadReport(merges, **rejects.get)
+        conditions = [F.isnotnull("reason"), *_type_conditions(types)]
+        with split(entries, conditions, catalog.root) as (rejected, *usable):
+            catalog.rejected_entries.upsert(rejected.select(*REJECT_COLUMNS))
+            parts = _by_type(types, usable)
+
+            def merge_type(kind: str) -> MergeReport:
+                return merge(catalog.history(kind), of_type(parts[kind].read(), kind), load_time)
+
+            report = LoadReport(for_each(catalog.spark, parts, merge_type), **rejects.get)
     log.info("%s", report)
     return report
 
@@ -117,29 +114,31 @@ def _stamped(versions: DataFrame, calls: DataFrame, load_time: datetime) -> Data
     return stamped.withColumn("extraction_timestamp", called_at)
 
 
-def _types_in(rows: DataFrame) -> list[str]:
-    types = rows.select("resource_type").distinct().take(MAX_RESOURCE_TYPES + 1)
-    if len(types) > MAX_RESOURCE_TYPES:
-        raise ValueError(f"the input has more than {MAX_RESOURCE_TYPES} resource types")
-    return sorted(row["resource_type"] for row in types)
+def _type_conditions(types: Sequence[str]) -> list[Column]:
+    return [F.col("resource_type") == resource_type for resource_type in types]
 
 
-def _by_table(types: Sequence[str]) -> dict[str, list[str]]:
-    """Types by table name. Those that differ only in case share a table, and so a writer."""
-    tables: dict[str, list[str]] = {}
-    for resource_type in types:
-        tables.setdefault(table_name(resource_type), []).append(resource_type)
-    return tables
+def _by_type(types: Sequence[str], parts: Sequence[Part]) -> dict[str, Part]:
+    """The part that holds each type: expected ones have their own, all others share the last."""
+    *expected, rest = parts
+    found = []
+    if rest.count:
+        found = rest.read().select("resource_type").distinct().take(MAX_RESOURCE_TYPES + 1)
+    if len(found) > MAX_RESOURCE_TYPES:
+        raise ValueError(f"the input has more than {MAX_RESOURCE_TYPES} resource types")
+    return dict(zip(types, expected)) | {resource_type: rest for (resource_type,) in sorted(found)}
 
 
 def import_histories(catalog: Catalog, rows: DataFrame) -> dict[str, int]:
-    """Take over a history kept elsewhere, as one table per type. Returns the rows by table name."""
-    tables = _by_table(_types_in(rows))
-
-    def store(name: str) -> int:
-        return catalog.history(name).overwrite(of_type(rows, *tables[name]).select(*HISTORY))
-
-    return for_each(catalog.spark, tables, store)
+    """Take over a history kept elsewhere, as one table per type. Returns the rows by type."""
+    conditions = _type_conditions(RESOURCE_TYPES)
+    with split(rows.select(*HISTORY), conditions, catalog.root, HISTORY_PARTITIONS) as parts:
+        return {
+            kind: catalog.history(kind).overwrite(
+                part if kind in RESOURCE_TYPES else of_type(part.read(), kind)
+            )
+            for kind, part in _by_type(RESOURCE_TYPES, parts).items()
+        }
 
 
 def backfill(history: Table, delivered: DataFrame) -> int:
@@ -155,15 +154,17 @@ def backfill(history: Table, delivered: DataFrame) -> int:
         return history.upsert(scd2.superseded(stored, added).unionByName(added))
 
 
-def repair(history: Table, dropped: Table) -> int:
-    """Replace a damaged history with a sound one, and return how many rows went to ``dropped``.
+def repair(catalog: Catalog, resource_type: str) -> int:
+    """Replace a damaged history with a sound one, and return how many rows that dropped.
 
-    Those are saved first, so a stop in between loses nothing.
+    Those are saved in a side table first, so a stop in between loses nothing.
     """
-    with materialized(scd2.repair(history.read())) as rows:
-        count = dropped.upsert(rows.where(F.isnotnull("drop_reason")))
-        history.overwrite(rows.where(F.isnull("drop_reason")).drop("drop_reason"))
-    return count
+    history = catalog.history(resource_type)
+    rows, stays = scd2.repair(history.read()), F.isnull("drop_reason")
+    with split(rows, [stays], catalog.root, HISTORY_PARTITIONS) as (sound, dropped):
+        catalog.dropped_rows(resource_type).upsert(dropped)
+        history.overwrite(sound.drop("drop_reason"))
+    return dropped.count
 
 
 def rebuild_on_source_time(catalog: Catalog, history: DataFrame, staged: DataFrame) -> Table:
@@ -172,7 +173,7 @@ def rebuild_on_source_time(catalog: Catalog, history: DataFrame, staged: DataFra
     rebuilt = catalog.table("bronze", "source_time_history")
     _, set_aside = together(
         catalog.spark,
-        lambda: rebuilt.overwrite(scd2.on_source_time(pooled.where(F.isnull("reason")))),
+        lambda: rebuilt.overwrite(scd2.on_source_time(pooled)),
         lambda: catalog.table("bronze", "unplaced").overwrite(pooled.where(F.isnotnull("reason"))),
     )
     log.info("set aside %d rows without id, content or readable update time", set_aside)

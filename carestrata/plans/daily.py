@@ -6,6 +6,7 @@ effect. So a run that stopped anywhere is resumed by starting it again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
@@ -25,6 +26,7 @@ from carestrata.functions.times import in_window
 from carestrata.operators.versions import of_type
 from carestrata.plans import bronze, gold, raw, silver
 from carestrata.sources.catalog import Catalog, table_name
+from carestrata.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,13 @@ def land(
     types: Sequence[str],
     keep_going: bool = False,
 ) -> raw.Ingestion:
-    """Set the catalog up if it is new, and ingest the responses for these days and types."""
+    """Set the catalog up if it is new, and ingest the responses for these days and types.
+
+    Responses of a type that no run can ask for are landed too, so that they are not lost.
+    """
     catalog.create_namespaces()
-    wanted = of_type(responses, *types).where(in_window("batch_date", window))
+    left_out = F.col("resource_type").isin([kind for kind in RESOURCE_TYPES if kind not in types])
+    wanted = responses.where(in_window("batch_date", window) & ~left_out)
     return raw.ingest(catalog, wanted, keep_going)
 
 
@@ -95,18 +101,35 @@ def refine(
 
 
 def row_counts(catalog: Catalog) -> DataFrame:
-    """The number of page files, and of rows in every table that the daily job keeps."""
-    tables = {
-        ("raw", "landing"): catalog.landing.files(),
-        ("raw", "audit_log"): catalog.audit_log.read(),
-        **{("bronze", table_name(kind)): catalog.history(kind).read() for kind in RESOURCE_TYPES},
-        **{("silver", table_name(kind)): catalog.silver(kind).read() for kind in RESOURCE_TYPES},
-        **{("gold", name): catalog.gold(name).read() for name in gold.GOLD_TABLES},
-    }
+    """The number of page files, and of rows in every table that the daily job has written."""
+    stored = {name: table.read() for name, table in _tables(catalog).items()}
     counts = (
-        rows.agg(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for (layer, name), rows in tables.items()
+        rows.agg(F.lit(layer), F.lit(name), F.count("*"))
+        for (layer, name), rows in ({("raw", "landing"): catalog.landing.files()} | stored).items()
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
+
+
+def publish_views(catalog: Catalog, name: str) -> list[str]:
+    """Point the views of the databases ``<name>_silver`` and ``<name>_gold`` at the tables.
+
+    That is how SQL users and dashboards reach them. Call it after each run; replacing a view is
+    atomic too. Returns the views' names.
+    """
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot start the name of a database")
+    views = []
+    for (layer, view), table in _tables(catalog).items():
+        if layer in ("silver", "gold"):
+            views.append(f"{name}_{layer}.{view}")
+            files = table.compact().replace("`", "``")
+            catalog.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}_{layer}")
+            catalog.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS TABLE parquet.`{files}`")
+    return views
+
+
+def _tables(catalog: Catalog) -> dict[tuple[str, str], Table]:
+    types = [table_name(resource_type) for resource_type in RESOURCE_TYPES]
+    names = {"raw": ["audit_log"], "bronze": types, "silver": types, "gold": gold.GOLD_TABLES}
+    tables = {(layer, name): catalog.table(layer, name) for layer in names for name in names[layer]}
+    return {name: table for name, table in tables.items() if table.exists()}

@@ -8,11 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from carestrata.config import RESOURCE_TYPES
+from carestrata.config import RESOURCE_TYPES, STANDARD_FIELDS
 from carestrata.functions.references import reference_to
 from carestrata.operators import gold
 from carestrata.operators.keyed import lookup
-from carestrata.plans.silver import changed_rows
+from carestrata.operators.silver import changed_rows, delivered_rows
 from carestrata.session import for_each
 from carestrata.sources.catalog import Catalog
 from carestrata.sources.scratch import materialized
@@ -57,7 +57,10 @@ def refresh_summary(catalog: Catalog, delivered: DataFrame) -> Table:
     with ExitStack() as scratch:
 
         def find_changes(kind: str) -> DataFrame:
-            return scratch.enter_context(materialized(changed_rows(catalog, delivered, kind)))
+            # The fields too, since a stored row may have kept its hash but lost its content.
+            compared = ["record_hash", *STANDARD_FIELDS[kind]]
+            rows = changed_rows(delivered_rows(delivered, kind), stored[kind], compared)
+            return scratch.enter_context(materialized(rows))
 
         changes = for_each(catalog.spark, RESOURCE_TYPES, find_changes)
         affected = scratch.enter_context(materialized(_affected_patients(stored, changes)))
@@ -80,7 +83,7 @@ def _of_patients(rows: DataFrame, kind: str, patients: DataFrame) -> DataFrame:
 
 
 def _affected_patients(stored: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
-    replaced = [stored[kind].join(changes[kind], "resource_id", "left_semi") for kind in gold.COUNTS]
+    replaced = [stored[kind].join(changes[kind], "resource_id", "semi") for kind in gold.COUNTS]
     arriving = [_with_patient(rows, kind) for kind, rows in changes.items()]
     references = (rows.select("patient_ref") for rows in replaced + arriving)
     return reduce(DataFrame.union, references).distinct()

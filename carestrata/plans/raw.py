@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.operators import ingestion
 from carestrata.operators.keyed import lookup
 from carestrata.operators.pages import validate_entries
 from carestrata.schemas import FETCH
-from carestrata.session import together
 from carestrata.sources.catalog import Catalog
 from carestrata.sources.scratch import materialized
-from carestrata.sources.tables import Table
+from carestrata.sources.tables import Table, split
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +42,11 @@ def ingest(catalog: Catalog, responses: DataFrame, keep_going: bool = False) ->
     It is safe to repeat: files get the same content, and a logged fetch is not logged again.
     Failed fetches raise ``FetchesFailed`` at the very end, unless ``keep_going`` is set.
     """
-    with materialized(ingestion.failed_fetches(responses)) as failures:
+    failed = Observation()
+    counted = ingestion.failed_fetches(responses).observe(failed, F.count("*").alias("fetches"))
+    with materialized(counted) as failures:
         files = catalog.landing.write(ingestion.pages_to_land(responses, failures))
-        outcome = Ingestion(files, log_fetches(catalog, responses, failures), failures.count())
+        outcome = Ingestion(files, log_fetches(catalog, responses, failures), failed.get["fetches"])
     log.log(logging.WARNING if outcome.failed_fetches else logging.INFO, "%s", outcome)
     if outcome.failed_fetches and not keep_going:
         raise FetchesFailed(outcome)
@@ -77,10 +78,7 @@ def compact_landing(catalog: Catalog) -> Table:
 def validate_pages(catalog: Catalog, pages: DataFrame) -> tuple[Table, Table]:
     """Split all entries into ``raw.valid_entries`` and ``raw.quarantine``, and return the two."""
     valid, quarantine = catalog.table("raw", "valid_entries"), catalog.table("raw", "quarantine")
-    judged = validate_entries(pages)
-    together(
-        catalog.spark,
-        lambda: valid.overwrite(judged.where(F.isnull("reason")).drop("reason")),
-        lambda: quarantine.overwrite(judged.where(F.isnotnull("reason"))),
-    )
+    with split(validate_entries(pages), [F.isnull("reason")], catalog.root) as (passed, rejected):
+        quarantine.overwrite(rejected)
+        valid.overwrite(passed.drop("reason"))
     return valid, quarantine

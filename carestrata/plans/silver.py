@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.config import FieldMap
-from carestrata.operators.silver import delivered_rows, silver_rows, with_action
-from carestrata.operators.typed import check_observations, type_observations
-from carestrata.session import for_each, together
-from carestrata.sources.catalog import Catalog
-from carestrata.sources.tables import Table
+from carestrata.operators.silver import changed_rows, delivered_rows, silver_rows
+from carestrata.operators.typed import ORIGINAL_TEXTS, type_observations
+from carestrata.session import for_each
+from carestrata.sources.catalog import Catalog, table_name
+from carestrata.sources.tables import Part, Table, split
 
 
 def rebuild(
@@ -29,33 +29,23 @@ def rebuild(
     return for_each(catalog.spark, field_map, rebuild_type)
 
 
-def changed_rows(catalog: Catalog, delivered: DataFrame, resource_type: str) -> DataFrame:
-    """The newest deliveries that a standard silver table lacks, or holds with another hash."""
-    stored = catalog.silver(resource_type).read()
-    compared = with_action(delivered_rows(delivered, resource_type), stored)
-    return compared.where(F.col("action") != "kept").drop("action")
-
-
 def refresh(catalog: Catalog, delivered: DataFrame, resource_type: str) -> int:
-    """Upsert deliveries into a standard silver table, and return the rows that changed."""
-    return catalog.silver(resource_type).upsert(changed_rows(catalog, delivered, resource_type))
+    """Upsert the deliveries with a new hash into a standard silver table, and count them."""
+    table = catalog.silver(resource_type)
+    return table.upsert(changed_rows(delivered_rows(delivered, resource_type), table.read()))
 
 
-def publish_typed(catalog: Catalog, resource_type: str, rows: DataFrame) -> Table:
+def publish_typed(catalog: Catalog, resource_type: str, rows: DataFrame | Part) -> Table:
     """Overwrite the typed table of a resource type."""
-    table = catalog.table("silver", f"typed_{resource_type}")
+    table = catalog.table("silver", f"typed_{table_name(resource_type)}")
     table.overwrite(rows)
     return table
 
 
 def split_observations(catalog: Catalog, observations: DataFrame) -> tuple[Table, Table]:
     """Publish usable observations typed, and quarantine the others with their original texts."""
-    checked = check_observations(observations)
-    usable = F.col("problems") == ""
     quarantine = catalog.table("silver", "quarantined_observation")
-    typed, _ = together(
-        catalog.spark,
-        lambda: publish_typed(catalog, "Observation", type_observations(checked.where(usable))),
-        lambda: quarantine.overwrite(checked.where(~usable)),
-    )
-    return typed, quarantine
+    rows = type_observations(observations)
+    with split(rows, [F.col("accepted")], catalog.root) as (accepted, refused):
+        quarantine.overwrite(refused)
+        return publish_typed(catalog, "Observation", accepted.drop(*ORIGINAL_TEXTS)), quarantine

@@ -1,15 +1,39 @@
 """Every job as a function of ``(spark, data_dir)``, run on a folder of Parquet extracts.
 
 A job that writes does so in a temporary catalog, loaded first with the extracts that stand for
-the state before it, and its result is read back from what it stored. The ``*_sql`` modules state
-the same results independently, in DuckDB's SQL, for the tests.
+the state before it, and its result is read back from what it stored. So a job can be tried out
+on production data without touching production tables. The ``*_sql`` modules state the same
+results independently, in DuckDB's SQL, for the tests.
 """
 
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from carestrata.config import DateWindow, utc_midnight
+from carestrata.plans.migration import import_extracts
+from carestrata.sources.catalog import Catalog
+
+AREAS = (
+    "runs",
+    "landing",
+    "audit",
+    "history",
+    "silver",
+    "gold",
+    "identity",
+    "estimates",
+    "streams",
+)
 
 # The default calendar of the jobs: the days landed so far, the day of the run, and its load time.
 LANDED_DAYS = DateWindow(date(2026, 3, 1), date(2026, 3, 14))
 TODAY = date(2026, 3, 15)
 LOAD_TIME = utc_midnight(2026, 3, 16)
+
+
+def restored(spark: SparkSession, data_dir: str, *extracts: str) -> Catalog:
+    """A temporary catalog into which some of the extracts have been imported."""
+    catalog = Catalog.temporary(spark)
+    import_extracts(catalog, data_dir, extracts)
+    return catalog

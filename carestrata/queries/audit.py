@@ -6,13 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.config import DateWindow, requested_types
+from carestrata.config import RESOURCE_TYPES, DateWindow, requested_types
 from carestrata.operators import audit, ingestion
 from carestrata.plans import raw
-from carestrata.queries import LANDED_DAYS, TODAY
-from carestrata.queries.runs import restored
-from carestrata.schemas import ADDRESS
-from carestrata.sources.extracts import load, load_pages
+from carestrata.queries import LANDED_DAYS, TODAY, restored
+from carestrata.schemas import ADDRESS, FOLDER
+from carestrata.sources.extracts import load, load_documents, load_pages
 
 
 def extraction_plan(
@@ -27,12 +26,18 @@ def extraction_plan(
     return ingestion.plan_fetches(load(spark, data_dir, "feeds"), window, types)
 
 
+def fetch_paging_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fetch followed the server's next links from its first page to its last."""
+    return ingestion.check_paging(load_documents(spark, data_dir, "api_responses"))
+
+
 def audit_missing_days(
     spark: SparkSession, data_dir: str, window: DateWindow = LANDED_DAYS
 ) -> DataFrame:
     """The planned days that were never fetched in full and need another run."""
-    feeds = load(spark, data_dir, "feeds")
-    return audit.missing_days(feeds, load(spark, data_dir, "audit_log"), window)
+    plan = ingestion.plan_fetches(load(spark, data_dir, "feeds"), window, RESOURCE_TYPES)
+    owed = audit.owed_fetches(plan, load(spark, data_dir, "audit_log"))
+    return owed.select(*FOLDER, "state", "failure_count")
 
 
 def audit_latest_success(spark: SparkSession, data_dir: str) -> DataFrame:

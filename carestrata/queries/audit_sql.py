@@ -28,6 +28,21 @@ EXTRACTION_PLAN = """
         (VALUES ('Patient', 1), ('Observation', 2), ('Condition', 3)) types(resource_type, place),
         (SELECT DATE '2026-03-01' + CAST(range AS INT) AS batch_date FROM range(15))"""
 
+_FETCH = "feed_id, run_at, resource_type, batch_date"
+
+FETCH_PAGING_CHECK = f"""
+    WITH {CALLS}, {entries("(SELECT '' AS source_file, * FROM calls)")},
+    links AS (
+        SELECT {_FETCH}, page_number + 1 AS page_number, next_url AS api_url_or_params,
+            true AS linked
+        FROM parsed WHERE NOT bad AND next_url <> '')
+    SELECT {_FETCH}, count(bad) AS call_count, count(*) FILTER (bad) AS failed_calls,
+        count(*) FILTER (linked IS NULL AND page_number <> 1) AS stray_calls,
+        count(*) FILTER (bad IS NULL) AS unfollowed_links,
+        failed_calls + stray_calls + unfollowed_links = 0 AS complete
+    FROM calls FULL JOIN links USING ({_FETCH}, page_number, api_url_or_params)
+    GROUP BY 1, 2, 3, 4"""
+
 AUDIT_MISSING_DAYS = f"""
     WITH {_LOG},
     planned AS (

@@ -12,11 +12,14 @@ from carestrata.operators import history, scd2, versions
 from carestrata.operators.silver import read_field_map
 from carestrata.plans import bronze
 from carestrata.queries import LANDED_DAYS, LOAD_TIME
-from carestrata.schemas import RESOURCE
+from carestrata.schemas import RESOURCE, STORED_ROW
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.extracts import load
+from carestrata.sources.extracts import load, load_documents
 from carestrata.sources.tables import Table
 
+# FHIR's base type, whose history holds resources of all types.
+_ANY_TYPE = "Resource"
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "resource_history")
@@ -27,14 +30,14 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_history(catalog: Catalog, data_dir: str) -> Table:
-    table = catalog.history("resources")
+    table = catalog.history(_ANY_TYPE)
     table.overwrite(_history(catalog.spark, data_dir))
     return table
 
 
 def _intervals(table: Table) -> DataFrame:
     rows = table.read().where(F.isnotnull("resource_id"))
-    return rows.select(*scd2.ROW_KEY, "valid_to", "is_current")
+    return rows.select(*STORED_ROW, "valid_to", "is_current")
 
 
 def dedupe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,13 @@ def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.change_set(_history(spark, data_dir), _deliveries(spark, data_dir))
 
 
+def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each resource's newest delivery by content hash alone, even if it is older."""
+    table = _stored_history(Catalog.temporary(spark), data_dir)
+    bronze.merge(table, _deliveries(spark, data_dir), LOAD_TIME)
+    return _intervals(table)
+
+
 def scd2_merge_skip_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries without letting an older version replace a newer one."""
     table = _stored_history(Catalog.temporary(spark), data_dir)
@@ -71,7 +81,7 @@ def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the history to one current row per resource and contiguous intervals."""
     catalog = Catalog.temporary(spark)
     table = _stored_history(catalog, data_dir)
-    bronze.repair(table, catalog.table("bronze", "dropped_rows", keys=scd2.ROW_KEY))
+    bronze.repair(catalog, _ANY_TYPE)
     return table.read().select(
         *RESOURCE, "valid_from", "record_hash", "fhir_last_updated", "valid_to", "is_current"
     )
@@ -79,7 +89,7 @@ def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_content_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of real content changes, without versions that differ only in metadata."""
-    return history.content_versions(_history(spark, data_dir))
+    return history.content_versions(load_documents(spark, data_dir, "resource_history"))
 
 
 def scd2_version_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +104,13 @@ def scd2_as_of(
     return history.as_of(_history(spark, data_dir), moment)
 
 
+def patient_summary_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = utc_midnight(2026, 3, 8)
+) -> DataFrame:
+    """The patient summary as the history stood at a moment, to reproduce an earlier report."""
+    return history.summary_as_of(_history(spark, data_dir), moment)
+
+
 def scd2_snapshot_diff(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +129,7 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which mapped field changed from what to what between consecutive versions."""
     field_map = read_field_map(load(spark, data_dir, "field_map"))
-    return history.field_changes(_history(spark, data_dir), field_map)
+    return history.field_changes(load_documents(spark, data_dir, "resource_history"), field_map)
 
 
 def history_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

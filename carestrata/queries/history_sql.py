@@ -11,6 +11,7 @@ from carestrata.queries.terms_sql import (
     is_unchanged,
     json_object,
     merged,
+    record_counts,
     seconds,
     utc_day,
 )
@@ -51,6 +52,11 @@ SCD2_CHANGE_SET = f"""
         coalesce(updated_at < old_time, false) AS is_late
     FROM judged"""
 
+SCD2_MERGE = f"""
+    WITH {STORED}, {DELIVERED},
+    accepted AS (SELECT * FROM newest n WHERE NOT {is_unchanged("n")}), {merged("accepted")}
+    SELECT * EXCLUDE (fhir_last_updated) FROM merged"""
+
 SCD2_MERGE_SKIP_LATE = f"""
     WITH {STORED}, {DELIVERED}, {_NEWEST_CURRENT},
     accepted AS (
@@ -139,6 +145,12 @@ SCD2_VERSION_NUMBER = f"""
 
 SCD2_AS_OF = f"WITH {STORED} {_state_at('2026-03-08')}"
 
+PATIENT_SUMMARY_AS_OF = f"""
+    WITH {STORED}, contents AS ({_state_at("2026-03-08")})
+    SELECT resource_id AS patient_id, {fields("Patient")},
+        {record_counts("contents", "'Patient/' || p.resource_id")}
+    FROM contents p WHERE resource_type = 'Patient'"""
+
 SCD2_SNAPSHOT_DIFF = f"""
     WITH {STORED}, a AS ({_state_at("2026-02-15")}), b AS ({_state_at("2026-03-15")})
     SELECT {RESOURCE},

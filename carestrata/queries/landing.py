@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata.config import DateWindow
 from carestrata.operators import audit, drift, pages
 from carestrata.plans import raw
-from carestrata.queries.runs import restored
+from carestrata.queries import restored
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.extracts import load, load_pages
+from carestrata.sources.extracts import load, load_documents, load_pages
 
 
 def page_window_scan(
@@ -31,7 +31,7 @@ def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders' announced totals against what was landed, to find skipped or repeated records."""
+    """Each folder's announced total against what landed, to find skipped or repeated records."""
     return pages.reconcile_totals(load_pages(spark, data_dir))
 
 
@@ -46,6 +46,12 @@ def bronze_page_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.page_lineage(load_pages(spark, data_dir), load(spark, data_dir, "audit_log"))
 
 
+def bronze_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each landing folder's versions have not reached the history."""
+    history = load(spark, data_dir, "resource_history")
+    return pages.load_backlog(load_pages(spark, data_dir), history)
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the page files into a table, and return a manifest of what that table holds."""
     table = raw.compact_landing(restored(spark, data_dir, "landed_pages"))
@@ -54,5 +60,5 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON paths and value types that deliveries gain or lose against the stored history."""
-    history = load(spark, data_dir, "resource_history")
-    return drift.schema_drift(history, load(spark, data_dir, "staged_resources"))
+    history = load_documents(spark, data_dir, "resource_history")
+    return drift.schema_drift(history, load_documents(spark, data_dir, "staged_resources"))

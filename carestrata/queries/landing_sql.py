@@ -76,6 +76,17 @@ BRONZE_PAGE_LINEAGE = f"""
     QUALIFY row_number() OVER (PARTITION BY v.resource_type, resource_id, record_hash
         ORDER BY extraction_timestamp DESC) = 1"""
 
+BRONZE_BACKLOG = f"""
+    WITH {entries()},
+    versions AS (
+        SELECT DISTINCT {_FOLDER}, resource_id, record_hash, NOT EXISTS (
+            SELECT 1 FROM resource_history h WHERE h.resource_type = e.resource_type
+                AND h.resource_id = e.resource_id AND h.record_hash = e.record_hash) AS waiting
+        FROM entries e WHERE resource_id IS NOT NULL)
+    SELECT {_FOLDER}, count(*) AS landed_versions, count(*) FILTER (waiting) AS waiting_versions,
+        min(resource_id) FILTER (waiting) AS first_waiting_id
+    FROM versions GROUP BY ALL"""
+
 LANDING_COMPACTION = """
     SELECT resource_type, batch_date, count(*) AS page_count,
         count(DISTINCT feed_id) AS feed_count, CAST(sum(strlen(body)) AS BIGINT) AS total_bytes,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +11,17 @@ from carestrata.config import RESOURCE_TYPES, STANDARD_FIELDS, DateWindow, reque
 from carestrata.functions.text import sha256
 from carestrata.operators.ingestion import failed_fetches, pages_to_land
 from carestrata.plans import bronze, daily, raw, silver
-from carestrata.queries import LANDED_DAYS, LOAD_TIME, TODAY
-from carestrata.schemas import ADDRESS, AUDIT_LOG, VERSION
-from carestrata.session import for_each
+from carestrata.plans.migration import STATE_EXTRACTS
+from carestrata.queries import LANDED_DAYS, LOAD_TIME, TODAY, restored
+from carestrata.schemas import ADDRESS, AUDIT_LOG, HISTORY, VERSION
 from carestrata.sources.catalog import Catalog
 from carestrata.sources.extracts import load, load_pages
 from carestrata.sources.landing import page_file_name
 
 
-def restored(spark: SparkSession, data_dir: str, *extracts: str) -> Catalog:
-    """A temporary catalog holding some of ``landed_pages``, ``audit_log``, ``resource_history``."""
-    catalog = Catalog.temporary(spark)
-    store = {
-        "landed_pages": catalog.landing.write,
-        "audit_log": catalog.audit_log.overwrite,
-        "resource_history": lambda rows: bronze.import_histories(catalog, rows),
-    }
-    for_each(spark, extracts, lambda name: store[name](load(spark, data_dir, name)))
-    return catalog
-
-
 def _all_histories(catalog: Catalog) -> DataFrame:
-    names: Iterable[str] = catalog.table_names("bronze") or RESOURCE_TYPES
-    return reduce(DataFrame.unionByName, (catalog.history(name).read() for name in names))
+    tables = (catalog.table("bronze", name) for name in catalog.table_names("bronze"))
+    return reduce(DataFrame.union, (table.read().select(*HISTORY) for table in tables))
 
 
 def raw_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +38,7 @@ def raw_landing_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = pages_to_land(responses, failed_fetches(responses))
     landing.write(pages)
 
-    existed = load(spark, data_dir, "landed_pages").select(*ADDRESS, F.lit("replaced").alias("outcome"))
+    existed = load(spark, data_dir, "landed_pages").selectExpr(*ADDRESS, "'replaced' AS outcome")
     written = pages.select(*ADDRESS).join(existed, ADDRESS, "left").fillna({"outcome": "added"})
     stored = landing.read().select(
         *ADDRESS,
@@ -73,7 +60,7 @@ def bronze_incremental_load(
     spark: SparkSession, data_dir: str, window: DateWindow = LANDED_DAYS
 ) -> DataFrame:
     """Merge a window of page files into the stored histories, and return those without JSON."""
-    catalog = restored(spark, data_dir, "landed_pages", "audit_log", "resource_history")
+    catalog = restored(spark, data_dir, *STATE_EXTRACTS)
     bronze.load_pages(catalog, catalog.landing.read(window), LOAD_TIME)
     rows = _all_histories(catalog).where(F.isnotnull("resource_id"))
     return rows.select(*VERSION, "fhir_last_updated", "valid_from", "valid_to", "is_current")
@@ -81,7 +68,7 @@ def bronze_incremental_load(
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job over its default window, and return the patient summary."""
-    catalog = restored(spark, data_dir, "landed_pages", "audit_log", "resource_history")
+    catalog = restored(spark, data_dir, *STATE_EXTRACTS)
     responses = load(spark, data_dir, "api_responses")
     daily.run_daily(catalog, responses, keep_going=True, today=TODAY, load_time=LOAD_TIME)
     return catalog.gold("patient_summary").read()
@@ -93,7 +80,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first attempt lands everything and merges only patients and encounters. The restart knows
     nothing of it but the catalog's folder.
     """
-    catalog = restored(spark, data_dir, "landed_pages", "audit_log", "resource_history")
+    catalog = restored(spark, data_dir, *STATE_EXTRACTS)
     responses = load(spark, data_dir, "api_responses")
     window, merged = DateWindow.parse(today=TODAY), RESOURCE_TYPES[:2]
     daily.land(catalog, responses, window, RESOURCE_TYPES, keep_going=True)

@@ -49,7 +49,7 @@ def silver_from_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.temporary(spark)
     field_map = read_field_map(load(spark, data_dir, "field_map"))
     silver.rebuild(catalog, field_map, load(spark, data_dir, "resource_history"))
-    return field_values(spark, {kind: catalog.silver(kind).read() for kind in field_map})
+    return field_values(spark, field_map, {kind: catalog.silver(kind).read() for kind in field_map})
 
 
 def silver_incremental_refresh(
@@ -79,7 +79,7 @@ def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the observations into typed and quarantined ones, and return both typed."""
     observations = load(spark, data_dir, "observations")
     accepted, quarantine = silver.split_observations(Catalog.temporary(spark), observations)
-    return accepted.read().unionByName(typed.type_observations(quarantine.read()))
+    return accepted.read().unionByName(quarantine.read().drop(*typed.ORIGINAL_TEXTS))
 
 
 def typed_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,7 @@ def _rule(table: str, column: str, rule: str, broken: str = "true") -> str:
 
 
 _REVERSED = f"{instant('period_end')} < {instant('period_start')}"
+_REFERENCES = "SELECT '{}/' || resource_id FROM {}"
 _NO_NUMBER = f"{number('value_quantity')} IS NULL"
 
 QUALITY_VIOLATIONS = " UNION ALL ".join(
@@ -159,9 +160,7 @@ QUALITY_VIOLATIONS = " UNION ALL ".join(
         _rule("observations", "value_quantity", "bad_number", _NO_NUMBER),
         _rule("encounters", "period_end", "before_start", _REVERSED),
         *(
-            _rule(
-                table, name, "unmatched", f"{name} NOT IN (SELECT '{kind}/' || resource_id FROM {to})"
-            )
+            _rule(table, name, "unmatched", f"{name} NOT IN ({_REFERENCES.format(kind, to)})")
             for table, name, kind, to in _LINKS
         ),
     ]

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.extracts import load
+from carestrata.sources.extracts import load_pages, location
 from carestrata.streaming import jobs
 from carestrata.streaming.inputs import arriving_pages, replayed
 
@@ -17,7 +17,7 @@ BATCHES = 3
 def stream_pages_to_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up page files as they land, and append each distinct version exactly once."""
     catalog = Catalog.temporary(spark)
-    files = catalog.landing.write(load(spark, data_dir, "landed_pages"))
+    files = catalog.landing.write(load_pages(spark, data_dir))
     job = jobs.VersionLog(catalog)
     job.reject_empty_files()
     return job.catch_up(arriving_pages(catalog.landing, math.ceil(files / BATCHES)))
@@ -25,7 +25,7 @@ def stream_pages_to_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a type 2 history from deliveries that come repeated and out of order."""
-    stream = replayed(load(spark, data_dir, "staged_resources"), BATCHES)
+    stream = replayed(spark, location(data_dir, "staged_resources"), BATCHES)
     return jobs.SourceTimeHistory(Catalog.temporary(spark)).catch_up(stream)
 
 
@@ -33,18 +33,18 @@ def stream_silver_upsert(
     spark: SparkSession, data_dir: str, resource_type: str = "Encounter"
 ) -> DataFrame:
     """Keep a silver table current from deliveries, never going back to an older version."""
-    stream = replayed(load(spark, data_dir, "staged_resources"), BATCHES)
+    stream = replayed(spark, location(data_dir, "staged_resources"), BATCHES)
     return jobs.SilverUpsert(Catalog.temporary(spark), resource_type).catch_up(stream)
 
 
 def stream_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-patient counts current, taking them back when a record moves to another patient."""
     job = jobs.PatientCounts(Catalog.temporary(spark))
-    job.catch_up(replayed(load(spark, data_dir, "staged_resources"), BATCHES))
+    job.catch_up(replayed(spark, location(data_dir, "staged_resources"), BATCHES))
     return job.summary()
 
 
 def stream_audit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor ingestion: pages, records and failures per type in ten-minute windows."""
-    stream = replayed(load(spark, data_dir, "audit_log"), BATCHES)
+    stream = replayed(spark, location(data_dir, "audit_log"), BATCHES)
     return jobs.CallMonitor(Catalog.temporary(spark)).catch_up(stream)

@@ -44,8 +44,9 @@ def seconds(start: str, end: str) -> str:
 
 
 def whole_seconds(start: str, end: str) -> str:
-    """The seconds between two moments, rounded down."""
-    return f"CAST(floor({seconds(start, end)}) AS BIGINT)"
+    """The seconds between two moments, rounded down. A double would be too coarse for centuries."""
+    micros = f"(epoch_us({end}) - epoch_us({start}))"
+    return f"({micros} // 1000000 - CAST({micros} % 1000000 < 0 AS INT))"
 
 
 def number(text: str) -> str:

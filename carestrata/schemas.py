@@ -1,14 +1,16 @@
 """Declared schemas and keys of the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# What identifies a landing folder, a page file in it, one attempt to fill it, and a resource.
+# What identifies a landing folder, a page file in it, and one attempt to fill it.
 FOLDER = ["feed_id", "resource_type", "batch_date"]
 ADDRESS = [*FOLDER, "page_number"]
 FETCH = ["feed_id", "run_at", "resource_type", "batch_date"]
+
+# What identifies a resource, one state of it, and one period during which that was stored.
 RESOURCE = ["resource_type", "resource_id"]
 VERSION = [*RESOURCE, "record_hash"]
+STORED_ROW = [*VERSION, "valid_from"]
 
 Schema = dict[str, str]
 
@@ -69,5 +71,5 @@ def ddl(schema: Schema) -> str:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items())
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables have a handful of partitions, which a task can fill side by side without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,6 +48,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(table: DataFrame, partitions: int) -> DataFrame:
+    """A stored table in at least that many partitions. Only one that is too small is shuffled."""
+    return table if table.rdd.getNumPartitions() >= partitions else table.repartition(partitions)
+
+
 def for_each(
     spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
 ) -> dict[Item, Result]:

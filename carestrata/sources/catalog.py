@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
 from carestrata.config import STANDARD_FIELDS
-from carestrata.schemas import AUDIT_LOG, HISTORY, LINEAGE, VERSION, Schema
+from carestrata.schemas import AUDIT_LOG, HISTORY, LINEAGE, STORED_ROW, Schema
 from carestrata.session import prepare
 from carestrata.sources.folders import Folder
 from carestrata.sources.landing import LandingZone
@@ -16,11 +17,18 @@ from carestrata.sources.scratch import scratch_folder
 from carestrata.sources.tables import Table
 
 LAYERS = ("raw", "bronze", "silver", "gold")
+# Closed rows lie apart from current ones, so that merges and silver never read them.
+HISTORY_PARTITIONS = ["is_current"]
 
 
-def table_name(name: str) -> str:
-    """The name in lower case, with anything that is unsafe in a path spelled out as its code."""
-    return re.sub(r"^_|[^a-z0-9_]", lambda unsafe: f"x{ord(unsafe[0]):x}_", name.lower())
+def table_name(resource_type: str) -> str:
+    """A resource type in lower case: ``patient``, ``care_plan``. No two types share a name.
+
+    Anything that is not spelled like a FHIR type is named by its digest, which is safe in a path.
+    """
+    if re.fullmatch(r"[A-Z][A-Za-z]{0,63}", resource_type):
+        return re.sub(r"\B(?=[A-Z])", "_", resource_type).lower()
+    return f"other__{sha256(resource_type.encode()).hexdigest()[:16]}"
 
 
 class Catalog:
@@ -49,8 +57,8 @@ class Catalog:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> Table:
-        """Any table of a layer."""
-        return Table(self.root / f"{layer}/{table_name(name)}", schema, keys, partition_by)
+        """Any table of a layer. Its name is enough to read one that has been written."""
+        return Table(self.root / f"{layer}/{name}", schema, keys, partition_by)
 
     def table_names(self, layer: str) -> list[str]:
         """The tables of a layer that have been written."""
@@ -71,16 +79,23 @@ class Catalog:
         """Unreadable pages and entries without id, which bronze cannot use."""
         return self.table("raw", "rejected_entries", keys=["source_file", "entry_index"])
 
-    def history(self, name: str) -> Table:
-        """A bronze history, named after its resource type. Closed rows lie apart from open ones."""
-        return self.table("bronze", name, HISTORY, [*VERSION, "valid_from"], ["is_current"])
+    def history(self, resource_type: str) -> Table:
+        """The bronze history of one type."""
+        return self._history_table(table_name(resource_type))
+
+    def dropped_rows(self, resource_type: str) -> Table:
+        """The rows that repairs have taken out of a history."""
+        return self._history_table(f"{table_name(resource_type)}__dropped")
 
     def silver(self, resource_type: str) -> Table:
         """The live resources of one type, with their mapped fields as columns."""
         texts = ["resource_id", *STANDARD_FIELDS.get(resource_type, {})]
         schema = dict.fromkeys(texts, "string") | {name: HISTORY[name] for name in LINEAGE}
-        return self.table("silver", resource_type, schema, ["resource_id"])
+        return self.table("silver", table_name(resource_type), schema, ["resource_id"])
 
     def gold(self, name: str, keys: Sequence[str] = ()) -> Table:
         """A reporting table."""
         return self.table("gold", name, keys=keys)
+
+    def _history_table(self, name: str) -> Table:
+        return self.table("bronze", name, HISTORY, STORED_ROW, HISTORY_PARTITIONS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.session import prepare
+from carestrata.session import prepare, spread
 
 # The flat record tables, by the resource type that each holds.
 RECORD_TABLES = {
@@ -15,9 +15,14 @@ RECORD_TABLES = {
 }
 
 
+def location(data_dir: str, name: str) -> str:
+    """Where the folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
-    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.parquet(location(data_dir, name))
 
 
 def load_records(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -25,12 +30,15 @@ def load_records(spark: SparkSession, data_dir: str, *names: str) -> dict[str, D
     return {name: load(spark, data_dir, name) for name in names or RECORD_TABLES.values()}
 
 
-def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed pages, spread over all cores.
+def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose JSON is about to be parsed, with a partition for every core.
 
-    Pages compress about tenfold and are slow to parse, so a table of a few small files would leave
-    most cores idle. One that has a file for every core is not shuffled.
+    JSON compresses about tenfold and is slow to parse, so even a table that Spark would read in
+    one task is worth spreading.
     """
-    pages = load(spark, data_dir, "landed_pages")
-    cores = spark.sparkContext.defaultParallelism
-    return pages if len(pages.inputFiles()) >= cores else pages.repartition(cores, "source_file")
+    return spread(load(spark, data_dir, name), spark.sparkContext.defaultParallelism)
+
+
+def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages, ready to be parsed."""
+    return load_documents(spark, data_dir, "landed_pages")

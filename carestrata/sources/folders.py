@@ -31,6 +31,13 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a new place, not yet taken, on the same storage."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"cannot move {self.path} to {path}")
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it is missing."""
         if not self._files.exists(self._path):
@@ -62,14 +69,16 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder under ``parent`` that goes when the application ends."""
+    """A new, uniquely named folder that goes when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/carestrata-{uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        """Free the space before the application ends."""
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate, groupby
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,7 +29,9 @@ from carestrata.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_READ_BATCH_BYTES = 16 * 2**20
+_READ_BATCH_BYTES = 4 * 2**20
+# Files that a task reads or writes at once. On an object store it would otherwise mostly wait.
+_OPEN_FILES = 16
 _PAGE_FILE = r"(-?\d+)/([^/]+)/(\d{4}-\d\d-\d\d)/page_(-?\d+)(?:\.([^/]*))?\.json\z"
 
 
@@ -75,6 +79,7 @@ class LandingZone:
         self.spark = folder.spark
         self.folder = folder
         self._uri = re.sub("^s3[an]:", "s3:", folder.uri)
+        self._threads = 1 if self._uri.startswith("file:") else _OPEN_FILES
 
     def write(self, pages: DataFrame) -> int:
         """Store each ``body`` byte for byte at its address, and return the number of files.
@@ -83,24 +88,27 @@ class LandingZone:
         see half a page and a retried task does no harm. A page that comes with an unusual
         ``source_file`` keeps it inside its file name, and is read back with it.
         """
-        uri = self._uri
+        uri, threads = self._uri, self._threads
 
         def save(batches: Batches) -> Batches:
             storage, root = FileSystem.from_uri(uri)
-            for batch in batches:
-                for path, body in zip(batch["path"].to_pylist(), batch["body"]):
-                    folder = f"{root}/{path}".rpartition("/")[0]
-                    draft = f"{folder}/.{uuid4().hex}"
-                    storage.create_dir(folder)
-                    with storage.open_output_stream(draft, compression=None) as file:
-                        file.write(body.as_buffer())
-                    storage.move(draft, f"{root}/{path}")
-                yield pa.record_batch({"files": [batch.num_rows]})
+
+            def save_page(path: str, body: pa.BinaryScalar) -> None:
+                folder = f"{root}/{path}".rpartition("/")[0]
+                draft = f"{folder}/.{uuid4().hex}"
+                storage.create_dir(folder)
+                with storage.open_output_stream(draft, compression=None) as file:
+                    file.write(body.as_buffer())
+                storage.move(draft, f"{root}/{path}")
+
+            with ThreadPoolExecutor(threads) as pool:
+                for batch in batches:
+                    saved = list(pool.map(save_page, batch["path"].to_pylist(), batch["body"]))
+                    yield pa.record_batch({"files": [len(saved)]})
 
         self.folder.create()
         files = pages.select(_path_of(pages).alias("path"), F.col("body").cast("binary"))
-        saved = self._spread(files).mapInArrow(save, "files bigint")
-        return saved.agg(F.sum("files")).first()[0] or 0
+        return files.mapInArrow(save, "files bigint").agg(F.sum("files")).first()[0] or 0
 
     def files(
         self, window: DateWindow | None = None, types: Sequence[str] | None = None
@@ -122,23 +130,23 @@ class LandingZone:
         self, window: DateWindow | None = None, types: Sequence[str] | None = None
     ) -> DataFrame:
         """One row per page file, empty ones included: ``source_file``, address and ``body``."""
-        uri = self._uri
-        schema = pa.schema({"path": pa.string(), "body": pa.binary()})
+        uri, threads = self._uri, self._threads
 
         def load(batches: Batches) -> Batches:
             storage, root = FileSystem.from_uri(uri)
-            pages, size = [], 0
-            for batch in batches:
-                for path in batch["path"].to_pylist():
-                    with storage.open_input_file(root + path) as file:
-                        pages.append({"path": path, "body": file.read()})
-                    size += len(pages[-1]["body"])
-                    if size >= _READ_BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(pages, schema)
-                        pages, size = [], 0
-            yield pa.RecordBatch.from_pylist(pages, schema)
-
-        paths = self._spread(self.files(window, types).select("path"))
+
+            def body(path: str) -> bytes:
+                with storage.open_input_file(root + path) as file:
+                    return file.read()
+
+            with ThreadPoolExecutor(threads) as pool:
+                for batch in batches:
+                    ends = zip(batch["path"].to_pylist(), accumulate(batch["size"].to_pylist()))
+                    for _, chunk in groupby(ends, lambda end: end[1] // _READ_BATCH_BYTES):
+                        paths = [path for path, _ in chunk]
+                        yield pa.record_batch({"path": paths, "body": list(pool.map(body, paths))})
+
+        paths = self._spread(self.files(window, types).select("path", "size"))
         pages = with_address(paths.mapInArrow(load, "path string, body binary"))
         return pages.select("source_file", *ADDRESS, F.col("body").cast("string"))
 

@@ -31,21 +31,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _through(scratch_folder(frame.sparkSession), frame)
 
 
-def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """``materialize``, and count in the same pass the rows, or those that meet a condition."""
+def materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and count in the same pass the rows that meet a condition."""
     seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    return materialize(frame.observe(seen, count.alias("rows"))), seen.get["rows"]
+    return materialize(frame.observe(seen, F.count_if(condition).alias("rows"))), seen.get["rows"]
 
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed at the end of the block."""
-    folder = scratch_folder(frame.sparkSession)
-    try:
+    with scratch_folder(frame.sparkSession) as folder:
         yield _through(folder, frame)
-    finally:
-        folder.remove()
 
 
 def _through(folder: Folder, frame: DataFrame) -> DataFrame:

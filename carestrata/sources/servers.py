@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import itertools
 import json
-import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from http.client import HTTPException
+from time import sleep
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -35,22 +36,24 @@ _CALL = pa.schema(
 
 
 def http_transport(timeout: float = 30, pauses: tuple[float, ...] = (2, 4)) -> Transport:
-    """A GET for FHIR JSON that is tried again after each of the ``pauses``, in seconds."""
+    """A GET for FHIR JSON. After an error or a cut-off answer it waits, in seconds, and retries."""
 
-    def get_once(url: str) -> str:
-        request = Request(url, headers={"Accept": "application/fhir+json"})
-        if request.type not in ("http", "https"):
-            raise ValueError(f"refusing to follow a link to {url}")
+    def get_once(request: Request) -> str:
         with urlopen(request, timeout=timeout) as response:
-            return response.read().decode()
+            body = response.read().decode()
+        json.loads(body)
+        return body
 
     def get(url: str) -> str:
+        request = Request(url, headers={"Accept": "application/fhir+json"})
+        if request.type not in ("http", "https"):
+            raise ValueError(f"refusing to follow a link to {url}")
         for pause in pauses:
             try:
-                return get_once(url)
-            except OSError:
-                time.sleep(pause)
-        return get_once(url)
+                return get_once(request)
+            except (OSError, HTTPException, ValueError):
+                sleep(pause)
+        return get_once(request)
 
     return get
 
@@ -74,7 +77,7 @@ def fetch(plan: DataFrame, run_at: datetime, transport: Transport | None = None)
         url, seen = f"{search['search_url']}?{urlencode(query, doseq=True)}", set()
         for page_number in itertools.count(1):
             now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-            call = {"page_number": page_number, "api_url_or_params": url, "extraction_timestamp": now}
+            call = dict(page_number=page_number, api_url_or_params=url, extraction_timestamp=now)
             try:
                 if url in seen:
                     raise ValueError("the next links run in a circle")
@@ -95,5 +98,6 @@ def fetch(plan: DataFrame, run_at: datetime, transport: Transport | None = None)
                     yield pa.RecordBatch.from_pylist([call], _CALL)
 
     schema = ", ".join(f"{name} {API_RESPONSE[name]}" for name in _CALL.names)
-    responses = plan.repartition(task_count(plan.sparkSession), *FOLDER).mapInArrow(run_searches, schema)
+    searches = plan.repartition(task_count(plan.sparkSession), *FOLDER)
+    responses = searches.mapInArrow(run_searches, schema)
     return materialize(responses.withColumn("run_at", F.lit(run_at)).select(*API_RESPONSE))

@@ -10,38 +10,94 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.schemas import Schema, ddl, no_rows
-from carestrata.sources.folders import Folder
+from carestrata.sources.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
-# Upserts are folded into the table once there are this many and they hold this share of its rows.
-MAX_PENDING_UPSERTS = 16
-MAX_PENDING_SHARE = 0.1
+# Later writes are merged with each other once a table has this many, and with the first one too
+# once they hold this share of the rows.
+MAX_WRITES = 16
+FULL_MERGE_SHARE = 0.1
 
 _WRITE = "_write"
+_PART = "_part"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its columns, and the rows of each write, oldest first."""
+    """One version of a table: its columns, and the row count of each write, oldest first.
+
+    With ``keys``, a write replaces the earlier rows that have one of its keys. ``changes`` counts
+    the writes so far other than compactions, and ``followed`` those of a table that it follows.
+    """
 
     version: int = 0
     schema: Schema = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     writes: dict[str, int] = field(default_factory=dict)
-    upserts: list[str] = field(default_factory=list)
-    source_version: int = 0
+    changes: int = 0
+    followed: int = 0
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows that ``split`` has written. A table takes their files over without rewriting them."""
+
+    folder: Folder
+    schema: Schema
+    count: int
+
+    def read(self) -> DataFrame:
+        """The rows, as long as no table has taken them."""
+        return self.folder.spark.read.schema(ddl(self.schema)).parquet(self.folder.path)
+
+    def select(self, *columns: str) -> Part:
+        """The part with only some of its columns."""
+        return replace(self, schema={name: self.schema[name] for name in columns})
+
+    def drop(self, *columns: str) -> Part:
+        """The part without some of its columns."""
+        return self.select(*(name for name in self.schema if name not in columns))
+
+
+@contextmanager
+def split(
+    rows: DataFrame, conditions: Sequence[Column], near: Folder, partition_by: Sequence[str] = ()
+) -> Iterator[list[Part]]:
+    """Compute rows once for several tables: one part per condition, and a last one for the rest.
+
+    A row goes with the first condition that it meets. ``near`` is a folder on the tables' storage.
+    """
+    indexes = range(len(conditions) + 1)
+    chosen = F.coalesce(*map(F.when, conditions, indexes), F.lit(indexes[-1]))
+    counts = Observation()
+    counted = rows.withColumn(_PART, chosen).observe(
+        counts, *(F.count_if(F.col(_PART) == index).alias(str(index)) for index in indexes)
+    )
+    with TemporaryFolder(near.spark, near.path) as staging:
+        counted.write.partitionBy(_PART, *partition_by).parquet(f"{staging.path}/rows")
+        yield [
+            Part((staging / f"rows/{_PART}={index}").create(), dict(rows.dtypes), count)
+            for index, count in counts.get.items()
+        ]
 
 
 class Table:
-    """A table in a folder. ``schema`` is what it reads as, empty, before its first write."""
+    """A table in a folder. ``schema`` is what it reads as, empty, before its first write.
+
+    Keys and partitioning are stored with the table, so only a job that creates it must give them.
+    """
 
     def __init__(
         self,
@@ -50,92 +106,123 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> None:
-        self.spark = folder.spark
-        self.path = folder.path
-        self._manifests = folder / "manifests"
+        self.spark, self.folder, self.path = folder.spark, folder, folder.path
         self._schema, self._keys, self._partition_by = schema, list(keys), list(partition_by)
+        self._manifests = folder / "manifests"
 
     def manifest(self) -> Manifest:
         """The latest published version; version 0 is a table that was never written."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        # Versions have no gaps, so a search is cheaper than listing those of a long stream.
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda v: not self._has(v))
+        if missing == 1:
+            return Manifest(partition_by=self._partition_by)
+        return Manifest(**json.loads(self._manifests.read_text(f"{missing - 1:010d}.json")))
 
     def exists(self) -> bool:
         """Whether any write has been published."""
-        return self.manifest().version > 0
+        return self._has(1)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         manifest = self.manifest()
-        rows = self._scan(manifest, list(manifest.writes))
-        if manifest.upserts:
-            newer = self._scan(manifest, manifest.upserts)
-            same_key = [rows[key].eqNullSafe(newer[key]) for key in self._keys]
-            rows = rows.join(newer, [*same_key, newer[_WRITE] > rows[_WRITE]], "left_anti")
-        return rows.drop(_WRITE)
+        return self._rows(manifest, list(manifest.writes))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
         manifest = self.manifest()
-        return self._scan(manifest, list(manifest.writes)[-1:]).drop(_WRITE)
+        return self._rows(manifest, list(manifest.writes)[-1:])
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame | Part) -> int:
         """Replace the table's rows and schema. Returns the number of rows written."""
-        current = self.manifest()
-        return self._publish(rows, Manifest(current.version, source_version=current.source_version))
+        return self._change(rows, schema={}, writes={})
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame | Part) -> int:
         """Add rows. A column that only old or only new rows have is null in the others."""
-        return self._publish(rows, self.manifest())
+        if self._keys or self.manifest().keys:
+            raise ValueError(f"{self.path} has a key, so rows must be upserted")
+        return self._change(rows)
 
-    def upsert(self, rows: DataFrame, source_version: int = 0) -> int:
+    def upsert(self, rows: DataFrame | Part, followed: int = 0) -> int:
         """Add rows, replacing stored ones with the same key. Only the given rows are written.
 
-        A table that follows another one can record which of its versions these rows stem from.
+        A table that follows another can record how many of its changes these rows account for.
         """
-        if not self._keys:
+        if not (self._keys or self.manifest().keys):
             raise ValueError(f"{self.path} has no key to upsert on")
-        current = self.manifest()
-        pending = sum(current.writes[name] for name in current.upserts)
-        large = pending >= MAX_PENDING_SHARE * sum(current.writes.values())
-        if large and len(current.upserts) >= MAX_PENDING_UPSERTS:
-            self.overwrite(self.read())
-            current = self.manifest()
-        return self._publish(rows, current, bool(current.writes), source_version)
-
-    def _scan(self, manifest: Manifest, writes: list[str]) -> DataFrame:
+        self.tidy()
+        return self._change(rows, followed=followed)
+
+    def tidy(self) -> None:
+        """Merge small writes once there are many, so that reading stays cheap."""
+        counts = list(self.manifest().writes.values())
+        if len(counts) >= MAX_WRITES:
+            self._merge_writes(keep=int(sum(counts[1:]) < FULL_MERGE_SHARE * sum(counts)))
+
+    def compact(self) -> str:
+        """Merge all writes, and return the one folder of plain Parquet that holds the table."""
+        if len(self.manifest().writes) != 1:
+            self._merge_writes(keep=0)
+        return f"{self.path}/{_WRITE}={next(iter(self.manifest().writes))}"
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and unfinished writes, which may be deleted while no job uses the table."""
+        used = {f"{_WRITE}={name}" for name in self.manifest().writes}
+        written = (name for name in self.folder.names() if name.startswith(_WRITE))
+        return [f"{self.path}/{name}" for name in written if name not in used]
+
+    def _has(self, version: int) -> bool:
+        return self._manifests.has(f"{version:010d}.json")
+
+    def _rows(self, manifest: Manifest, writes: list[str]) -> DataFrame:
         schema = manifest.schema or self._schema
         if not schema:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = schema | {_WRITE: "string"}
-        if not writes:
+        folders = [f"{self.path}/{_WRITE}={name}" for name in writes if manifest.writes[name]]
+        if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{_WRITE}={name}" for name in writes))
-        return rows.select(*schema) if self._partition_by else rows
-
-    def _publish(
-        self, rows: DataFrame, base: Manifest, replaces: bool = False, source_version: int = 0
-    ) -> int:
-        columns = dict(rows.dtypes)
+        columns = ddl(schema | {_WRITE: "string"})
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        rows = reader.parquet(*folders)
+        if manifest.keys and folders[1:]:
+            newer = reader.parquet(*folders[1:])
+            same_key = [rows[key].eqNullSafe(newer[key]) for key in manifest.keys]
+            rows = rows.join(newer, [*same_key, newer[_WRITE] > rows[_WRITE]], "left_anti")
+        return rows.select(*schema)
+
+    def _change(self, rows: DataFrame | Part, **settings: object) -> int:
+        current = self.manifest()
+        keys, changes = self._keys or current.keys, current.changes + 1
+        return self._publish(rows, replace(current, keys=keys, changes=changes, **settings))
+
+    def _merge_writes(self, keep: int) -> None:
+        current = self.manifest()
+        merged = self._rows(current, list(current.writes)[keep:])
+        self._publish(merged, replace(current, writes=dict(list(current.writes.items())[:keep])))
+
+    def _publish(self, rows: DataFrame | Part, base: Manifest) -> int:
+        columns = rows.schema if isinstance(rows, Part) else dict(rows.dtypes)
         changed = [name for name, kind in columns.items() if base.schema.get(name, kind) != kind]
         if changed:
             raise ValueError(f"columns {changed} have another type in {self.path}")
 
         version = base.version + 1
         name = f"{version:010d}-{uuid4().hex[:8]}"
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{_WRITE}={name}")
-        count = written.get["rows"]
-
-        manifest = Manifest(
-            version,
-            base.schema | columns,
-            base.writes | {name: count},
-            [*base.upserts, name] if replaces else base.upserts,
-            max(source_version, base.source_version),
+        count = _store(rows, f"{self.path}/{_WRITE}={name}", base.partition_by)
+        manifest = replace(
+            base, version=version, schema=base.schema | columns, writes=base.writes | {name: count}
         )
         self._manifests.publish_text(f"{version:010d}.json", json.dumps(asdict(manifest)))
         log.info("wrote %d rows to %s", count, self.path)
         return count
+
+
+def _store(rows: DataFrame | Part, path: str, partition_by: Sequence[str]) -> int:
+    if isinstance(rows, Part):
+        rows.folder.move_to(path)
+        return rows.count
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(path)
+    return written.get["rows"]

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.schemas import ADDRESS
+from carestrata.session import spread, task_count
 from carestrata.sources.landing import LandingZone, with_address
 from carestrata.sources.scratch import scratch_folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def arriving_pages(landing: LandingZone, files_per_batch: int | None = None) -> DataFrame:
     """The page files of a landing folder as they appear, with the columns of a batch read.
@@ -19,7 +22,11 @@ def arriving_pages(landing: LandingZone, files_per_batch: int | None = None) ->
     Spark takes each path once and skips empty files. A page that a later fetch overwrites is
     therefore left to the daily job.
     """
-    reader = landing.spark.readStream.schema("value string")
+    spark = landing.spark
+    # Unless told otherwise, Spark would look up the files of each batch in up to 10,000 tasks.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, task_count(spark))
+    reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(landing.folder.path, wholetext=True, recursiveFileLookup=True)
@@ -39,10 +46,16 @@ def arriving_rows(
     return reader.parquet(folder)
 
 
-def replayed(rows: DataFrame, batches: int) -> DataFrame:
-    """A stored table as a stream that delivers all its rows in about that many batches."""
-    spark = rows.sparkSession
-    inbox = f"{scratch_folder(spark).path}/inbox"
-    (rows if len(rows.inputFiles()) >= batches else rows.repartition(batches)).write.parquet(inbox)
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return arriving_rows(spark, inbox, rows.schema, math.ceil(files / batches))
+def replayed(spark: SparkSession, path: str, batches: int) -> DataFrame:
+    """A Parquet table as a stream that delivers all its rows in about that many batches.
+
+    Batches consist of whole files, so a table with too few to give every core a part of every
+    batch is copied into more files first.
+    """
+    rows, wanted = spark.read.parquet(path), batches * spark.sparkContext.defaultParallelism
+    files = len(rows.inputFiles())
+    if files < wanted:
+        path = f"{scratch_folder(spark).path}/inbox"
+        spread(rows, wanted).write.parquet(path)
+        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    return arriving_rows(spark, path, rows.schema, math.ceil(files / batches))

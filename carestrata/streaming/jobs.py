@@ -20,13 +20,13 @@ from carestrata.functions.references import reference_to
 from carestrata.operators import scd2
 from carestrata.operators.audit import call_windows
 from carestrata.operators.gold import COUNTS
-from carestrata.operators.keyed import lookup
+from carestrata.operators.keyed import first_per_key
 from carestrata.operators.pages import rejected_entries, stage_entries, usable_entries
 from carestrata.operators.silver import with_standard_fields
 from carestrata.operators.versions import as_versions, deliveries, newest, of_type
-from carestrata.schemas import HISTORY, RESOURCE, VERSION, Schema
-from carestrata.session import together
-from carestrata.sources.catalog import Catalog
+from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, Schema
+from carestrata.session import task_count, together
+from carestrata.sources.catalog import Catalog, table_name
 from carestrata.sources.tables import Table
 
 
@@ -95,14 +95,17 @@ class VersionLog(StreamJob):
         self.table = catalog.table("bronze", "versions", self._schema)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return stage_entries(batch)
+        # Spark packs only a few dozen small files into a task.
+        return stage_entries(batch.coalesce(task_count(batch.sparkSession)))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.tidy()
         entries = usable_entries(rows).select(*self._schema)
+        versions = first_per_key(entries, VERSION, ["fhir_last_updated"])
         known = _stored_for(self.table, entries, VERSION)
         together(
             rows.sparkSession,
-            lambda: self.table.append(lookup(entries, known, VERSION, "left_anti").distinct()),
+            lambda: self.table.append(versions.join(known, VERSION, "left_anti")),
             lambda: self._catalog.rejected_entries.upsert(rejected_entries(rows)),
         )
 
@@ -117,7 +120,7 @@ class SourceTimeHistory(StreamJob):
     """From staged rows: ``bronze.version_history``, whose intervals follow the update times."""
 
     def __init__(self, catalog: Catalog) -> None:
-        schema = {name: HISTORY[name] for name in (*scd2.ROW_KEY, "valid_to", "is_current")}
+        schema = {name: HISTORY[name] for name in (*STORED_ROW, "valid_to", "is_current")}
         self.table = catalog.table("bronze", "version_history", schema, VERSION)
         self.set_aside = catalog.table("bronze", "unplaced_deliveries", keys=["batch_id", "row"])
 
@@ -147,10 +150,11 @@ class SilverUpsert(StreamJob):
         self._type = resource_type
         self._schema = _texts("resource_id", *STANDARD_FIELDS[resource_type])
         self._schema |= {"last_updated": "timestamp", "record_hash": "string"}
-        self.table = catalog.table("silver", f"latest_{self._type}", self._schema, ["resource_id"])
+        name = f"latest_{table_name(resource_type)}"
+        self.table = catalog.table("silver", name, self._schema, ["resource_id"])
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        rows = newest(with_standard_fields(of_type(deliveries(batch), self._type), self._type))
+        rows = with_standard_fields(newest(of_type(deliveries(batch), self._type)), self._type)
         return rows.withColumnRenamed("updated_at", "last_updated").select(*self._schema)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
@@ -161,7 +165,7 @@ class PatientCounts(StreamJob):
     """From staged rows: ``gold.patient_counts``, the records that name each patient.
 
     A second table holds whom each resource names now and whom it named before. Its latest write is
-    thus a list of moves, which the counts follow. They note the version they have followed up to,
+    thus a list of moves, which the counts follow. They note how many writes they have followed,
     so that a stop between the two writes neither loses nor repeats a move.
     """
 
@@ -173,8 +177,8 @@ class PatientCounts(StreamJob):
         self.table = catalog.table("gold", "patient_counts", counts, ["patient_ref"])
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        rows = of_type(deliveries(batch), *RESOURCE_TYPES)
-        rows = newest(with_fields(rows, {"subject": "$.subject.reference"}))
+        rows = newest(of_type(deliveries(batch), *RESOURCE_TYPES))
+        rows = with_fields(rows, {"subject": "$.subject.reference"})
         is_patient = F.col("resource_type") == "Patient"
         patient = F.when(is_patient, reference_to("Patient")).otherwise(F.col("subject"))
         return rows.select(
@@ -184,20 +188,21 @@ class PatientCounts(StreamJob):
     def store(self, rows: DataFrame, batch_id: int) -> None:
         self._follow_moves()
         newer = _newer_than_stored(self.subjects, rows, RESOURCE)
-        self.subjects.upsert(newer.select(*rows.columns, F.col("stored.patient_ref").alias("former_ref")))
+        former = F.col("stored.patient_ref").alias("former_ref")
+        self.subjects.upsert(newer.select(*rows.columns, former))
         self._follow_moves()
 
     def _follow_moves(self) -> None:
-        version = self.subjects.manifest().version
-        if self.table.manifest().source_version >= version:
+        changes = self.subjects.manifest().changes
+        if self.table.manifest().followed >= changes:
             return
         sides = F.explode(F.create_map(F.lit(1), "patient_ref", F.lit(-1), "former_ref"))
-        moves = self.subjects.last_written().select("resource_type", sides.alias("step", "patient_ref"))
-        kind = F.col("resource_type")
+        kind, step = F.col("resource_type"), F.col("step")
+        moves = self.subjects.last_written().select(kind, sides.alias("step", "patient_ref"))
         steps = moves.dropna().select(
             "patient_ref",
             (kind == "Patient").alias("patient_known"),
-            *(F.when(kind == k, F.col("step")).otherwise(0).alias(name) for k, name in COUNTS.items()),
+            *(F.when(kind == own, step).otherwise(0).alias(name) for own, name in COUNTS.items()),
         )
         totals = (
             steps.unionByName(_stored_for(self.table, steps, ["patient_ref"]))
@@ -207,7 +212,7 @@ class PatientCounts(StreamJob):
                 *(F.sum(name).alias(name) for name in COUNTS.values()),
             )
         )
-        self.table.upsert(totals, source_version=version)
+        self.table.upsert(totals, followed=changes)
 
     def summary(self) -> DataFrame:
         """The counts, without the unknown patients whose records have all moved away."""
@@ -223,8 +228,8 @@ class CallMonitor(StreamJob):
 
     def __init__(self, catalog: Catalog) -> None:
         keys = {"resource_type": "string", "window_start": "timestamp"}
-        counts = dict.fromkeys(["call_count", "page_count", "record_count", "failure_count"], "bigint")
-        schema = keys | counts | {"failure_rate": "double"}
+        counts = ["call_count", "page_count", "record_count", "failure_count"]
+        schema = keys | dict.fromkeys(counts, "bigint") | {"failure_rate": "double"}
         self.table = catalog.table("raw", "call_windows", schema, list(keys))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
