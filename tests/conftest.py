@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder with the sample tables."""
+"""One Spark session for all tests, and the folders of tables that they read."""
 
 import os
 from pathlib import Path
@@ -8,6 +8,9 @@ import pytest
 from carestrata.operators import ordered
 from carestrata.session import build_session
 from carestrata.sources.catalog import Catalog
+from tests import odd_tables
+
+pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +18,14 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -33,6 +41,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.Inventor(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def catalog(spark, tmp_path) -> Catalog:
     return Catalog(spark, str(tmp_path / "catalog"))

@@ -1,29 +1,94 @@
-"""Comparing results, with each other and with SQL."""
+"""Building small inputs, and comparing results with each other and with SQL."""
 
+import json
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 
+from tests.odd_tables import SCHEMAS
+
+DAY = date(2026, 3, 14)
+
 
 def at(text: str) -> datetime:
     """A UTC moment."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def frame_of(spark, schema: str, *values):
+    """A frame with a row per tuple, or per single value."""
+    columns = dict(column.split(" ", 1) for column in schema.split(", "))
+    tuples = [value if isinstance(value, tuple) else (value,) for value in values]
+    data = {name: [row[index] for row in tuples] for index, name in enumerate(columns)}
+    return spark.createDataFrame(pa.table(data), schema)
+
+
+def table_of(spark, name: str, *records: dict):
+    """A frame shaped like one of the input tables; what a record leaves out is null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), SCHEMAS[name]))
+
+
+def resource(kind: str, resource_id: str, updated: str | None = "2026-03-14", **members) -> dict:
+    """A FHIR resource, made up for a test."""
+    return {"resourceType": kind, "id": resource_id, "meta": {"lastUpdated": updated}, **members}
+
+
+def about(patient_id: str) -> dict:
+    """The member by which a resource names its patient."""
+    return {"subject": {"reference": f"Patient/{patient_id}"}}
+
+
+def bundle(*resources: dict, next_url: str | None = None) -> str:
+    """The body of a page."""
+    links = [{"relation": "next", "url": next_url}] if next_url else []
+    entries = [{"resource": item} for item in resources]
+    return json.dumps({"resourceType": "Bundle", "link": links, "entry": entries})
+
+
+def page(kind: str, body: str | None, number: int = 1, day: date = DAY, feed: int = 1) -> dict:
+    """A landed page."""
+    address = {"feed_id": feed, "resource_type": kind, "batch_date": day, "page_number": number}
+    return {"source_file": f"{feed}/{kind}/{day}/page_{number:03d}.json", "body": body, **address}
+
+
+def response(kind: str, body: str | None, number: int = 1, **others) -> dict:
+    """An API response."""
+    call = {
+        "run_at": at("2026-03-15T03:00:00"),
+        "api_url_or_params": f"https://fhir.example/{kind}?page={number}",
+        "extraction_timestamp": f"2026-03-15T03:00:{number:02d}Z",
+    }
+    return page(kind, body, number) | call | others
+
+
+def staged(item: dict, run: str = "2026-03-15") -> dict:
+    """A delivered resource."""
+    return {
+        "resource_type": item["resourceType"],
+        "resource_id": item["id"],
+        "resource_json": json.dumps(item, sort_keys=True, separators=(",", ":")),
+        "fhir_last_updated": item["meta"]["lastUpdated"],
+        "source_file": "page_001.json",
+        "run_at": at(run),
+    }
+
+
 def _plain(value):
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def key(row):
-        return [(value is not None, value) for value in row if not isinstance(value, dict)]
+def in_result_order(tuples) -> list[tuple]:
+    """Tuples sorted with nulls first."""
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
 
+def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
-    return sorted(zip(*columns), key=key)
+    return in_result_order(zip(*columns))
 
 
 def rows(frame, *columns) -> list[tuple]:
@@ -45,26 +110,29 @@ def sql_rows(statement: str, data_dir) -> list[tuple]:
     return _sorted_rows(run_sql(statement, data_dir))
 
 
-def _kind(data_type: pa.DataType) -> str:
-    return str(data_type).partition("[")[0].partition("<")[0].removeprefix("large_")
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    kinds = (str(kind).partition("[")[0].partition("<")[0] for kind in table.schema.types)
+    return [(name, kind.removeprefix("large_")) for name, kind in zip(table.column_names, kinds)]
 
 
-def assert_matches_sql(frame, statement: str, data_dir) -> None:
-    """The frame has the statement's column names, types and rows."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
-    assert [(f.name, _kind(f.type)) for f in actual.schema] == [
-        (f.name, _kind(f.type)) for f in expected.schema
-    ]
-    assert actual.num_rows == expected.num_rows
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Two results have the same column names, types and rows."""
+    assert _columns(actual) == _columns(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == tuple(pytest.approx(v, rel=1e-9) if type(v) is float else v for v in wanted)
+    assert actual.num_rows == expected.num_rows
+
+
+def assert_matches_sql(frame, statement: str, data_dir) -> None:
+    """The frame has the statement's column names, types and rows."""
+    assert_same_table(frame.toArrow(), run_sql(statement, data_dir))
 
 
 def executed_plan(frame) -> str:
     """Run a frame, and return the plan that adaptive execution ended up with."""
     frame.toArrow()
     plan = frame._jdf.queryExecution().executedPlan().toString()
-    return plan.partition("== Initial Plan ==")[0]
+    return plan.partition("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager
@@ -78,3 +146,23 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(table):
+    """Let the next write to a table finish its files, but not make them visible."""
+    folder_type = type(table.folder)
+    publish = folder_type.publish_text
+
+    def publish_unless_stopped(folder, name: str, text: str) -> None:
+        if folder.path.startswith(f"{table.path}/"):
+            raise Stop(table.path)
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(folder_type, "publish_text", publish_unless_stopped)
+        yield
