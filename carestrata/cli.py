@@ -74,6 +74,7 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
         options.end_date,
         options.resources,
         keep_going=options.keep_going,
+        incremental=options.incremental,
         today=now.date(),
     )
     if options.views:
@@ -161,6 +162,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--responses", help="Parquet table of responses that were fetched already")
     run.add_argument("--only-missing", action="store_true", help="skip days fetched in full")
     run.add_argument("--keep-going", action="store_true", help="go on despite failed fetches")
+    run.add_argument("--incremental", action="store_true", help="upsert silver, do not rebuild it")
     run.add_argument("--views", metavar="NAME", help="publish NAME_silver and NAME_gold for SQL")
 
     command("replay", _replay, catalog, days, types)

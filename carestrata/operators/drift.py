@@ -57,7 +57,12 @@ def leaf_counts(resources: DataFrame) -> DataFrame:
         for batch in batches:
             for resource_type, text in zip(*batch.to_pydict().values()):
                 by_type[resource_type].update(leaves(decoder, text))
-        rows = [(kind, *leaf, n) for kind, counts in by_type.items() for leaf, n in counts.items()]
+        # JSON can escape half a surrogate pair in a name, which UTF-8 cannot hold.
+        rows = [
+            (resource_type, path.encode(errors="replace").decode(), value_type, documents)
+            for resource_type, counts in by_type.items()
+            for (path, value_type), documents in counts.items()
+        ]
         if rows:
             yield pa.record_batch(list(zip(*rows)), names=[*_LEAF, "documents"])
 

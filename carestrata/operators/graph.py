@@ -5,6 +5,8 @@ Each pass is written to shared storage, which cuts the lineage and survives the
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")))
-    moved = True
-    while moved:
-        edges, moved_up = materialize_counting(_large_star(edges), F.col("moved"))
-        edges, moved_down = materialize_counting(_small_star(edges), F.col("moved"))
-        moved = moved_up or moved_down
+    steps, idle_steps = cycle([_large_star, _small_star]), 0
+    while idle_steps < 2:
+        edges, moved = materialize_counting(next(steps)(edges), F.col("moved"))
+        idle_steps = 0 if moved else idle_steps + 1
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -20,7 +20,7 @@ from carestrata.operators.ordered import following, in_order, key_size, position
 from carestrata.operators.silver import mapped_names, with_mapped_values, with_standard_fields
 from carestrata.operators.temporal import as_of_join
 from carestrata.operators.versions import LOAD_ORDER, of_type, stored_versions
-from carestrata.schemas import RESOURCE, VERSION
+from carestrata.schemas import BY_RESOURCE, RESOURCE, VERSION
 from carestrata.session import together
 from carestrata.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     row = F.struct("record_hash", "resource_json", "fhir_last_updated", "valid_from", "valid_to")
     return (
         stored_versions(history.where(_valid_at(moment)))
-        .groupBy(*RESOURCE)
+        .groupBy(*BY_RESOURCE)
         .agg(F.max_by(row, F.struct(*LOAD_ORDER)).alias("row"), F.count("*").alias("valid_rows"))
         .select(*RESOURCE, "row.*", "valid_rows")
     )
@@ -52,7 +52,7 @@ def summary_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     def records(resource_type: str) -> DataFrame:
         valid = stored_versions(of_type(history, resource_type).where(_valid_at(moment)))
         last_loaded = [F.desc(name) for name in LOAD_ORDER]
-        return first_per_key(with_standard_fields(valid, resource_type), RESOURCE, last_loaded)
+        return first_per_key(with_standard_fields(valid, resource_type), BY_RESOURCE, last_loaded)
 
     return patient_summary(*map(records, RESOURCE_TYPES))
 
@@ -62,7 +62,7 @@ def snapshot_diff(history: DataFrame, before: datetime, after: datetime) -> Data
     row = F.struct(*LOAD_ORDER)
     states = (
         stored_versions(history.where(_valid_at(before) | _valid_at(after)))
-        .groupBy(*RESOURCE)
+        .groupBy(*BY_RESOURCE)
         .agg(
             F.max(F.when(_valid_at(before), row)).alias("old"),
             F.max(F.when(_valid_at(after), row)).alias("new"),
@@ -89,7 +89,7 @@ def number_versions(history: DataFrame) -> DataFrame:
     rows = _trail(history, "valid_to", "is_current")
     numbered = scan(
         rows,
-        RESOURCE,
+        BY_RESOURCE,
         LOAD_ORDER,
         version=position(),
         version_count=key_size(),
@@ -116,7 +116,7 @@ def number_versions(history: DataFrame) -> DataFrame:
 def content_versions(history: DataFrame) -> DataFrame:
     """Fold consecutive rows that differ only in ``meta``, which servers touch on every save."""
     starts = (
-        in_order(_trail(history, "resource_json"), RESOURCE, LOAD_ORDER)
+        in_order(_trail(history, "resource_json"), BY_RESOURCE, LOAD_ORDER)
         .transform(_hash_content)
         .scan(row=position(), row_count=key_size(), content_before=previous("content"))
         .where(~F.col("content").eqNullSafe(F.col("content_before")))
@@ -145,7 +145,7 @@ def integrity_faults(history: DataFrame) -> DataFrame:
     """The resources whose rows break the type 2 rules, with a count per rule."""
     row = F.struct("valid_to", "record_hash", "updated_at")
     trail = _trail(history, "valid_to", "is_current")
-    rows = scan(trail, RESOURCE, LOAD_ORDER, before=previous(row))
+    rows = scan(trail, BY_RESOURCE, LOAD_ORDER, before=previous(row))
     before, start, end = F.col("before"), F.col("valid_from"), F.col("valid_to")
     faults = {
         "bad_rows": (F.col("is_current") != end.isNull()) | (end < start),
@@ -164,7 +164,7 @@ def integrity_faults(history: DataFrame) -> DataFrame:
 def field_changes(history: DataFrame, field_map: FieldMap) -> DataFrame:
     """One row per mapped field that differs between two consecutive rows of a resource."""
     compared = (
-        in_order(_trail(of_type(history, *field_map), "resource_json"), RESOURCE, LOAD_ORDER)
+        in_order(_trail(of_type(history, *field_map), "resource_json"), BY_RESOURCE, LOAD_ORDER)
         .transform(lambda rows: with_mapped_values(rows, field_map).drop("resource_json"))
         .scan(version=position(), before=previous("values"))
         .where(F.col("before") != F.col("values"))

@@ -25,8 +25,8 @@ from carestrata.functions.times import instant
 from carestrata.operators.graph import connected_components
 from carestrata.operators.keyed import lookup
 from carestrata.operators.similarity import MAX_EDITS, near_texts
-from carestrata.session import together
-from carestrata.sources.scratch import materialize
+from carestrata.session import spread, together
+from carestrata.sources.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -63,17 +63,15 @@ def link_patients(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
     ``person_id`` is the smallest id among the records connected by links of at least the
     threshold's probability. The last three columns are null for a record without such a link.
     """
+    spark = patients.sparkSession
     records = patients.select(F.col("resource_id").alias("patient_id"), _profile().alias("profile"))
-    profiles = materialize(
-        records.groupBy("profile").agg(
-            F.min("patient_id").alias("id"), F.max("patient_id").alias("last_id")
-        )
-    )
-    size = profiles.count()
+    ids = F.min("patient_id").alias("id"), F.max("patient_id").alias("last_id")
+    profiles, size = materialize_counting(records.groupBy("profile").agg(*ids))
     described = materialize(_with_shares(profiles.select("id", "last_id", "profile.*"), size))
+    candidates = _candidates(spread(described, spark.sparkContext.defaultParallelism))
     pairs, chance_rates = together(
-        patients.sparkSession,
-        lambda: materialize(_compare(_candidates(described)).distinct()),
+        spark,
+        lambda: materialize(_compare(candidates).distinct()),
         lambda: _chance_rates(described, size),
     )
     model = _learn(pairs, chance_rates, size)
@@ -95,40 +93,40 @@ def _profile() -> Column:
     )
 
 
-def _periods(birth: str = "birth") -> Column:
-    """The year, month and day of birth, as far as they are known."""
-    return F.array_distinct(F.array(*(F.substring(birth, 1, size) for size in (4, 7, 10))))
+def _periods() -> list[Column]:
+    """The year, month and day of birth; an incomplete date repeats its last one."""
+    return [F.substring("birth", 1, size) for size in (4, 7, 10)]
 
 
 def _with_shares(profiles: DataFrame, size: int) -> DataFrame:
     """Add each value's share of the profiles, leaving out the two that are being compared."""
-    described = profiles
+    described, each_period = profiles, F.explode(F.array_distinct(F.array(*_periods())))
     for field in FIELDS:
-        value = F.explode(_periods()) if field == "birth" else F.col(field)
+        value = each_period if field == "birth" else F.col(field)
         share = (F.greatest(F.count("*") - 2, F.lit(0)) + 0.5) / max(size, 1)
         values = profiles.select(value.alias(field)).groupBy(field)
         described = lookup(described, values.agg(share.alias(f"{field}_share")), [field])
     return described
 
 
+def _in_blocks(profiles: DataFrame, periods: list[Column]) -> DataFrame:
+    """Each profile once per ``block``: its two names, and either or both with a period of birth."""
+    given, family = F.col("given"), F.col("family")
+    names = [F.concat(given, F.lit("|"), family), F.concat(given, F.lit("|")), family]
+    keys = [names[0], *(F.concat(name, F.lit("|"), period) for name in names for period in periods)]
+    keyed = profiles.withColumn("block", F.explode(F.array_distinct(F.array(*keys))))
+    return keyed.where(F.isnotnull("block")).withColumn("block", F.xxhash64("block"))
+
+
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Pairs of profiles worth comparing, as the structs ``a`` and ``b``."""
     whole = F.struct(*profiles.drop("last_id").columns)
-    given, family, birth, none = F.col("given"), F.col("family"), F.col("birth"), F.lit("")
-
-    def blocks(period: Column) -> Column:
-        keys = [(given, family, period), (given, none, period), (none, family, period)]
-        return F.array(*(F.array(*key) for key in keys))
-
-    def in_blocks(dated: Column) -> DataFrame:
-        keys = F.explode(F.array_append(dated, F.array(given, family, none)))
-        complete = F.array_size(F.array_compact("block")) == 3
-        return profiles.withColumn("block", keys).where(complete)
+    given, family, birth = F.col("given"), F.col("family"), F.col("birth")
 
     kind = F.struct(given.isNull(), family.isNull(), "gender", F.length(birth)).alias("kind")
-    hubs = in_blocks(blocks(birth)).groupBy("block", kind).agg(F.min_by(whole, "id").alias("b"))
-    members = in_blocks(F.flatten(F.transform(_periods(), blocks))).withColumn("a", whole)
-    blocked = lookup(members, hubs, ["block"], "inner").where(F.col("a.id") != F.col("b.id"))
+    hubs = _in_blocks(profiles, [birth]).groupBy("block", kind).agg(F.min(whole).alias("b"))
+    members = _in_blocks(profiles, _periods()).select("block", whole.alias("a"))
+    blocked = members.join(hubs.hint("merge"), "block").where(F.col("a.id") != F.col("b.id"))
 
     name = F.concat(given, F.lit(" "), family)
     named = profiles.select(birth.alias("block"), name.alias("text"), whole.alias("a")).dropna()

@@ -114,7 +114,7 @@ def segment_patients(summary: DataFrame, year: int, segments: int) -> DataFrame:
     scaled = [(axis - mean) / (deviation or 1) for axis, (mean, deviation) in zip(axes, moments)]
     features = array_to_vector(F.array(*scaled))
 
-    points, point_count = materialize_counting(people.groupBy(*measures).count(), F.lit(True))
+    points, point_count = materialize_counting(people.groupBy(*measures).count())
     # Spark's default start samples candidates, and fails if it ends up with fewer than k.
     start = "k-means||" if point_count >= _POINTS_PER_SEGMENT * segments else "random"
 

@@ -22,7 +22,7 @@ from carestrata.operators.versions import (
     stored_versions,
     with_update_time,
 )
-from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION
+from carestrata.schemas import BY_RESOURCE, HISTORY, RESOURCE, STORED_ROW, VERSION
 
 ACTIONS = ("new", "changed", "unchanged", "late")
 
@@ -45,7 +45,7 @@ def classify(history: DataFrame, versions: DataFrame, skip_late: bool = False) -
     """
     stored = (
         stored_versions(history.where("is_current"))
-        .groupBy(*RESOURCE)
+        .groupBy(*BY_RESOURCE)
         .agg(
             F.count("*").alias("current_rows"),
             _common_current_hash().alias("common_hash"),
@@ -62,7 +62,7 @@ def classify(history: DataFrame, versions: DataFrame, skip_late: bool = False) -
     closing = F.when(F.col("action") == "changed", F.col("current_rows")).otherwise(0)
     return (
         newest(versions)
-        .join(stored, RESOURCE, "left")
+        .join(stored, BY_RESOURCE, "left")
         .withColumn("action", action.otherwise("changed"))
         .withColumn("rows_to_close", closing)
         .drop("current_rows", "common_hash")
@@ -95,7 +95,7 @@ def opened(versions: DataFrame, load_time: datetime) -> DataFrame:
 
 def superseded(history: DataFrame, added: DataFrame) -> DataFrame:
     """The current rows of the resources in ``added``, closed where their first successor starts."""
-    successors = added.groupBy(*RESOURCE).agg(F.min("valid_from").alias("valid_to"))
+    successors = added.groupBy(*BY_RESOURCE).agg(F.min("valid_from").alias("valid_to"))
     current = history.where("is_current").drop("valid_to")
     return _flag_current(lookup(current, successors, RESOURCE, "inner")).select(*HISTORY)
 
@@ -114,11 +114,11 @@ def pending_runs(history: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each run's newest version of a resource, for the runs after the resource was last loaded."""
     stored = (
         stored_versions(history)
-        .groupBy(*RESOURCE)
+        .groupBy(*BY_RESOURCE)
         .agg(F.max("valid_from").alias("loaded_at"), _common_current_hash().alias("common_hash"))
     )
     return (
-        lookup(newest(delivered, [*RESOURCE, "run_at"]), stored, RESOURCE)
+        lookup(newest(delivered, [*BY_RESOURCE, "run_at"]), stored, RESOURCE)
         .where(F.isnull("loaded_at") | (F.col("run_at") > F.col("loaded_at")))
         .withColumnRenamed("run_at", "valid_from")
     )
@@ -130,9 +130,9 @@ def replay_runs(pending: DataFrame) -> DataFrame:
     After any merge the run's version is the only current one, so a run adds a row exactly if its
     hash differs from that of the run before it.
     """
-    compared = in_order(pending, RESOURCE, ["valid_from"]).scan(hash_before=previous("record_hash"))
+    runs = in_order(pending, BY_RESOURCE, ["valid_from"]).scan(hash_before=previous("record_hash"))
     repeats = F.coalesce("hash_before", "common_hash").eqNullSafe(F.col("record_hash"))
-    return _chained(compared.where(~repeats)).select(*HISTORY)
+    return _chained(runs.where(~repeats)).select(*HISTORY)
 
 
 def pool_versions(history: DataFrame, staged: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def on_source_time(pooled: DataFrame) -> DataFrame:
 
     updates = pooled.select(*VERSION, F.col("updated_at").alias("valid_from"))
     changes = (
-        in_order(updates.where(F.isnotnull("resource_id")), RESOURCE, _SOURCE_ORDER)
+        in_order(updates.where(F.isnotnull("resource_id")), BY_RESOURCE, _SOURCE_ORDER)
         .transform(distinct_updates)
         .scan(hash_before=previous("record_hash"))
         .where(~F.col("hash_before").eqNullSafe(F.col("record_hash")))
@@ -189,7 +189,7 @@ def splice_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
     stored = touched.select(*STORED_ROW, F.struct("valid_from", "valid_to").alias("stored"))
     arrived = versions.select(*VERSION, F.col("updated_at").alias("valid_from"))
     both = stored.unionByName(arrived, allowMissingColumns=True)
-    spliced = _chained(in_order(both, RESOURCE, _SOURCE_ORDER).transform(one_per_hash))
+    spliced = _chained(in_order(both, BY_RESOURCE, _SOURCE_ORDER).transform(one_per_hash))
     unchanged = F.col("stored").eqNullSafe(F.struct("valid_from", "valid_to"))
     return spliced.where(~unchanged).select(*STORED_ROW, "valid_to", "is_current")
 
@@ -205,7 +205,7 @@ def repair(history: DataFrame) -> DataFrame:
     drop_reason = F.when(outdated, "same_load").when(repeated, "repeat")
     stays = drop_reason.isNull()
     rows = (
-        in_order(stored_versions(history), RESOURCE, LOAD_ORDER)
+        in_order(stored_versions(history), BY_RESOURCE, LOAD_ORDER)
         .scan(next_load=following("valid_from"))
         .scan(before=previous(F.when(~outdated, F.struct("record_hash"))))
         .scan(next_start=following(F.when(stays, F.col("valid_from"))))

@@ -9,62 +9,66 @@ from carestrata.operators.keyed import lookup
 from carestrata.session import task_count
 
 MAX_EDITS = 2
+_MAX_SEGMENTS = 32
+
+# How much each of two segments can have grown in a text that is at least as long as a near one.
+_GROWTHS = [(0, 0), (1, 0), (0, 1), (1, 1), (1, -1), (-1, 1)]
 
 
 def near_texts(texts: DataFrame) -> DataFrame:
     """Of distinct rows of ``block, text``: the pairs in a block that are one or two edits apart.
 
     Returns ``block, text, other, distance`` with each pair once, in no particular orientation.
+    """
+    pairs = candidate_pairs(texts).withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
+    return pairs.where(F.col("distance") > 0).distinct()
+
+
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Rows of ``block, text, other`` among which every near pair occurs at least once.
 
     A text is cut into segments, of which two edits can touch at most two. So a near text equals
     it everywhere outside some two segments, and the join is on the hashes of those remainders
-    (after Li et al., "Pass-Join", 2011). Larger blocks get more segments, which leaves more of the
-    text in each hash: a crowded block yields candidates in proportion to its near pairs, and a
-    small one costs few hashes. Their number does not depend on a text's length.
+    (after Li et al., "Pass-Join", 2011). Three segments cost few hashes and usually do. In a block
+    where many texts would share one, such as a placeholder, segments shrink down to two
+    characters, so that texts meet only if they are almost the same.
     """
-    sizes = texts.groupBy("block").count().where(F.col("count") > 1)
-    segments = F.greatest(F.ceil(F.log(4.0, "count")), F.lit(MAX_EDITS + 1)).cast("int")
-    texts = lookup(texts, sizes.select("block", segments.alias("segments")), ["block"], "inner")
-    segment_pairs = (
-        texts.repartition(task_count(texts.sparkSession), "block", "text")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("segments") - 2)))
-        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, F.col("segments") - 1)))
-    )
-    indexed = segment_pairs.select(
-        "block", F.col("text").alias("other"), _remainder(F.lit(0), F.lit(0)).alias("remainder")
-    )
-
-    # Each text looks for shorter or equally long ones: how much each of the two segments grew.
-    growths = [(0, 0), (1, 0), (0, 1), (1, 1), (1, -1), (-1, 1)]
-    growth = F.col("growth")
-    # Between neighbouring segments nothing shifts, so only the total growth matters there.
-    neighbours = F.col("second") == F.col("first") + 1
-    redundant = neighbours & (growth[1] != 0) & (growth[0] != growth[1])
-    probing = (
-        segment_pairs.withColumn("growth", F.explode(F.lit([list(pair) for pair in growths])))
-        .where(~redundant)
-        .select("block", "text", _remainder(growth[0], growth[1]).alias("remainder"))
-    )
+    thirds = _remainders(texts.withColumn("affordable", F.lit(0)), _GROWTHS[:1])
+    crowds = thirds.groupBy("block", "remainder").count()
+    # The hashes per text grow with the square of the segments, and must not outgrow the crowd.
+    affordable = F.least(F.sqrt(F.max("count") / 16), F.lit(_MAX_SEGMENTS)).cast("int")
+    texts = lookup(texts, crowds.groupBy("block").agg(affordable.alias("affordable")), ["block"])
+    texts = texts.repartition(task_count(texts.sparkSession), "block", "text")
 
+    others = _remainders(texts, _GROWTHS[:1]).withColumnRenamed("text", "other")
+    # Spark's estimate ignores the rows that exploding adds, so it must not pick a broadcast.
+    met = _remainders(texts, _GROWTHS).join(others.hint("merge"), ["remainder", "block"])
     once = (F.length("text") > F.length("other")) | (F.col("text") > F.col("other"))
-    distance = F.levenshtein("text", "other", MAX_EDITS)
-    return (
-        probing.join(indexed, ["remainder", "block"])
-        .where(once & (distance > 0))
-        .select("block", "text", "other", distance.alias("distance"))
-        .distinct()
-    )
+    return met.where(once).select("block", "text", "other")
 
 
-def _remainder(first_growth: Column, second_growth: Column) -> Column:
-    """Hash what lies outside two segments of the text that this one grew from."""
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    length = F.length(text) - first_growth - second_growth
+def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Hash what lies outside any two segments of the texts that each may have grown from."""
+    text, segments, first, second = map(F.col, ("text", "segments", "first", "second"))
+    first_growth, second_growth = F.col("growth")[0], F.col("growth")[1]
+    length = F.col("length")
 
     def offset(segment: Column) -> Column:
-        return F.floor(length * segment / F.col("segments")).cast("int")
+        return F.floor(length * segment / segments).cast("int")
 
     head = F.left(text, offset(first))
     middle = text.substr(offset(first + 1) + first_growth + 1, offset(second) - offset(first + 1))
     tail = F.right(text, length - offset(second + 1))
-    return F.xxhash64(length, first, second, head, middle, tail)
+    count = F.greatest(F.least(F.ceil(length / 2), "affordable"), F.lit(MAX_EDITS + 1))
+    # Between neighbouring segments nothing shifts, so only the total growth matters there.
+    redundant = (second == first + 1) & (second_growth != 0) & (first_growth != second_growth)
+    remainder = F.xxhash64(length, first, second, head, middle, tail)
+    return (
+        texts.withColumn("growth", F.explode(F.lit([list(pair) for pair in growths])))
+        .withColumn("length", F.length(text) - first_growth - second_growth)
+        .withColumn("segments", count)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - 2)))
+        .withColumn("second", F.explode(F.sequence(first + 1, segments - 1)))
+        .where(~redundant)
+        .select("block", "text", remainder.alias("remainder"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.text import sha256
 from carestrata.functions.times import instant, iso_text
 from carestrata.operators.keyed import first_per_key
-from carestrata.schemas import RESOURCE, VERSION
+from carestrata.schemas import BY_RESOURCE, VERSION
 
 # The order in which a resource's rows entered the history.
 LOAD_ORDER = ["valid_from", "updated_at", "record_hash"]
@@ -52,7 +52,7 @@ def of_type(rows: DataFrame, *types: str) -> DataFrame:
     return rows.where(F.col("resource_type").isin(*types))
 
 
-def newest(versions: DataFrame, keys: Sequence[str] = tuple(RESOURCE)) -> DataFrame:
+def newest(versions: DataFrame, keys: Sequence[str] = tuple(BY_RESOURCE)) -> DataFrame:
     """The newest version per key; of its copies, the one from the smallest source file."""
     order = [F.desc("updated_at"), F.desc("record_hash"), "source_file"]
     if "extraction_timestamp" in versions.columns:
@@ -64,7 +64,7 @@ def live_rows(history: DataFrame) -> DataFrame:
     """One row per resource that has a current one: of several, the last extracted."""
     order = ("extraction_timestamp", "updated_at", "record_hash", "valid_from")
     current = stored_versions(history.where("is_current"))
-    return first_per_key(current, RESOURCE, [F.desc(name) for name in order])
+    return first_per_key(current, BY_RESOURCE, [F.desc(name) for name in order])
 
 
 def delivery_counts(staged: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ from carestrata.config import (
 from carestrata.functions.times import in_window
 from carestrata.operators.versions import of_type
 from carestrata.plans import bronze, gold, raw, silver
+from carestrata.session import for_each
 from carestrata.sources.catalog import Catalog, table_name
 from carestrata.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What each layer of a run did; silver and gold give the rows of the tables they wrote."""
+    """What each layer of a run did; silver and gold give the rows they wrote to each table."""
 
     bronze: bronze.LoadReport
     silver: dict[str, int]
@@ -47,17 +48,20 @@ def run_daily(
     resources: str = ALL_RESOURCES,
     *,
     keep_going: bool = False,
+    incremental: bool = False,
     today: date | None = None,
     load_time: datetime | None = None,
 ) -> RunReport:
     """Land the responses for a window of days and some resource types, and refine them to gold.
 
     A blank end date is today, and a blank start date two days before the end. A failed fetch stops
-    the run before bronze with ``FetchesFailed``, unless ``keep_going`` is set.
+    the run before bronze with ``FetchesFailed``, unless ``keep_going`` is set. Silver is
+    overwritten, or with ``incremental`` only given the rows that changed.
     """
     window, types = DateWindow.parse(start_date, end_date, today), requested_types(resources)
     ingestion = land(catalog, responses, window, types, keep_going)
-    return replace(refine(catalog, window, types, load_time), raw=ingestion)
+    refined = refine(catalog, window, types, load_time, incremental=incremental)
+    return replace(refined, raw=ingestion)
 
 
 def land(
@@ -83,6 +87,7 @@ def refine(
     types: Sequence[str] = RESOURCE_TYPES,
     load_time: datetime | None = None,
     pages: DataFrame | None = None,
+    incremental: bool = False,
 ) -> RunReport:
     """Take landed pages to gold without calling a server; by default, all of them.
 
@@ -93,11 +98,12 @@ def refine(
         pages = catalog.landing.read(window, types)
     else:
         pages = of_type(pages.where(in_window("batch_date", window)) if window else pages, *types)
-    return RunReport(
-        bronze.load_pages(catalog, pages, load_time or datetime.now(timezone.utc), types),
-        silver.rebuild(catalog, {kind: STANDARD_FIELDS[kind] for kind in types}),
-        gold.rebuild(catalog),
-    )
+    loaded = bronze.load_pages(catalog, pages, load_time or datetime.now(timezone.utc), types)
+    if incremental:
+        written = for_each(catalog.spark, types, lambda kind: silver.follow(catalog, kind))
+    else:
+        written = silver.rebuild(catalog, {kind: STANDARD_FIELDS[kind] for kind in types})
+    return RunReport(loaded, written, gold.rebuild(catalog))
 
 
 def row_counts(catalog: Catalog) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.config import FieldMap
+from carestrata.config import STANDARD_FIELDS, FieldMap
 from carestrata.operators.silver import changed_rows, delivered_rows, silver_rows
 from carestrata.operators.typed import ORIGINAL_TEXTS, type_observations
 from carestrata.session import for_each
@@ -29,6 +29,23 @@ def rebuild(
     return for_each(catalog.spark, field_map, rebuild_type)
 
 
+def follow(catalog: Catalog, resource_type: str) -> int:
+    """Bring a standard silver table level with its history, and return the rows written.
+
+    The result is that of a rebuild. But a table that is just one merge behind takes only the rows
+    which that merge added, so the rest of the history is neither read nor parsed.
+    """
+    history, table = catalog.history(resource_type), catalog.silver(resource_type)
+    source, fields = history.manifest(), STANDARD_FIELDS[resource_type]
+    behind = source.changes - table.manifest().followed
+    if behind == 0 and table.exists():
+        return 0
+    if behind == 1 and len(source.writes) > 1:
+        added = silver_rows(history.last_written(), resource_type, fields)
+        return table.upsert(added, followed=source.changes)
+    return table.overwrite(silver_rows(history.read(), resource_type, fields), source.changes)
+
+
 def refresh(catalog: Catalog, delivered: DataFrame, resource_type: str) -> int:
     """Upsert the deliveries with a new hash into a standard silver table, and count them."""
     table = catalog.silver(resource_type)

@@ -10,13 +10,13 @@ from carestrata.operators.silver import field_values, read_field_map, with_actio
 from carestrata.operators.versions import deliveries
 from carestrata.plans import silver
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.extracts import load, load_records
+from carestrata.sources.extracts import load, load_documents, load_records
 
 
 def _with_silver(spark: SparkSession, data_dir: str, resource_type: str) -> Catalog:
     catalog = Catalog.temporary(spark)
     field_map = {resource_type: STANDARD_FIELDS[resource_type]}
-    silver.rebuild(catalog, field_map, load(spark, data_dir, "resource_history"))
+    silver.rebuild(catalog, field_map, load_documents(spark, data_dir, "resource_history"))
     return catalog
 
 
@@ -48,7 +48,7 @@ def silver_from_field_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a silver table per type of the configured field map, and return all their values."""
     catalog = Catalog.temporary(spark)
     field_map = read_field_map(load(spark, data_dir, "field_map"))
-    silver.rebuild(catalog, field_map, load(spark, data_dir, "resource_history"))
+    silver.rebuild(catalog, field_map, load_documents(spark, data_dir, "resource_history"))
     return field_values(spark, field_map, {kind: catalog.silver(kind).read() for kind in field_map})
 
 
@@ -90,7 +90,7 @@ def typed_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements nested in panel observations, which flat columns cannot hold."""
-    return typed.panel_components(load(spark, data_dir, "resource_history"))
+    return typed.panel_components(load_documents(spark, data_dir, "resource_history"))
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ FETCH = ["feed_id", "run_at", "resource_type", "batch_date"]
 RESOURCE = ["resource_type", "resource_id"]
 VERSION = [*RESOURCE, "record_hash"]
 STORED_ROW = [*VERSION, "valid_from"]
+# For grouping and joining: Spark sorts by a prefix of the first column, so that should vary.
+BY_RESOURCE = ["resource_id", "resource_type"]
 
 Schema = dict[str, str]
 

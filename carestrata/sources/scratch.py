@@ -31,10 +31,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _through(scratch_folder(frame.sparkSession), frame)
 
 
-def materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and count in the same pass the rows that meet a condition."""
+def materialize_counting(frame: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and count in the same pass all rows, or ``only`` those of a condition."""
     seen = Observation()
-    return materialize(frame.observe(seen, F.count_if(condition).alias("rows"))), seen.get["rows"]
+    count = F.count("*") if only is None else F.count_if(only)
+    return materialize(frame.observe(seen, count.alias("rows"))), seen.get["rows"]
 
 
 @contextmanager

@@ -135,9 +135,12 @@ class Table:
         manifest = self.manifest()
         return self._rows(manifest, list(manifest.writes)[-1:])
 
-    def overwrite(self, rows: DataFrame | Part) -> int:
-        """Replace the table's rows and schema. Returns the number of rows written."""
-        return self._change(rows, schema={}, writes={})
+    def overwrite(self, rows: DataFrame | Part, followed: int = 0) -> int:
+        """Replace the table's rows and schema. Like all writes, it returns the rows written.
+
+        A table that follows another can record how many of its changes it now accounts for.
+        """
+        return self._change(rows, schema={}, writes={}, followed=followed)
 
     def append(self, rows: DataFrame | Part) -> int:
         """Add rows. A column that only old or only new rows have is null in the others."""
@@ -146,10 +149,7 @@ class Table:
         return self._change(rows)
 
     def upsert(self, rows: DataFrame | Part, followed: int = 0) -> int:
-        """Add rows, replacing stored ones with the same key. Only the given rows are written.
-
-        A table that follows another can record how many of its changes these rows account for.
-        """
+        """Add rows, replacing stored ones with the same key. Only the given rows are written."""
         if not (self._keys or self.manifest().keys):
             raise ValueError(f"{self.path} has no key to upsert on")
         self.tidy()

@@ -95,8 +95,8 @@ class VersionLog(StreamJob):
         self.table = catalog.table("bronze", "versions", self._schema)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        # Spark packs only a few dozen small files into a task.
-        return stage_entries(batch.coalesce(task_count(batch.sparkSession)))
+        # Spark reads only a few dozen files per task, and the largest ones together.
+        return stage_entries(batch.repartition(task_count(batch.sparkSession), "source_file"))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         self.table.tidy()

@@ -84,9 +84,10 @@ def test_only_missing_days_are_fetched_again(catalog, command, monkeypatch):
     monkeypatch.setattr(servers, "http_transport", lambda: lambda url: body)
     arguments = "--server", "https://fhir.example", "--resources", "Patient", "--only-missing"
     assert command("daily", *arguments, "--end-date", "2020-03-03") == 0
-    assert command("daily", *arguments, "--end-date", "2020-03-04") == 0
+    assert command("daily", *arguments, "--end-date", "2020-03-04", "--incremental") == 0
     assert rows(catalog.audit_log.read(), "batch_date") == [(f"2020-03-0{n}",) for n in "1234"]
-    assert rows(catalog.history("Patient").read(), "resource_id") == [("ana",)]
+    for table in (catalog.history("Patient"), catalog.silver("Patient")):
+        assert rows(table.read(), "resource_id") == [("ana",)]
 
 
 def test_an_imported_catalog_is_repaired_replayed_and_compacted(catalog, command, odd_dir, capsys):

@@ -5,7 +5,7 @@ from itertools import combinations, product
 from random import Random
 
 from carestrata.operators import graph, identity, linkage
-from carestrata.operators.similarity import near_texts
+from carestrata.operators.similarity import candidate_pairs, near_texts
 from carestrata.queries.identity import probabilistic_patient_linkage
 from tests.helpers import frame_of, rows, sql_rows, table_of
 
@@ -49,6 +49,7 @@ def test_near_texts_are_exactly_those_of_all_pairs(spark):
         "crowded": {"".join(word) for size in range(9) for word in product("ab", repeat=size)},
         "small": {"".join(draw.choices("aé😀", k=draw.randrange(7))) for _ in range(50)},
         "long": {"x" * 300, "y" + "x" * 300 + "y", "x" * 150 + "z" + "x" * 150, "x" * 297},
+        "placeholder": {"x" * 7 + "".join(draw.choices("abc", k=k)) for k in [5, 6, 7, 7] * 200},
         "single": {"ab"},
     }
     texts = [(block, text) for block in blocks for text in blocks[block]]
@@ -62,6 +63,16 @@ def test_near_texts_are_exactly_those_of_all_pairs(spark):
     assert sorted((block, *sorted(pair), n) for block, *pair, n in found) == sorted(expected)
 
 
+def test_a_crowd_with_one_long_placeholder_is_not_compared_in_full(spark):
+    draw = Random(0)
+    crowd = {f"unidentified patient {draw.getrandbits(64):016x}" for _ in range(2_000)}
+    planted = {(f"x{text[:-3]}{text[-2:]}", text) for text in draw.sample(sorted(crowd), 50)}
+    names = (("1900-01-01", text) for text in crowd | {typo for typo, _ in planted})
+    texts = frame_of(spark, "block string, text string", *names)
+    assert rows(near_texts(texts), "text", "other") == sorted(planted)
+    assert candidate_pairs(texts).count() < len(crowd)
+
+
 def test_namesakes_are_paired_once_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(identity, "TILE_RECORDS", 3)
     names = {f"{n:02d}": "Ana" if n < 10 else "Anna" for n in range(17)}

@@ -4,11 +4,11 @@ import pytest
 
 from carestrata.config import STANDARD_FIELDS
 from carestrata.operators import silver as silver_operators
-from carestrata.operators.versions import deliveries
-from carestrata.plans import gold, silver
+from carestrata.operators.versions import deliveries, of_type
+from carestrata.plans import bronze, gold, silver
 from carestrata.schemas import LINEAGE
 from carestrata.sources.extracts import load
-from tests.helpers import rows, stop_before_publishing, table_of
+from tests.helpers import at, rows, stop_before_publishing, table_of
 
 
 def test_a_changed_map_replaces_the_schema(spark, catalog, odd_dir):
@@ -26,6 +26,29 @@ def test_a_field_map_of_absurd_size_is_refused(spark, odd_dir, monkeypatch):
         silver_operators.read_field_map(load(spark, odd_dir, "field_map"))
 
 
+def test_following_a_history_equals_rebuilding_from_it(spark, catalog, odd_dir):
+    history, table = catalog.history("Encounter"), catalog.silver("Encounter")
+    history.overwrite(of_type(load(spark, odd_dir, "resource_history"), "Encounter"))
+    delivered = of_type(deliveries(load(spark, odd_dir, "staged_resources")), "Encounter")
+
+    def merge_page(number: int) -> int:
+        versions = delivered.where(f"source_file = 'page_00{number}.json'")
+        return bronze.merge(history, versions, at(f"2026-04-0{number + 1}")).added_rows
+
+    def follow() -> int:
+        written = silver.follow(catalog, "Encounter")
+        fields = STANDARD_FIELDS["Encounter"]
+        rebuilt = silver_operators.silver_rows(history.read(), "Encounter", fields)
+        assert rows(table.read()) == rows(rebuilt)
+        return written
+
+    assert follow() == table.read().count()
+    assert 0 < merge_page(0) == follow() < table.read().count()
+    assert follow() == 0
+    assert merge_page(1) and merge_page(2)
+    assert follow() == table.read().count()
+
+
 def test_refreshing_silver_twice_writes_nothing_more(spark, catalog, odd_dir):
     delivered = deliveries(load(spark, odd_dir, "staged_resources"))
     assert silver.refresh(catalog, delivered, "Observation") > 0
