@@ -33,12 +33,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the one setting that results depend on.
-
-    JSON may repeat a key. By default Spark refuses such a document, so that one sloppy resource
-    would make its whole page unreadable.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Apply the few settings that the jobs rely on, unless the session has its own values."""
+    relied_on = {
+        # Otherwise one resource that repeats a JSON key would make its whole page unreadable.
+        "spark.sql.variant.allowDuplicateKeys": "true",
+        # Spark's own bar of five times the median misses a hot key among few partitions.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+        # Otherwise a stream would look up the files of each batch in up to 10,000 tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+    }
+    for name, value in relied_on.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

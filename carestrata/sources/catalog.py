@@ -9,7 +9,7 @@ from hashlib import sha256
 from pyspark.sql import SparkSession
 
 from carestrata.config import STANDARD_FIELDS
-from carestrata.schemas import AUDIT_LOG, HISTORY, LINEAGE, STORED_ROW, Schema
+from carestrata.schemas import AUDIT_LOG, BY_RESOURCE, HISTORY, LINEAGE, Schema
 from carestrata.session import prepare
 from carestrata.sources.folders import Folder
 from carestrata.sources.landing import LandingZone
@@ -98,4 +98,5 @@ class Catalog:
         return self.table("gold", name, keys=keys)
 
     def _history_table(self, name: str) -> Table:
-        return self.table("bronze", name, HISTORY, STORED_ROW, HISTORY_PARTITIONS)
+        keys = [*BY_RESOURCE, "record_hash", "valid_from"]
+        return self.table("bronze", name, HISTORY, keys, HISTORY_PARTITIONS)

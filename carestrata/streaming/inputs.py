@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.schemas import ADDRESS
-from carestrata.session import spread, task_count
+from carestrata.session import spread
 from carestrata.sources.landing import LandingZone, with_address
 from carestrata.sources.scratch import scratch_folder
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def arriving_pages(landing: LandingZone, files_per_batch: int | None = None) -> DataFrame:
     """The page files of a landing folder as they appear, with the columns of a batch read.
@@ -22,11 +20,7 @@ def arriving_pages(landing: LandingZone, files_per_batch: int | None = None) ->
     Spark takes each path once and skips empty files. A page that a later fetch overwrites is
     therefore left to the daily job.
     """
-    spark = landing.spark
-    # Unless told otherwise, Spark would look up the files of each batch in up to 10,000 tasks.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, task_count(spark))
-    reader = spark.readStream.schema("value string")
+    reader = landing.spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(landing.folder.path, wholetext=True, recursiveFileLookup=True)
