@@ -6,8 +6,8 @@ value's share of all records, so a rare name weighs much and a placeholder birth
 
 Blocks are not expanded into pairs. Records in a block that are equally complete earn the same
 weight from its shared values, so each record is compared with one representative of each kind:
-that connects the same records as all pairs would, in linear time. Misspelt names are found by an
-exact edit distance join.
+whatever those values suffice to link is linked, in linear time. Misspelt names with an equal birth
+date are found by an exact edit distance join. Pairs that agree in less are not searched for.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from carestrata.plans import bronze
 from carestrata.queries import LANDED_DAYS, LOAD_TIME
 from carestrata.schemas import RESOURCE, STORED_ROW
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.extracts import load, load_documents
+from carestrata.sources.extracts import load, load_documents, location
 from carestrata.sources.tables import Table
 
 # FHIR's base type, whose history holds resources of all types.
@@ -31,7 +31,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_history(catalog: Catalog, data_dir: str) -> Table:
     table = catalog.history(_ANY_TYPE)
-    table.overwrite(_history(catalog.spark, data_dir))
+    table.link(location(data_dir, "resource_history"))
     return table
 
 

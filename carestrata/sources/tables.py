@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -31,6 +32,8 @@ FULL_MERGE_SHARE = 0.1
 
 _WRITE = "_write"
 _PART = "_part"
+# The name of a first write whose files lie outside the table's folder.
+_LINKED = "0"
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class Manifest:
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     writes: dict[str, int] = field(default_factory=dict)
+    linked_path: str = ""
     changes: int = 0
     followed: int = 0
 
@@ -135,25 +139,31 @@ class Table:
         manifest = self.manifest()
         return self._rows(manifest, list(manifest.writes)[-1:])
 
+    def link(self, path: str) -> None:
+        """Start the table from Parquet files elsewhere, which are neither copied nor changed."""
+        rows = self.spark.read.parquet(path)
+        start = self._changed(schema=dict(rows.dtypes), writes={_LINKED: rows.count()})
+        self._commit(replace(start, linked_path=Folder(self.spark, path).path))
+
     def overwrite(self, rows: DataFrame | Part, followed: int = 0) -> int:
         """Replace the table's rows and schema. Like all writes, it returns the rows written.
 
         A table that follows another can record how many of its changes it now accounts for.
         """
-        return self._change(rows, schema={}, writes={}, followed=followed)
+        return self._write(rows, self._changed(schema={}, writes={}, followed=followed))
 
     def append(self, rows: DataFrame | Part) -> int:
         """Add rows. A column that only old or only new rows have is null in the others."""
         if self._keys or self.manifest().keys:
             raise ValueError(f"{self.path} has a key, so rows must be upserted")
-        return self._change(rows)
+        return self._write(rows, self._changed())
 
     def upsert(self, rows: DataFrame | Part, followed: int = 0) -> int:
         """Add rows, replacing stored ones with the same key. Only the given rows are written."""
         if not (self._keys or self.manifest().keys):
             raise ValueError(f"{self.path} has no key to upsert on")
         self.tidy()
-        return self._change(rows, followed=followed)
+        return self._write(rows, self._changed(followed=followed))
 
     def tidy(self) -> None:
         """Merge small writes once there are many, so that reading stays cheap."""
@@ -163,7 +173,8 @@ class Table:
 
     def compact(self) -> str:
         """Merge all writes, and return the one folder of plain Parquet that holds the table."""
-        if len(self.manifest().writes) != 1:
+        writes = self.manifest().writes
+        if len(writes) != 1 or _LINKED in writes:
             self._merge_writes(keep=0)
         return f"{self.path}/{_WRITE}={next(iter(self.manifest().writes))}"
 
@@ -180,44 +191,51 @@ class Table:
         schema = manifest.schema or self._schema
         if not schema:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        folders = [f"{self.path}/{_WRITE}={name}" for name in writes if manifest.writes[name]]
-        if not folders:
+        writes = [name for name in writes if manifest.writes[name]]
+        if not writes:
             return no_rows(self.spark, schema)
-        columns = ddl(schema | {_WRITE: "string"})
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
-        rows = reader.parquet(*folders)
-        if manifest.keys and folders[1:]:
-            newer = reader.parquet(*folders[1:])
+        rows = self._scan(manifest, writes)
+        if manifest.keys and writes[1:]:
+            newer = self._scan(manifest, writes[1:])
             same_key = [rows[key].eqNullSafe(newer[key]) for key in manifest.keys]
             rows = rows.join(newer, [*same_key, newer[_WRITE] > rows[_WRITE]], "left_anti")
         return rows.select(*schema)
 
-    def _change(self, rows: DataFrame | Part, **settings: object) -> int:
+    def _scan(self, manifest: Manifest, writes: list[str]) -> DataFrame:
+        reader, scans = self.spark.read.schema(ddl(manifest.schema | {_WRITE: "string"})), []
+        if _LINKED in writes:
+            scans.append(reader.parquet(manifest.linked_path).withColumn(_WRITE, F.lit(_LINKED)))
+        if folders := [f"{self.path}/{_WRITE}={name}" for name in writes if name != _LINKED]:
+            scans.append(reader.option("basePath", self.path).parquet(*folders))
+        return reduce(DataFrame.unionByName, scans)
+
+    def _changed(self, **settings: object) -> Manifest:
         current = self.manifest()
-        keys, changes = self._keys or current.keys, current.changes + 1
-        return self._publish(rows, replace(current, keys=keys, changes=changes, **settings))
+        keys = self._keys or current.keys
+        return replace(current, keys=keys, changes=current.changes + 1, **settings)
 
     def _merge_writes(self, keep: int) -> None:
         current = self.manifest()
         merged = self._rows(current, list(current.writes)[keep:])
-        self._publish(merged, replace(current, writes=dict(list(current.writes.items())[:keep])))
+        self._write(merged, replace(current, writes=dict(list(current.writes.items())[:keep])))
 
-    def _publish(self, rows: DataFrame | Part, base: Manifest) -> int:
+    def _write(self, rows: DataFrame | Part, base: Manifest) -> int:
         columns = rows.schema if isinstance(rows, Part) else dict(rows.dtypes)
         changed = [name for name, kind in columns.items() if base.schema.get(name, kind) != kind]
         if changed:
             raise ValueError(f"columns {changed} have another type in {self.path}")
 
-        version = base.version + 1
-        name = f"{version:010d}-{uuid4().hex[:8]}"
+        name = f"{base.version + 1:010d}-{uuid4().hex[:8]}"
         count = _store(rows, f"{self.path}/{_WRITE}={name}", base.partition_by)
-        manifest = replace(
-            base, version=version, schema=base.schema | columns, writes=base.writes | {name: count}
-        )
-        self._manifests.publish_text(f"{version:010d}.json", json.dumps(asdict(manifest)))
+        writes = base.writes | {name: count}
+        self._commit(replace(base, schema=base.schema | columns, writes=writes))
         log.info("wrote %d rows to %s", count, self.path)
         return count
 
+    def _commit(self, manifest: Manifest) -> None:
+        manifest = replace(manifest, version=manifest.version + 1)
+        self._manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+
 
 def _store(rows: DataFrame | Part, path: str, partition_by: Sequence[str]) -> int:
     if isinstance(rows, Part):

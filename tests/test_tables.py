@@ -56,6 +56,17 @@ def test_upserts_replace_by_key_for_readers_who_know_only_the_name(spark, catalo
         by_name.append(frame_of(spark, PAIR))
 
 
+def test_linked_files_are_read_in_place_and_left_alone(spark, keyed, tmp_path):
+    path, original = str(tmp_path / "elsewhere"), [("a", 1), ("b", 1)]
+    frame_of(spark, PAIR, *original).write.parquet(path)
+    keyed.link(path)
+    assert keyed.folder.names() == ["manifests"]
+    keyed.upsert(frame_of(spark, PAIR, ("a", 2)))
+    assert rows(keyed.read()) == rows(spark.read.parquet(keyed.compact())) == [("a", 2), ("b", 1)]
+    assert rows(spark.read.parquet(path)) == original
+    assert all(folder.startswith(keyed.path) for folder in keyed.unused_folders())
+
+
 def test_failed_and_stopped_writes_stay_invisible(spark, keyed):
     keyed.overwrite(frame_of(spark, PAIR, ("a", 1)))
     with pytest.raises(PySparkException):
