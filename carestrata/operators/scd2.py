@@ -23,6 +23,7 @@ from carestrata.operators.versions import (
     with_update_time,
 )
 from carestrata.schemas import BY_RESOURCE, HISTORY, RESOURCE, STORED_ROW, VERSION
+from carestrata.sources.scratch import materialize
 
 ACTIONS = ("new", "changed", "unchanged", "late")
 
@@ -188,7 +189,7 @@ def splice_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
     touched = lookup(history, versions.select(*RESOURCE).distinct(), RESOURCE, "left_semi")
     stored = touched.select(*STORED_ROW, F.struct("valid_from", "valid_to").alias("stored"))
     arrived = versions.select(*VERSION, F.col("updated_at").alias("valid_from"))
-    both = stored.unionByName(arrived, allowMissingColumns=True)
+    both = materialize(stored.unionByName(arrived, allowMissingColumns=True))
     spliced = _chained(in_order(both, BY_RESOURCE, _SOURCE_ORDER).transform(one_per_hash))
     unchanged = F.col("stored").eqNullSafe(F.struct("valid_from", "valid_to"))
     return spliced.where(~unchanged).select(*STORED_ROW, "valid_to", "is_current")

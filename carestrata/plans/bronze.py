@@ -20,7 +20,7 @@ from carestrata.operators.versions import newest, of_type, with_update_time
 from carestrata.schemas import HISTORY
 from carestrata.session import for_each, together
 from carestrata.sources.catalog import HISTORY_PARTITIONS, Catalog
-from carestrata.sources.scratch import materialized
+from carestrata.sources.scratch import materialize, scratch_scope
 from carestrata.sources.tables import Part, Table, split
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,7 @@ class LoadReport:
     entries_without_id: int
 
 
+@scratch_scope()
 def merge(
     history: Table, versions: DataFrame, load_time: datetime, skip_late: bool = False
 ) -> MergeReport:
@@ -71,14 +72,15 @@ def merge(
             *(F.count_if(F.col("action") == action).alias(action) for action in scd2.ACTIONS),
             F.zeroifnull(F.sum("rows_to_close")).alias("closed_rows"),
         )
-        with materialized(scd2.opened(decided.where(scd2.is_accepted()), load_time)) as added:
-            report = MergeReport(**counts.get)
-            if report.added_rows:
-                history.upsert(scd2.superseded(stored, added).unionByName(added))
+        added = materialize(scd2.opened(decided.where(scd2.is_accepted()), load_time))
+        report = MergeReport(**counts.get)
+        if report.added_rows:
+            history.upsert(scd2.superseded(stored, added).unionByName(added))
     log.info("merged into %s: %s", history.path, report)
     return report
 
 
+@scratch_scope()
 def load_pages(
     catalog: Catalog, pages: DataFrame, load_time: datetime, types: Sequence[str] = RESOURCE_TYPES
 ) -> LoadReport:
@@ -87,22 +89,21 @@ def load_pages(
     Each of ``types`` gets a table even without pages, and any other type if it occurs. Versions
     are stamped with the latest successful call of their feed and type.
     """
-    rejects = Observation()
-    with materialized(latest_success(catalog.audit_log.read())) as calls:
-        entries = _stamped(with_update_time(stage_entries(pages)), calls, load_time).observe(
-            rejects,
-            F.count_if(F.col("reason") == "unreadable_page").alias("unreadable_pages"),
-            F.count_if(F.col("reason") == "no_id").alias("entries_without_id"),
-        )
-        conditions = [F.isnotnull("reason"), *_type_conditions(types)]
-        with split(entries, conditions, catalog.root) as (rejected, *usable):
-            catalog.rejected_entries.upsert(rejected.select(*REJECT_COLUMNS))
-            parts = _by_type(types, usable)
+    calls, rejects = materialize(latest_success(catalog.audit_log.read())), Observation()
+    entries = _stamped(with_update_time(stage_entries(pages)), calls, load_time).observe(
+        rejects,
+        F.count_if(F.col("reason") == "unreadable_page").alias("unreadable_pages"),
+        F.count_if(F.col("reason") == "no_id").alias("entries_without_id"),
+    )
+    conditions = [F.isnotnull("reason"), *_type_conditions(types)]
+    with split(entries, conditions, catalog.root) as (rejected, *usable):
+        catalog.rejected_entries.upsert(rejected.select(*REJECT_COLUMNS))
+        parts = _by_type(types, usable)
 
-            def merge_type(kind: str) -> MergeReport:
-                return merge(catalog.history(kind), of_type(parts[kind].read(), kind), load_time)
+        def merge_type(kind: str) -> MergeReport:
+            return merge(catalog.history(kind), of_type(parts[kind].read(), kind), load_time)
 
-            report = LoadReport(for_each(catalog.spark, parts, merge_type), **rejects.get)
+        report = LoadReport(for_each(catalog.spark, parts, merge_type), **rejects.get)
     log.info("%s", report)
     return report
 
@@ -141,19 +142,18 @@ def import_histories(catalog: Catalog, rows: DataFrame) -> dict[str, int]:
         }
 
 
+@scratch_scope()
 def backfill(history: Table, delivered: DataFrame) -> int:
     """Apply missed runs as if each had been merged on its day, and return the rows written.
 
     All runs are applied in one write, so a stop applies none and a repeat finds nothing to do.
     """
     stored = history.read()
-    with (
-        materialized(scd2.pending_runs(stored, delivered)) as pending,
-        materialized(scd2.replay_runs(pending)) as added,
-    ):
-        return history.upsert(scd2.superseded(stored, added).unionByName(added))
+    added = materialize(scd2.replay_runs(materialize(scd2.pending_runs(stored, delivered))))
+    return history.upsert(scd2.superseded(stored, added).unionByName(added))
 
 
+@scratch_scope()
 def repair(catalog: Catalog, resource_type: str) -> int:
     """Replace a damaged history with a sound one, and return how many rows that dropped.
 
@@ -167,6 +167,7 @@ def repair(catalog: Catalog, resource_type: str) -> int:
     return dropped.count
 
 
+@scratch_scope()
 def rebuild_on_source_time(catalog: Catalog, history: DataFrame, staged: DataFrame) -> Table:
     """Write ``bronze.source_time_history``; rows it cannot place go to ``bronze.unplaced``."""
     pooled = scd2.pool_versions(history, staged)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from carestrata.operators.keyed import lookup
 from carestrata.operators.silver import changed_rows, delivered_rows
 from carestrata.session import for_each
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.scratch import materialized
+from carestrata.sources.scratch import materialize, scratch_scope
 from carestrata.sources.tables import Table
 
 # Each gold table, with the operator that builds it and the silver types that it takes.
@@ -45,6 +44,7 @@ def rebuild(
     return for_each(catalog.spark, names, rebuild_table)
 
 
+@scratch_scope()
 def refresh_summary(catalog: Catalog, delivered: DataFrame) -> Table:
     """Apply deliveries to silver, and rewrite only the summary rows of the patients they affect.
 
@@ -54,23 +54,21 @@ def refresh_summary(catalog: Catalog, delivered: DataFrame) -> Table:
     """
     summary = catalog.gold("patient_summary", keys=["patient_id"])
     stored = {kind: catalog.silver(kind).read() for kind in RESOURCE_TYPES}
-    with ExitStack() as scratch:
 
-        def find_changes(kind: str) -> DataFrame:
-            # The fields too, since a stored row may have kept its hash but lost its content.
-            compared = ["record_hash", *STANDARD_FIELDS[kind]]
-            rows = changed_rows(delivered_rows(delivered, kind), stored[kind], compared)
-            return scratch.enter_context(materialized(rows))
+    def find_changes(kind: str) -> DataFrame:
+        # The fields too, since a stored row may have kept its hash but lost its content.
+        compared = ["record_hash", *STANDARD_FIELDS[kind]]
+        return materialize(changed_rows(delivered_rows(delivered, kind), stored[kind], compared))
 
-        changes = for_each(catalog.spark, RESOURCE_TYPES, find_changes)
-        affected = scratch.enter_context(materialized(_affected_patients(stored, changes)))
+    changes = for_each(catalog.spark, RESOURCE_TYPES, find_changes)
+    affected = materialize(_affected_patients(stored, changes))
 
-        def records_afterwards(kind: str) -> DataFrame:
-            old, new = (_of_patients(rows[kind], kind, affected) for rows in (stored, changes))
-            return old.join(changes[kind], "resource_id", "left_anti").unionByName(new)
+    def records_afterwards(kind: str) -> DataFrame:
+        old, new = (_of_patients(rows[kind], kind, affected) for rows in (stored, changes))
+        return old.join(changes[kind], "resource_id", "left_anti").unionByName(new)
 
-        summary.upsert(gold.patient_summary(*map(records_afterwards, RESOURCE_TYPES)))
-        for_each(catalog.spark, changes, lambda kind: catalog.silver(kind).upsert(changes[kind]))
+    summary.upsert(gold.patient_summary(*map(records_afterwards, RESOURCE_TYPES)))
+    for_each(catalog.spark, changes, lambda kind: catalog.silver(kind).upsert(changes[kind]))
     return summary
 
 

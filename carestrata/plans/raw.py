@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators import ingestion
@@ -13,7 +13,7 @@ from carestrata.operators.keyed import lookup
 from carestrata.operators.pages import validate_entries
 from carestrata.schemas import FETCH
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.scratch import materialized
+from carestrata.sources.scratch import materialize_counting, scratch_scope
 from carestrata.sources.tables import Table, split
 
 log = logging.getLogger(__name__)
@@ -36,19 +36,19 @@ class FetchesFailed(RuntimeError):
         self.outcome = outcome
 
 
+@scratch_scope()
 def ingest(catalog: Catalog, responses: DataFrame, keep_going: bool = False) -> Ingestion:
     """Land the pages of good fetches, then log them and the failed fetches.
 
     It is safe to repeat: files get the same content, and a logged fetch is not logged again.
     Failed fetches raise ``FetchesFailed`` at the very end, unless ``keep_going`` is set.
     """
-    failed = Observation()
-    counted = ingestion.failed_fetches(responses).observe(failed, F.count("*").alias("fetches"))
-    with materialized(counted) as failures:
-        files = catalog.landing.write(ingestion.pages_to_land(responses, failures))
-        outcome = Ingestion(files, log_fetches(catalog, responses, failures), failed.get["fetches"])
-    log.log(logging.WARNING if outcome.failed_fetches else logging.INFO, "%s", outcome)
-    if outcome.failed_fetches and not keep_going:
+    failures, failed = materialize_counting(ingestion.failed_fetches(responses))
+    files = catalog.landing.write(ingestion.pages_to_land(responses, failures))
+    outcome = Ingestion(files, log_fetches(catalog, responses, failures), failed)
+    level = logging.WARNING if failed else logging.INFO
+    log.log(level, "landed %d pages; %d fetches failed", files, failed)
+    if failed and not keep_going:
         raise FetchesFailed(outcome)
     return outcome
 

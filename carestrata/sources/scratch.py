@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.sources.folders import Folder, TemporaryFolder
+from carestrata.sources.folders import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
@@ -22,13 +25,25 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, f"file:{tempfile.gettempdir()}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove whatever a block, or a decorated function, materializes as soon as it ends."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. It stays readable until the application ends.
+    """Compute a frame once and cut its lineage, until the ``scratch_scope`` or application ends.
 
     Unlike ``checkpoint()``, a written table needs one pass, prunes columns when it is read, and
     tells the optimizer its size, which is what decides whether a join may broadcast it.
     """
-    return _through(scratch_folder(frame.sparkSession), frame)
+    folder = scratch_folder(frame.sparkSession)
+    if scope := _scope.get():
+        scope.enter_context(folder)
+    frame.write.parquet(f"{folder.path}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize_counting(frame: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
@@ -36,16 +51,3 @@ def materialize_counting(frame: DataFrame, only: Column | None = None) -> tuple[
     seen = Observation()
     count = F.count("*") if only is None else F.count_if(only)
     return materialize(frame.observe(seen, count.alias("rows"))), seen.get["rows"]
-
-
-@contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the copy is removed at the end of the block."""
-    with scratch_folder(frame.sparkSession) as folder:
-        yield _through(folder, frame)
-
-
-def _through(folder: Folder, frame: DataFrame) -> DataFrame:
-    path = f"{folder.path}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

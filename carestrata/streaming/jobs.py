@@ -27,6 +27,7 @@ from carestrata.operators.versions import as_versions, deliveries, newest, of_ty
 from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, Schema
 from carestrata.session import task_count, together
 from carestrata.sources.catalog import Catalog, table_name
+from carestrata.sources.scratch import scratch_scope
 from carestrata.sources.tables import Table
 
 
@@ -60,6 +61,7 @@ class StreamJob(ABC):
     def store(self, rows: DataFrame, batch_id: int) -> None:
         """Apply prepared rows to the stored tables."""
 
+    @scratch_scope()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process one batch. It is parsed once, and counting it tells the joins its size."""
         rows = self.prepare(batch).persist()

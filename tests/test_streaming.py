@@ -1,5 +1,7 @@
 """Stops, repeats and late arrivals in the streaming jobs, on made-up records."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -51,6 +53,14 @@ def test_a_late_version_splits_its_interval_once(spark, catalog):
     assert rows(job.set_aside.read(), "reason") == [("no_update_time",)]
 
 
+def test_a_batch_leaves_no_scratch_behind(spark, catalog, tiny_slices):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    versions = (resource("Patient", "hot", str(year)) for year in range(2000, 2020))
+    jobs.SourceTimeHistory(catalog).apply(batch_of(spark, *versions), 0)
+    assert set(os.listdir(shared)) == before
+
+
 def test_silver_takes_a_newer_row_whole_and_never_goes_back(spark, catalog):
     job = jobs.SilverUpsert(catalog, "Encounter")
     old = resource("Encounter", "e", "2025", status="planned", **about("ana"))

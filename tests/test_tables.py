@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carestrata.session import together
 from carestrata.sources import scratch, tables
 from tests.helpers import frame_of, rows, stop_before_publishing
 
@@ -122,8 +123,11 @@ def test_split_gives_each_row_to_its_first_condition(spark, catalog):
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
-    with scratch.materialized(spark.range(3)) as copy:
-        assert all(str(shared) in file for file in copy.inputFiles())
+    with scratch.scratch_scope():
+        (copy,) = together(spark, lambda: scratch.materialize(spark.range(3)))
+        with scratch.scratch_scope():
+            scratch.materialize(copy)
+        assert len(set(shared.iterdir()) - before) == 1
         assert copy.count() == 3
     assert set(shared.iterdir()) == before
 
