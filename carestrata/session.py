@@ -55,10 +55,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """Tasks for work whose cost Spark cannot tell from its input, such as lists of files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """Tasks for work whose cost Spark cannot tell from its input, such as lists of files.
+
+    A cluster may yet grow, so its cores at this moment are only a lower bound.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(table: DataFrame, partitions: int) -> DataFrame:

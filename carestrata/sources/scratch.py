@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.session import is_local
 from carestrata.sources.folders import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
@@ -20,7 +21,7 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return TemporaryFolder(spark, shared)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return TemporaryFolder(spark, f"file:{tempfile.gettempdir()}")
 

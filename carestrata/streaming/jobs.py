@@ -27,7 +27,7 @@ from carestrata.operators.versions import as_versions, deliveries, newest, of_ty
 from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, Schema
 from carestrata.session import task_count, together
 from carestrata.sources.catalog import Catalog, table_name
-from carestrata.sources.scratch import scratch_scope
+from carestrata.sources.scratch import materialize_counting, scratch_scope
 from carestrata.sources.tables import Table
 
 
@@ -63,13 +63,13 @@ class StreamJob(ABC):
 
     @scratch_scope()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one batch. It is parsed once, and counting it tells the joins its size."""
-        rows = self.prepare(batch).persist()
-        try:
-            if rows.count():
-                self.store(rows, batch_id)
-        finally:
-            rows.unpersist()
+        """Process one batch. It is parsed once, and storing it tells the joins its size.
+
+        A cache would do that too, but keep a partition, and so a file, per shuffle partition.
+        """
+        rows, count = materialize_counting(self.prepare(batch))
+        if count:
+            self.store(rows, batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with a batch ``every`` so often, or else until nothing is left."""

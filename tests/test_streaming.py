@@ -16,6 +16,7 @@ from tests.helpers import (
     page,
     resource,
     rows,
+    settings,
     staged,
     stop_before_publishing,
     table_of,
@@ -61,6 +62,13 @@ def test_a_batch_leaves_no_scratch_behind(spark, catalog, tiny_slices):
     assert set(os.listdir(shared)) == before
 
 
+def test_a_small_batch_writes_one_file_however_large_the_cluster(spark, catalog):
+    job = jobs.SilverUpsert(catalog, "Patient")
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        job.apply(batch_of(spark, *(resource("Patient", str(n)) for n in range(50))), 0)
+    assert len(job.table.read().inputFiles()) == 1
+
+
 def test_silver_takes_a_newer_row_whole_and_never_goes_back(spark, catalog):
     job = jobs.SilverUpsert(catalog, "Encounter")
     old = resource("Encounter", "e", "2025", status="planned", **about("ana"))
