@@ -31,8 +31,8 @@ _POINTS_PER_SEGMENT = 10
 def stay_features(encounters: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each inpatient stay of a known patient, with ``features`` as they stood at its end."""
     edges = F.explode(F.create_map(F.lit(1), "end", F.lit(-1), _later("end", RECENT)))
-    visits = with_period(encounters).select("*", edges.alias("visits", "at"))
-    visits = visits.select(
+    steps = with_period(encounters).select("*", edges.alias("visits", "at"))
+    visits = steps.select(
         "patient_ref",
         "at",
         "resource_id",

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
