@@ -38,7 +38,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     # The hashes per text grow with the square of the segments, and must not outgrow the crowd.
     affordable = F.least(F.sqrt(F.max("count") / 16), F.lit(_MAX_SEGMENTS)).cast("int")
     texts = lookup(texts, crowds.groupBy("block").agg(affordable.alias("affordable")), ["block"])
-    texts = texts.repartition(task_count(texts.sparkSession), "block", "text")
+    # By a hash, or Spark would skip this for texts that were just made distinct in a few tasks.
+    texts = texts.repartition(task_count(texts.sparkSession), F.xxhash64("block", "text"))
 
     others = _remainders(texts, _GROWTHS[:1]).withColumnRenamed("text", "other")
     # Spark's estimate ignores the rows that exploding adds, so it must not pick a broadcast.

@@ -194,12 +194,12 @@ class Table:
         writes = [name for name in writes if manifest.writes[name]]
         if not writes:
             return no_rows(self.spark, schema)
-        rows = self._scan(manifest, writes)
-        if manifest.keys and writes[1:]:
-            newer = self._scan(manifest, writes[1:])
-            same_key = [rows[key].eqNullSafe(newer[key]) for key in manifest.keys]
-            rows = rows.join(newer, [*same_key, newer[_WRITE] > rows[_WRITE]], "left_anti")
-        return rows.select(*schema)
+        if not manifest.keys or len(writes) == 1:
+            return self._scan(manifest, writes).select(*schema)
+        older, newer = self._scan(manifest, writes[:-1]), self._scan(manifest, writes[1:])
+        same_key = [older[key].eqNullSafe(newer[key]) for key in manifest.keys]
+        kept = older.join(newer, [*same_key, newer[_WRITE] > older[_WRITE]], "left_anti")
+        return kept.unionByName(self._scan(manifest, writes[-1:])).select(*schema)
 
     def _scan(self, manifest: Manifest, writes: list[str]) -> DataFrame:
         reader, scans = self.spark.read.schema(ddl(manifest.schema | {_WRITE: "string"})), []
