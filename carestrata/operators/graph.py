@@ -1,6 +1,7 @@
 """Graph algorithms that need only logarithmically many passes, however long the paths are.
 
 Each pass is written to shared storage, which cuts the lineage and survives the loss of executors.
+Only the latest pass is kept.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.keyed import lookup
-from carestrata.sources.scratch import materialize, materialize_counting
+from carestrata.sources.scratch import Passes
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -21,16 +22,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
     pass doubles how far a node has looked. While any chain is unfinished some node finishes in
     every pass, so a pass in which none does leaves only cycles.
     """
-    walks = materialize(
-        links.select(
-            "node",
-            F.col("successor").alias("end"),
-            F.lit(1).cast("bigint").alias("hops"),
-            F.lit(False).alias("done"),
-        )
+    first_steps = links.select(
+        "node",
+        F.col("successor").alias("end"),
+        F.lit(1).cast("bigint").alias("hops"),
+        F.lit(False).alias("done"),
     )
-    unfinished = None
-    while unfinished != 0:
+    passes = Passes()
+    walks, unfinished = passes.advance(first_steps, ~F.col("done"))
+    while unfinished:
         onward = F.struct("end", "hops", "done")
         ahead = walks.select(F.col("node").alias("end"), onward.alias("on"))
         jumped = lookup(walks.where("NOT done"), ahead, ["end"]).select(
@@ -39,7 +39,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("on.hops")).alias("hops"),
             F.coalesce("on.done", F.lit(True)).alias("done"),
         )
-        walks, left = materialize_counting(jumped.union(walks.where("done")), ~F.col("done"))
+        walks, left = passes.advance(jumped.union(walks.where("done")), ~F.col("done"))
         if left == unfinished:
             break
         unfinished = left
@@ -56,10 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are never collected; a node's smallest neighbour is aggregated and then looked up.
     """
     ordered = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(ordered.where(F.col("high") != F.col("low")))
+    passes = Passes()
+    edges, size = passes.advance(ordered.where(F.col("high") != F.col("low")), F.lit(True))
     steps, idle_steps = cycle([_large_star, _small_star]), 0
-    while idle_steps < 2:
-        edges, moved = materialize_counting(next(steps)(edges), F.col("moved"))
+    while size and idle_steps < 2:
+        edges, moved = passes.advance(next(steps)(edges), F.col("moved"))
         idle_steps = 0 if moved else idle_steps + 1
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

@@ -80,5 +80,9 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder now, if it is still there."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

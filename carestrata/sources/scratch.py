@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.session import is_local
+from carestrata.session import is_local, setting
 from carestrata.sources.folders import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+def scratch_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A cluster must set it. A local session that does not gets a folder in its warehouse.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return TemporaryFolder(spark, shared)
+        return shared
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return TemporaryFolder(spark, f"file:{tempfile.gettempdir()}")
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder under the ``scratch_root``."""
+    return TemporaryFolder(spark, scratch_root(spark))
 
 
 @contextmanager
@@ -40,15 +49,57 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a written table needs one pass, prunes columns when it is read, and
     tells the optimizer its size, which is what decides whether a join may broadcast it.
     """
-    folder = scratch_folder(frame.sparkSession)
-    if scope := _scope.get():
-        scope.enter_context(folder)
-    frame.write.parquet(f"{folder.path}/rows")
-    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    return _store(frame, _folder_in(_scope.get(), frame.sparkSession))
+
+
+def materialize_observing(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and compute one aggregate of the rows in the same pass."""
+    seen = Observation()
+    return materialize(frame.observe(seen, aggregate.alias("value"))), seen.get["value"]
 
 
 def materialize_counting(frame: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, and count in the same pass all rows, or ``only`` those of a condition."""
-    seen = Observation()
-    count = F.count("*") if only is None else F.count_if(only)
-    return materialize(frame.observe(seen, count.alias("rows"))), seen.get["rows"]
+    return materialize_observing(frame, F.count("*") if only is None else F.count_if(only))
+
+
+def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result, and then remove what it materialized on the way."""
+
+    @wraps(compute)
+    def run(*args: Any, **options: Any) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result = compute(*args, **options)
+            return _store(result, _folder_in(outer, result.sparkSession))
+
+    return run
+
+
+class Passes:
+    """The state of an iteration: each pass is materialized, and the one before it is removed."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, state: DataFrame, counting: Column) -> tuple[DataFrame, int]:
+        """Store the next state. Returns it with the number of rows that meet a condition."""
+        folder, seen = _folder_in(_scope.get(), state.sparkSession), Observation()
+        stored = _store(state.observe(seen, F.count_if(counting).alias("rows")), folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored, seen.get["rows"]
+
+
+def _folder_in(scope: ExitStack | None, spark: SparkSession) -> TemporaryFolder:
+    folder = scratch_folder(spark)
+    return scope.enter_context(folder) if scope else folder
+
+
+def _store(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    spark = frame.sparkSession
+    # Once the rows are written, nothing needs the shuffle files that led to them.
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
