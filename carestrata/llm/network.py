@@ -11,7 +11,7 @@ _STEPS = 1500
 _BATCH = 256
 _LEARNING_RATE = 0.01
 # The weight of the prior on small weights, in examples.
-_PRIOR = 1.0
+_PRIOR = 0.3
 _CALIBRATION_SHARE = 5
 # A feature counts up to so many deviations from its mean, so no odd text decides by one alone.
 _REACH = 6.0
@@ -40,10 +40,13 @@ class Network:
         return _with_ones(((features - self.mean) / self.deviation).clip(-_REACH, _REACH))
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0
+) -> Network:
     """Train on four fifths of the rows of either label, and find the temperature on the rest.
 
-    Labels lie between 0 and 1. Without both kinds, every row gets their smoothed mean.
+    Labels lie between 0 and 1. Without both kinds, every row gets their smoothed mean. Features
+    are scaled to the deviations in ``emphasis``, so that weak ones need more evidence to count.
     """
     width = features.shape[1]
     if len(np.unique(labels)) < 2:
@@ -51,19 +54,20 @@ def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
         return Network(np.zeros(width), np.ones(width), np.zeros((width + 1, 0)), np.log([odds]))
     held = np.zeros(len(labels), bool)
     held[np.argsort(labels, kind="stable")[_CALIBRATION_SHARE - 1 : -1 : _CALIBRATION_SHARE]] = True
-    network = _train(features[~held], labels[~held])
+    network = _train(features[~held], labels[~held], emphasis)
     if not held.any():
         return network
     temperature = best_temperature(network.logits(features[held]), labels[held])
     return replace(network, temperature=temperature)
 
 
-def _train(features: np.ndarray, labels: np.ndarray) -> Network:
+def _train(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float) -> Network:
     """Minimise the cross-entropy by Adam, with a rate that falls to zero."""
     random, width = np.random.default_rng(0), features.shape[1] + 1
     hidden = random.normal(0, 0.5 * width**-0.5, (width, _HIDDEN))
     output = random.normal(0, _HIDDEN**-0.5, _HIDDEN + 1)
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-6, hidden, output)
+    deviation = (features.std(axis=0) + 1e-6) / emphasis
+    network = Network(features.mean(axis=0), deviation, hidden, output)
     inputs = network.inputs(features)
     moments = [np.zeros((2, *weights.shape)) for weights in (hidden, output)]
     for step in range(1, _STEPS + 1):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import Batches, binary_array, small_arrays, small_batches
 from carestrata.llm.network import Network, fit_network
-from carestrata.llm.random_indexing import POOLED_SIZE, pooled, word_vectors
+from carestrata.llm.random_indexing import POOLED_EMPHASIS, POOLED_SIZE, pooled, word_vectors
 from carestrata.llm.rows import whole_text
 
 _POOLED_BYTES = 1 << 18
@@ -53,7 +53,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     examples.sort(key=lambda example: example.doc_id)
     features = np.frombuffer(b"".join(example.features for example in examples), np.float32)
     labelled_as = np.array([example.label for example in examples])
-    return QualityModel(vectors, fit_network(features.reshape(-1, POOLED_SIZE), labelled_as))
+    network = fit_network(features.reshape(-1, POOLED_SIZE), labelled_as, POOLED_EMPHASIS)
+    return QualityModel(vectors, network)
 
 
 def _pool(vectors: Broadcast, batches: Batches) -> Batches:

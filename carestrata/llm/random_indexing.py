@@ -21,6 +21,8 @@ from carestrata.llm.tokens import WORDS_AND_MARKS, token_bounds, token_hashes
 SLOTS = 1 << 16
 DIMENSIONS = 32
 POOLED_SIZE = 2 * DIMENSIONS + 4
+# Before any label is seen, a whole pooled vector is trusted as much as one of the single numbers.
+POOLED_EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, 4])
 
 _SIGNS = (1, -1, 1, -1)
 _WINDOW = 2
@@ -48,7 +50,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """``POOLED_SIZE`` numbers for each whole text; zeros for one without words.
 
     They are the mean and the deviation of its word vectors, the length of that mean, how alike
-    neighbouring words are, and the logarithms of the number of words and of distinct vectors.
+    neighbouring words are, and the logarithms of the number of words and of the distinct share.
     """
     slots, firsts = _slots(texts)
     features = np.zeros((len(texts), POOLED_SIZE))
@@ -66,7 +68,8 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     sums /= counts[:, None]
     squares[:] = np.sqrt((squares / counts[:, None] - sums**2).clip(min=0))
     focus[:], likeness[:] = np.linalg.norm(sums, axis=1), likeness / counts
-    size[:], variety[:] = np.log1p(np.diff(firsts)), np.log1p(variety)
+    size[:] = np.log1p(np.diff(firsts))
+    variety[:] = np.log1p(variety) - size
     return features
 
 
