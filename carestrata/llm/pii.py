@@ -55,10 +55,10 @@ def train_tagger(examples: Sequence[Example]) -> Tagger:
     return Tagger(fit(segments._replace(first=first), bounds, gold, len(kinds)), kinds)
 
 
-def default_tagger(docs: DataFrame, examples: int = 2400, sampled_docs: int = 400) -> Tagger:
+def default_tagger(docs: DataFrame, examples: int = 3200, sampled_docs: int = 400) -> Tagger:
     """A tagger trained on that many invented examples, set into prose of that many documents."""
-    openings = docs.select(F.make_valid_utf8(F.left("text", F.lit(_PROSE_CHARACTERS))).alias("text"))
-    sample = openings.dropna().orderBy(F.xxhash64("text"), "text").limit(sampled_docs).collect()
+    openings = docs.select(F.left(valid_text(), F.lit(_PROSE_CHARACTERS)).alias("text"))
+    sample = openings.orderBy(F.xxhash64("text"), "text").limit(sampled_docs).collect()
     return train_tagger(invented_examples([row.text for row in sample], examples))
 
 
@@ -120,7 +120,7 @@ def _tag(
 
 
 def masked(text: Column, personal_data: Column) -> Column:
-    """The text with ``<KIND>`` for each span. Overlapping spans become one mark. Null stays null."""
+    """The text with ``<KIND>`` for each span. Overlapping spans give one. Null stays null."""
     spans = F.concat(personal_data["matched"], personal_data["tagged"])
     return F.arrow_udf(_mask, "string")(F.make_valid_utf8(text), spans)
 

@@ -24,6 +24,7 @@ FORMS = {
     ],
     "telephone": [
         "‹||call |tel. |phone: ›«‹(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##›»",
+        "‹||call ›«‹+# (###) ###-####|+## ### #######›»",
         "‹call|tel.|Tel:|phone|Phone:|mobile:|fax› «‹### ####|###-####|0### #######|##########›»",
     ],
     "ssn": ["‹||SSN |ssn: |social security number ›«###-##-####»", "‹SSN|SSN:› «#########»"],
@@ -32,7 +33,7 @@ FORMS = {
         "‹IBAN|IBAN:|account› «‹DE|ES|FR|AT›####################»",
     ],
     "secret": [
-        '‹token|api_key|secret|password|access_token|secret_key›‹ = |=|: ›"«‹{hex}|{key}›»"',
+        '‹token|TOKEN|api_key|secret|password|access_token|secret_key›‹ = |=|: ›"«‹{hex}|{key}›»"',
         "‹token|api_key|secret|password|passwd|API_KEY|Bearer›‹ = |=|: | ›«‹{hex}|{key}›»",
         "‹password|Password|passwd›‹ = |=|: ›«‹{word}|{Word}›‹#|##|####›»",
     ],
@@ -101,7 +102,7 @@ class _Inventor:
             case "date":
                 return choice(["19##-0#-1#", "1#/0#/19##", "1#.0#.19##", "1# March 19##"])
             case "hex":
-                return self.drawn("0123456789abcdef", 24, 64)
+                return self.drawn(string.digits + choice(["abcdef", "abcdef", "ABCDEF"]), 24, 64)
             case "key":
                 return self.drawn(string.ascii_letters + string.digits, 16, 48)
         word = choice(CUES if name.lower() == "cue" else self.words).rstrip(".,").lower()

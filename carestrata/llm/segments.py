@@ -17,8 +17,8 @@ FEATURE_BITS = 18
 
 # Words that announce personal data, or occur in it, where it need not hold a digit.
 CUES = (
-    "mr mrs ms dr prof herr frau mme sra dear name "
-    "password passwd secret token key bearer dot"
+    "mr mrs ms dr prof herr frau mme sra dear name born birth birthday dob "
+    "street avenue road lane drive boulevard password passwd secret token key bearer dot"
 ).split()
 
 # How many tokens after a cue or a number a segment without either may start.
@@ -28,7 +28,7 @@ _STARTS_AT_ONCE = 1 << 13
 
 
 class Candidates(NamedTuple):
-    """Segments from token ``first`` on with ``length`` tokens, and a row of hashed features each."""
+    """Segments of ``length`` tokens from ``first`` on, each with a row of hashed features."""
 
     first: np.ndarray
     length: np.ndarray
@@ -99,10 +99,13 @@ def _traits(tokens: Tokens, chosen: np.ndarray) -> _Traits:
     starts, size = tokens.starts[chosen], tokens.ends[chosen] - tokens.starts[chosen]
     held, offsets = tokens.data[ranges(starts, size)], offsets_of(size)
 
-    def counted(characters: str) -> np.ndarray:
-        return np.diff(offsets_of(np.isin(held, list(characters.encode())))[offsets])
+    def counted(found: np.ndarray) -> np.ndarray:
+        return np.diff(offsets_of(found)[offsets])
 
-    digits, upper = counted(string.digits), counted(string.ascii_uppercase)
+    # In UTF-8, the capitals À to Þ are the byte 0xC3 and one below 0x9F.
+    accented = (held == 0xC3) & (np.roll(held, -1) < 0x9F)
+    digits = counted(np.isin(held, list(string.digits.encode())))
+    upper = counted(np.isin(held, list(string.ascii_uppercase.encode())) | accented)
     first = tokens.data[starts]
     mark = WORDS_AND_MARKS[first] == MARK
     lettered = _joined(np.minimum(upper, 2), digits > 0, digits + upper < size, size >= 20)
@@ -167,6 +170,7 @@ def _describe(tokens: Tokens, firsts: np.ndarray) -> Candidates:
         (label, kind[row, first]),
         (label, kind[row, first - 1], kinds),
         (label, shapes),
+        (label * np.isin(label, _cue_words()), total(word * cue), kinds),
         (label, opening, kind[row, first], kind[row, last]),
         (label, earlier, kind[row, first]),
     ]

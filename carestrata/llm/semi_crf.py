@@ -18,6 +18,8 @@ from carestrata.llm.segments import FEATURE_BITS, MAX_TOKENS, Candidates
 
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.35
+# The score of a segment about which nothing has been learnt: few segments are entities.
+_PRIOR_SCORE = -8.0
 
 
 class Entity(NamedTuple):
@@ -38,7 +40,7 @@ class SemiCrf:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind."""
-        return sum(self.weights.take(column, axis=0) for column in features.T)
+        return sum((self.weights.take(column, axis=0) for column in features.T), _PRIOR_SCORE)
 
     def promising(self, candidates: Candidates) -> list[Entity]:
         """The entities that the best segmentation can hold: no other beats leaving it out."""
@@ -85,7 +87,7 @@ def fit(
     """
     weights = np.zeros((1 << FEATURE_BITS, kinds), np.float32)
     model = SemiCrf(weights, np.zeros((kinds, kinds)))
-    squares, transition_squares = np.full_like(weights, 0.01), np.ones((kinds, kinds))
+    squares, transition_squares = np.full_like(weights, 0.3), np.ones((kinds, kinds))
     random, sizes = np.random.default_rng(0), np.diff(bounds)
     for _ in range(epochs):
         order = random.permutation(np.flatnonzero(sizes))
