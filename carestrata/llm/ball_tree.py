@@ -64,8 +64,8 @@ class BallTree(NamedTuple):
                 opposite = held[np.linalg.norm(held - far, axis=1).argmax()]
                 order[start:stop] = order[start:stop][np.argsort(held @ (far - opposite))]
                 spans += [(start, (start + stop) // 2), ((start + stop) // 2, stop)]
-        narrow = np.min_scalar_type(-np.abs(vectors).max(initial=0) - 1)
-        return cls(ids[order], vectors[order].astype(narrow), *map(np.array, (spans, centres, radii)))
+        narrow = vectors.astype(np.min_scalar_type(-np.abs(vectors).max(initial=0) - 1))
+        return cls(ids[order], narrow[order], *map(np.array, (spans, centres, radii)))
 
     def to_bytes(self) -> bytes:
         """The tree as one value of a table."""
@@ -97,7 +97,8 @@ class BallTree(NamedTuple):
                 continue
             if 2 * node + 1 < len(self.spans):
                 for child in (2 * node + 1, 2 * node + 2):
-                    bounds = points[asking] @ self.centres[child] + norms[asking] * self.radii[child]
+                    bounds = points[asking] @ self.centres[child]
+                    bounds += norms[asking] * self.radii[child]
                     heappush(waiting, (-bounds.max(), child, asking, bounds))
                 continue
             leaf = slice(*self.spans[node])

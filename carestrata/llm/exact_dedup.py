@@ -130,4 +130,4 @@ def _dealt(run: np.ndarray, team: int, lanes: int) -> pa.RecordBatch:
     lane = run["digest"].astype("S4").view(">u4").astype(np.int64) * lanes >> 32
     starts, _ = runs(lane)
     pieces = binary_array(run.view(np.uint8), _ENTRY.itemsize * np.append(starts, len(run)))
-    return pa.record_batch({"team": np.full(len(starts), team), "lane": lane[starts], "run": pieces})
+    return pa.record_batch({"team": [team] * len(starts), "lane": lane[starts], "run": pieces})

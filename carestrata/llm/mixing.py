@@ -114,7 +114,7 @@ def _quotas(weights: Mapping[Source, float]) -> dict[Source, int]:
     """Blocks per period, by the name of the source; at least one for any positive weight."""
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"at most {MAX_SOURCES} finite weights are needed, none negative")
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
+    names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
     exact = [Fraction(str(weights[name])) for name in names]
     whole = sum(exact)
     period = min(math.lcm(*((weight / whole).denominator for weight in exact)), PERIOD)

@@ -25,7 +25,7 @@ from carestrata.llm.viterbi import Segmenter
 # SentencePiece writes a space as this character, and starts each word with it.
 WORD_MARK = "▁"
 
-_ENCODED_BYTES = 1 << 22
+_ENCODED_BYTES = 1 << 23
 _WORDS_AT_ONCE = 1 << 17
 _MAX_REMEMBERED = 1_000_000
 

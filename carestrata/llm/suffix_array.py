@@ -82,7 +82,8 @@ class _Groups:
         self.size[old] = staying = self.size[old] - leaving
         self._ending[old + np.maximum(staying, 1) - 1] = old
         starts, sizes = runs(keys >> _BITS)
-        self._form(keys & (MAX_POSITIONS - 1), starts, sizes, ranges(old + staying, leaving)[starts])
+        slots = ranges(old + staying, leaving)
+        self._form(keys & (MAX_POSITIONS - 1), starts, sizes, slots[starts])
 
     def _form(
         self, suffixes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, heads: np.ndarray
