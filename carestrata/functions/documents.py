@@ -1,97 +1,272 @@
-"""Strict JSON parsing on Spark's VARIANT type.
+"""Strict reading of declared parts of JSON documents.
 
 ``from_json`` and ``get_json_object`` accept broken documents and pass numbers through a double,
-which turns 0.00025 into 2.5E-4. VARIANT keeps decimals exact and sorts keys, so its text is also
-the canonical form that content hashes are taken from.
+which turns 0.00025 into 2.5E-4. So documents are parsed to VARIANT, which keeps decimals exact and
+sorts keys. But that has limits of size, depth and digits. The few documents that it refuses or
+might alter go to ``exact_json`` instead, and each part says how it is read either way.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
+from uuid import uuid4
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from carestrata.functions.exact_json import Number, compact, parse, storable
 from carestrata.functions.text import ColumnOrName
 
-_PARSED = "_parsed"
-_SHIELDED = "_shielded"
-_END_MARK = "end of document"
-_SIMPLE_PATH = re.compile(r"\$(\.[^.\[\]*]+|\[[0-9]{1,9}\])*")
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Random, so that no document can hold them.
+_END_MARK, _SHIELD = uuid4().hex, f"~{uuid4().hex[:16]}~"
+_STEP = r"\.([^.\[\]*]+)|\[([0-9]{1,9})\]"
+_PATH = rf"\$({_STEP})*"
 
 # A number that VARIANT would spell differently: 1.50, 1e3, -0, or one of over 38 digits.
 _VALUE_END = r"(?=\s*+[,\]}])"
 _BEFORE_NUMBER = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})"
 _RESPELLED = rf"{_BEFORE_NUMBER}(-0|[-\d]+\.\d*0\b|[-.\d]+[eE]|[-.\d]{{38}})"
+# Those of them that it would pass through a double.
+_ROUNDED = r"[:,\[]\s*+[-\d](?:[.\d]{37}|[.\d]*+[eE][-+\d])"
+# VARIANT sorts keys by UTF-16 unit, which puts the second kind of character before the first.
+_LATE_CHARACTER = r"[\\\x{E000}-\x{FFFF}](?:(?<!\\)|u[eEfF])"
+_PAIRED_CHARACTER = r"[\x{10000}-\x{10FFFF}]|\\u[dD]"
 # The text up to the next number outside a string, and that number.
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER}){_VALUE_END}'
-# Two of the code points that Unicode reserves for a program's internal use.
-_SHIELD = chr(0xFDD0) + chr(0xFDEF)
 
 
-def with_document(frame: DataFrame, text: ColumnOrName, name: str, schema: str) -> DataFrame:
-    """Add the JSON object in ``text`` as a column of the declared struct or map type.
+@dataclass(frozen=True)
+class Part(ABC):
+    """What is read at a ``path`` of ``.member`` and ``[index]`` steps from ``$``.
 
-    The column is null unless the text is exactly one valid JSON object. A member of another
-    shape than declared is null and leaves the others intact.
+    It is null if it is absent, JSON null or of another shape, or if the path has any other form.
     """
-    document = F.try_variant_get(_PARSED, "$[0]", schema)
-    return _parse(frame, text).withColumn(name, document).drop(_PARSED)
 
+    path: str
 
-def with_fields(frame: DataFrame, paths: dict[str, str]) -> DataFrame:
-    """Add the ``field`` of ``resource_json`` for each ``name: JSON path``."""
-    return extract(frame, {name: field(path) for name, path in paths.items()})
+    def arrow_type(self) -> pa.DataType:
+        """The type that it is read as."""
+        return pa.string()
 
+    @abstractmethod
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        """Read it in the JVM. Where ``shielded``, numbers have been turned into marked strings."""
 
-def extract(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns that are built from ``field``, parsing each ``resource_json`` once."""
-    text = F.col("resource_json")
-    # In the few documents that need it, numbers pass through the parser as shielded strings.
-    shielded = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
-    source = F.when(F.col(_SHIELDED), shielded).otherwise(text)
-    parsed = _parse(frame.withColumn(_SHIELDED, text.rlike(_RESPELLED)), source)
-    return parsed.withColumns(columns).drop(_PARSED, _SHIELDED)
+    @abstractmethod
+    def from_python(self, value: object) -> object:
+        """Read it from the value at its path, which is not null."""
 
+    def in_doubt(self, read: Column) -> Column:
+        """Whether what the JVM read without shields may not be exact."""
+        return F.lit(False)
 
-def field(path: str) -> Column:
-    """The text at a JSON path, for use in ``extract``.
+    def _get(self, parent: Column, data_type: str) -> Column:
+        if not re.fullmatch(_PATH, self.path):
+            return F.lit(None).cast(data_type)
+        return F.try_variant_get(parent, self.path, data_type)
 
-    Strings come unquoted, numbers and booleans as written, objects and arrays as compact JSON.
-    A field is null if it is absent or JSON null, if the document is invalid, or if its path
-    consists of anything but ``.member`` and ``[index]`` steps.
-    """
-    if not _SIMPLE_PATH.fullmatch(path):
-        return F.lit(None).cast("string")
-    value = member(_PARSED, f"$[0]{path[1:]}")
-    unshielded = F.regexp_replace(value, f'"?{_SHIELD}({_NUMBER}){_SHIELD}"?', "$1")
-    return F.when(F.col(_SHIELDED), unshielded).otherwise(value)
+
+Parts = dict[str, Part]
+
+
+class Text(Part):
+    """A string unquoted, a number or boolean as written, an object or array as compact JSON."""
+
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        text = self._get(parent, "string")
+        if shielded is None:
+            is_string = F.schema_of_variant(self._get(parent, "variant")).isin("STRING", "VOID")
+            return F.when(~is_string, _SHIELD).otherwise(text)
+        bare = F.regexp_replace(text, f'"?{_SHIELD}({_NUMBER}){_SHIELD}"?', "$1")
+        return F.when(shielded, bare).otherwise(text)
+
+    def from_python(self, value: object) -> str:
+        return storable(value) if isinstance(value, str) else compact(value, str)
+
+    def in_doubt(self, read: Column) -> Column:
+        return read == _SHIELD
+
+
+@dataclass(frozen=True)
+class Canonical(Part):
+    """Compact JSON with sorted keys and plain decimals; optionally an object ``without`` a key."""
+
+    without: str | None = None
+
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        if self.without is not None:
+            members = self._get(parent, "map<string, variant>")
+            kept = F.map_filter(members, lambda name, _: name != self.without)
+            return F.to_json(kept)
+        value = self._get(parent, "variant")
+        return F.when(~F.is_variant_null(value), F.to_json(value))
+
+    def from_python(self, value: object) -> str | None:
+        if self.without is None:
+            return compact(value)
+        if not isinstance(value, dict):
+            return None
+        return compact({name: item for name, item in value.items() if name != self.without})
+
+
+class Integer(Part):
+    """A number that was written as an integer of at most 64 bits; ``"5"`` and ``5.5`` are null."""
+
+    def arrow_type(self) -> pa.DataType:
+        return pa.int64()
+
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        is_integer = F.schema_of_variant(self._get(parent, "variant")) == "BIGINT"
+        return F.when(is_integer, self._get(parent, "bigint"))
+
+    def from_python(self, value: object) -> int | None:
+        short = isinstance(value, Number) and re.fullmatch("-?[0-9]{1,19}", value)
+        return int(value) if short and -(2**63) <= int(value) < 2**63 else None
+
+
+class Count(Part):
+    """The number of elements of an array."""
+
+    def arrow_type(self) -> pa.DataType:
+        return pa.int32()
+
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        return F.array_size(self._get(parent, "array<struct<>>"))
+
+    def from_python(self, value: object) -> int | None:
+        return len(value) if isinstance(value, list) else None
 
 
-def member(value: ColumnOrName, path: str, data_type: str = "string") -> Column:
-    """A part of a VARIANT value, null if it is absent."""
-    return F.try_variant_get(value, path, data_type)
+@dataclass(frozen=True)
+class Each(Part):
+    """Some ``parts`` of each element of an array."""
 
+    parts: Parts
 
-def is_object(value: ColumnOrName) -> Column:
-    """Whether a VARIANT value is a JSON object."""
-    return member(value, "$", "struct<>").isNotNull()
+    def arrow_type(self) -> pa.DataType:
+        return pa.list_(_struct_type(self.parts))
 
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        elements = self._get(parent, "array<variant>")
+        return F.transform(elements, lambda element: _from_variant(self.parts, element, shielded))
 
-def integer(value: ColumnOrName) -> Column:
-    """A VARIANT value that was written as a JSON integer; ``"5"`` and ``5.5`` give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", member(value, "$", "bigint"))
+    def from_python(self, value: object) -> list | None:
+        if not isinstance(value, list):
+            return None
+        return [_from_python(self.parts, element) for element in value]
 
+    def in_doubt(self, read: Column) -> Column:
+        return F.exists(read, lambda element: _in_doubt(self.parts, element))
 
-def canonical_json(value: ColumnOrName) -> Column:
-    """A VARIANT value as compact JSON with sorted keys and no trailing fraction zeros."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
 
+def with_document(frame: DataFrame, text: ColumnOrName, name: str, parts: Parts) -> DataFrame:
+    """Add a struct of some parts of ``text``, null unless that is exactly one valid JSON object."""
+    return _with_parts(frame, text, name, parts, objects_only=True)
+
+
+def with_fields(frame: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Add the ``Text`` of ``resource_json`` for each ``name: path``; null if it is invalid."""
+    if not paths:
+        return frame
+    parts = {name: Text(path) for name, path in paths.items()}
+    read = _with_parts(frame, "resource_json", "_fields", parts, objects_only=False)
+    return read.withColumns({name: F.col("_fields")[name] for name in paths}).drop("_fields")
+
+
+def _with_parts(
+    frame: DataFrame, text: ColumnOrName, name: str, parts: Parts, objects_only: bool
+) -> DataFrame:
+    text, quick = F.col(text) if isinstance(text, str) else text, F.col("_quick")
+    kinds = _kinds(parts)
+    source, shielded, doubt = text, None, _in_doubt(parts, quick)
+    if kinds == {Text}:
+        # In the documents that need it, numbers pass through the parser as marked strings.
+        frame = frame.withColumn("_shielded", text.rlike(_RESPELLED))
+        shielded, doubt = F.col("_shielded"), F.lit(False)
+        marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
+        source = F.when(shielded, marked).otherwise(text)
+    if Canonical in kinds:
+        doubt |= text.rlike(_ROUNDED) | text.rlike(_LATE_CHARACTER) & text.rlike(_PAIRED_CHARACTER)
 
-def _parse(frame: DataFrame, text: ColumnOrName) -> DataFrame:
     # The parser ignores whatever follows the first value. Inside an array that ends in a mark,
     # trailing text either breaks the syntax or displaces the mark.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.when(member(_PARSED, "$[1]") == _END_MARK, F.col(_PARSED))
-    return frame.withColumn(_PARSED, enclosed).withColumn(_PARSED, whole)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]')))
+    whole = F.try_variant_get("_enclosed", "$[1]", "string") == _END_MARK
+    if objects_only:
+        whole &= F.try_variant_get("_enclosed", "$[0]", "struct<>").isNotNull()
+    inner = {key: _enclosed(part) for key, part in parts.items()}
+    read = (
+        frame.withColumn("_enclosed", enclosed)
+        .withColumn("_quick", F.when(whole, _from_variant(inner, F.col("_enclosed"), shielded)))
+        .withColumn("_retry", F.when(quick.isNull() | doubt, F.make_valid_utf8(text)))
+    )
+    exact = _exact_reader(parts, objects_only)(F.col("_retry"))
+    read = read.withColumn(name, F.when(F.isnull("_retry"), quick).otherwise(exact))
+    return read.drop("_shielded", "_enclosed", "_quick", "_retry")
+
+
+def _exact_reader(parts: Parts, objects_only: bool):
+    struct_type = _struct_type(parts)
+
+    def read(text: str) -> dict | None:
+        try:
+            document = parse(text)
+        except ValueError:
+            return None
+        return _from_python(parts, document) if type(document) is dict or not objects_only else None
+
+    @F.arrow_udf(from_arrow_type(struct_type))
+    def read_exactly(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), struct_type)
+        return pa.array([read(text) if text else None for text in texts.to_pylist()], struct_type)
+
+    return read_exactly
+
+
+def _enclosed(part: Part) -> Part:
+    return replace(part, path=re.sub(r"^\$", "$[0]", part.path))
+
+
+def _kinds(parts: Parts) -> set[type]:
+    nested = (_kinds(part.parts) if type(part) is Each else {type(part)} for part in parts.values())
+    return set().union(*nested)
+
+
+def _struct_type(parts: Parts) -> pa.DataType:
+    return pa.struct({name: part.arrow_type() for name, part in parts.items()})
+
+
+def _from_variant(parts: Parts, parent: Column, shielded: Column | None) -> Column:
+    return F.struct(*(parts[name].from_variant(parent, shielded).alias(name) for name in parts))
+
+
+def _in_doubt(parts: Parts, read: Column) -> Column:
+    return reduce(or_, (part.in_doubt(read[name]) for name, part in parts.items()))
+
+
+def _from_python(parts: Parts, parent: object) -> dict:
+    found = {name: _at(parent, part.path) for name, part in parts.items()}
+    return {name: parts[name].from_python(item) for name, item in found.items() if item is not None}
+
+
+def _at(value: object, path: str) -> object:
+    if not re.fullmatch(_PATH, path):
+        return None
+    for member, index in re.findall(_STEP, path):
+        if member:
+            value = value.get(member) if isinstance(value, dict) else None
+        else:
+            value = value[int(index)] if type(value) is list and int(index) < len(value) else None
+    return value

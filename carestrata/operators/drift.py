@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -10,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.exact_json import Number, parse, storable
+
 _LEAF = ["resource_type", "json_path", "value_type"]
 
 
@@ -32,18 +33,16 @@ def leaf_counts(resources: DataFrame) -> DataFrame:
     No built-in descends to any depth, so Python walks the documents; only counts are shuffled. The
     task function is a closure, so executors need not have this package.
     """
-    words = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+    words = {str: "string", Number: "number", bool: "boolean", type(None): "null"}
 
-    def leaves(decoder: json.JSONDecoder, text: str) -> set[tuple[str, str]]:
+    def leaves(text: str) -> set[tuple[str, str]]:
         try:
-            document = decoder.decode(text)
-        except (ValueError, RecursionError):
+            document = parse(text)
+        except ValueError:
             return set()
         found, pending = set(), [("$", document)] if isinstance(document, dict) else []
-        for path, value in pending:
+        while pending:
+            path, value = pending.pop()
             if isinstance(value, dict):
                 pending += [(f"{path}.{name}", child) for name, child in value.items()]
             elif isinstance(value, list):
@@ -53,13 +52,12 @@ def leaf_counts(resources: DataFrame) -> DataFrame:
         return found
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder, by_type = json.JSONDecoder(parse_constant=refuse), defaultdict(Counter)
+        by_type = defaultdict(Counter)
         for batch in batches:
             for resource_type, text in zip(*batch.to_pydict().values()):
-                by_type[resource_type].update(leaves(decoder, text))
-        # JSON can escape half a surrogate pair in a name, which UTF-8 cannot hold.
+                by_type[resource_type].update(leaves(text))
         rows = [
-            (resource_type, path.encode(errors="replace").decode(), value_type, documents)
+            (resource_type, storable(path), value_type, documents)
             for resource_type, counts in by_type.items()
             for (path, value_type), documents in counts.items()
         ]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.config import RESOURCE_TYPES, DateWindow, FieldMap
-from carestrata.functions.documents import with_document
+from carestrata.functions.documents import Canonical, with_document
 from carestrata.functions.references import reference_to
 from carestrata.functions.text import sha256
 from carestrata.functions.times import MICROS_PER_SECOND, micros_between, utc_day
@@ -134,9 +134,9 @@ def content_versions(history: DataFrame) -> DataFrame:
 
 def _hash_content(rows: DataFrame) -> DataFrame:
     """The rows that hold a JSON object, with a hash of all but its ``meta`` in its place."""
-    without_meta = F.map_filter("members", lambda name, _: name != "meta")
-    hashed = with_document(rows, "resource_json", "members", "map<string, variant>").select(
-        *RESOURCE, *LOAD_ORDER, sha256(F.to_json(without_meta)).alias("content")
+    parts = {"content": Canonical("$", without="meta")}
+    hashed = with_document(rows, "resource_json", "resource", parts).select(
+        *RESOURCE, *LOAD_ORDER, sha256("resource.content").alias("content")
     )
     return where_computed(hashed, F.isnotnull("content"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import with_document
+from carestrata.functions.documents import Each, Text, with_document
 from carestrata.functions.references import reference_to
 from carestrata.functions.text import trimmed
 from carestrata.functions.times import valid_date
@@ -16,17 +16,17 @@ from carestrata.operators.versions import live_rows, of_type
 from carestrata.session import task_count
 from carestrata.sources.scratch import materialize
 
-_LINKS = "array<struct<type: string, other: struct<reference: string>>>"
-_IDENTIFIERS = "array<struct<system: string, value: string>>"
+_LINKS = Each("$.link", {"type": Text("$.type"), "reference": Text("$.other.reference")})
+_IDENTIFIERS = Each("$.identifier", {"system": Text("$.system"), "value": Text("$.value")})
 
 # Records with one name and birth date are paired in tiles of about this many.
 TILE_RECORDS = 200
 
 
-def _live_patients(history: DataFrame, member: str, schema: str) -> DataFrame:
+def _live_patients(history: DataFrame, member: str, part: Each) -> DataFrame:
     """Each live patient's id and one member of its JSON, parsed once for all later passes."""
     rows = of_type(history, "Patient")
-    rows = with_document(rows, "resource_json", "patient", f"struct<{member}: {schema}>")
+    rows = with_document(rows, "resource_json", "patient", {member: part})
     patient_id = F.col("resource_id").alias("patient_id")
     return materialize(live_rows(rows).select(patient_id, f"patient.{member}"))
 
@@ -37,7 +37,7 @@ def link_survivors(history: DataFrame) -> DataFrame:
     links = (
         patients.select("patient_id", F.posexplode("link").alias("index", "link"))
         .where(F.col("link.type") == "replaced-by")
-        .select(F.col("patient_id").alias("node"), "index", "link.other.reference")
+        .select(F.col("patient_id").alias("node"), "index", "link.reference")
     )
     target = reference_to("Patient", "patient_id").alias("reference")
     successors = (
@@ -113,11 +113,15 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("resource_id"), "tiles").alias("tile"),
     )
     matches = lookup(matches, tiled.withColumnRenamed("text", "other"), ["block", "other"])
-    ones = matches.join(people.drop("tiles"), ["block", "text"]).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    # The records of one name meet in one task, so they are spread again before they multiply.
+    tasks = task_count(patients.sparkSession)
+    ones = (
+        matches.join(people.drop("tiles"), ["block", "text"])
+        .repartition(tasks, "resource_id")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
     tile = ["block", "other", "tile"]
-    pairs = ones.repartition(task_count(patients.sparkSession), *tile).join(others, tile)
+    pairs = ones.repartition(tasks, *tile).join(others, tile)
     return pairs.where((F.col("distance") > 0) | (F.col("resource_id") < F.col("other_id"))).select(
         F.least("resource_id", "other_id").alias("patient_id"),
         F.greatest("resource_id", "other_id").alias("other_id"),

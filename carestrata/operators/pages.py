@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import canonical_json, integer, is_object, member, with_document
+from carestrata.functions.documents import Canonical, Count, Each, Integer, Text, with_document
 from carestrata.functions.text import sha256
 from carestrata.functions.times import instant, utc_day
 from carestrata.operators.keyed import lookup, where_computed
 from carestrata.schemas import ADDRESS, FOLDER, VERSION
 
-# Entries stay VARIANT: resources share no schema, and one inferred from a batch would make a
-# resource's text, and so its hash, depend on the resources beside it.
-BUNDLE = (
-    "struct<resourceType: string, total: variant,"
-    " link: array<struct<relation: string, url: string>>, entry: array<variant>>"
-)
+_BUNDLE = {
+    "document_type": Text("$.resourceType"),
+    "total": Integer("$.total"),
+    "entry_count": Count("$.entry"),
+    "links": Each("$.link", {"relation": Text("$.relation"), "url": Text("$.url")}),
+}
+# Resources stay JSON: they share no schema, and one inferred from a batch would make a resource's
+# text, and so its hash, depend on the resources beside it.
+_ENTRY = {
+    "resource_id": Text("$.resource.id"),
+    "fhir_last_updated": Text("$.resource.meta.lastUpdated"),
+    "declared_type": Text("$.resource.resourceType"),
+    "resource_json": Canonical("$.resource"),
+}
 
 # What is kept of a page or entry that cannot be used.
 REJECT_COLUMNS = ["source_file", "entry_index", "resource_type", "reason", "content"]
@@ -35,29 +43,22 @@ def page_entries(pages: DataFrame) -> DataFrame:
 
     A page without entries, readable or not, gives one row with a null ``entry_index``.
     """
-    described = _parsed(pages)
-    exploded = described.select(
-        "*", F.posexplode_outer("bundle.entry").alias("entry_index", "entry")
-    ).drop("bundle")
-    return exploded.withColumns(
-        {
-            "resource_id": member("entry", "$.resource.id"),
-            "fhir_last_updated": member("entry", "$.resource.meta.lastUpdated"),
-            "declared_type": member("entry", "$.resource.resourceType"),
-            "resource_json": canonical_json(member("entry", "$.resource", "variant")),
-        }
-    ).withColumn("record_hash", sha256("resource_json"))
+    exploded = _parsed(pages, entries=Each("$.entry", _ENTRY)).select(
+        "*", F.posexplode_outer("bundle.entries").alias("entry_index", "entry")
+    )
+    entries = exploded.select("*", "entry.*").drop("bundle", "entry")
+    return entries.withColumn("record_hash", sha256("resource_json"))
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame, **parts: Each) -> DataFrame:
     readable = F.isnotnull("bundle")
-    next_link = F.get(F.filter("bundle.link", lambda link: link["relation"] == "next"), 0)
-    return with_document(pages, F.try_validate_utf8("body"), "bundle", BUNDLE).withColumns(
+    next_link = F.get(F.filter("bundle.links", lambda link: link["relation"] == "next"), 0)
+    return with_document(pages, F.try_validate_utf8("body"), "bundle", _BUNDLE | parts).withColumns(
         {
             "readable": readable,
-            "document_type": F.col("bundle.resourceType"),
-            "total": integer("bundle.total"),
-            "entry_count": F.when(readable, F.coalesce(F.array_size("bundle.entry"), F.lit(0))),
+            "document_type": F.col("bundle.document_type"),
+            "total": F.col("bundle.total"),
+            "entry_count": F.when(readable, F.zeroifnull("bundle.entry_count")),
             "next_url": next_link["url"],
         }
     )
@@ -86,9 +87,10 @@ def stage_entries(pages: DataFrame) -> DataFrame:
     """What bronze takes from pages, in one pass: usable entries and rejects.
 
     A reject, that is an unreadable page or an entry without id, has a ``reason`` and its
-    ``content``; a usable entry has neither.
+    ``content``, the page's body or the entry's resource; a usable entry has neither.
     """
     reason = F.when(~F.col("readable"), "unreadable_page").when(F.isnull("resource_id"), "no_id")
+    content = F.when(F.col("readable"), F.col("resource_json")).otherwise(F.col("body"))
     return (
         page_entries(pages)
         .where(F.isnotnull("entry_index") | ~F.col("readable"))
@@ -102,7 +104,7 @@ def stage_entries(pages: DataFrame) -> DataFrame:
             "resource_json",
             "record_hash",
             reason.alias("reason"),
-            F.when(reason.isNotNull(), F.coalesce(F.to_json("entry"), "body")).alias("content"),
+            F.when(reason.isNotNull(), content).alias("content"),
         )
     )
 
@@ -126,33 +128,30 @@ def validate_entries(pages: DataFrame) -> DataFrame:
     page_fault = F.when(~F.col("readable"), "unreadable_page").when(
         ~F.col("document_type").eqNullSafe("Bundle"), "not_a_bundle"
     )
-    entries = F.posexplode_outer(F.when(F.isnull("page_fault"), F.col("bundle.entry")))
+    entries = F.posexplode_outer(F.when(F.isnull("page_fault"), F.col("bundle.entries")))
     judged = (
-        _parsed(pages)
+        _parsed(pages, entries=Each("$.entry", _ENTRY | {"content": Canonical("$")}))
         .withColumn("page_fault", page_fault)
         .withColumn("body", F.when(F.isnotnull("page_fault"), F.col("body")))
         .select("*", entries.alias("entry_index", "entry"))
         .where(F.isnotnull("entry_index") | F.isnotnull("page_fault"))
-        .withColumn("resource_id", member("entry", "$.resource.id"))
-        .withColumn("updated_on", member("entry", "$.resource.meta.lastUpdated"))
-        .withColumn("updated_on", utc_day(instant("updated_on")))
+        .withColumn("updated_on", utc_day(instant("entry.fhir_last_updated")))
     )
     return judged.select(
         "source_file",
         *ADDRESS,
         "entry_index",
-        "resource_id",
+        "entry.resource_id",
         F.coalesce("page_fault", _entry_fault()).alias("reason"),
-        F.coalesce("body", F.to_json("entry")).alias("content"),
+        F.coalesce("body", "entry.content").alias("content"),
     )
 
 
 def _entry_fault() -> Column:
-    declared_type = member("entry", "$.resource.resourceType")
     return (
-        F.when(~is_object(member("entry", "$.resource", "variant")), "no_resource")
-        .when(~declared_type.eqNullSafe(F.col("resource_type")), "wrong_type")
-        .when(F.isnull("resource_id"), "no_id")
+        F.when(~F.left("entry.resource_json", F.lit(1)).eqNullSafe("{"), "no_resource")
+        .when(~F.col("entry.declared_type").eqNullSafe(F.col("resource_type")), "wrong_type")
+        .when(F.isnull("entry.resource_id"), "no_id")
         .when(F.isnull("updated_on"), "no_update_time")
         .when(F.col("updated_on") != F.col("batch_date"), "outside_day")
     )

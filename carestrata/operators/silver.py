@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.config import STANDARD_FIELDS, FieldMap
-from carestrata.functions.documents import extract, field, with_fields
+from carestrata.functions.documents import with_fields
 from carestrata.operators.versions import live_rows, newest, of_type
-from carestrata.schemas import LINEAGE, RESOURCE, no_rows
+from carestrata.schemas import LINEAGE, RESOURCE, WRITE, no_rows
 
 # A field map becomes table columns, so a larger one is a mistake rather than data.
 MAX_MAPPED_FIELDS = 10_000
@@ -37,7 +37,11 @@ def with_standard_fields(rows: DataFrame, resource_type: str) -> DataFrame:
 
 def with_mapped_values(rows: DataFrame, field_map: FieldMap) -> DataFrame:
     """Add ``values``, the mapped fields of each row's type, in the order of ``mapped_names``."""
-    return extract(rows, {"values": _per_type(field_map, lambda name, path: field(path))})
+    paths = dict.fromkeys(path for fields in field_map.values() for path in fields.values())
+    slots = {path: f"_field_{index}" for index, path in enumerate(paths)}
+    values = _per_type(field_map, lambda name, path: F.col(slots[path]))
+    read = with_fields(rows, {slot: path for path, slot in slots.items()})
+    return read.withColumn("values", values).drop(*slots.values())
 
 
 def mapped_names(field_map: FieldMap) -> Column:
@@ -66,7 +70,7 @@ def column_names(fields: dict[str, str]) -> list[str]:
 
     Punctuation becomes an underscore, and a name that is taken, in any case, gets one appended.
     """
-    taken, names = {"", "_write", "resource_id", *LINEAGE}, []
+    taken, names = {"", WRITE, "resource_id", *LINEAGE}, []
     for given in fields:
         name = re.sub(r"\W", "_", given)
         while name.lower() in taken:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import with_document
+from carestrata.functions.documents import Each, Text, with_document
 from carestrata.functions.text import folded, is_blank, number, trimmed
 from carestrata.functions.times import instant, precision, utc_day, whole_seconds
 from carestrata.operators.versions import live_rows, of_type
@@ -16,11 +16,17 @@ GENDERS = ("male", "female", "other", "unknown")
 # Where an observation with problems keeps the texts of its converted columns.
 ORIGINAL_TEXTS = {"value_text": "value_quantity", "effective_text": "effective_datetime"}
 
-_PANEL = (
-    "struct<subject: struct<reference: string>, code: struct<text: string>,"
-    " effectiveDateTime: string, component: array<struct<code: struct<text: string>,"
-    " valueQuantity: struct<value: string, unit: string>>>>"
-)
+_COMPONENT = {
+    "text": Text("$.code.text"),
+    "value": Text("$.valueQuantity.value"),
+    "unit": Text("$.valueQuantity.unit"),
+}
+_PANEL = {
+    "patient_ref": Text("$.subject.reference"),
+    "text": Text("$.code.text"),
+    "effective": Text("$.effectiveDateTime"),
+    "component": Each("$.component", _COMPONENT),
+}
 
 
 def type_patients(patients: DataFrame) -> DataFrame:
@@ -133,10 +139,10 @@ def panel_components(history: DataFrame) -> DataFrame:
     return components.select(
         F.col("resource_id").alias("observation_id"),
         "component_index",
-        F.col("panel.subject.reference").alias("patient_ref"),
-        F.col("panel.code.text").alias("panel_text"),
-        instant("panel.effectiveDateTime").alias("effective_at"),
-        F.col("component.code.text").alias("component_text"),
-        number("component.valueQuantity.value").alias("value_quantity"),
-        F.col("component.valueQuantity.unit").alias("value_unit"),
+        "panel.patient_ref",
+        F.col("panel.text").alias("panel_text"),
+        instant("panel.effective").alias("effective_at"),
+        F.col("component.text").alias("component_text"),
+        number("component.value").alias("value_quantity"),
+        F.col("component.unit").alias("value_unit"),
     )

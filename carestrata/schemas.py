@@ -1,5 +1,7 @@
 """Declared schemas and keys of the stored tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 # What identifies a landing folder, a page file in it, and one attempt to fill it.
@@ -13,6 +15,8 @@ VERSION = [*RESOURCE, "record_hash"]
 STORED_ROW = [*VERSION, "valid_from"]
 # For grouping and joining: Spark sorts by a prefix of the first column, so that should vary.
 BY_RESOURCE = ["resource_id", "resource_type"]
+# The column in which a table can tell which of its writes a row belongs to.
+WRITE = "_write"
 
 Schema = dict[str, str]
 
@@ -56,6 +60,8 @@ HISTORY: Schema = {
     "is_current": "boolean",
 }
 
+VERSION_CONTENT: Schema = dict.fromkeys([*VERSION, "resource_json", "fhir_last_updated"], "string")
+
 # The columns that follow the mapped fields in every silver table.
 LINEAGE = [
     "fhir_last_updated",
@@ -66,6 +72,13 @@ LINEAGE = [
 ]
 
 
+class Change(NamedTuple):
+    """A keyed table as it was ``before``, and the rows that have been ``upserted`` since."""
+
+    before: DataFrame
+    upserted: DataFrame
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers accept."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())

@@ -3,11 +3,12 @@
 import json
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carestrata.functions import documents, references, text, times
+from carestrata.functions import documents, exact_json, references, text, times
 from tests.helpers import at, frame_of, rows
 
 
@@ -20,6 +21,18 @@ def fields_of(spark, path: str, *texts: str) -> dict:
     return dict(rows(documents.with_fields(frame, {"value": path})))
 
 
+def canonical_forms(spark, *texts: str) -> dict:
+    """The canonical JSON of some values, which must not depend on which parser reads them."""
+    parts = {"json": documents.Canonical("$.v")}
+    forms = []
+    for neighbour in ("0", "9" * 1_001):
+        document = F.concat(F.lit(f'{{"w": {neighbour}, "v": '), "text", F.lit("}"))
+        read = documents.with_document(frame_of(spark, "text string", *texts), document, "d", parts)
+        forms.append(dict(rows(read, "text", "d.json")))
+    assert forms[0] == forms[1]
+    return forms[0]
+
+
 def test_instants(spark):
     readable = {
         "2026": "2026-01-01",
@@ -104,10 +117,26 @@ def test_paths_with_wildcards_give_null(spark):
     assert fields_of(spark, "$.v[*]", '{"v": [1]}') == {'{"v": [1]}': None}
 
 
-def test_canonical_numbers(spark):
-    cases = {"[5.0, 1.50, 100.0]": "[5,1.5,100]", "[0.00000025]": "[0.00000025]", "null": None}
-    exact = "[12345678901234567890.123456789]"
-    assert_maps(spark, documents.canonical_json(F.parse_json("text")), cases | {exact: exact})
+def test_fields_of_documents_beyond_the_limits_of_variant(spark):
+    extras = ["[" * 200_000 + "]" * 200_000, "9" * 5_000, f'{{"{"k" * 60_000}": 1}}']
+    valid = {f'{{"v": [1.50, {{"b": 1, "a": true}}], "w": {extra}}}' for extra in extras}
+    expected = dict.fromkeys(valid, '[1.50,{"a":true,"b":1}]') | {text[:-1]: None for text in valid}
+    assert fields_of(spark, "$.v", *expected) == expected
+
+
+def test_canonical_numbers_keys_and_escapes(spark):
+    cases = {
+        "[5.0, 1.50, 100.0, -0, -0.0]": "[5,1.5,100,0,0]",
+        "[1e3, 25E-8]": "[1000,0.00000025]",
+        "null": None,
+        '{"😀": 1, "Ａ": 2, "z": 3}': '{"z":3,"Ａ":2,"😀":1}',
+        '{"\\ud83d\\ude00": 1, "\\uFF21": 2}': '{"Ａ":2,"😀":1}',
+        '"\\u001f\\b\\/\\u007f\\ud800"': '"\\u001F\\b/\x7f?"',
+    }
+    exact = ["0.00000025", "12345678901234567890.123456789", "1234567890" * 4]
+    exact += [f"0.{'1' * 39}{last}" for last in "12"] + [f"-{'7' * size}" for size in range(17, 42)]
+    cases |= {number: number for number in exact}
+    assert canonical_forms(spark, *cases) == cases
 
 
 _WORDS = st.text('ab Z"\\/\n\té李', max_size=4)
@@ -127,4 +156,20 @@ def test_canonical_json_ignores_spelling(spark, values):
         )
         for value in values
     }
-    assert_maps(spark, documents.canonical_json(F.parse_json("text")), cases)
+    assert canonical_forms(spark, *cases) == cases
+
+
+_JSON_PIECES = st.lists(st.sampled_from([*"[]{},: 1", '"a"', '"a":', "null", "NaN"]), max_size=7)
+
+
+@settings(max_examples=600, deadline=None, derandomize=True, database=None)
+@given(text=_JSON_PIECES.map("".join) | _DOCUMENTS.map(json.dumps))
+def test_the_parser_for_deep_documents_agrees_with_the_usual_one(text):
+    decoder = json.JSONDecoder(parse_constant=int)
+    try:
+        expected = decoder.decode(text)
+    except ValueError:
+        with pytest.raises(ValueError):
+            exact_json._parse_deep(decoder, text)
+    else:
+        assert exact_json._parse_deep(decoder, text) == expected
