@@ -22,8 +22,8 @@ from carestrata.functions.times import (
 )
 from carestrata.operators.calendar import daily_totals
 from carestrata.operators.gold import by_reference, patient_id
-from carestrata.operators.keyed import lookup, where_computed
-from carestrata.operators.ordered import in_order, key_size, position, previous
+from carestrata.operators.keyed import lookup, top_per_key, where_computed
+from carestrata.operators.ordered import in_order, position, previous
 from carestrata.operators.temporal import as_of_join, covering_join
 from carestrata.operators.typed import with_period
 from carestrata.sources.scratch import materialize
@@ -130,18 +130,22 @@ def latest_readings(observations: DataFrame) -> DataFrame:
             instant("effective_datetime").alias("latest_at"),
         )
     )
-    reading = F.struct("latest_value", "latest_at")
-    latest = (
-        in_order(readings, series, ["latest_at", "observation_id"])
-        .transform(where_computed, F.isnotnull("latest_value") & F.isnotnull("latest_at"))
-        .scan(number=position(), reading_count=key_size(), before=previous(reading))
-        .where(F.col("number") == F.col("reading_count"))
-    )
-    return latest.rows().select(
-        *readings.columns,
-        F.col("before.latest_value").alias("previous_value"),
-        F.col("before.latest_at").alias("previous_at"),
-        "reading_count",
+    usable = where_computed(readings, F.isnotnull("latest_value") & F.isnotnull("latest_at"))
+    # Both the two latest readings and the counts are reduced before they are shuffled.
+    latest = top_per_key(usable, series, [F.desc("latest_at"), F.desc("observation_id")], 2)
+
+    def of_reading(place: int, column: str) -> Column:
+        return F.max(F.when(F.col("position") == place, F.col(column)))
+
+    return (
+        latest.unionByName(usable.groupBy(*series).count(), allowMissingColumns=True)
+        .groupBy(*series)
+        .agg(
+            *(of_reading(1, name).alias(name) for name in readings.columns[len(series) :]),
+            of_reading(2, "latest_value").alias("previous_value"),
+            of_reading(2, "latest_at").alias("previous_at"),
+            F.sum("count").alias("reading_count"),
+        )
     )
 
 

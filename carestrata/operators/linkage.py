@@ -4,10 +4,12 @@ Each field of a pair agrees at some level. The level's weight is the log ratio o
 occurs between records of one person (learned) and by chance. For equal values the chance is that
 value's share of all records, so a rare name weighs much and a placeholder birth date little.
 
+No weight outweighs birth dates that contradict each other, and a changed name is believed only
+with the same birth date. Every remaining way to agree has its own blocks (``linkage_keys``).
+
 Blocks are not expanded into pairs. Records in a block that are equally complete earn the same
-weight from its shared values, so each record is compared with one representative of each kind:
-whatever those values suffice to link is linked, in linear time. Misspelt names with an equal birth
-date are found by an exact edit distance join. Pairs that agree in less are not searched for.
+weight from what the block shares, so each record is compared with one leader of each kind, in
+linear time. Two records that agree in more than that meet again in a narrower block.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from carestrata.functions.text import folded
 from carestrata.functions.times import instant
 from carestrata.operators.graph import connected_components
-from carestrata.operators.keyed import lookup
-from carestrata.operators.similarity import MAX_EDITS, near_texts
+from carestrata.operators.keyed import first_per_key, lookup
+from carestrata.operators.linkage_keys import NAMES, blocks, periods, slips, spellings
 from carestrata.session import spread, together
 from carestrata.sources.scratch import materialize, materialize_counting
 
@@ -71,15 +73,19 @@ def link_patients(patients: DataFrame, threshold: float = 0.5) -> DataFrame:
     candidates = _candidates(spread(described, spark.sparkContext.defaultParallelism))
     pairs, chance_rates = together(
         spark,
-        lambda: materialize(_compare(candidates).distinct()),
+        lambda: materialize(_compare(candidates)).where(_believable()),
         lambda: _chance_rates(described, size),
     )
     model = _learn(pairs, chance_rates, size)
     log.info("learned %s", model)
 
-    scored = pairs.select("a", "b", model.weight().alias("match_weight"))
+    scored = pairs.select("a", "b", "vaguer", model.weight().alias("match_weight"))
     scored = scored.withColumn("match_probability", model.probability(F.col("match_weight")))
-    return _persons(records, profiles, scored.where(F.col("match_probability") >= threshold))
+    links = scored.where(F.col("match_probability") >= threshold)
+    # An incomplete birth date may fit several people, and must not tie them together.
+    strongest = [F.desc("match_weight"), "a", "b"]
+    best = first_per_key(links.where(F.isnotnull("vaguer")), ["vaguer"], strongest)
+    return _persons(records, profiles, links.where(F.isnull("vaguer")).union(best))
 
 
 def _profile() -> Column:
@@ -93,14 +99,9 @@ def _profile() -> Column:
     )
 
 
-def _periods() -> list[Column]:
-    """The year, month and day of birth; an incomplete date repeats its last one."""
-    return [F.substring("birth", 1, size) for size in (4, 7, 10)]
-
-
 def _with_shares(profiles: DataFrame, size: int) -> DataFrame:
     """Add each value's share of the profiles, leaving out the two that are being compared."""
-    described, each_period = profiles, F.explode(F.array_distinct(F.array(*_periods())))
+    described, each_period = profiles, F.explode(periods(F.col("birth")))
     for field in FIELDS:
         value = each_period if field == "birth" else F.col(field)
         share = (F.greatest(F.count("*") - 2, F.lit(0)) + 0.5) / max(size, 1)
@@ -109,52 +110,46 @@ def _with_shares(profiles: DataFrame, size: int) -> DataFrame:
     return described
 
 
-def _in_blocks(profiles: DataFrame, periods: list[Column]) -> DataFrame:
-    """Each profile once per ``block``: its two names, and either or both with a period of birth."""
-    given, family = F.col("given"), F.col("family")
-    names = [F.concat(given, F.lit("|"), family), F.concat(given, F.lit("|")), family]
-    keys = [names[0], *(F.concat(name, F.lit("|"), period) for name in names for period in periods)]
-    keyed = profiles.withColumn("block", F.explode(F.array_distinct(F.array(*keys))))
-    return keyed.where(F.isnotnull("block")).withColumn("block", F.xxhash64("block"))
-
-
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs of profiles worth comparing, as the structs ``a`` and ``b``."""
+    """Pairs of profiles worth comparing, as the structs ``a`` and ``b``; each pair once."""
     whole = F.struct(*profiles.drop("last_id").columns)
-    given, family, birth = F.col("given"), F.col("family"), F.col("birth")
-
-    kind = F.struct(given.isNull(), family.isNull(), "gender", F.length(birth)).alias("kind")
-    hubs = _in_blocks(profiles, [birth]).groupBy("block", kind).agg(F.min(whole).alias("b"))
-    members = _in_blocks(profiles, _periods()).select("block", whole.alias("a"))
-    # Spark's estimate ignores the rows that exploding adds, so it must not pick a broadcast.
-    blocked = members.join(hubs.hint("merge"), "block").where(F.col("a.id") != F.col("b.id"))
-
-    name = F.concat(given, F.lit(" "), family)
-    named = profiles.select(birth.alias("block"), name.alias("text"), whole.alias("a")).dropna()
-    misspelt = (
-        near_texts(named.select("block", "text").distinct())
-        .join(named, ["block", "text"])
-        .join(named.toDF("block", "other", "b"), ["block", "other"])
-    )
-
+    kind = F.struct(*map(F.isnull, NAMES), "gender", F.length("birth")).alias("kind")
+    blocked = materialize(blocks(profiles))
+    leaders = blocked.where("leads").groupBy("block", kind).agg(F.min(whole).alias("b"))
+    met = blocked.select("block", whole.alias("a")).join(leaders, "block").where("a.id != b.id")
     # Records with one and the same profile still have to earn their link.
     shared = profiles.where("id != last_id").select(whole.alias("a"), whole.alias("b"))
-    return shared.union(blocked.select("a", "b")).union(misspelt.select("a", "b"))
+    return shared.union(met.select(F.least("a", "b"), F.greatest("a", "b")).distinct())
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
-    """Each field's level, null if a side lacks it, and the bits of chance in the equal values."""
+    """Each field's level, null if a side lacks it, and the bits of chance in the equal values.
+
+    ``vaguer`` is the side with the less precise birth date, if there is one.
+    """
     levels, shares = [], []
     for field in FIELDS:
         a, b = F.col("a")[field], F.col("b")[field]
         equal = a.startswith(b) | b.startswith(a) if field == "birth" else a == b
-        edits = {"birth": 1, "gender": 0}.get(field, MAX_EDITS)
-        level = F.when(equal, "equal").when(F.levenshtein(a, b, edits) > 0, "near")
-        levels.append(level.when(a != b, "different").alias(field))
+        keys = {"birth": slips, "gender": F.array}.get(field, spellings)
+        near = F.when(F.arrays_overlap(keys(a), keys(b)), "near").otherwise("different")
+        levels.append(F.when(equal, "equal").when(~equal, near).alias(field))
         share = F.greatest(f"a.{field}_share", f"b.{field}_share")
         shares.append(F.when(equal, F.log2(share)).otherwise(0))
-    ids = F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")
-    return pairs.select(*ids, *levels, sum(shares).alias("share_bits"))
+    a_known, b_known = (F.zeroifnull(F.length(f"{side}.birth")) for side in "ab")
+    vaguer = F.when(a_known < b_known, F.col("a.id")).when(a_known > b_known, F.col("b.id"))
+    ids = vaguer.alias("vaguer"), F.col("a.id").alias("a"), F.col("b.id").alias("b")
+    return pairs.select(*levels, sum(shares).alias("share_bits"), *ids)
+
+
+def _believable() -> Column:
+    """Whether a compared pair may be one person at all."""
+    alike = [F.col(name).isin("equal", "near") for name in NAMES]
+    return (
+        F.when(F.col("birth") == "equal", alike[0] | alike[1])
+        .when(F.col("birth") == "near", alike[0] & alike[1])
+        .when(F.isnull("birth"), (F.col("given") == "equal") & (F.col("family") == "equal"))
+    )
 
 
 def _bits(rates: Rates, levels: tuple[str, ...]) -> Column:

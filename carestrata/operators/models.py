@@ -24,8 +24,7 @@ EMERGENCY = "EMER"
 RECENT = timedelta(days=365)
 _OLDEST_AGE = 110
 
-_KMEANS_SEEDS = (1, 2, 3)
-_POINTS_PER_SEGMENT = 10
+_KMEANS_SEEDS = (1, 2, 3, 4)
 
 
 def stay_features(encounters: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -115,12 +114,11 @@ def segment_patients(summary: DataFrame, year: int, segments: int) -> DataFrame:
     features = array_to_vector(F.array(*scaled))
 
     points, point_count = materialize_counting(people.groupBy(*measures).count())
-    # Spark's default start samples candidates, and fails if it ends up with fewer than k.
-    start = "k-means||" if point_count >= _POINTS_PER_SEGMENT * segments else "random"
 
     def fit(seed: int) -> KMeansModel:
         k = min(segments, point_count)
-        kmeans = KMeans(k=k, initMode=start, weightCol="count", maxIter=50, tol=0.01, seed=seed)
+        # Spark's default start samples candidates, and fails if it ends up with fewer than k.
+        kmeans = KMeans(k=k, initMode="random", weightCol="count", maxIter=50, tol=0.01, seed=seed)
         return kmeans.fit(points.withColumn("features", features))
 
     models = for_each(summary.sparkSession, _KMEANS_SEEDS, fit)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import ColumnOrName, as_column
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import materialize, scratch_root
 
 MIN_SLICE_ROWS = 20_000
 # Bounds what is broadcast, the cut points and the summaries, whatever the size of the input.
@@ -208,6 +208,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     to ``Ordered.transform``. The order columns should tell rows apart, since equal rows cannot be
     cut into different slices.
     """
+    # Only oversized keys need scratch space, but its lack must not wait for one to show.
+    scratch_root(rows.sparkSession)
     ordered, total = Ordered(list(keys), list(order), rows), rows.count()
     slice_rows = max(MIN_SLICE_ROWS, 2 * total // MAX_CUTS)
     if total < 2 * slice_rows:

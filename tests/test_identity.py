@@ -1,5 +1,6 @@
 """Graph algorithms, the edit distance join and record linkage. All people are made up."""
 
+import os
 from collections import defaultdict
 from itertools import combinations, product
 from random import Random
@@ -43,6 +44,13 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     assert rows(graph.connected_components(edges)) == expected
 
 
+def test_only_the_last_pass_is_kept(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    graph.connected_components(frame_of(spark, "a int, b int", (1, 2), (2, 3), (3, 4)))
+    assert len(set(os.listdir(shared)) - before) == 1
+
+
 def test_near_texts_are_exactly_those_of_all_pairs(spark):
     draw = Random(0)
     blocks = {
@@ -124,6 +132,31 @@ def test_linkage_recovers_people_it_was_never_told_about(spark):
     assert len(found & true) / len(true) > 0.95
 
 
+def test_a_namesake_neither_joins_a_pair_nor_hides_it(spark):
+    people = {
+        "0 old": ("Quirina", "Zybell", "1933-11-27"),
+        "1 fifty years later": ("Quirina", "Zybell", "1983-11-27"),
+        "2 young": ("Quirina", "Zybell", "2004-05-31"),
+        "3 a day off": ("Quirina", "Zybell", "2004-06-01"),
+        "4 undated": ("Quirina", "Zybell", None),
+        "5 former name": ("Xanthe", "Other", "1971-02-03"),
+        "6 exact": ("Xanthe", "Wyzykowska", "1971-02-03"),
+        "7 misspelt and turned": ("Xanthe", "Wyzykowsak", "1971-03-02"),
+    }
+    records, _ = invent_population(Random(0), 3_000)
+    # Slips must occur in the population, or they are rightly learnt to be no sign of a match.
+    records += [
+        record | {"resource_id": f"slip {n}", "birth_date": f"{record['birth_date'][:8]}28"}
+        for n, record in enumerate(records[:200])
+    ]
+    columns = "given_name", "family_name", "birth_date"
+    records += [{"resource_id": key, **dict(zip(columns, own))} for key, own in people.items()]
+    linked = linkage.link_patients(table_of(spark, "patients", *records))
+    person_of = dict(rows(linked, "patient_id", "person_id"))
+    found = {key[0]: person_of[key][0] for key in people if key != "4 undated"}
+    assert found == {"0": "0", "1": "1", "2": "2", "3": "2", "5": "5", "6": "5", "7": "5"}
+
+
 def test_linkage_gives_every_odd_record_one_consistent_row(spark, odd_dir):
     linked = rows(probabilistic_patient_linkage(spark, odd_dir))
     assert [row[:1] for row in linked] == sql_rows("SELECT resource_id FROM patients", odd_dir)
