@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
+Columns = tuple[np.ndarray, ...]
 
 # The golden ratio as an odd 64-bit fraction, the usual multiplier of multiplicative hashing.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -38,6 +39,33 @@ def small_batches(batches: Batches, column: str, limit: int) -> Batches:
             yield batch[rows]
 
 
+def whole_groups(batches: Batches, keys: Sequence[str], column: str, limit: int) -> Batches:
+    """``small_batches`` that never part consecutive rows with equal ``keys``."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        starts, _ = runs(*(held[key].to_numpy() for key in keys))
+        *full, rest = portions(np.add.reduceat(byte_lengths(held[column]), starts), limit)
+        for groups in full:
+            yield held[starts[groups.start] : starts[groups.stop]]
+        held = held[starts[rest.start] :]
+    if held is not None:
+        yield held
+
+
+def buffered(parts: Iterable[Columns], limit: int) -> Iterator[Columns]:
+    """Tuples of arrays, joined until they have ``limit`` rows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= limit:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def small_arrays(columns: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
     """Arrays of text cut to about ``limit`` bytes. Values are never cut."""
     for texts in columns:

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.minhash import Banding, WordShingles
-from carestrata.llm.near_copies import fingerprint, similar_texts
-from carestrata.llm.rows import packed, unpacked, valid_text
+from carestrata.llm.minhash import Banding
+from carestrata.llm.near_copies import FINGERPRINT, by_class, fingerprint, similar_texts
+from carestrata.llm.rows import packed, unpacked, whole_text
+from carestrata.llm.shingles import WordShingles
 from carestrata.operators.keyed import first_per_key, lookup
 from carestrata.sources.scratch import materialize, materialize_counting
 
@@ -33,7 +34,7 @@ class Likeness:
     def classes(self, docs: DataFrame, rows: int, count_links: bool) -> DataFrame:
         """``similar_texts`` of the documents by these terms."""
         banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-        texts, shingles = docs.select(valid_text().alias("text")), WordShingles(self.ngram)
+        texts, shingles = docs.select(whole_text().alias("text")), WordShingles(self.ngram)
         return similar_texts(texts, rows, shingles, banding, self.threshold, count_links)
 
 
@@ -45,25 +46,16 @@ def jaccard_join(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     ``n_copies``, those of them with the very same text. Repeated rows and rows without id count
     like any others, and ``class_id`` is null only if the class has no id at all.
     """
-    rows, size = materialize_counting(docs.select("doc_id", fingerprint(valid_text())))
-    texts = rows.groupBy("fingerprint").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
-    )
-    texts = materialize(
-        texts.join(likeness.classes(docs, size, True), "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-    )
-    classes = texts.groupBy("root").agg(
-        F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
-    )
-    return lookup(rows, lookup(texts, classes, ["root"]), ["fingerprint"]).select(
-        "doc_id",
-        "class_id",
-        "class_size",
-        (F.col("copies") - 1 + F.zeroifnull("linked_rows")).alias("n_links"),
-        (F.col("copies") - 1).alias("n_copies"),
+    rows, size = materialize_counting(docs.select("doc_id", *fingerprint(whole_text())))
+    copies = rows.groupBy(*FINGERPRINT).agg((F.count("*") - 1).alias("n_copies"))
+    counted = lookup(rows, copies, FINGERPRINT)
+    classed = materialize(by_class(counted, likeness.classes(docs, size, count_links=True)))
+    classes = classed.groupBy(*FINGERPRINT).agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
+    n_links = (F.col("n_copies") + F.zeroifnull("linked_rows")).alias("n_links")
+    described = lookup(classed, classes, FINGERPRINT)
+    return described.select("doc_id", "class_id", "class_size", n_links, "n_copies")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -72,9 +64,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Null ids come last, and equal ids are ordered by a hash of the text and then of the other
     columns. Of repeated rows one stays.
     """
-    classes = likeness.classes(docs, docs.count(), False)
-    rows = lookup(docs.select(packed(), fingerprint(valid_text())), classes, ["fingerprint"])
-    rows = rows.withColumn("root", F.coalesce("root", "fingerprint"))
+    classes = likeness.classes(docs, docs.count(), count_links=False)
+    rows = docs.select(packed(), *fingerprint(whole_text())).withColumn("variant", F.col("check"))
     others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    order = [F.asc_nulls_last("row.doc_id"), "fingerprint", others]
-    return unpacked(first_per_key(rows, ["root"], order))
+    classed = by_class(rows.withColumn("others", others), classes)
+    order = [F.asc_nulls_last("row.doc_id"), "variant", "others"]
+    return unpacked(first_per_key(classed, FINGERPRINT, order))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.minhash import Banding, CharacterShingles
-from carestrata.llm.near_copies import fingerprint, similar_texts
+from carestrata.llm.minhash import Banding
+from carestrata.llm.near_copies import FINGERPRINT, by_class, fingerprint, similar_texts
 from carestrata.llm.rows import DOCUMENT_KEY, document_key, packed, unpacked, whole_text
-from carestrata.operators.keyed import first_per_key, lookup
+from carestrata.llm.shingles import CharacterShingles
+from carestrata.operators.keyed import first_per_key
 from carestrata.sources.scratch import materialize_counting, materialized
 
 
@@ -54,21 +57,15 @@ def _kept_lines(
     split: DataFrame, shingles: CharacterShingles, banding: Banding, threshold: float
 ) -> DataFrame:
     """For each document that keeps a line, the numbers of those ``kept``, in order."""
-    lines = split.select(*DOCUMENT_KEY, F.posexplode("lines").alias("number", "line"))
-    text, filled = F.make_valid_utf8("line"), F.col("line").rlike(r"\S")
-    places, size = materialize_counting(
-        lines.select(*DOCUMENT_KEY, "number", F.when(filled, fingerprint(text)).alias("fingerprint"))
-    )
-    texts = lines.where(filled).select(text.alias("text"))
-    classes = similar_texts(texts, size, shingles, banding, threshold)
-
-    place, blank = [*DOCUMENT_KEY, "number"], F.isnull("fingerprint")
-    classed = lookup(places.where(~blank), classes, ["fingerprint"]).select(
-        *place, F.coalesce("root", "fingerprint").alias("root")
-    )
-    kept = first_per_key(classed, ["root"], place).select(*place)
+    place, text = [*DOCUMENT_KEY, "number"], F.col("text")
+    lines = split.select(*DOCUMENT_KEY, F.posexplode("lines").alias("number", "text"))
+    lines = lines.withColumn("blank", F.ltrim(text, F.lit(string.whitespace)) == "")
+    places, size = materialize_counting(lines.select(*place, "blank", *fingerprint(text)))
+    classes = similar_texts(lines.where("NOT blank"), size, shingles, banding, threshold)
+    firsts = first_per_key(by_class(places.where("NOT blank"), classes), FINGERPRINT, place)
     return (
-        kept.union(places.where(blank).select(*place))
+        firsts.select(*place)
+        .union(places.where("blank").select(*place))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set("number")).alias("kept"))
     )

@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash signatures, and bands sized for a target recall."""
+"""MinHash signatures, and bands sized for a target recall."""
 
 from __future__ import annotations
 
@@ -7,51 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from carestrata.llm.arrays import flat_bytes, gram_hashes, offsets_of, scramble
-from carestrata.llm.tokens import WORDS, token_bounds, token_hashes
-
-
-@dataclass(frozen=True)
-class CharacterShingles:
-    """Every ``size`` consecutive code points. A shorter text is its own only shingle."""
-
-    size: int = 5
-    bytes_per_unit = 1
-
-    def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each code point of all texts, and how many each text has."""
-        points = flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
-        return np.frombuffer(points, np.uint32), pc.utf8_length(texts).to_numpy()
-
-    def exact(self, text: str) -> set:
-        """The shingles themselves."""
-        size = self.size
-        return {text[at : at + size] for at in range(len(text) - size + 1)} or {text}
-
-
-@dataclass(frozen=True)
-class WordShingles:
-    """Every ``size`` consecutive words between ASCII white space. Fewer words are one shingle."""
-
-    size: int = 5
-    bytes_per_unit = 6
-
-    def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each word of all texts, and how many each text has."""
-        data, offsets = flat_bytes(texts)
-        starts, ends = token_bounds(data, offsets, WORDS)
-        words = token_hashes(data, starts, ends).astype(np.uint32)
-        return words, np.diff(np.searchsorted(starts, offsets))
-
-    def exact(self, text: str) -> set:
-        """The shingles themselves."""
-        words = text.encode().split()
-        return set(zip(*(words[skip:] for skip in range(self.size)))) or {tuple(words)}
-
-
-Shingles = CharacterShingles | WordShingles
+from carestrata.llm.arrays import scramble
+from carestrata.llm.shingles import Shingles, shingle_hashes
 
 
 @dataclass(frozen=True)
@@ -78,7 +36,7 @@ class Banding:
 
     def keys(self, texts: pa.Array, shingles: Shingles) -> np.ndarray:
         """The hash of each band (first axis) of each text (second axis)."""
-        grams, starts = _shingle_hashes(*shingles.units(texts), shingles.size)
+        grams, starts = shingle_hashes(texts, shingles)
         count = self.bands * self.rows
         factors = scramble(scramble(np.arange(1, count + 1, dtype=np.uint64))) | np.uint64(1)
         signatures, permuted = np.empty((count, len(texts)), np.uint32), np.empty_like(grams)
@@ -86,17 +44,3 @@ class Banding:
             np.minimum.reduceat(np.multiply(grams, factor, out=permuted), starts, out=minima)
         terms = scramble((signatures + np.uint64(1)) * factors[:, None])
         return terms.reshape(self.bands, self.rows, -1).sum(axis=1)
-
-
-def _shingle_hashes(
-    units: np.ndarray, counts: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the shingles of all texts, some repeated, and where each text's begin."""
-    missing = np.maximum(size - counts, 0)
-    if missing.any():
-        units = np.insert(units, np.repeat(np.cumsum(counts), missing), 0)
-    offsets = offsets_of(counts + missing)
-    grams = gram_hashes(units, size)
-    # A shingle that would run into the next text repeats its own text's first one instead.
-    grams[offsets[1:-1, None] - np.arange(1, size)] = grams[offsets[:-2], None]
-    return grams, offsets[:-1]

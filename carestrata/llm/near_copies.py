@@ -12,38 +12,45 @@ Equal texts count as one from the start. The pairs of a bucket are never listed:
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import batched, chain, count, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import Batches, small_batches
-from carestrata.llm.minhash import Banding, Shingles
+from carestrata.llm.arrays import Batches, byte_lengths, portions, runs, small_batches, whole_groups
+from carestrata.llm.minhash import Banding
 from carestrata.llm.shared_keys import Entries, shared_keys
+from carestrata.llm.shingles import Shingles, ShingleSets, lowered
 from carestrata.llm.union_find import local_roots, roots
-from carestrata.operators.keyed import first_per_key, lookup
+from carestrata.operators.keyed import lookup
 from carestrata.session import task_count
 from carestrata.sources.scratch import materialize, materialized
 
+FINGERPRINT = ["owner", "check"]
+
 _SIGNED_SHINGLES = 1 << 16
-_COMPARED_BYTES = 1 << 22
+_COMPARED_SHINGLES = 1 << 17
 _BLOCK_SHINGLES = 100_000
 _BLOCK_TEXTS = 500
-_MATRIX_COLUMNS = 4096
 
 
-def fingerprint(text: Column) -> Column:
-    """20 bytes that stand for a text, 12 of them from SHA-256. They sort as its ``_owner`` does."""
-    owner = F.lpad(F.hex(_owner(text)), 16, "0")
-    return F.unhex(F.concat(owner, F.substring(F.sha2(text, 256), 1, 24))).alias("fingerprint")
+def fingerprint(text: Column) -> list[Column]:
+    """Two 64-bit hashes that stand for a text.
+
+    The first alone names it in buckets. Texts that share it only gain each other's buckets.
+    """
+    return [F.xxhash64(text).alias("owner"), F.xxhash64(F.lit(1), text).alias("check")]
+
+
+def by_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Join rows to ``similar_texts``, and give all rows of a class one and the same fingerprint."""
+    return lookup(rows, classes, FINGERPRINT).withColumns(
+        {"owner": F.coalesce("root", "owner"), "check": F.coalesce("root", "check")}
+    )
 
 
 @materialized
@@ -55,10 +62,10 @@ def similar_texts(
     threshold: float,
     count_links: bool = False,
 ) -> DataFrame:
-    """Group the ``rows`` values of the column ``text``, which holds valid UTF-8 and no nulls.
+    """Group the ``rows`` values of the column ``text``, none of which is null.
 
     Two texts are linked if the shingle sets of their lower-case forms have a Jaccard similarity
-    of ``threshold`` or more. Returns the ``fingerprint`` of texts with the ``root`` fingerprint of
+    of ``threshold`` or more. Returns the ``fingerprint`` of texts with a number for the ``root`` of
     their connected class; a text that is left out has no link. With ``count_links`` there is also
     ``linked_rows``, the number of rows that hold another text linked to this one.
     """
@@ -67,138 +74,115 @@ def similar_texts(
     # For classes alone it is enough that they are connected through it.
     closeness = (1 + linking) / 2 if count_links else linking
 
-    owned = texts.select(_owner(F.col("text")).alias("owner"), "text")
-    buckets = shared_keys(owned, partial(_band_entries, shingles, banding), rows * banding.bands)
-    candidates = _candidates(owned, buckets)
-    members = _in_blocks(_beside_pivots(candidates, shingles, closeness))
-    attending = lookup(
-        _meetings(buckets, members),
-        candidates.select("fingerprint", "text").join(members, "fingerprint"),
-        ["fingerprint"],
-        "inner",
-    )
-    compared = (
-        attending.select("low", "high", "block", "fingerprint", "copies", "text")
-        .repartition(task_count(texts.sparkSession), "low", "high")
-        .sortWithinPartitions("low", "high", "block", "fingerprint")
-        .mapInArrow(
-            partial(_compare_meetings, shingles, linking), "a binary, b binary, linked_rows long"
-        )
-    )
-    in_cliques = members.where(F.isnotnull("clique")).select(
-        "fingerprint", "pivot", F.col("group_copies") - F.col("copies")
-    )
-    links = materialize(compared.union(in_cliques))
-
-    ends = links.select(F.col("a").alias("node"), "linked_rows").union(links.select("b", F.lit(0)))
-    nodes = ends.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
-    return nodes.join(roots(links), "node", "left").select(
-        F.col("node").alias("fingerprint"),
-        F.coalesce("root", "node").alias("root"),
-        *(["linked_rows"] if count_links else []),
-    )
+    owned = texts.select(*fingerprint(F.col("text")), "text")
+    entries = partial(_band_entries, shingles, banding)
+    buckets = shared_keys(owned.drop("check"), entries, rows * banding.bands)
+    members = _beside_pivots(_candidates(owned, buckets), shingles, closeness)
+    links = _compared(_meetings(buckets, members), members, shingles, linking)
 
+    # A clique goes by its pivot's number, and that pivot may itself be in another clique.
+    pivots = members.select(F.col("clique").alias("node")).distinct()
+    nested = members.where("clique != node").join(pivots, "node").select("node", "clique")
+    forest = roots(links.select("a", "b").union(nested)).withColumnRenamed("node", "unit")
+    classed = lookup(members.withColumn("unit", _unit()), forest, ["unit"])
+    classed = classed.withColumn("root", F.coalesce("root", "unit"))
+    if not count_links:
+        return classed.select(*FINGERPRINT, "root")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("clique_rows"))
+    met = links.groupBy("node").agg(F.sum("linked_rows").alias("met_rows"))
+    linked = F.zeroifnull(F.col("clique_rows") - F.col("copies")) + F.zeroifnull("met_rows")
+    counted = lookup(classed, cliques, ["clique"]).join(met, "node", "left")
+    return counted.select(*FINGERPRINT, "root", linked.alias("linked_rows"))
 
-def _owner(text: Column) -> Column:
-    """A short name for a text in buckets. Texts that share one only gain each other's buckets."""
-    return F.shiftrightunsigned(F.xxhash64(text), 1)
+
+def _unit() -> Column:
+    """What union-find joins: whole cliques, and the texts outside them."""
+    return F.coalesce("clique", "node")
 
 
 def _band_entries(shingles: Shingles, banding: Banding, batches: Batches) -> Iterator[Entries]:
     for batch in small_batches(batches, "text", _SIGNED_SHINGLES * shingles.bytes_per_unit):
-        keys = banding.keys(pc.utf8_lower(batch["text"]), shingles)
+        keys = banding.keys(lowered(batch["text"]), shingles)
         yield keys.ravel(), np.tile(batch["owner"].to_numpy(), banding.bands)
 
 
 @materialized
 def _candidates(owned: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The distinct texts that share a band, with their ``copies`` and their pivot's owner."""
+    """The distinct texts that share a band: ``node`` number, ``copies`` and their pivot's owner."""
     homes = buckets.groupBy("owner").agg(F.min("leader").alias("home"))
     sharing = lookup(owned, homes, ["owner"], "inner")
-    distinct = sharing.groupBy("owner", "home", "text").agg(F.count("*").alias("copies"))
-    return distinct.select("*", fingerprint(F.col("text")))
+    distinct = sharing.groupBy(*FINGERPRINT, "home", "text").agg(F.count("*").alias("copies"))
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
 @materialized
 def _beside_pivots(candidates: DataFrame, shingles: Shingles, closeness: Fraction) -> DataFrame:
-    """Each candidate with its ``pivot``, whether it is ``close`` to it, and its ``size``."""
-    pivots = candidates.select(
-        F.col("owner").alias("home"),
-        F.col("fingerprint").alias("pivot"),
-        F.col("text").alias("pivot_text"),
+    """Each candidate with its ``block``, and its pivot as ``clique`` if it is close to it."""
+    block_bytes = _BLOCK_SHINGLES * shingles.bytes_per_unit
+    load = F.octet_length("text").cast("bigint") + block_bytes // _BLOCK_TEXTS
+    loads = candidates.select("home", load.alias("load"))
+    pivots = (
+        candidates.select(F.col("owner").alias("home"), F.struct("node", "text").alias("pivot"))
+        .unionByName(loads, allowMissingColumns=True)
+        .groupBy("home")
+        .agg(F.min("pivot").alias("pivot"), F.ceil(F.sum("load") / block_bytes).alias("blocks"))
+        .dropna()
     )
-    measured = lookup(candidates, pivots, ["home"], "inner").mapInArrow(
-        partial(_compare_with_pivots, shingles, closeness),
-        "fingerprint binary, owner long, copies long, pivot binary, size long, close boolean",
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, pivot_texts: pa.Array) -> pa.Array:
+        sizes = byte_lengths(texts) + byte_lengths(pivot_texts)
+        parts = portions(sizes, _COMPARED_SHINGLES * shingles.bytes_per_unit)
+        counts = [_pair_counts(texts[rows], pivot_texts[rows], shingles) for rows in parts]
+        return pa.array(_reaches(*np.hstack(counts), closeness))
+
+    other = F.col("node") != F.col("pivot.node")
+    close = is_close(F.when(other, F.col("text")), F.when(other, F.col("pivot.text")))
+    return lookup(candidates, pivots, ["home"], "inner").select(
+        *candidates.drop("home").columns,
+        F.when(close, F.col("pivot.node")).alias("clique"),
+        F.xxhash64("home", close, F.pmod("check", "blocks")).alias("block"),
     )
-    return first_per_key(measured, ["fingerprint"], ["pivot"])
 
 
-def _compare_with_pivots(shingles: Shingles, closeness: Fraction, batches: Batches) -> Batches:
-    latest, theirs = None, set()
-    for batch in small_batches(batches, "text", _COMPARED_BYTES):
-        sizes, shared, joint = np.empty((3, len(batch)), np.int64)
-        pairs = zip(*(pc.utf8_lower(batch[name]).to_pylist() for name in ("text", "pivot_text")))
-        for row, (text, pivot_text) in enumerate(pairs):
-            if pivot_text != latest:
-                latest, theirs = pivot_text, shingles.exact(pivot_text)
-            own = theirs if text == pivot_text else shingles.exact(text)
-            sizes[row], shared[row] = len(own), len(own & theirs)
-            joint[row] = len(own) + len(theirs) - shared[row]
-        kept = batch.select(["fingerprint", "owner", "copies", "pivot"])
-        close = _reaches(shared, joint, closeness)
-        yield kept.append_column("size", pa.array(sizes)).append_column("close", pa.array(close))
+def _pair_counts(texts: pa.Array, others: pa.Array, shingles: Shingles) -> np.ndarray:
+    """The sizes of the intersection and of the union of each pair. Two nulls are equal."""
+    sides = pa.concat_arrays([texts, others]).fill_null("")
+    interleaved = sides.take(np.arange(len(sides)).reshape(2, -1).T.ravel())
+    sets = ShingleSets(lowered(interleaved), np.full(len(texts), 2), shingles)
+    shared = np.diff(sets.group_columns)
+    return np.array([shared, sets.sizes[::2] + sets.sizes[1::2] - shared])
 
 
 def _reaches(shared: np.ndarray, joint: np.ndarray, similarity: Fraction) -> np.ndarray:
     return shared * similarity.denominator >= joint * similarity.numerator
 
 
-@materialized
-def _in_blocks(measured: DataFrame) -> DataFrame:
-    """Give each candidate a ``block``, and a number for its ``clique`` if it is in one."""
-    group = ["pivot", "close"]
-    load = F.sum("size") / _BLOCK_SHINGLES + F.count("*") / _BLOCK_TEXTS
-    groups = measured.groupBy(*group).agg(
-        F.ceil(load).alias("blocks"), F.sum("copies").alias("group_copies")
-    )
-    return lookup(measured, groups, group, "inner").select(
-        "fingerprint",
-        "owner",
-        "copies",
-        "pivot",
-        "group_copies",
-        F.when(F.col("close"), F.xxhash64("pivot")).alias("clique"),
-        F.xxhash64(*group, F.pmod("owner", "blocks")).alias("block"),
-    )
-
-
 def _meetings(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """For each pair of a ``low`` and a ``high`` block, the texts that must be compared."""
-    placed = buckets.join(members.select("owner", "fingerprint", "clique", "block"), "owner")
-    settled = (F.count("clique") == F.count("*")) & (F.min("clique") == F.max("clique"))
+    """For each pair of a ``low`` and a ``high`` block, each ``node`` that must be compared."""
+    placed = buckets.join(members.select("owner", "node", "clique", "block"), "owner")
     # Owners are hashes, so the first one's clique is drawn in proportion to its size.
-    main = F.min_by("clique", F.when(F.isnotnull("clique"), F.col("owner")))
-    mixed = placed.groupBy("key").agg(main.alias("main"), settled.alias("settled"))
+    main = F.min_by("clique", F.when(F.isnotnull("clique"), F.col("owner"))).alias("main")
+    mixed = placed.groupBy("key").agg(main, (F.min(_unit()) < F.max(_unit())).alias("mixed"))
     cells = materialize(
-        lookup(placed, mixed.where("NOT settled"), ["key"], "inner")
+        lookup(placed, mixed.where("mixed"), ["key"], "inner")
         .groupBy("key", "main", "clique", "block")
-        .agg(F.collect_set("fingerprint").alias("texts"))
+        .agg(F.collect_set("node").alias("nodes"))
     )
     strays = cells.where(~_one_clique("clique", "main")).select(
-        "key", *(F.col(name).alias(f"stray_{name}") for name in ("clique", "block", "texts"))
+        "key", *(F.col(name).alias(f"stray_{name}") for name in ("clique", "block", "nodes"))
     )
-    texts = F.array_distinct(F.flatten(F.collect_list(F.concat("texts", "stray_texts"))))
+    nodes = F.array_distinct(F.flatten(F.collect_list(F.concat("nodes", "stray_nodes"))))
+    alone = (F.col("block") == F.col("stray_block")) & (F.size("nodes") == 1)
     return (
         cells.join(strays, "key")
-        .where(~_one_clique("clique", "stray_clique"))
+        .where(~_one_clique("clique", "stray_clique") & ~alone)
         .groupBy(
             F.least("block", "stray_block").alias("low"),
             F.greatest("block", "stray_block").alias("high"),
         )
-        .agg(texts.alias("texts"))
-        .where(F.size("texts") > 1)
-        .select("low", "high", F.explode("texts").alias("fingerprint"))
+        .agg(nodes.alias("nodes"))
+        .select("low", "high", F.explode("nodes").alias("node"))
     )
 
 
@@ -206,53 +190,41 @@ def _one_clique(first: str, second: str) -> Column:
     return F.coalesce(F.col(first) == F.col(second), F.lit(False))
 
 
-def _compare_meetings(shingles: Shingles, threshold: Fraction, batches: Batches) -> Batches:
-    rows = chain.from_iterable(
-        zip(*(column.to_pylist() for column in [*batch.columns[:-1], pc.utf8_lower(batch["text"])]))
-        for batch in small_batches(batches, "text", _COMPARED_BYTES)
-    )
-    links = chain.from_iterable(
-        _links_of_meeting(shingles, threshold, list(meeting))
-        for _, meeting in groupby(rows, itemgetter(0, 1))
+@materialized
+def _compared(
+    meetings: DataFrame, members: DataFrame, shingles: Shingles, threshold: Fraction
+) -> DataFrame:
+    """Per meeting and linked ``node``: the ``linked_rows``, and an edge of a spanning forest."""
+    texts = members.select("node", _unit().alias("unit"), "block", "copies", "text")
+    return (
+        lookup(meetings, texts, ["node"], "inner")
+        .repartition(task_count(members.sparkSession), "low", "high")
+        .sortWithinPartitions("low", "high", "block")
+        .mapInArrow(
+            partial(_compare_meetings, shingles, threshold),
+            "node long, linked_rows long, a long, b long",
+        )
     )
-    for part in batched(links, 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*part))), ["a", "b", "linked_rows"])
-
-
-def _links_of_meeting(
-    shingles: Shingles, threshold: Fraction, meeting: list[tuple]
-) -> Iterator[tuple[bytes, bytes, int]]:
-    """Each linked text with the root of its set within the meeting, and the rows it links to."""
-    _, _, blocks, fingerprints, copies, texts = zip(*meeting)
-    split = blocks.count(blocks[0])
-    across = split < len(texts)
-    left, right = slice(0, split), slice(split if across else 0, len(texts))
-    sizes, shared = _overlaps(map(shingles.exact, texts), left, right)
-    a, b = np.nonzero(_reaches(shared, sizes[left, None] + sizes[right] - shared, threshold))
-    b = b + right.start
-    a, b = a[a < b], b[a < b]
-    if not len(a):
-        return
-    linked, copies = np.zeros(len(texts), np.int64), np.array(copies)
-    np.add.at(linked, a, copies[b])
-    np.add.at(linked, b, copies[a])
-    root = local_roots(len(texts), a, b)
-    for row in np.flatnonzero(linked):
-        yield fingerprints[row], fingerprints[root[row]], int(linked[row])
-
-
-def _overlaps(sets: Iterator[set], left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
-    """The size of every set, and that of the intersection of each left with each right one."""
-    number = defaultdict(count().__next__)
-    numbered = [np.fromiter(map(number.__getitem__, items), np.int64) for items in sets]
-    sizes, items = np.array([len(items) for items in numbered]), np.concatenate(numbered)
-    repeated = np.bincount(items) > 1
-    rows = np.repeat(np.arange(len(sizes)), sizes)[repeated[items]]
-    columns = np.cumsum(repeated)[items[repeated[items]]] - 1
-    shared, width = np.zeros((len(sizes[left]), len(sizes[right])), np.int64), repeated.sum()
-    for first in range(0, width, _MATRIX_COLUMNS):
-        holds = np.zeros((len(sizes), min(_MATRIX_COLUMNS, width - first)), np.float32)
-        inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
-        holds[rows[inside], columns[inside] - first] = 1
-        shared += (holds[left] @ holds[right].T).astype(np.int64)
-    return sizes, shared
+
+
+def _compare_meetings(shingles: Shingles, threshold: Fraction, batches: Batches) -> Batches:
+    limit = _COMPARED_SHINGLES * shingles.bytes_per_unit
+    for batch in whole_groups(batches, ["low", "high"], "text", limit):
+        low, high, block, unit, copies = (
+            batch[name].to_numpy() for name in ("low", "high", "block", "unit", "copies")
+        )
+        starts, lengths = runs(low, high)
+        sets, pairs = ShingleSets(lowered(batch["text"]), lengths, shingles), []
+        lows, highs = (np.add.reduceat(block == side, starts, dtype=int) for side in (low, high))
+        for meeting, (start, stop) in enumerate(zip(starts, starts + lengths)):
+            left, right = slice(start, start + lows[meeting]), slice(stop - highs[meeting], stop)
+            shared = sets.intersections(meeting, left, right)
+            joint = sets.sizes[left, None] + sets.sizes[right] - shared
+            pairs.append(np.argwhere(_reaches(shared, joint, threshold)) + (start, right.start))
+        a, b = np.concatenate(pairs).T
+        a, b, linked = a[a < b], b[a < b], np.zeros(len(batch), np.int64)
+        np.add.at(linked, a, copies[b])
+        np.add.at(linked, b, copies[a])
+        edges = {"a": unit, "b": unit[local_roots(len(batch), a, b)]}
+        found = pa.record_batch({"node": batch["node"], "linked_rows": linked} | edges)
+        yield found.filter(linked > 0)

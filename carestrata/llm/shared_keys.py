@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import Batches, binary_array, flat_bytes, ranges, runs
+from carestrata.llm.arrays import Batches, binary_array, buffered, flat_bytes, ranges, runs
 from carestrata.operators.keyed import lookup
 from carestrata.session import task_count
 from carestrata.sources.scratch import materialize_counting
@@ -55,7 +55,7 @@ def shared_keys(
 def _pack(
     entries_of: Callable[[Batches], Iterator[Entries]], shards: int, batches: Batches
 ) -> Batches:
-    for keys, owners in _buffered(entries_of(batches)):
+    for keys, owners in buffered(entries_of(batches), _BUFFERED_ENTRIES):
         keys, owners = _sorted_distinct(keys.view(np.uint64), owners)
         surplus = ranges(0, runs(keys)[1]) >= _OWNERS_PER_BUFFER
         entries = np.column_stack([keys.view(np.int64), owners])
@@ -65,18 +65,6 @@ def _pack(
         yield _parcels(scattered[order], entries[surplus][order], shards, True)
 
 
-def _buffered(parts: Iterator[Entries]) -> Iterator[Entries]:
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size >= _BUFFERED_ENTRIES:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, size = [], 0
-    if size:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
 def _sorted_distinct(keys: np.ndarray, owners: np.ndarray) -> Entries:
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]

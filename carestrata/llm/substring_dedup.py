@@ -39,6 +39,7 @@ from carestrata.llm.arrays import (
     runs,
     scramble,
     small_batches,
+    whole_groups,
 )
 from carestrata.llm.rows import DOCUMENT_KEY, document_key, whole_text
 from carestrata.llm.shared_keys import Entries, shared_keys
@@ -104,7 +105,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         )
     )
     survivors = found.where(F.isnotnull("survivor"))
-    firsts = survivors.groupBy("survivor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    firsts = survivors.groupBy("survivor").agg(
+        F.min("id").alias("first"), F.max("id").alias("last")
+    )
     beaten = lookup(survivors, firsts.where("first < last"), ["survivor"], "inner")
     return (
         found.where(F.isnull("survivor"))
@@ -194,24 +197,9 @@ def _cut_passages(length: int, batches: Batches) -> Batches:
         )
 
 
-def _whole_parts(batches: Batches) -> Batches:
-    """Batches of about ``_SORTED_BYTES`` that end where a part does."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        starts, _ = runs(held["part"].to_numpy())
-        sizes = np.add.reduceat(byte_lengths(held["data"]), starts)
-        *full, rest = portions(sizes, _SORTED_BYTES)
-        for parts in full:
-            yield held[starts[parts.start] : starts[parts.stop]]
-        held = held[starts[rest.start] :]
-    if held is not None:
-        yield held
-
-
 def _search_parts(length: int, batches: Batches) -> Batches:
     """The spans that lose within their part, and each string that survives in a split shard."""
-    for batch in _whole_parts(batches):
+    for batch in whole_groups(batches, ["part"], "data", _SORTED_BYTES):
         data, offsets = flat_bytes(batch["data"])
         row = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(offsets))
         part_starts, _ = runs(batch["part"].to_numpy())

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.llm.arrays import Batches, buffered
 from carestrata.operators.keyed import lookup
 from carestrata.sources.scratch import Passes
 
+_TASK_EDGES = 1 << 19
+
 
 def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The root of each of ``size`` nodes after uniting every ``a`` with its ``b``."""
@@ -23,34 +27,40 @@ def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def roots(edges: DataFrame) -> DataFrame:
-    """For edges between ``a`` and ``b``: each ``node`` that is no root, with its ``root``.
+    """For edges between the numbers ``a`` and ``b``: each ``node`` but a root, with its ``root``.
 
-    The forest is a table. Each turn hooks every root that has an edge to a smaller one under the
-    smallest (union), halves all paths until they are direct (find), and keeps the edges that
-    still join different sets. The sets halve at least every second turn. No set is ever gathered.
+    The forest is a table. In each turn tasks first unite what they can of a bounded number of
+    edges. Every root that has an edge to a smaller one is then hooked under the smallest (union),
+    all paths are halved until they are direct (find), and the edges that still join different sets
+    are kept. The sets halve at least every second turn, and no set is ever gathered.
     """
     forests, open_edges = Passes(), Passes()
-    edges, left = open_edges.advance(_between_sets(edges), F.lit(True))
-    forest = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
+    edges, left = open_edges.advance(edges.select("a", "b").where("a != b"), F.lit(True))
+    forest = edges.toDF("node", "root").limit(0)
     while left:
-        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        forest, moved = forest.unionByName(hooks), True
+        united = edges.coalesce(left // _TASK_EDGES + 1).mapInArrow(_unite, "a long, b long")
+        edges, _ = open_edges.advance(united, F.lit(True))
+        forest, moved = forest.union(edges.groupBy("a").agg(F.min("b"))), True
         while moved:
             halved = _find(forest.withColumn("parent", F.col("root")), "root", forest)
             forest, moved = forests.advance(halved, F.col("root") != F.col("parent"))
             forest = forest.select("node", "root")
         renamed = _find(_find(edges, "a", forest), "b", forest)
-        edges, left = open_edges.advance(_between_sets(renamed), F.lit(True))
+        edges, left = open_edges.advance(renamed.where("a != b"), F.lit(True))
     return forest
 
 
+def _unite(batches: Batches) -> Batches:
+    """Replace edges by those from each of their nodes ``a`` to its smaller local root ``b``."""
+    parts = ((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
+    for ends in buffered(parts, _TASK_EDGES):
+        nodes, (a, b) = np.unique(np.array(ends, np.int64), return_inverse=True)
+        root = nodes[local_roots(len(nodes), a, b)]
+        yield pa.record_batch({"a": nodes, "b": root}).filter(nodes != root)
+
+
 def _find(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their parents."""
     parents = forest.select(F.col("node").alias(column), F.col("root").alias("above"))
     found = lookup(rows, parents, [column])
     return found.withColumn(column, F.coalesce("above", column)).drop("above")
-
-
-def _between_sets(edges: DataFrame) -> DataFrame:
-    apart = edges.where(F.col("a") != F.col("b"))
-    return apart.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
