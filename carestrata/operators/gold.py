@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from carestrata.functions.references import reference_to
 from carestrata.functions.text import trimmed
 from carestrata.functions.times import instant, utc_day
 from carestrata.operators.keyed import lookup
+from carestrata.schemas import Change
+from carestrata.sources.scratch import materialize
 
 # The count column of the patient summary for each type that refers to patients.
 COUNTS = {
@@ -18,6 +20,7 @@ COUNTS = {
     "Observation": "observation_count",
     "Condition": "condition_count",
 }
+_DEMOGRAPHICS = ["family_name", "given_name", "gender", "birth_date", "active"]
 
 
 def by_reference(patients: DataFrame, *columns: str | Column) -> DataFrame:
@@ -42,11 +45,58 @@ def patient_summary(
     counts = records.groupBy("patient_ref").agg(
         *(_count_of(kind).alias(name) for kind, name in COUNTS.items())
     )
-    demographics = ["family_name", "given_name", "gender", "birth_date", "active"]
-    people = by_reference(patients, patient_id(), *demographics)
+    people = by_reference(patients, patient_id(), *_DEMOGRAPHICS)
     return people.join(counts, "patient_ref", "left").drop("patient_ref").fillna(0)
 
 
+def summary_updates(summary: DataFrame, patients: Change, *records: Change) -> DataFrame:
+    """The rows of a ``patient_summary`` that upserts into its four tables change or add.
+
+    Counts are adjusted, not taken again: an upserted record leaves the patient that it named and
+    joins the one that it names. A new patient also gets the stored records that named them already.
+    Two columns of each record table are read once, and the stored patients not at all.
+    """
+    person = ["patient_id", *_DEMOGRAPHICS]
+    stored = summary.withColumn("patient_ref", reference_to("Patient", "patient_id"))
+    arrived = by_reference(patients.upserted, patient_id(), *_DEMOGRAPHICS)
+    known = summary.join(arrived, "patient_id", "left_semi")
+    new = arrived.join(known, "patient_id", "left_anti").selectExpr("patient_ref", "1 AS joins")
+    new = materialize(new)
+
+    def steps(change: Change, count: str) -> DataFrame:
+        leaving = change.upserted.selectExpr("resource_id", "1 AS leaves")
+        old = lookup(change.before.join(leaving, "resource_id", "left"), new, ["patient_ref"])
+        step = F.zeroifnull("joins") - F.zeroifnull("leaves")
+        moved = old.where(step != 0).select("patient_ref", step.alias(count))
+        return moved.union(change.upserted.select("patient_ref", F.lit(1)))
+
+    def totals(parts: list[DataFrame], *people: str) -> DataFrame:
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return stacked.groupBy("patient_ref").agg(
+            *(F.max(name).alias(name) for name in people),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS.values()),
+        )
+
+    described = arrived.select("patient_ref", F.struct(*person).alias("now"))
+    deltas = materialize(totals([described, *map(steps, records, COUNTS.values())], "now"))
+    affected = stored.join(deltas, "patient_ref", "left_semi").withColumn("was", F.struct(*person))
+    updated = totals([deltas, affected], "now", "was").withColumn("now", F.coalesce("now", "was"))
+    return updated.where(F.isnotnull("now")).select("now.*", *COUNTS.values())
+
+
+def affected_records(records: Change, patients: Change) -> tuple[DataFrame, DataFrame]:
+    """The records that were upserted or whose patient was, and the patients that they name."""
+
+    def afterwards(change: Change, stored: DataFrame) -> DataFrame:
+        return stored.join(change.upserted, "resource_id", "left_anti").unionByName(change.upserted)
+
+    renamed = lookup(records.before, by_reference(patients.upserted), ["patient_ref"], "left_semi")
+    affected = materialize(afterwards(records, renamed))
+    references = affected.select("patient_ref").distinct()
+    named = by_reference(patients.before, "*").join(references, "patient_ref", "left_semi")
+    return affected, afterwards(patients, named.drop("patient_ref"))
+
+
 def extended_patient_summary(
     patients: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writing type 2 history: each version of a resource is a row with a validity interval.
 
-The merges return only the rows that change, closed and added together, for one upsert. They take
-the load time as an argument and use it for both, so intervals meet exactly and runs can be
-replayed.
+The merges return only the rows that they add. A history table closes a resource's current rows
+where the first added one starts, so intervals meet exactly and stored JSON never moves. The load
+time is an argument, so runs can be replayed.
 """
 
 from __future__ import annotations
@@ -94,13 +94,6 @@ def opened(versions: DataFrame, load_time: datetime) -> DataFrame:
     return _flag_current(versions.withColumns(validity)).select(*HISTORY)
 
 
-def superseded(history: DataFrame, added: DataFrame) -> DataFrame:
-    """The current rows of the resources in ``added``, closed where their first successor starts."""
-    successors = added.groupBy(*BY_RESOURCE).agg(F.min("valid_from").alias("valid_to"))
-    current = history.where("is_current").drop("valid_to")
-    return _flag_current(lookup(current, successors, RESOURCE, "inner")).select(*HISTORY)
-
-
 def _flag_current(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_current", F.isnull("valid_to"))
 
@@ -138,7 +131,7 @@ def replay_runs(pending: DataFrame) -> DataFrame:
 
 def pool_versions(history: DataFrame, staged: DataFrame) -> DataFrame:
     """Stored and staged rows together; ``reason`` marks those that cannot be placed in time."""
-    columns = [*VERSION, "fhir_last_updated", "updated_at", "source_file"]
+    columns = [*VERSION, "resource_json", "fhir_last_updated", "updated_at", "source_file"]
     pooled = with_update_time(history).select(*columns).union(as_versions(staged).select(*columns))
     return pooled.withColumn("reason", unplaceable())
 
@@ -178,7 +171,7 @@ def splice_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows that change when ``versions`` join a source-time history with one row per hash.
 
     A version starts at the earliest time that it came with, and a late one splits the interval
-    that it falls into. Only the resources in ``versions`` are looked at.
+    that it falls into. ``history`` need hold only the resources in ``versions``.
     """
 
     def one_per_hash(rows: DataFrame) -> DataFrame:
@@ -186,8 +179,7 @@ def splice_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
             F.min("valid_from").alias("valid_from"), F.max("stored").alias("stored")
         )
 
-    touched = lookup(history, versions.select(*RESOURCE).distinct(), RESOURCE, "left_semi")
-    stored = touched.select(*STORED_ROW, F.struct("valid_from", "valid_to").alias("stored"))
+    stored = history.select(*STORED_ROW, F.struct("valid_from", "valid_to").alias("stored"))
     arrived = versions.select(*VERSION, F.col("updated_at").alias("valid_from"))
     both = materialize(stored.unionByName(arrived, allowMissingColumns=True))
     spliced = _chained(in_order(both, BY_RESOURCE, _SOURCE_ORDER).transform(one_per_hash))

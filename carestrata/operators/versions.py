@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.text import sha256
 from carestrata.functions.times import instant, iso_text
-from carestrata.operators.keyed import first_per_key
-from carestrata.schemas import BY_RESOURCE, VERSION
+from carestrata.operators.keyed import first_per_key, lookup
+from carestrata.schemas import BY_RESOURCE, HISTORY, VERSION, VERSION_CONTENT, WRITE
 
 # The order in which a resource's rows entered the history.
 LOAD_ORDER = ["valid_from", "updated_at", "record_hash"]
@@ -60,9 +60,25 @@ def newest(versions: DataFrame, keys: Sequence[str] = tuple(BY_RESOURCE)) -> Dat
     return first_per_key(versions, keys, order)
 
 
+def distinct_versions(rows: DataFrame) -> DataFrame:
+    """Each version once, with its JSON and its update time as written."""
+    return first_per_key(rows.select(*VERSION_CONTENT), VERSION, ["fhir_last_updated"])
+
+
+def with_content(intervals: DataFrame, contents: DataFrame) -> DataFrame:
+    """Intervals of versions as a full history, which silver and as-of reads can take."""
+    rows = lookup(intervals, contents, VERSION)
+    unknown = {name: F.lit(None).cast(HISTORY[name]) for name in HISTORY.keys() - rows.columns}
+    return rows.withColumns(unknown).select(*HISTORY)
+
+
 def live_rows(history: DataFrame) -> DataFrame:
-    """One row per resource that has a current one: of several, the last extracted."""
-    order = ("extraction_timestamp", "updated_at", "record_hash", "valid_from")
+    """One row per resource that has a current one: of several, the last extracted.
+
+    The rows may be a table's ``every_write``, in which a later write closes the earlier ones' rows.
+    """
+    order = [WRITE] if WRITE in history.columns else []
+    order += ["extraction_timestamp", "updated_at", "record_hash", "valid_from"]
     current = stored_versions(history.where("is_current"))
     return first_per_key(current, BY_RESOURCE, [F.desc(name) for name in order])
 

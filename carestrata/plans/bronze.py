@@ -16,7 +16,7 @@ from carestrata.operators import scd2
 from carestrata.operators.audit import SOURCE, latest_success
 from carestrata.operators.keyed import lookup
 from carestrata.operators.pages import REJECT_COLUMNS, stage_entries
-from carestrata.operators.versions import newest, of_type, with_update_time
+from carestrata.operators.versions import distinct_versions, of_type, with_update_time
 from carestrata.schemas import HISTORY
 from carestrata.session import for_each, together
 from carestrata.sources.catalog import HISTORY_PARTITIONS, Catalog
@@ -54,28 +54,30 @@ class LoadReport:
     entries_without_id: int
 
 
-@scratch_scope()
 def merge(
-    history: Table, versions: DataFrame, load_time: datetime, skip_late: bool = False
+    history: Table,
+    versions: DataFrame,
+    load_time: datetime,
+    skip_late: bool = False,
+    calls: DataFrame | None = None,
 ) -> MergeReport:
     """Merge each resource's newest version into a history, closing and adding in one write.
 
-    The decisions are stored first. That fixes them, and tells Spark their size, so that a small
-    delivery is broadcast to the stored rows instead of those being shuffled with their JSON.
+    Of the stored rows only keys, hashes and times are read, and none is written again. With
+    ``calls``, the versions that are added get the stamp of their feed's and type's call.
     """
-    if not history.exists():
-        report = MergeReport(new=history.overwrite(scd2.opened(newest(versions), load_time)))
-    else:
-        stored, counts = history.read(), Observation()
-        decided = scd2.classify(stored, versions, skip_late).observe(
-            counts,
-            *(F.count_if(F.col("action") == action).alias(action) for action in scd2.ACTIONS),
-            F.zeroifnull(F.sum("rows_to_close")).alias("closed_rows"),
-        )
-        added = materialize(scd2.opened(decided.where(scd2.is_accepted()), load_time))
-        report = MergeReport(**counts.get)
-        if report.added_rows:
-            history.upsert(scd2.superseded(stored, added).unionByName(added))
+    counts, accepted = Observation(), scd2.is_accepted()
+    decided = scd2.classify(history.read(), versions, skip_late)
+    if calls is not None:
+        content = F.when(accepted, F.col("resource_json"))
+        decided = _stamped(decided.withColumn("resource_json", content), calls, load_time)
+    counted = decided.observe(
+        counts,
+        *(F.count_if(F.col("action") == action).alias(action) for action in scd2.ACTIONS),
+        F.zeroifnull(F.sum("rows_to_close")).alias("closed_rows"),
+    )
+    history.upsert(scd2.opened(counted.where(accepted), load_time))
+    report = MergeReport(**counts.get)
     log.info("merged into %s: %s", history.path, report)
     return report
 
@@ -90,7 +92,7 @@ def load_pages(
     are stamped with the latest successful call of their feed and type.
     """
     calls, rejects = materialize(latest_success(catalog.audit_log.read())), Observation()
-    entries = _stamped(with_update_time(stage_entries(pages)), calls, load_time).observe(
+    entries = with_update_time(stage_entries(pages)).observe(
         rejects,
         F.count_if(F.col("reason") == "unreadable_page").alias("unreadable_pages"),
         F.count_if(F.col("reason") == "no_id").alias("entries_without_id"),
@@ -101,7 +103,8 @@ def load_pages(
         parts = _by_type(types, usable)
 
         def merge_type(kind: str) -> MergeReport:
-            return merge(catalog.history(kind), of_type(parts[kind].read(), kind), load_time)
+            versions = of_type(parts[kind].drop("reason", "content").read(), kind)
+            return merge(catalog.history(kind), versions, load_time, calls=calls)
 
         report = LoadReport(for_each(catalog.spark, parts, merge_type), **rejects.get)
     log.info("%s", report)
@@ -144,13 +147,12 @@ def import_histories(catalog: Catalog, rows: DataFrame) -> dict[str, int]:
 
 @scratch_scope()
 def backfill(history: Table, delivered: DataFrame) -> int:
-    """Apply missed runs as if each had been merged on its day, and return the rows written.
+    """Apply missed runs as if each had been merged on its day, and return the rows added.
 
     All runs are applied in one write, so a stop applies none and a repeat finds nothing to do.
     """
-    stored = history.read()
-    added = materialize(scd2.replay_runs(materialize(scd2.pending_runs(stored, delivered))))
-    return history.upsert(scd2.superseded(stored, added).unionByName(added))
+    pending = materialize(scd2.pending_runs(history.read(), delivered))
+    return history.upsert(scd2.replay_runs(pending))
 
 
 @scratch_scope()
@@ -169,13 +171,18 @@ def repair(catalog: Catalog, resource_type: str) -> int:
 
 @scratch_scope()
 def rebuild_on_source_time(catalog: Catalog, history: DataFrame, staged: DataFrame) -> Table:
-    """Write ``bronze.source_time_history``; rows it cannot place go to ``bronze.unplaced``."""
+    """Write ``bronze.source_time_history``; rows it cannot place go to ``bronze.unplaced``.
+
+    The JSON of its versions goes to ``bronze.source_time_contents``, for ``versions.with_content``.
+    """
     pooled = scd2.pool_versions(history, staged)
-    rebuilt = catalog.table("bronze", "source_time_history")
+    contents = distinct_versions(pooled.where(F.isnull("reason")))
     _, set_aside = together(
         catalog.spark,
-        lambda: rebuilt.overwrite(scd2.on_source_time(pooled)),
+        lambda: catalog.table("bronze", "source_time_contents").overwrite(contents),
         lambda: catalog.table("bronze", "unplaced").overwrite(pooled.where(F.isnotnull("reason"))),
     )
+    rebuilt = catalog.table("bronze", "source_time_history")
+    rebuilt.overwrite(scd2.on_source_time(pooled))
     log.info("set aside %d rows without id, content or readable update time", set_aside)
     return rebuilt

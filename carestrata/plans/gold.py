@@ -1,27 +1,35 @@
-"""The gold layer: rebuild the reporting tables, or update the patient summary in place."""
+"""The gold layer: rebuild the reporting tables, or let them follow the changes of silver."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from carestrata.config import RESOURCE_TYPES, STANDARD_FIELDS
-from carestrata.functions.references import reference_to
+from carestrata.config import RESOURCE_TYPES
 from carestrata.operators import gold
-from carestrata.operators.keyed import lookup
-from carestrata.operators.silver import changed_rows, delivered_rows
+from carestrata.operators.silver import delivered_rows
 from carestrata.session import for_each
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.scratch import materialize, scratch_scope
-from carestrata.sources.tables import Table
+from carestrata.sources.scratch import scratch_scope
+from carestrata.sources.tables import Followed, Table
+
+
+class GoldTable(NamedTuple):
+    """A table's key, the operator that builds it, and the silver types that this takes."""
+
+    key: str
+    build: Callable[..., DataFrame]
+    types: Sequence[str]
+
 
-# Each gold table, with the operator that builds it and the silver types that it takes.
 GOLD_TABLES = {
-    "patient_summary": (gold.patient_summary, RESOURCE_TYPES),
-    "encounter_detail": (gold.encounter_detail, ("Encounter", "Patient")),
-    "condition_by_patient": (gold.condition_by_patient, ("Condition", "Patient")),
+    "patient_summary": GoldTable("patient_id", gold.patient_summary, RESOURCE_TYPES),
+    "encounter_detail": GoldTable("encounter_id", gold.encounter_detail, ("Encounter", "Patient")),
+    "condition_by_patient": GoldTable(
+        "condition_id", gold.condition_by_patient, ("Condition", "Patient")
+    ),
 }
 
 
@@ -38,50 +46,52 @@ def rebuild(
     read = records or (lambda resource_type: catalog.silver(resource_type).read())
 
     def rebuild_table(name: str) -> int:
-        build, types = GOLD_TABLES[name]
-        return catalog.gold(name).overwrite(build(*map(read, types)))
+        key, build, types = GOLD_TABLES[name]
+        followed = None if records else _silver_changes(catalog, types)
+        return catalog.gold(name, [key]).overwrite(build(*map(read, types)), followed)
 
     return for_each(catalog.spark, names, rebuild_table)
 
 
 @scratch_scope()
-def refresh_summary(catalog: Catalog, delivered: DataFrame) -> Table:
-    """Apply deliveries to silver, and rewrite only the summary rows of the patients they affect.
+def follow(catalog: Catalog, names: Sequence[str] = tuple(GOLD_TABLES)) -> dict[str, int]:
+    """Bring gold tables level with silver, and return the rows written to each.
 
-    A changed record affects the patient it now names and the one it named before. These patients
-    are counted afresh rather than adjusted, and silver is written last, so a refresh that stopped
-    at any point can simply be run again.
+    The result is that of a rebuild. But while no silver table is more than one upsert ahead, only
+    the rows that those upserts affect are written. Each write notes how far it has followed, so
+    a stop neither loses a change nor lets one count twice.
     """
-    summary = catalog.gold("patient_summary", keys=["patient_id"])
-    stored = {kind: catalog.silver(kind).read() for kind in RESOURCE_TYPES}
-
-    def find_changes(kind: str) -> DataFrame:
-        # The fields too, since a stored row may have kept its hash but lost its content.
-        compared = ["record_hash", *STANDARD_FIELDS[kind]]
-        return materialize(changed_rows(delivered_rows(delivered, kind), stored[kind], compared))
 
-    changes = for_each(catalog.spark, RESOURCE_TYPES, find_changes)
-    affected = materialize(_affected_patients(stored, changes))
+    def follow_table(name: str) -> int:
+        key, build, types = GOLD_TABLES[name]
+        table, level = catalog.gold(name, [key]), _silver_changes(catalog, types)
+        followed = table.manifest().followed
+        if followed == level:
+            return 0
+        changes = [catalog.silver(kind).change_since(followed.get(kind)) for kind in types]
+        if not all(changes):
+            return rebuild(catalog, [name])[name]
+        if build is gold.patient_summary:
+            return table.upsert(gold.summary_updates(table.read(), *changes), level)
+        return table.upsert(build(*gold.affected_records(*changes)), level)
 
-    def records_afterwards(kind: str) -> DataFrame:
-        old, new = (_of_patients(rows[kind], kind, affected) for rows in (stored, changes))
-        return old.join(changes[kind], "resource_id", "left_anti").unionByName(new)
+    return for_each(catalog.spark, names, follow_table)
 
-    summary.upsert(gold.patient_summary(*map(records_afterwards, RESOURCE_TYPES)))
-    for_each(catalog.spark, changes, lambda kind: catalog.silver(kind).upsert(changes[kind]))
-    return summary
 
+def refresh_summary(catalog: Catalog, delivered: DataFrame) -> Table:
+    """Upsert deliveries into silver, and adjust the summary rows of the patients they affect.
 
-def _with_patient(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.withColumn("patient_ref", reference_to(kind)) if kind == "Patient" else rows
+    A refresh that stopped at any point can simply be run again.
+    """
 
+    def deliver(kind: str) -> int:
+        return catalog.silver(kind).upsert(delivered_rows(delivered, kind))
 
-def _of_patients(rows: DataFrame, kind: str, patients: DataFrame) -> DataFrame:
-    return lookup(_with_patient(rows, kind), patients, ["patient_ref"], "left_semi")
+    follow(catalog, ["patient_summary"])
+    for_each(catalog.spark, RESOURCE_TYPES, deliver)
+    follow(catalog, ["patient_summary"])
+    return catalog.gold("patient_summary")
 
 
-def _affected_patients(stored: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
-    replaced = [stored[kind].join(changes[kind], "resource_id", "semi") for kind in gold.COUNTS]
-    arriving = [_with_patient(rows, kind) for kind, rows in changes.items()]
-    references = (rows.select("patient_ref") for rows in replaced + arriving)
-    return reduce(DataFrame.union, references).distinct()
+def _silver_changes(catalog: Catalog, types: Sequence[str]) -> Followed:
+    return {kind: catalog.silver(kind).manifest().changes for kind in types}

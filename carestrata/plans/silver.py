@@ -22,9 +22,13 @@ def rebuild(
     """
 
     def rebuild_type(resource_type: str) -> int:
-        source = catalog.history(resource_type).read() if history is None else history
-        rows = silver_rows(source, resource_type, field_map[resource_type])
-        return catalog.silver(resource_type).overwrite(rows)
+        fields, table = field_map[resource_type], catalog.silver(resource_type)
+        if history is not None:
+            return table.overwrite(silver_rows(history, resource_type, fields))
+        source = catalog.history(resource_type)
+        is_standard = fields == STANDARD_FIELDS.get(resource_type)
+        level = {"history": source.manifest().changes} if is_standard else None
+        return table.overwrite(silver_rows(source.every_write(), resource_type, fields), level)
 
     return for_each(catalog.spark, field_map, rebuild_type)
 
@@ -36,14 +40,13 @@ def follow(catalog: Catalog, resource_type: str) -> int:
     which that merge added, so the rest of the history is neither read nor parsed.
     """
     history, table = catalog.history(resource_type), catalog.silver(resource_type)
-    source, fields = history.manifest(), STANDARD_FIELDS[resource_type]
-    behind = source.changes - table.manifest().followed
-    if behind == 0 and table.exists():
+    level, fields = {"history": history.manifest().changes}, STANDARD_FIELDS[resource_type]
+    followed = table.manifest().followed
+    if followed == level:
         return 0
-    if behind == 1 and len(source.writes) > 1:
-        added = silver_rows(history.last_written(), resource_type, fields)
-        return table.upsert(added, followed=source.changes)
-    return table.overwrite(silver_rows(history.read(), resource_type, fields), source.changes)
+    if change := history.change_since(followed.get("history")):
+        return table.upsert(silver_rows(change.upserted, resource_type, fields), level)
+    return rebuild(catalog, {resource_type: fields})[resource_type]
 
 
 def refresh(catalog: Catalog, delivered: DataFrame, resource_type: str) -> int:

@@ -9,12 +9,12 @@ from hashlib import sha256
 from pyspark.sql import SparkSession
 
 from carestrata.config import STANDARD_FIELDS
-from carestrata.schemas import AUDIT_LOG, BY_RESOURCE, HISTORY, LINEAGE, Schema
+from carestrata.schemas import AUDIT_LOG, BY_RESOURCE, HISTORY, LINEAGE, STORED_ROW, Schema
 from carestrata.session import prepare
 from carestrata.sources.folders import Folder
 from carestrata.sources.landing import LandingZone
 from carestrata.sources.scratch import scratch_folder
-from carestrata.sources.tables import Table
+from carestrata.sources.tables import Layout, Table
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 # Closed rows lie apart from current ones, so that merges and silver never read them.
@@ -49,16 +49,9 @@ class Catalog:
             (self.root / layer).create()
         self.landing.folder.create()
 
-    def table(
-        self,
-        layer: str,
-        name: str,
-        schema: Schema | None = None,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> Table:
+    def table(self, layer: str, name: str, schema: Schema | None = None, **layout: object) -> Table:
         """Any table of a layer. Its name is enough to read one that has been written."""
-        return Table(self.root / f"{layer}/{name}", schema, keys, partition_by)
+        return Table(self.root / f"{layer}/{name}", schema, Layout(**layout))
 
     def table_names(self, layer: str) -> list[str]:
         """The tables of a layer that have been written."""
@@ -67,7 +60,7 @@ class Catalog:
     @property
     def landing(self) -> LandingZone:
         """The page files as the servers sent them."""
-        return LandingZone(self.root / "raw/landing")
+        return LandingZone(self.root / "raw/landing", self.root / "raw/arrivals")
 
     @property
     def audit_log(self) -> Table:
@@ -81,22 +74,20 @@ class Catalog:
 
     def history(self, resource_type: str) -> Table:
         """The bronze history of one type."""
-        return self._history_table(table_name(resource_type))
+        layout = {"keys": BY_RESOURCE, "partition_by": HISTORY_PARTITIONS, "history": True}
+        return self.table("bronze", table_name(resource_type), HISTORY, **layout)
 
     def dropped_rows(self, resource_type: str) -> Table:
         """The rows that repairs have taken out of a history."""
-        return self._history_table(f"{table_name(resource_type)}__dropped")
+        name = f"{table_name(resource_type)}__dropped"
+        return self.table("bronze", name, HISTORY, keys=STORED_ROW, partition_by=HISTORY_PARTITIONS)
 
     def silver(self, resource_type: str) -> Table:
         """The live resources of one type, with their mapped fields as columns."""
         texts = ["resource_id", *STANDARD_FIELDS.get(resource_type, {})]
         schema = dict.fromkeys(texts, "string") | {name: HISTORY[name] for name in LINEAGE}
-        return self.table("silver", table_name(resource_type), schema, ["resource_id"])
+        return self.table("silver", table_name(resource_type), schema, keys=["resource_id"])
 
     def gold(self, name: str, keys: Sequence[str] = ()) -> Table:
         """A reporting table."""
         return self.table("gold", name, keys=keys)
-
-    def _history_table(self, name: str) -> Table:
-        keys = [*BY_RESOURCE, "record_hash", "valid_from"]
-        return self.table("bronze", name, HISTORY, keys, HISTORY_PARTITIONS)

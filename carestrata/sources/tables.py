@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carestrata.schemas import Schema, ddl, no_rows
+from carestrata.schemas import WRITE, Change, Schema, ddl, no_rows
 from carestrata.sources.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
@@ -29,29 +29,47 @@ log = logging.getLogger(__name__)
 # once they hold this share of the rows.
 MAX_WRITES = 16
 FULL_MERGE_SHARE = 0.1
+BUCKETS = 256
 
-_WRITE = "_write"
 _PART = "_part"
+_BUCKET = "_bucket"
 # The name of a first write whose files lie outside the table's folder.
 _LINKED = "0"
 
+# For each table that another follows, by name: how many of its changes are accounted for.
+Followed = dict[str, int]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's writes combine and where its rows lie. It is stored with the table.
+
+    With ``keys``, a write replaces the earlier rows that have one of its keys. In a ``history``
+    it closes their current rows instead, at its own first ``valid_from`` for that key. So closing
+    a row neither reads nor writes it. ``bucket_by`` lets ``Table.read_for`` skip most rows.
+    """
+
+    keys: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    history: bool = False
+
 
 @dataclass(frozen=True)
-class Manifest:
+class Manifest(Layout):
     """One version of a table: its columns, and the row count of each write, oldest first.
 
-    With ``keys``, a write replaces the earlier rows that have one of its keys. ``changes`` counts
-    the writes so far other than compactions, and ``followed`` those of a table that it follows.
+    ``changes`` counts the writes so far other than compactions. ``incremental`` tells that the last
+    of them is the last write, and that the writes before it are the table as it was before.
     """
 
     version: int = 0
     schema: Schema = field(default_factory=dict)
-    keys: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
     writes: dict[str, int] = field(default_factory=dict)
     linked_path: str = ""
     changes: int = 0
-    followed: int = 0
+    incremental: bool = False
+    followed: Followed = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -100,18 +118,14 @@ def split(
 class Table:
     """A table in a folder. ``schema`` is what it reads as, empty, before its first write.
 
-    Keys and partitioning are stored with the table, so only a job that creates it must give them.
+    Only a job that creates it must give its ``layout``.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: Schema | None = None,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, folder: Folder, schema: Schema | None = None, layout: Layout = Layout()
     ) -> None:
         self.spark, self.folder, self.path = folder.spark, folder, folder.path
-        self._schema, self._keys, self._partition_by = schema, list(keys), list(partition_by)
+        self._schema, self._layout = schema, layout
         self._manifests = folder / "manifests"
 
     def manifest(self) -> Manifest:
@@ -122,7 +136,7 @@ class Table:
             beyond *= 2
         missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda v: not self._has(v))
         if missing == 1:
-            return Manifest(partition_by=self._partition_by)
+            return Manifest(**asdict(self._layout))
         return Manifest(**json.loads(self._manifests.read_text(f"{missing - 1:010d}.json")))
 
     def exists(self) -> bool:
@@ -131,39 +145,87 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        manifest = self.manifest()
-        return self._rows(manifest, list(manifest.writes))
+        return self._rows(self.manifest(), slice(None))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
+        return self._rows(self.manifest(), slice(-1, None))
+
+    def change_since(self, changes: int | None) -> Change | None:
+        """What has happened after that many changes, provided it was one upsert at most."""
+        manifest = self.manifest()
+        if changes not in (manifest.changes, manifest.changes - manifest.incremental):
+            return None
+        cut = len(manifest.writes) - (manifest.changes - changes)
+        return Change(self._rows(manifest, slice(cut)), self._rows(manifest, slice(cut, None)))
+
+    def every_write(self) -> DataFrame:
+        """All rows as they were written, replaced ones too. ``_write`` is greater for later ones.
+
+        A reader who picks one row per key anyway can order by it, and needs no join.
+        """
+        manifest = self.manifest()
+        return self._scan(manifest, list(manifest.writes)).drop(_BUCKET)
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the ``bucket_by`` columns.
+
+        Only their buckets are read. Those are folders in a compacted table, and ranges of rows in
+        the files of later writes.
+        """
+        manifest = self.manifest()
+        keys = rows.select(*manifest.bucket_by)
+        wanted = None
+        if any(manifest.writes.values()):
+            wanted = F.col(_BUCKET).isin(keys.agg(F.collect_set(_bucket(manifest))).first()[0])
+        stored = self._rows(manifest, slice(None), wanted)
+        return stored.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns)
+
+    def as_sql(self) -> str:
+        """A query that returns what ``read`` does, and needs nothing but the files."""
         manifest = self.manifest()
-        return self._rows(manifest, list(manifest.writes)[-1:])
+
+        def selected(present: Sequence[str]) -> str:
+            return ", ".join(
+                f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
+                for name, kind in self._columns(manifest).items()
+            )
+
+        def scan(write: str) -> str:
+            path = self._location(manifest, write)
+            columns, quoted = self.spark.read.parquet(path).columns, path.replace("`", "``")
+            return f"SELECT {selected(columns)}, '{write}' AS {WRITE} FROM parquet.`{quoted}`"
+
+        writes = [name for name, count in manifest.writes.items() if count]
+        if not writes:
+            return f"SELECT {selected([])} LIMIT 0"
+        return _resolved(f"({' UNION ALL '.join(map(scan, writes))})", manifest, writes)
 
     def link(self, path: str) -> None:
         """Start the table from Parquet files elsewhere, which are neither copied nor changed."""
         rows = self.spark.read.parquet(path)
         start = self._changed(schema=dict(rows.dtypes), writes={_LINKED: rows.count()})
-        self._commit(replace(start, linked_path=Folder(self.spark, path).path))
+        self._commit(replace(start, linked_path=Folder(self.spark, path).path, incremental=False))
 
-    def overwrite(self, rows: DataFrame | Part, followed: int = 0) -> int:
-        """Replace the table's rows and schema. Like all writes, it returns the rows written.
-
-        A table that follows another can record how many of its changes it now accounts for.
-        """
-        return self._write(rows, self._changed(schema={}, writes={}, followed=followed))
+    def overwrite(self, rows: DataFrame | Part, followed: Followed | None = None) -> int:
+        """Replace the table's rows and schema. Like all writes, it returns the rows written."""
+        return self._write(rows, self._changed(followed, schema={}, writes={}, incremental=False))
 
     def append(self, rows: DataFrame | Part) -> int:
         """Add rows. A column that only old or only new rows have is null in the others."""
-        if self._keys or self.manifest().keys:
+        if self._layout.keys or self.manifest().keys:
             raise ValueError(f"{self.path} has a key, so rows must be upserted")
         return self._write(rows, self._changed())
 
-    def upsert(self, rows: DataFrame | Part, followed: int = 0) -> int:
-        """Add rows, replacing stored ones with the same key. Only the given rows are written."""
-        if not (self._keys or self.manifest().keys):
+    def upsert(self, rows: DataFrame | Part, followed: Followed | None = None) -> int:
+        """Add rows, which replace or close stored ones with their key. Only they are written.
+
+        No rows are no change, unless they create the table or there is something ``followed``.
+        """
+        if not (self._layout.keys or self.manifest().keys):
             raise ValueError(f"{self.path} has no key to upsert on")
         self.tidy()
-        return self._write(rows, self._changed(followed=followed))
+        return self._write(rows, self._changed(followed))
 
     def tidy(self) -> None:
         """Merge small writes once there are many, so that reading stays cheap."""
@@ -173,62 +235,73 @@ class Table:
 
     def compact(self) -> str:
         """Merge all writes, and return the one folder of plain Parquet that holds the table."""
-        writes = self.manifest().writes
-        if len(writes) != 1 or _LINKED in writes:
+        current = self.manifest()
+        lacks_buckets = current.bucket_by and current.incremental
+        if len(current.writes) != 1 or _LINKED in current.writes or lacks_buckets:
             self._merge_writes(keep=0)
-        return f"{self.path}/{_WRITE}={next(iter(self.manifest().writes))}"
+        return self._location(manifest := self.manifest(), *manifest.writes)
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which may be deleted while no job uses the table."""
-        used = {f"{_WRITE}={name}" for name in self.manifest().writes}
-        written = (name for name in self.folder.names() if name.startswith(_WRITE))
+        used = {f"{WRITE}={name}" for name in self.manifest().writes}
+        written = (name for name in self.folder.names() if name.startswith(WRITE))
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _has(self, version: int) -> bool:
         return self._manifests.has(f"{version:010d}.json")
 
-    def _rows(self, manifest: Manifest, writes: list[str]) -> DataFrame:
-        schema = manifest.schema or self._schema
-        if not schema:
+    def _columns(self, manifest: Manifest) -> Schema:
+        if not (schema := manifest.schema or self._schema):
             raise FileNotFoundError(f"there is no table at {self.path}")
-        writes = [name for name in writes if manifest.writes[name]]
-        if not writes:
-            return no_rows(self.spark, schema)
-        if not manifest.keys or len(writes) == 1:
-            return self._scan(manifest, writes).select(*schema)
-        older, newer = self._scan(manifest, writes[:-1]), self._scan(manifest, writes[1:])
-        same_key = [older[key].eqNullSafe(newer[key]) for key in manifest.keys]
-        kept = older.join(newer, [*same_key, newer[_WRITE] > older[_WRITE]], "left_anti")
-        return kept.unionByName(self._scan(manifest, writes[-1:])).select(*schema)
+        return schema
+
+    def _location(self, manifest: Manifest, write: str) -> str:
+        return manifest.linked_path if write == _LINKED else f"{self.path}/{WRITE}={write}"
+
+    def _rows(self, manifest: Manifest, chosen: slice, wanted: Column | None = None) -> DataFrame:
+        writes = [name for name in list(manifest.writes)[chosen] if manifest.writes[name]]
+        rows = self._scan(manifest, writes)
+        rows = rows if wanted is None else rows.where(wanted)
+        if manifest.keys and len(writes) > 1:
+            return self.spark.sql(_resolved("{rows}", manifest, writes), rows=rows)
+        return rows.drop(WRITE, _BUCKET)
 
     def _scan(self, manifest: Manifest, writes: list[str]) -> DataFrame:
-        reader, scans = self.spark.read.schema(ddl(manifest.schema | {_WRITE: "string"})), []
-        if _LINKED in writes:
-            scans.append(reader.parquet(manifest.linked_path).withColumn(_WRITE, F.lit(_LINKED)))
-        if folders := [f"{self.path}/{_WRITE}={name}" for name in writes if name != _LINKED]:
-            scans.append(reader.option("basePath", self.path).parquet(*folders))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _changed(self, **settings: object) -> Manifest:
+        schema = self._columns(manifest) | ({_BUCKET: "int"} if manifest.bucket_by else {})
+        scans = [
+            self.spark.read.schema(ddl(schema))
+            .parquet(self._location(manifest, write))
+            .select(*schema, F.lit(write).alias(WRITE))
+            for write in writes
+            if manifest.writes[write]
+        ]
+        if not scans:
+            return no_rows(self.spark, schema | {WRITE: "string"})
+        return reduce(DataFrame.union, scans)
+
+    def _changed(self, followed: Followed | None = None, **settings: object) -> Manifest:
         current = self.manifest()
-        keys = self._keys or current.keys
-        return replace(current, keys=keys, changes=current.changes + 1, **settings)
+        usual = {"keys": self._layout.keys or current.keys, "incremental": True}
+        changed = replace(current, changes=current.changes + 1, followed=followed or {})
+        return replace(changed, **usual | settings)
 
     def _merge_writes(self, keep: int) -> None:
         current = self.manifest()
-        merged = self._rows(current, list(current.writes)[keep:])
-        self._write(merged, replace(current, writes=dict(list(current.writes.items())[:keep])))
+        kept = dict(list(current.writes.items())[:keep])
+        merged = self._rows(current, slice(keep, None))
+        self._write(merged, replace(current, writes=kept, incremental=False), whole=not keep)
 
-    def _write(self, rows: DataFrame | Part, base: Manifest) -> int:
+    def _write(self, rows: DataFrame | Part, base: Manifest, whole: bool = False) -> int:
         columns = rows.schema if isinstance(rows, Part) else dict(rows.dtypes)
         changed = [name for name, kind in columns.items() if base.schema.get(name, kind) != kind]
         if changed:
             raise ValueError(f"columns {changed} have another type in {self.path}")
 
         name = f"{base.version + 1:010d}-{uuid4().hex[:8]}"
-        count = _store(rows, f"{self.path}/{_WRITE}={name}", base.partition_by)
-        writes = base.writes | {name: count}
-        self._commit(replace(base, schema=base.schema | columns, writes=writes))
+        count = _store(rows, self._location(base, name), base, whole)
+        if count or base.followed or not (base.keys and base.incremental and base.writes):
+            writes = base.writes | {name: count}
+            self._commit(replace(base, schema=base.schema | columns, writes=writes))
         log.info("wrote %d rows to %s", count, self.path)
         return count
 
@@ -237,10 +310,50 @@ class Table:
         self._manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
 
 
-def _store(rows: DataFrame | Part, path: str, partition_by: Sequence[str]) -> int:
+def _resolved(rows: str, manifest: Manifest, writes: list[str]) -> str:
+    """SQL for the table that the ``rows`` of some writes amount to."""
+    columns = ", ".join(f"`{name}`" for name in manifest.schema)
+    if not manifest.keys or len(writes) == 1:
+        return f"SELECT {columns} FROM {rows}"
+    keys = [f"`{key}`" for key in manifest.keys]
+    older, later = f"{WRITE} < '{writes[-1]}'", f"{rows} WHERE {WRITE} > '{writes[0]}'"
+    if not manifest.history:
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
+        return f"""
+            SELECT {columns} FROM (SELECT * FROM {rows} WHERE {older}) old
+            LEFT ANTI JOIN (SELECT * FROM {later}) new ON {same_key} AND new.{WRITE} > old.{WRITE}
+            UNION ALL SELECT {columns} FROM {rows} WHERE NOT {older}"""
+
+    key = ", ".join(keys)
+    starts = (f"min(valid_from) FILTER (WHERE {WRITE} = '{w}') AS `{w}`" for w in writes[1:])
+    next_starts = ", ".join(f"IF({WRITE} < '{write}', `{write}`, NULL)" for write in writes[1:])
+    closing = f"coalesce({next_starts})"
+    closed = {"valid_to": f"coalesce({closing}, valid_to)", "is_current": f"{closing} IS NULL"}
+    amended = ", ".join(closed.get(name, f"`{name}`") for name in manifest.schema)
+    closable = f"is_current <=> true AND {older}"
+    # As in ``keyed.lookup``, joining on the hash too lets adaptive execution split a hot key.
+    return f"""
+        SELECT {columns} FROM {rows} WHERE NOT ({closable})
+        UNION ALL SELECT {amended}
+        FROM (SELECT *, xxhash64({key}) AS _hash FROM {rows} WHERE {closable})
+        LEFT JOIN (
+            SELECT xxhash64({key}) AS _hash, {key}, {", ".join(starts)} FROM {later} GROUP BY {key})
+        USING (_hash, {key})"""
+
+
+def _bucket(layout: Layout) -> Column:
+    return F.pmod(F.hash(*layout.bucket_by), BUCKETS)
+
+
+def _store(rows: DataFrame | Part, path: str, layout: Layout, whole: bool) -> int:
     if isinstance(rows, Part):
         rows.folder.move_to(path)
         return rows.count
-    written = Observation()
+    written, partition_by = Observation(), list(layout.partition_by)
+    if layout.bucket_by:
+        rows = rows.withColumn(_BUCKET, _bucket(layout))
+        # A folder per bucket would cut every small write into tiny files.
+        rows = rows.hint("rebalance", _BUCKET) if whole else rows.sortWithinPartitions(_BUCKET)
+        partition_by += [_BUCKET] if whole else []
     rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(path)
     return written.get["rows"]

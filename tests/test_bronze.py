@@ -6,8 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from carestrata.operators.history import integrity_faults
+from carestrata.operators.drift import schema_drift
+from carestrata.operators.history import content_versions, integrity_faults
 from carestrata.operators.pages import flatten
+from carestrata.operators.silver import silver_rows
 from carestrata.operators.versions import deliveries
 from carestrata.plans import bronze
 from carestrata.plans.bronze import MergeReport
@@ -48,6 +50,34 @@ def test_a_hash_depends_on_neither_spelling_nor_neighbours(spark):
     assert one == other and one[0] == '{"id":"é","value":5}'
 
 
+def test_ids_stay_as_written_and_trailing_text_spoils_a_page(spark):
+    bodies = [
+        '{"entry": [{"resource": {"id": 1.50}}, {"resource": {"id": "a"}}, 7]}',
+        '{"entry": [{"resource": {"id": "forged"}}]},"end of document"] junk',
+    ]
+    pages = table_of(spark, "landed_pages", *(page("Patient", b, n) for n, b in enumerate(bodies)))
+    found = rows(flatten(pages), "entry_index", "resource_id", "resource_json")
+    assert found == [(0, "1.50", '{"id":1.5}'), (1, "a", '{"id":"a"}'), (2, None, None)]
+
+
+def test_a_page_with_a_huge_attachment_loses_nothing(spark, catalog):
+    huge = resource("Patient", "huge", gender="other", photo=[{"data": "A" * 25_000_000}])
+    landed = page("Patient", bundle(huge, resource("Patient", "small", gender="male")))
+    bronze.load_pages(catalog, table_of(spark, "landed_pages", landed), FIRST, ["Patient"])
+    history = catalog.history("Patient").read()
+    patients = silver_rows(history, "Patient", {"gender": "$.gender"})
+    assert rows(patients, "resource_id", "gender") == [("huge", "other"), ("small", "male")]
+    assert content_versions(history).count() == 2
+
+
+def test_drift_sees_the_leaves_of_very_deep_and_very_long_values(spark):
+    depth = 50_000
+    text = f'{{"a": {"[" * depth}{"9" * 5_000}{"]" * depth}}}'
+    deep = table_of(spark, "staged_resources", {"resource_type": "Patient", "resource_json": text})
+    found = rows(schema_drift(deep.limit(0), deep), "json_path", "value_type", "drift")
+    assert found == [("$.a" + "[]" * depth, "number", "new")]
+
+
 def test_a_version_that_comes_back_is_a_third_version(spark, catalog):
     history = catalog.history("Patient")
     loads = [(FIRST, "2024"), (SECOND, "2025"), (THIRD, "2024"), (THIRD, "2024")]

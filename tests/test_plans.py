@@ -2,13 +2,18 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carestrata.config import STANDARD_FIELDS
 from carestrata.operators import care, gold, history, pages, scd2, silver, versions
 from carestrata.operators.keyed import lookup
+from carestrata.plans import bronze
+from carestrata.plans import gold as gold_jobs
+from carestrata.plans import silver as silver_jobs
 from carestrata.sources.extracts import load, load_records
-from tests.helpers import executed_plan, settings
+from tests.helpers import at, executed_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -18,6 +23,65 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Run a job without broadcasts, and return the plan of each frame that it writes."""
+
+    def run(job) -> list[str]:
+        plans, write = [], DataFrameWriter.parquet
+
+        def explain_and_write(writer, path: str) -> None:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, path)
+
+        with settings(spark, FULL_TEXT | NO_BROADCAST), monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", explain_and_write)
+            job()
+        return plans
+
+    return run
+
+
+def scans_of(table, plans: list[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if f"{table.path}/" in line]
+
+
+def test_stored_json_stays_out_of_shuffles_after_two_merges(spark, catalog, odd_dir, written_plans):
+    table = catalog.history("Patient")
+    table.overwrite(versions.of_type(load(spark, odd_dir, "resource_history"), "Patient"))
+    staged = versions.of_type(load(spark, odd_dir, "staged_resources"), "Patient")
+
+    def merge(number: int) -> None:
+        delivered = versions.deliveries(staged.where(f"source_file = 'page_00{number}.json'"))
+        assert bronze.merge(table, delivered, at(f"2026-04-0{number + 1}")).closed_rows
+
+    merge(0)
+    merge(1)
+    scans = scans_of(table, written_plans(lambda: merge(2)))
+    assert scans and not any("resource_json" in scan for scan in scans)
+
+    (plan,) = written_plans(lambda: silver_jobs.follow(catalog, "Patient"))
+    above, below = plan.split("Exchange ")
+    sent = re.search(r"Project \[(.*)", below)[1]
+    assert "resource_json" not in above + sent and "Join" not in plan
+    for scan in scans_of(table, [plan]):
+        assert re.search(r"PartitionFilters: \[[^\]]*is_current", scan)
+
+
+def test_a_refresh_reads_two_columns_of_each_record_table_once(
+    spark, catalog, odd_dir, written_plans
+):
+    silver_jobs.rebuild(catalog, STANDARD_FIELDS, load(spark, odd_dir, "resource_history"))
+    gold_jobs.rebuild(catalog, ["patient_summary"])
+    stored = {kind: catalog.silver(kind).compact() for kind in STANDARD_FIELDS}
+    delivered = versions.deliveries(load(spark, odd_dir, "staged_resources"))
+    plans = written_plans(lambda: gold_jobs.refresh_summary(catalog, delivered))
+    lines = "".join(plans).splitlines()
+    for kind, folder in stored.items():
+        read = [line.partition("ReadSchema: ")[2] for line in lines if folder in line]
+        assert read == ["struct<resource_id:string,patient_ref:string>"] * (kind != "Patient")
+
+
 def test_the_summary_reads_one_column_of_each_record_table(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(gold.patient_summary(**load_records(spark, sample_dir)))

@@ -5,7 +5,7 @@ import pytest
 from carestrata.config import STANDARD_FIELDS
 from carestrata.operators import silver as silver_operators
 from carestrata.operators.versions import deliveries, of_type
-from carestrata.plans import bronze, gold, silver
+from carestrata.plans import bronze, daily, gold, silver
 from carestrata.schemas import LINEAGE
 from carestrata.sources.extracts import load
 from tests.helpers import at, rows, stop_before_publishing, table_of
@@ -65,6 +65,27 @@ def test_quarantined_observations_keep_their_texts(spark, catalog):
     assert kept == [("<0.5", "soon", "bad_value,bad_time")]
 
 
+def test_gold_that_follows_silver_equals_a_rebuild(spark, catalog, odd_dir):
+    bronze.import_histories(catalog, load(spark, odd_dir, "resource_history"))
+    pages = load(spark, odd_dir, "landed_pages")
+
+    def refine(half: int) -> daily.RunReport:
+        own = pages.where(f"page_number % 2 = {half}")
+        return daily.refine(catalog, None, pages=own, incremental=True)
+
+    refine(0)
+    assert all(refine(1).gold.values())
+    again = refine(1)
+    assert not any(again.silver.values()) and not any(again.gold.values())
+
+    tables = [*map(catalog.silver, STANDARD_FIELDS), *map(catalog.gold, gold.GOLD_TABLES)]
+    assert [len(table.manifest().writes) for table in tables] == [2] * 7
+    followed = [rows(table.read()) for table in tables]
+    daily.build_silver(catalog)
+    daily.build_gold(catalog)
+    assert followed == [rows(table.read()) for table in tables]
+
+
 def test_a_refreshed_summary_equals_a_rebuild_even_after_a_stop(spark, catalog, odd_dir):
     silver.rebuild(catalog, STANDARD_FIELDS, load(spark, odd_dir, "resource_history"))
     gold.rebuild(catalog, ["patient_summary"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carestrata.operators.ordered import in_order
 from carestrata.session import together
 from carestrata.sources import scratch, tables
 from tests.helpers import frame_of, rows, stop_before_publishing
@@ -134,5 +135,8 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
 
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.scratch_folder(cluster)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        in_order(SimpleNamespace(sparkSession=cluster), ["key"], ["value"])
