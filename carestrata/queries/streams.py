@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.plans import raw
 from carestrata.sources.catalog import Catalog
-from carestrata.sources.extracts import load_pages, location
+from carestrata.sources.extracts import load, load_pages, location
 from carestrata.streaming import jobs
 from carestrata.streaming.inputs import arriving_pages, replayed
 
@@ -17,10 +16,24 @@ BATCHES = 3
 def stream_pages_to_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up page files as they land, and append each distinct version exactly once."""
     catalog = Catalog.temporary(spark)
-    files = catalog.landing.write(load_pages(spark, data_dir))
-    job = jobs.VersionLog(catalog)
-    job.reject_empty_files()
-    return job.catch_up(arriving_pages(catalog.landing, math.ceil(files / BATCHES)))
+    catalog.landing.write(load_pages(spark, data_dir))
+    return jobs.VersionLog(catalog).catch_up(arriving_pages(catalog.landing, BATCHES))
+
+
+def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry arriving page files through bronze and silver to gold; returns the encounter detail.
+
+    The stream stops after the landed pages. Then the responses overwrite or add files, and a new
+    job, which knows only the catalog's folder, takes them up.
+    """
+    catalog = Catalog.temporary(spark)
+    catalog.landing.write(load_pages(spark, data_dir))
+    jobs.PagesToGold(catalog).catch_up(arriving_pages(catalog.landing, BATCHES - 1))
+
+    catalog = Catalog(spark, catalog.root.path)
+    raw.ingest(catalog, load(spark, data_dir, "api_responses"), keep_going=True)
+    jobs.PagesToGold(catalog).catch_up(arriving_pages(catalog.landing))
+    return catalog.gold("encounter_detail").read()
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:

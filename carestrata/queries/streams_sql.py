@@ -1,5 +1,6 @@
 """What the streaming jobs' tables hold once all input has arrived, in DuckDB's SQL."""
 
+from carestrata.queries.runs_sql import encounter_detail_of
 from carestrata.queries.terms_sql import DELIVERED, RESOURCE, entries, field, fields, instant
 
 STREAM_PAGES_TO_VERSIONS = f"""
@@ -7,6 +8,8 @@ STREAM_PAGES_TO_VERSIONS = f"""
     SELECT DISTINCT {RESOURCE}, record_hash, resource_json, fhir_last_updated
     FROM entries WHERE resource_id IS NOT NULL"""
 
+STREAM_LANDING_TO_GOLD = encounter_detail_of("(FROM landed_pages UNION ALL BY NAME FROM fetched)")
+
 STREAM_SCD2_HISTORY = f"""
     WITH {DELIVERED},
     versions AS (

@@ -18,7 +18,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.config import DateWindow
@@ -26,9 +26,13 @@ from carestrata.functions.times import in_window
 from carestrata.schemas import ADDRESS
 from carestrata.session import task_count
 from carestrata.sources.folders import Folder
+from carestrata.sources.scratch import materialize_observing
 
 Batches = Iterator[pa.RecordBatch]
 
+FILE_COLUMNS = "path string, size bigint"
+
+_TASK_BYTES = 128 * 2**20
 _READ_BATCH_BYTES = 4 * 2**20
 # Files that a task reads or writes at once. On an object store it would otherwise mostly wait.
 _OPEN_FILES = 16
@@ -67,17 +71,24 @@ def _path_of(pages: DataFrame) -> Column:
         usual = F.col("source_file") == F.concat_ws("/", page_folder(), name)
         renamed = F.format_string("page_%03d.%s.json", "page_number", F.url_encode("source_file"))
         name = F.when(usual, name).otherwise(renamed)
+    return F.concat_ws("/", _folder_path(), name)
+
+
+def _folder_path() -> Column:
     # Encoded, so that no resource type can lead outside the landing folder.
     safe_type = F.replace(F.url_encode("resource_type"), F.lit("."), F.lit("%2E"))
-    return F.concat_ws("/", page_folder(safe_type), name)
+    return F.concat(F.lit("/"), page_folder(safe_type))
 
 
 class LandingZone:
-    """Page files on storage that all executors reach: a shared mount, HDFS or an object store."""
+    """Page files on storage that all executors reach: a shared mount, HDFS or an object store.
+
+    The ``path`` and ``size`` of each file written are recorded as Parquet under ``arrivals``.
+    """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, arrivals: Folder) -> None:
         self.spark = folder.spark
-        self.folder = folder
+        self.folder, self.arrivals = folder, arrivals
         self._uri = re.sub("^s3[an]:", "s3:", folder.uri)
         self._threads = 1 if self._uri.startswith("file:") else _OPEN_FILES
 
@@ -93,22 +104,26 @@ class LandingZone:
         def save(batches: Batches) -> Batches:
             storage, root = FileSystem.from_uri(uri)
 
-            def save_page(path: str, body: pa.BinaryScalar) -> None:
-                folder = f"{root}/{path}".rpartition("/")[0]
+            def save_page(path: str, body: pa.BinaryScalar) -> int:
+                folder = (root + path).rpartition("/")[0]
                 draft = f"{folder}/.{uuid4().hex}"
                 storage.create_dir(folder)
                 with storage.open_output_stream(draft, compression=None) as file:
                     file.write(body.as_buffer())
-                storage.move(draft, f"{root}/{path}")
+                storage.move(draft, root + path)
+                return body.as_buffer().size
 
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
-                    saved = list(pool.map(save_page, batch["path"].to_pylist(), batch["body"]))
-                    yield pa.record_batch({"files": [len(saved)]})
+                    sizes = list(pool.map(save_page, batch["path"].to_pylist(), batch["body"]))
+                    yield pa.record_batch({"path": batch["path"], "size": sizes})
 
         self.folder.create()
         files = pages.select(_path_of(pages).alias("path"), F.col("body").cast("binary"))
-        return files.mapInArrow(save, "files bigint").agg(F.sum("files")).first()[0] or 0
+        saved = Observation()
+        records = files.mapInArrow(save, FILE_COLUMNS).observe(saved, F.count("*").alias("files"))
+        records.write.parquet(f"{self.arrivals.path}/{uuid4().hex}")
+        return saved.get["files"]
 
     def files(
         self, window: DateWindow | None = None, types: Sequence[str] | None = None
@@ -130,6 +145,20 @@ class LandingZone:
         self, window: DateWindow | None = None, types: Sequence[str] | None = None
     ) -> DataFrame:
         """One row per page file, empty ones included: ``source_file``, address and ``body``."""
+        return self._read_listed(self.files(window, types))
+
+    def read_folders(self, folders: DataFrame) -> DataFrame:
+        """``read`` for just the folders named by rows of ``feed_id, resource_type, batch_date``."""
+        paths = self._spread(folders.select(_folder_path().alias("path"))).distinct()
+        return self._read_listed(with_address(self._descend(paths, to_files=True)))
+
+    def _read_listed(self, files: DataFrame) -> DataFrame:
+        files, size = materialize_observing(files.select("path", "size"), F.sum("size"))
+        tasks = max(task_count(self.spark), (size or 0) // _TASK_BYTES)
+        return self.read_files(files.repartition(tasks, "path"))
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """``read`` for a table or stream of ``path`` and ``size``, as it is partitioned."""
         uri, threads = self._uri, self._threads
 
         def load(batches: Batches) -> Batches:
@@ -146,8 +175,7 @@ class LandingZone:
                         paths = [path for path, _ in chunk]
                         yield pa.record_batch({"path": paths, "body": list(pool.map(body, paths))})
 
-        paths = self._spread(self.files(window, types).select("path", "size"))
-        pages = with_address(paths.mapInArrow(load, "path string, body binary"))
+        pages = with_address(files.mapInArrow(load, "path string, body binary"))
         return pages.select("source_file", *ADDRESS, F.col("body").cast("string"))
 
     def _spread(self, paths: DataFrame) -> DataFrame:
@@ -176,4 +204,4 @@ class LandingZone:
                         reached = [child for item in reached for child in children(item["path"])]
                     yield pa.RecordBatch.from_pylist(reached, schema)
 
-        return folders.select("path").mapInArrow(list_children, "path string, size bigint")
+        return folders.select("path").mapInArrow(list_children, FILE_COLUMNS)

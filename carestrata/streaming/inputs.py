@@ -5,29 +5,28 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.schemas import ADDRESS
-from carestrata.session import spread
-from carestrata.sources.landing import LandingZone, with_address
+from carestrata.session import spread, task_count
+from carestrata.sources.landing import FILE_COLUMNS, LandingZone
 from carestrata.sources.scratch import scratch_folder
 
 
-def arriving_pages(landing: LandingZone, files_per_batch: int | None = None) -> DataFrame:
-    """The page files of a landing folder as they appear, with the columns of a batch read.
+def arriving_pages(landing: LandingZone, batches: int | None = None) -> DataFrame:
+    """The page files of a landing folder each time they are written, as a batch read gives them.
 
-    Spark takes each path once and skips empty files. A page that a later fetch overwrites is
-    therefore left to the daily job.
+    The stream follows the records of arrivals, so it sees overwritten and empty files, and never
+    lists the pages. A file is read when its batch runs, with the content that it has by then.
+    ``batches`` bounds a batch to about that fraction of all arrivals so far.
     """
-    reader = landing.spark.readStream.schema("value string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(landing.folder.path, wholetext=True, recursiveFileLookup=True)
-    # The metadata holds a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    pages = with_address(files.select(path.alias("path"), F.col("value").alias("body")))
-    return pages.select("source_file", *ADDRESS, "body")
+    spark, folder = landing.spark, landing.arrivals.create().path
+    reader = spark.readStream.schema(FILE_COLUMNS)
+    if batches:
+        so_far = spark.read.schema(FILE_COLUMNS).parquet(folder, recursiveFileLookup=True)
+        files = max(len(so_far.inputFiles()), 1)
+        reader = reader.option("maxFilesPerTrigger", math.ceil(files / batches))
+    arrivals = reader.parquet(folder, recursiveFileLookup=True)
+    return landing.read_files(arrivals.repartition(task_count(spark), "path"))
 
 
 def arriving_rows(

@@ -1,14 +1,16 @@
 """Tables that are kept current from streams.
 
 After a stop Spark hands over the unfinished batch again, so each job is written such that applying
-a batch twice changes nothing. The jobs on resources compare a batch with their own table and
-write only what differs; they hold no other state, and so no row is ever too late for them.
+a batch twice changes nothing. The jobs on resources compare a batch with the buckets of their own
+table that its keys fall into, and write only what differs. They hold no other state, and so no row
+is ever too late for them.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +19,23 @@ from pyspark.sql.streaming import StreamingQuery
 from carestrata.config import RESOURCE_TYPES, STANDARD_FIELDS
 from carestrata.functions.documents import with_fields
 from carestrata.functions.references import reference_to
+from carestrata.functions.times import instant
 from carestrata.operators import scd2
 from carestrata.operators.audit import call_windows
 from carestrata.operators.gold import COUNTS
-from carestrata.operators.keyed import first_per_key
 from carestrata.operators.pages import rejected_entries, stage_entries, usable_entries
-from carestrata.operators.silver import with_standard_fields
-from carestrata.operators.versions import as_versions, deliveries, newest, of_type
-from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, Schema
-from carestrata.session import task_count, together
+from carestrata.operators.silver import delivered_rows, with_standard_fields
+from carestrata.operators.versions import (
+    as_versions,
+    deliveries,
+    distinct_versions,
+    newest,
+    of_type,
+    with_content,
+)
+from carestrata.plans import gold
+from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, VERSION_CONTENT, Schema
+from carestrata.session import together
 from carestrata.sources.catalog import Catalog, table_name
 from carestrata.sources.scratch import materialize_counting, scratch_scope
 from carestrata.sources.tables import Table
@@ -35,19 +45,23 @@ def _texts(*names: str) -> Schema:
     return dict.fromkeys(names, "string")
 
 
-def _stored_for(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with a key of the batch. For a small batch the table is not shuffled."""
-    return table.read().join(batch.select(*keys).distinct(), list(keys), "left_semi")
-
-
-def _newer_than_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newer_than(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that are newer than the stored one of their key, which comes as ``stored``."""
-    stored = _stored_for(table, rows, keys)
     both = rows.join(stored.select(*keys, F.struct(*stored.columns).alias("stored")), keys, "left")
     old = F.struct("stored.last_updated", "stored.record_hash")
     return both.where(F.isnull("stored") | (F.struct("last_updated", "record_hash") > old))
 
 
+def _keyed(*keys: str) -> dict[str, Sequence[str]]:
+    return {"keys": keys, "bucket_by": keys}
+
+
+def _add_versions(table: Table, rows: DataFrame) -> int:
+    """Append the versions that a table of version contents lacks."""
+    table.tidy()
+    return table.append(distinct_versions(rows).join(table.read_for(rows), VERSION, "left_anti"))
+
+
 class StreamJob(ABC):
     """Keeps ``table`` current. The stream's checkpoint lies in the table's own folder."""
 
@@ -89,48 +103,81 @@ class StreamJob(ABC):
 
 
 class VersionLog(StreamJob):
-    """From pages: ``bronze.versions``, with every distinct version of a resource exactly once."""
+    """From pages: ``bronze.versions``, with every distinct version of a resource exactly once.
+
+    Unreadable pages and entries without id go to ``raw.rejected_arrivals``, which no other job
+    writes.
+    """
 
     def __init__(self, catalog: Catalog) -> None:
-        self._catalog = catalog
-        self._schema = _texts(*VERSION, "resource_json", "fhir_last_updated")
-        self.table = catalog.table("bronze", "versions", self._schema)
+        self.table = catalog.table("bronze", "versions", VERSION_CONTENT, bucket_by=VERSION)
+        place = ["source_file", "entry_index"]
+        self.rejects = catalog.table("raw", "rejected_arrivals", keys=place)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        # Spark reads only a few dozen files per task, and the largest ones together.
-        return stage_entries(batch.repartition(task_count(batch.sparkSession), "source_file"))
+        return stage_entries(batch)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.tidy()
-        entries = usable_entries(rows).select(*self._schema)
-        versions = first_per_key(entries, VERSION, ["fhir_last_updated"])
-        known = _stored_for(self.table, entries, VERSION)
         together(
             rows.sparkSession,
-            lambda: self.table.append(versions.join(known, VERSION, "left_anti")),
-            lambda: self._catalog.rejected_entries.upsert(rejected_entries(rows)),
+            lambda: _add_versions(self.table, usable_entries(rows)),
+            lambda: self.rejects.upsert(rejected_entries(rows).distinct()),
         )
 
-    def reject_empty_files(self) -> int:
-        """Set aside the empty page files, which Spark's file stream does not deliver."""
-        empty = self._catalog.landing.files().where(F.col("size") == 0)
-        rejects = rejected_entries(stage_entries(empty.withColumn("body", F.lit(""))))
-        return self._catalog.rejected_entries.upsert(rejects)
+
+class PagesToGold(VersionLog):
+    """A ``VersionLog`` that also keeps the standard silver tables and the gold tables current.
+
+    A resource's content is the newest version that ever arrived. It takes the place of the daily
+    job's later layers, so a catalog must not have both.
+    """
+
+    def __init__(self, catalog: Catalog) -> None:
+        super().__init__(catalog)
+        self._catalog = catalog
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        upserts = (partial(self._upsert_silver, rows, kind) for kind in RESOURCE_TYPES)
+        together(rows.sparkSession, partial(super().store, rows, batch_id), *upserts)
+        gold.follow(self._catalog)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        versions = super().catch_up(stream)
+        # Without any page there was no batch to create the gold tables.
+        gold.follow(self._catalog)
+        return versions
+
+    def _upsert_silver(self, rows: DataFrame, resource_type: str) -> int:
+        table, key = self._catalog.silver(resource_type), ["resource_id"]
+        entries = as_versions(usable_entries(rows).withColumn("run_at", F.current_timestamp()))
+        ids = of_type(entries, resource_type).select(*key).distinct()
+        stored = table.read().join(ids, key, "left_semi")
+        stored, arrived = (
+            part.withColumn("last_updated", instant("fhir_last_updated"))
+            for part in (stored, delivered_rows(entries, resource_type))
+        )
+        return table.upsert(_newer_than(stored, arrived, key).drop("stored", "last_updated"))
 
 
 class SourceTimeHistory(StreamJob):
-    """From staged rows: ``bronze.version_history``, whose intervals follow the update times."""
+    """From staged rows: ``bronze.version_history``, whose intervals follow the update times.
+
+    Late versions change intervals, so the JSON is kept apart, in ``bronze.version_contents``.
+    """
 
     def __init__(self, catalog: Catalog) -> None:
         schema = {name: HISTORY[name] for name in (*STORED_ROW, "valid_to", "is_current")}
-        self.table = catalog.table("bronze", "version_history", schema, VERSION)
-        self.set_aside = catalog.table("bronze", "unplaced_deliveries", keys=["batch_id", "row"])
+        bronze = partial(catalog.table, "bronze")
+        self.table = bronze("version_history", schema, keys=VERSION, bucket_by=RESOURCE)
+        self.contents = bronze("version_contents", VERSION_CONTENT, bucket_by=VERSION)
+        self.set_aside = bronze("unplaced_deliveries", keys=["batch_id", "row"])
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         versions = as_versions(batch).withColumn("reason", scd2.unplaceable())
         row = F.when(F.isnotnull("reason"), F.to_json(F.struct(*batch.columns)))
+        least = ("updated_at", "fhir_last_updated", "resource_json")
         return versions.groupBy(*VERSION, "reason", row.alias("row")).agg(
-            F.min("updated_at").alias("updated_at"), F.count("*").alias("copies")
+            *(F.min(name).alias(name) for name in least), F.count("*").alias("copies")
         )
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
@@ -140,9 +187,14 @@ class SourceTimeHistory(StreamJob):
         )
         together(
             rows.sparkSession,
-            lambda: self.table.upsert(scd2.splice_versions(self.table.read(), placed)),
+            lambda: _add_versions(self.contents, placed),
             lambda: self.set_aside.upsert(unplaced),
         )
+        self.table.upsert(scd2.splice_versions(self.table.read_for(placed), placed))
+
+    def history(self) -> DataFrame:
+        """The intervals with their JSON, shaped like any other history."""
+        return with_content(self.table.read(), self.contents.read())
 
 
 class SilverUpsert(StreamJob):
@@ -153,14 +205,15 @@ class SilverUpsert(StreamJob):
         self._schema = _texts("resource_id", *STANDARD_FIELDS[resource_type])
         self._schema |= {"last_updated": "timestamp", "record_hash": "string"}
         name = f"latest_{table_name(resource_type)}"
-        self.table = catalog.table("silver", name, self._schema, ["resource_id"])
+        self.table = catalog.table("silver", name, self._schema, **_keyed("resource_id"))
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         rows = with_standard_fields(newest(of_type(deliveries(batch), self._type)), self._type)
         return rows.withColumnRenamed("updated_at", "last_updated").select(*self._schema)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(_newer_than_stored(self.table, rows, ["resource_id"]).drop("stored"))
+        newer = _newer_than(self.table.read_for(rows), rows, ["resource_id"])
+        self.table.upsert(newer.drop("stored"))
 
 
 class PatientCounts(StreamJob):
@@ -175,8 +228,8 @@ class PatientCounts(StreamJob):
         subjects = _texts(*VERSION, "patient_ref", "former_ref") | {"last_updated": "timestamp"}
         counts = {"patient_ref": "string", "patient_known": "boolean"}
         counts |= dict.fromkeys(COUNTS.values(), "bigint")
-        self.subjects = catalog.table("silver", "resource_subjects", subjects, RESOURCE)
-        self.table = catalog.table("gold", "patient_counts", counts, ["patient_ref"])
+        self.subjects = catalog.table("silver", "resource_subjects", subjects, **_keyed(*RESOURCE))
+        self.table = catalog.table("gold", "patient_counts", counts, **_keyed("patient_ref"))
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         rows = newest(of_type(deliveries(batch), *RESOURCE_TYPES))
@@ -189,14 +242,14 @@ class PatientCounts(StreamJob):
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         self._follow_moves()
-        newer = _newer_than_stored(self.subjects, rows, RESOURCE)
+        newer = _newer_than(self.subjects.read_for(rows), rows, RESOURCE)
         former = F.col("stored.patient_ref").alias("former_ref")
         self.subjects.upsert(newer.select(*rows.columns, former))
         self._follow_moves()
 
     def _follow_moves(self) -> None:
         changes = self.subjects.manifest().changes
-        if self.table.manifest().followed >= changes:
+        if self.table.manifest().followed.get("subjects", 0) >= changes:
             return
         sides = F.explode(F.create_map(F.lit(1), "patient_ref", F.lit(-1), "former_ref"))
         kind, step = F.col("resource_type"), F.col("step")
@@ -207,14 +260,14 @@ class PatientCounts(StreamJob):
             *(F.when(kind == own, step).otherwise(0).alias(name) for own, name in COUNTS.items()),
         )
         totals = (
-            steps.unionByName(_stored_for(self.table, steps, ["patient_ref"]))
+            steps.unionByName(self.table.read_for(steps))
             .groupBy("patient_ref")
             .agg(
                 F.bool_or("patient_known").alias("patient_known"),
                 *(F.sum(name).alias(name) for name in COUNTS.values()),
             )
         )
-        self.table.upsert(totals, followed=changes)
+        self.table.upsert(totals, {"subjects": changes})
 
     def summary(self) -> DataFrame:
         """The counts, without the unknown patients whose records have all moved away."""
@@ -232,7 +285,7 @@ class CallMonitor(StreamJob):
         keys = {"resource_type": "string", "window_start": "timestamp"}
         counts = ["call_count", "page_count", "record_count", "failure_count"]
         schema = keys | dict.fromkeys(counts, "bigint") | {"failure_rate": "double"}
-        self.table = catalog.table("raw", "call_windows", schema, list(keys))
+        self.table = catalog.table("raw", "call_windows", schema, keys=list(keys))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return super().start(call_windows(stream), every)

@@ -1,11 +1,13 @@
 """Stops, repeats and late arrivals in the streaming jobs, on made-up records."""
 
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from carestrata.operators.silver import silver_rows
 from carestrata.sources import tables
 from carestrata.streaming import jobs
 from carestrata.streaming.inputs import arriving_pages, arriving_rows, replayed
@@ -28,18 +30,52 @@ def batch_of(spark, *resources: dict):
     return table_of(spark, "staged_resources", *map(staged, resources))
 
 
-def test_pages_are_picked_up_where_the_last_start_left_off(spark, catalog):
+def test_new_and_overwritten_pages_give_each_version_once(spark, catalog):
     new, old = resource("Patient", "ana", "2026"), resource("Patient", "ana", "2020")
     arrivals = [
         [page("Patient", bundle(new, new)), page("Patient", "{", 2)],
-        [page("Patient", bundle(dict(reversed(new.items())), old), 3), page("Patient", "", 4)],
+        [page("Patient", bundle(dict(reversed(new.items())), old)), page("Patient", "", 4)],
     ]
     for pages, expected in zip(arrivals, ([("2026",)], [("2020",), ("2026",)])):
-        catalog.landing.write(table_of(spark, "landed_pages", *pages))
+        for _ in range(2):
+            catalog.landing.write(table_of(spark, "landed_pages", *pages))
         versions = jobs.VersionLog(catalog).catch_up(arriving_pages(catalog.landing))
         assert rows(versions, "fhir_last_updated") == expected
-    assert jobs.VersionLog(catalog).reject_empty_files() == 1
-    assert rows(catalog.rejected_entries.read(), "content") == [("",), ("{",)]
+    assert rows(jobs.VersionLog(catalog).rejects.read(), "content") == [("",), ("{",)]
+    assert not catalog.rejected_entries.exists()
+
+
+def test_pages_reach_gold_despite_a_stop(spark, catalog):
+    def pages(*resources: dict):
+        own = (page(item["resourceType"], bundle(item), n) for n, item in enumerate(resources))
+        return table_of(spark, "landed_pages", *own)
+
+    job, visit = jobs.PagesToGold(catalog), resource("Encounter", "e", "2025", **about("ana"))
+    job.apply(pages(visit), 0)
+    outdated = resource("Encounter", "e", "2024", **about("ben"))
+    second = pages(resource("Patient", "ana", gender="female"), outdated)
+    with stop_before_publishing(catalog.gold("patient_summary")):
+        job.apply(second, 1)
+    jobs.PagesToGold(catalog).apply(second, 1)
+    assert job.table.read().count() == 3
+    assert rows(catalog.gold("encounter_detail").read(), "gender") == [("female",)]
+    assert rows(catalog.gold("patient_summary").read(), "encounter_count") == [(1,)]
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, catalog, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKETS", 16)
+    job = jobs.SilverUpsert(catalog, "Patient")
+    job.apply(batch_of(spark, *(resource("Patient", str(n)) for n in range(500))), 0)
+    folder = Path(job.table.compact().removeprefix("file:"))
+    (own,) = spark.read.parquet(str(folder)).where("resource_id = '7'").select("_bucket").first()
+    others = [path for path in folder.glob("*/*.parquet") if path.parent.name != f"_bucket={own}"]
+    assert len(others) == 15
+    for path in others:
+        path.write_text("deliberately corrupted, so that reading it fails")
+
+    for batch_id, year in enumerate(["2020", "2027"], 1):
+        job.apply(batch_of(spark, resource("Patient", "7", year)), batch_id)
+    assert list(job.table.manifest().writes.values()) == [500, 1]
 
 
 def test_a_late_version_splits_its_interval_once(spark, catalog):
@@ -50,7 +86,9 @@ def test_a_late_version_splits_its_interval_once(spark, catalog):
     first, second, third = (at(f"{year}-01-01") for year in (2020, 2023, 2026))
     intervals = rows(job.table.read(), "valid_from", "valid_to")
     assert intervals == [(first, second), (second, third), (third, None)]
-    assert rows(job.table.last_written()) == []
+    assert job.table.manifest().changes == 2
+    live = silver_rows(job.history(), "Patient", {"updated": "$.meta.lastUpdated"})
+    assert rows(live, "updated") == [("2026",)] and job.contents.read().count() == 3
     assert rows(job.set_aside.read(), "reason") == [("no_update_time",)]
 
 
@@ -76,7 +114,7 @@ def test_silver_takes_a_newer_row_whole_and_never_goes_back(spark, catalog):
     for batch_id, version in enumerate([old, new, old, new]):
         job.apply(batch_of(spark, version), batch_id)
     assert rows(job.table.read(), "status", "patient_ref") == [("finished", None)]
-    assert list(job.table.manifest().writes.values()) == [1, 1, 0, 0]
+    assert list(job.table.manifest().writes.values()) == [1, 1]
 
 
 @pytest.mark.parametrize("stop", ["between_writes", "after_compaction"])
