@@ -6,14 +6,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from importlib import import_module
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata import queries
 from carestrata.config import ALL_RESOURCES, DateWindow, requested_types
-from carestrata.operators.audit import most_recent, owed_fetches
+from carestrata.operators.audit import most_recent, owed_fetches, plan_catch_up
 from carestrata.operators.ingestion import plan_fetches
 from carestrata.plans import bronze, daily, migration, raw
 from carestrata.session import build_session
@@ -31,12 +32,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carestrata").setLevel(logging.INFO)
+    spark, status = spark or build_session(), 0
     try:
-        options.run(spark or build_session(), options)
+        options.run(spark, options)
     except raw.FetchesFailed as failure:
         log.error("%s", failure)
-        return 1
-    return 0
+        status = 1
+    if getattr(options, "views", None):
+        daily.publish_views(Catalog(spark, options.catalog), options.views)
+    return status
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -61,42 +65,69 @@ def _setup(spark: SparkSession, options: Namespace) -> None:
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
-    """Fetch and land a window of days, and refine it through bronze and silver to gold."""
+    """Fetch and land the days since the last success, and refine them to gold."""
     catalog, now = Catalog(spark, options.catalog), datetime.now(timezone.utc)
+    manner = {"keep_going": options.keep_going, "incremental": options.incremental}
+    if options.responses:
+        wanted = options.start_date, options.end_date, options.resources
+        print(daily.run_daily(catalog, spark.read.parquet(options.responses), *wanted, **manner))
+    else:
+        plan = _fetch_plan(catalog, options, catch_up=not options.start_date)
+        types = requested_types(options.resources)
+        print(daily.run_planned(catalog, plan, servers.fetch(plan, now), now, types, **manner))
+
+
+def _raw(spark: SparkSession, options: Namespace) -> None:
+    """Only fetch, land and log a window of days."""
+    catalog, window = Catalog(spark, options.catalog), _window(options)
     if options.responses:
         responses = spark.read.parquet(options.responses)
     else:
-        responses = servers.fetch(_fetch_plan(catalog, options, now), now)
-    report = daily.run_daily(
-        catalog,
-        responses,
-        options.start_date,
-        options.end_date,
-        options.resources,
-        keep_going=options.keep_going,
-        incremental=options.incremental,
-        today=now.date(),
-    )
-    if options.views:
-        daily.publish_views(catalog, options.views)
-    print(report)
+        plan = _fetch_plan(catalog, options, catch_up=False)
+        responses = servers.fetch(plan, datetime.now(timezone.utc))
+    types = requested_types(options.resources)
+    print(daily.land(catalog, responses, window, types, options.keep_going))
+
+
+def _bronze(spark: SparkSession, options: Namespace) -> None:
+    """Only merge the landed pages of a window of days into the histories."""
+    catalog = Catalog(spark, options.catalog)
+    print(daily.load_bronze(catalog, _window(options), requested_types(options.resources)))
+
+
+def _silver(spark: SparkSession, options: Namespace) -> None:
+    """Only bring the silver tables level with the histories."""
+    catalog = Catalog(spark, options.catalog)
+    print(daily.build_silver(catalog, requested_types(options.resources), options.incremental))
+
+
+def _gold(spark: SparkSession, options: Namespace) -> None:
+    """Only bring the gold tables level with silver."""
+    print(daily.build_gold(Catalog(spark, options.catalog), options.incremental))
+
+
+def _window(options: Namespace) -> DateWindow:
+    return DateWindow.parse(options.start_date, options.end_date)
 
 
-def _fetch_plan(catalog: Catalog, options: Namespace, now: datetime) -> DataFrame:
-    spark = catalog.spark
+def _fetch_plan(catalog: Catalog, options: Namespace, catch_up: bool) -> DataFrame:
+    """The searches of a window. To catch up, it reaches back to each feed's last success."""
+    spark, window, calls = catalog.spark, _window(options), catalog.audit_log.read()
     if options.feeds:
         feeds = spark.read.parquet(options.feeds)
     else:
         feeds = spark.sql("SELECT 1L AS feed_id, :url AS base_url", {"url": options.server})
-    window = DateWindow.parse(options.start_date, options.end_date, now.date())
-    plan = plan_fetches(feeds, window, requested_types(options.resources))
-    return owed_fetches(plan, catalog.audit_log.read()) if options.only_missing else plan
+    types = requested_types(options.resources)
+    if catch_up:
+        plan = plan_catch_up(feeds, calls, window.end, types, look_back=True)
+    else:
+        plan = plan_fetches(feeds, window, types)
+    return owed_fetches(plan, calls) if options.only_missing else plan
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Refine pages that are landed already, by default all of them, without calling a server."""
-    dates = options.start_date, options.end_date
-    window = DateWindow.parse(*dates) if any(dates) else None
+    window = _window(options) if options.start_date or options.end_date else None
     print(daily.refine(Catalog(spark, options.catalog), window, requested_types(options.resources)))
 
 
@@ -131,19 +162,48 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a job or report on a folder of extracts, and show its result or save it as Parquet."""
-    result = named_queries()[options.name](spark, options.data)
+    query = named_queries()[options.name]
+    result = query(spark, options.data, **dict(_parameter(query, text) for text in options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _parameter(query: Callable, assignment: str) -> tuple[str, object]:
+    """Read ``name=value`` as the type that the query declares for that parameter."""
+    name, _, text = assignment.partition("=")
+    known = list(inspect.signature(query).parameters)[2:]
+    if name not in known:
+        raise SystemExit(f"{query.__name__} has no parameter {name!r}, only {known}")
+    readers = {
+        date: date.fromisoformat,
+        datetime: _moment,
+        DateWindow: lambda days: DateWindow.parse(*days.split("..")),
+    }
+    kind = get_type_hints(query)[name]
+    return name, readers.get(kind, kind)(text)
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> ArgumentParser:
-    catalog, days, types = (ArgumentParser(add_help=False) for _ in range(3))
+    catalog, days, types, fetching, manner = (ArgumentParser(add_help=False) for _ in range(5))
     catalog.add_argument("--catalog", required=True, help="root folder of the four layers")
+    catalog.add_argument("--views", metavar="NAME", help="then publish NAME_<layer>.* for SQL")
     days.add_argument("--start-date", default="", help="YYYY-MM-DD; two days before the end")
     days.add_argument("--end-date", default="", help="YYYY-MM-DD; today in UTC")
     types.add_argument("--resources", default=ALL_RESOURCES, help="comma-separated types")
+    source = fetching.add_mutually_exclusive_group(required=True)
+    source.add_argument("--server", help="base URL of a single FHIR server, which is feed 1")
+    source.add_argument("--feeds", help="Parquet table of feed_id and base_url")
+    source.add_argument("--responses", help="Parquet table of responses that were fetched already")
+    fetching.add_argument("--only-missing", action="store_true", help="skip days fetched in full")
+    fetching.add_argument("--keep-going", action="store_true", help="go on despite failed fetches")
+    manner.add_argument("--incremental", action="store_true", help="write only what changed")
 
     parser = ArgumentParser(prog="carestrata", description="Refine paged FHIR records on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -155,16 +215,11 @@ def _parser() -> ArgumentParser:
 
     command("setup", _setup, catalog).add_argument("--data", help="folder of extracts to import")
 
-    run = command("daily", _daily, catalog, days, types)
-    source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--server", help="base URL of a single FHIR server, which is feed 1")
-    source.add_argument("--feeds", help="Parquet table of feed_id and base_url")
-    source.add_argument("--responses", help="Parquet table of responses that were fetched already")
-    run.add_argument("--only-missing", action="store_true", help="skip days fetched in full")
-    run.add_argument("--keep-going", action="store_true", help="go on despite failed fetches")
-    run.add_argument("--incremental", action="store_true", help="upsert silver, do not rebuild it")
-    run.add_argument("--views", metavar="NAME", help="publish NAME_silver and NAME_gold for SQL")
-
+    command("daily", _daily, catalog, days, types, fetching, manner)
+    command("raw", _raw, catalog, days, types, fetching)
+    command("bronze", _bronze, catalog, days, types)
+    command("silver", _silver, catalog, types, manner)
+    command("gold", _gold, catalog, manner)
     command("replay", _replay, catalog, days, types)
     command("repair", _repair, catalog, types)
     compact = command("compact", _compact, catalog)
@@ -175,4 +230,11 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of extracts")
     query.add_argument("--output", help="new folder for the result")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query: moment=2026-03-08T12:00, window=2026-03-01..2026-03-07",
+    )
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carestrata.config import RESOURCE_TYPES, DateWindow
 from carestrata.functions.times import instant, utc_day, valid_date, whole_seconds
-from carestrata.operators.ingestion import FAILED, SUCCESS
+from carestrata.operators.ingestion import FAILED, SUCCESS, by_type, plan_days
 from carestrata.operators.keyed import first_per_key, lookup, where_computed
 from carestrata.operators.pages import describe_pages, page_entries
 from carestrata.operators.temporal import as_of_join
@@ -155,6 +156,22 @@ def high_water(feeds: DataFrame, log: DataFrame, today: date) -> DataFrame:
     )
 
 
+def plan_catch_up(
+    feeds: DataFrame, log: DataFrame, today: date, types: Sequence[str], look_back: bool = False
+) -> DataFrame:
+    """The searches from each feed's and type's last successful day up to today.
+
+    That day is fetched again, since it was not over. Without one, the usual lookback applies; with
+    ``look_back``, it always does at least.
+    """
+    day, usual = valid_date("batch_date"), F.lit(DateWindow.parse(today=today).start)
+    marks = log.where(_succeeded() & (day <= today)).groupBy(*SOURCE).agg(F.max(day).alias("mark"))
+    start = F.least("mark", usual) if look_back else F.coalesce("mark", usual)
+    offsets = F.sequence(F.datediff(start, F.lit(today)), F.lit(0))
+    days = F.transform(offsets, lambda offset: F.date_add(F.lit(today), offset))
+    return plan_days(by_type(feeds, types).join(marks, SOURCE, "left"), days)
+
+
 def page_calls(log: DataFrame) -> DataFrame:
     """The call behind each page file: the last successful one, since each overwrites the file."""
     saved = log.where(_succeeded()).withColumn("batch_date", valid_date("batch_date"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from carestrata.config import PAGE_SIZE, DateWindow
 from carestrata.functions.times import days_of, iso_text
 from carestrata.operators.keyed import first_per_key, lookup
-from carestrata.operators.pages import describe_pages
-from carestrata.schemas import ADDRESS, AUDIT_LOG, FETCH, FOLDER
+from carestrata.operators.pages import describe_pages, page_entries
+from carestrata.schemas import ADDRESS, AUDIT_LOG, FETCH, FOLDER, VERSION
 from carestrata.sources.landing import page_folder
 
 # How the audit log records outcomes: the two statuses, the page number that every failed fetch is
@@ -24,21 +25,60 @@ ERROR_LENGTH = 1000
 
 def plan_fetches(feeds: DataFrame, window: DateWindow, types: Sequence[str]) -> DataFrame:
     """One search per feed, type and day. Its bounds on the time of last update are half-open."""
-    days = (window.end - window.start).days + 1
+    return plan_days(by_type(feeds, types), days_of(window))
+
+
+def by_type(feeds: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Each feed once per ``resource_type``, with the type's place in the order of fetching."""
     listed_types = F.lit(list(types)).cast("array<string>")
-    return (
-        feeds.select("*", F.posexplode(listed_types).alias("type_index", "resource_type"))
-        .select("*", F.posexplode(days_of(window)).alias("day_index", "batch_date"))
-        .select(
-            *FOLDER,
-            (F.col("type_index") * days + F.col("day_index") + 1).alias("step"),
-            F.concat_ws("/", "base_url", "resource_type").alias("search_url"),
-            F.concat(F.lit("ge"), "batch_date").alias("lower_bound"),
-            F.concat(F.lit("lt"), F.date_add("batch_date", 1)).alias("upper_bound"),
-            F.lit(PAGE_SIZE).alias("page_size"),
-            page_folder().alias("folder"),
-        )
+    return feeds.select("*", F.posexplode(listed_types).alias("type_index", "resource_type"))
+
+
+def plan_days(sources: DataFrame, days: Column) -> DataFrame:
+    """One search for each row of ``by_type`` and each of its ``days``."""
+    planned = sources.select(
+        "*", F.size(days).alias("days"), F.posexplode(days).alias("day_index", "batch_date")
+    )
+    return planned.select(
+        *FOLDER,
+        (F.col("type_index") * F.col("days") + F.col("day_index") + 1).alias("step"),
+        F.concat_ws("/", "base_url", "resource_type").alias("search_url"),
+        F.concat(F.lit("ge"), "batch_date").alias("lower_bound"),
+        F.concat(F.lit("lt"), F.date_add("batch_date", 1)).alias("upper_bound"),
+        F.lit(PAGE_SIZE).alias("page_size"),
+        page_folder().alias("folder"),
+    )
+
+
+def answers_to(plan: DataFrame, responses: DataFrame, run_at: datetime) -> DataFrame:
+    """The responses to planned searches, and a failed call for each search that has none."""
+    unanswered = plan.join(responses.select(*FOLDER).distinct(), FOLDER, "left_anti").select(
+        *FOLDER,
+        F.lit(run_at).alias("run_at"),
+        F.lit(1).alias("page_number"),
+        iso_text(F.lit(run_at)).alias("extraction_timestamp"),
+        F.lit("the server gave no answer").alias("error_message"),
+    )
+    planned = lookup(responses, plan.select(*FOLDER), FOLDER, "left_semi")
+    return planned.unionByName(unanswered, allowMissingColumns=True)
+
+
+def day_outcomes(
+    plan: DataFrame, responses: DataFrame, pages: DataFrame, added: DataFrame
+) -> DataFrame:
+    """What each planned search brought: whether it ``landed``, ``failed`` or went ``unanswered``,
+    the files and entries in its folder, and how many of the ``added`` versions those hold."""
+    fetches = responses.groupBy(*FETCH).agg(F.bool_or(_call_failed()).alias("failed"))
+    outcome = F.when(F.bool_and("failed"), "failed").otherwise("landed").alias("outcome")
+    entries = page_entries(pages).select(*FOLDER, "entry_index", "resource_id", "record_hash")
+    marked = lookup(entries, added.select(*VERSION, F.col("record_hash").alias("added")), VERSION)
+    contents = marked.groupBy(*FOLDER).agg(
+        F.count_if(F.zeroifnull("entry_index") == 0).alias("page_count"),
+        F.count("entry_index").alias("entry_count"),
+        F.count_distinct("added").alias("added_count"),
     )
+    answered = plan.select(*FOLDER).join(fetches.groupBy(*FOLDER).agg(outcome), FOLDER, "left")
+    return answered.join(contents, FOLDER, "left").fillna({"outcome": "unanswered"}).fillna(0)
 
 
 def _call_failed() -> Column:

@@ -23,12 +23,17 @@ from carestrata.config import (
     requested_types,
 )
 from carestrata.functions.times import in_window
+from carestrata.operators.ingestion import answers_to
 from carestrata.operators.versions import of_type
 from carestrata.plans import bronze, gold, raw, silver
+from carestrata.schemas import API_RESPONSE, FOLDER
 from carestrata.session import for_each
-from carestrata.sources.catalog import Catalog, table_name
+from carestrata.sources.catalog import LAYERS, Catalog, table_name
 from carestrata.sources.tables import Table
 
+# Tables whose SQL name is not their own.
+_VIEW_NAMES = {"audit_log": "pipeline_audit_log"}
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -55,7 +60,7 @@ def run_daily(
     """Land the responses for a window of days and some resource types, and refine them to gold.
 
     A blank end date is today, and a blank start date two days before the end. A failed fetch stops
-    the run before bronze with ``FetchesFailed``, unless ``keep_going`` is set. Silver is
+    the run before bronze with ``FetchesFailed``, unless ``keep_going`` is set. Silver and gold are
     overwritten, or with ``incremental`` only given the rows that changed.
     """
     window, types = DateWindow.parse(start_date, end_date, today), requested_types(resources)
@@ -64,6 +69,34 @@ def run_daily(
     return replace(refined, raw=ingestion)
 
 
+def run_planned(
+    catalog: Catalog,
+    plan: DataFrame,
+    responses: DataFrame,
+    run_at: datetime,
+    types: Sequence[str] = RESOURCE_TYPES,
+    *,
+    keep_going: bool = False,
+    incremental: bool = False,
+) -> RunReport:
+    """Like ``run_daily``, for a plan whose days differ from feed to feed and from type to type.
+
+    Only the planned folders are landed and merged, and a search without response counts as failed.
+    Landing moves the marks that the next plan starts from. So the folders are noted beforehand, and
+    those of a run that stops before bronze is done are merged by the next one.
+    """
+    schema = {name: API_RESPONSE[name] for name in FOLDER}
+    unmerged = catalog.table("raw", "unmerged_folders", schema)
+    unmerged.append(plan.select(*FOLDER))
+    catalog.create_namespaces()
+    ingestion = raw.ingest(catalog, answers_to(plan, responses, run_at), keep_going)
+    pages = catalog.landing.read_folders(unmerged.read())
+    loaded = bronze.load_pages(catalog, pages, run_at, types)
+    unmerged.overwrite(unmerged.read().limit(0))
+    written = build_silver(catalog, types, incremental)
+    return RunReport(loaded, written, build_gold(catalog, incremental), ingestion)
+
+
 def land(
     catalog: Catalog,
     responses: DataFrame,
@@ -91,19 +124,43 @@ def refine(
 ) -> RunReport:
     """Take landed pages to gold without calling a server; by default, all of them.
 
-    The histories and silver tables of other types stay as they are. ``pages`` may be a page table,
-    such as the compacted one, to be read instead of the landing folder.
+    The histories and silver tables of other types stay as they are.
+    """
+    loaded = load_bronze(catalog, window, types, load_time, pages)
+    written = build_silver(catalog, types, incremental)
+    return RunReport(loaded, written, build_gold(catalog, incremental))
+
+
+def load_bronze(
+    catalog: Catalog,
+    window: DateWindow | None = None,
+    types: Sequence[str] = RESOURCE_TYPES,
+    load_time: datetime | None = None,
+    pages: DataFrame | None = None,
+) -> bronze.LoadReport:
+    """Merge the landed pages of some days and types into the histories.
+
+    ``pages`` may be a page table, such as the compacted one, to be read instead of the files.
     """
     if pages is None:
         pages = catalog.landing.read(window, types)
     else:
         pages = of_type(pages.where(in_window("batch_date", window)) if window else pages, *types)
-    loaded = bronze.load_pages(catalog, pages, load_time or datetime.now(timezone.utc), types)
+    return bronze.load_pages(catalog, pages, load_time or datetime.now(timezone.utc), types)
+
+
+def build_silver(
+    catalog: Catalog, types: Sequence[str] = RESOURCE_TYPES, incremental: bool = False
+) -> dict[str, int]:
+    """Bring the silver tables of some types level with their histories."""
     if incremental:
-        written = for_each(catalog.spark, types, lambda kind: silver.follow(catalog, kind))
-    else:
-        written = silver.rebuild(catalog, {kind: STANDARD_FIELDS[kind] for kind in types})
-    return RunReport(loaded, written, gold.rebuild(catalog))
+        return for_each(catalog.spark, types, lambda kind: silver.follow(catalog, kind))
+    return silver.rebuild(catalog, {kind: STANDARD_FIELDS[kind] for kind in types})
+
+
+def build_gold(catalog: Catalog, incremental: bool = False) -> dict[str, int]:
+    """Bring the gold tables level with silver."""
+    return gold.follow(catalog) if incremental else gold.rebuild(catalog)
 
 
 def row_counts(catalog: Catalog) -> DataFrame:
@@ -116,22 +173,28 @@ def row_counts(catalog: Catalog) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
 
 
-def publish_views(catalog: Catalog, name: str) -> list[str]:
-    """Point the views of the databases ``<name>_silver`` and ``<name>_gold`` at the tables.
+def publish_views(catalog: Catalog, name: str, layers: Sequence[str] = LAYERS) -> list[str]:
+    """Point the views of the databases ``<name>_<layer>`` at the tables, and return their names.
 
-    That is how SQL users and dashboards reach them. Call it after each run; replacing a view is
-    atomic too. Returns the views' names.
+    That is how SQL users and dashboards reach them. Call it after each task. No row is rewritten,
+    replaced rows do not show, and replacing a view is atomic too.
     """
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} cannot start the name of a database")
-    views = []
-    for (layer, view), table in _tables(catalog).items():
-        if layer in ("silver", "gold"):
-            views.append(f"{name}_{layer}.{view}")
-            files = table.compact().replace("`", "``")
-            catalog.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}_{layer}")
-            catalog.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS TABLE parquet.`{files}`")
-    return views
+    spark = catalog.spark
+    for layer in layers:
+        home = re.sub(r"['\\]", r"\\\g<0>", (catalog.root / f"{layer}/_views").path)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}_{layer} LOCATION '{home}'")
+    views = {
+        f"{name}_{layer}.{_VIEW_NAMES.get(view, view)}": table
+        for (layer, view), table in _tables(catalog).items()
+        if layer in layers
+    }
+
+    def publish(view: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {views[view].as_sql()}")
+
+    return list(for_each(spark, views, publish))
 
 
 def _tables(catalog: Catalog) -> dict[tuple[str, str], Table]:

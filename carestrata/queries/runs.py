@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date, timedelta
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.config import RESOURCE_TYPES, STANDARD_FIELDS, DateWindow, requested_types
+from carestrata.config import (
+    RESOURCE_TYPES,
+    STANDARD_FIELDS,
+    DateWindow,
+    requested_types,
+    utc_midnight,
+)
 from carestrata.functions.text import sha256
-from carestrata.operators.ingestion import failed_fetches, pages_to_land
+from carestrata.operators.audit import plan_catch_up
+from carestrata.operators.ingestion import day_outcomes, failed_fetches, pages_to_land
+from carestrata.operators.silver import with_action
 from carestrata.plans import bronze, daily, raw, silver
 from carestrata.plans.migration import STATE_EXTRACTS
 from carestrata.queries import LANDED_DAYS, LOAD_TIME, TODAY, restored
 from carestrata.schemas import ADDRESS, AUDIT_LOG, HISTORY, VERSION
-from carestrata.sources.catalog import Catalog
+from carestrata.session import for_each
+from carestrata.sources.catalog import LAYERS, Catalog
 from carestrata.sources.extracts import load, load_pages
 from carestrata.sources.landing import page_file_name
 
@@ -91,6 +102,84 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.row_counts(catalog)
 
 
+def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full run, then the next day's run, in which silver and gold take only what changed.
+
+    Returns all silver rows, each ``inserted``, ``updated`` or ``kept`` by the second run.
+    """
+    catalog, day = restored(spark, data_dir, *STATE_EXTRACTS), timedelta(days=1)
+    daily.refine(catalog, DateWindow.parse(today=TODAY - day), load_time=LOAD_TIME - day)
+    written = {kind: catalog.silver(kind).manifest().changes for kind in RESOURCE_TYPES}
+
+    catalog, responses = Catalog(spark, catalog.root.path), load(spark, data_dir, "api_responses")
+    daily.run_daily(
+        catalog, responses, keep_going=True, incremental=True, today=TODAY, load_time=LOAD_TIME
+    )
+
+    def outcome(kind: str) -> DataFrame:
+        before, upserted = catalog.silver(kind).change_since(written[kind])
+        actions = with_action(upserted, before, ["record_hash", "valid_from"])
+        rows = catalog.silver(kind).read().withColumn("resource_type", F.lit(kind))
+        return rows.join(actions.select("resource_id", "action"), "resource_id", "left")
+
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(stack, map(outcome, RESOURCE_TYPES)).fillna({"action": "kept"})
+    return rows.select(
+        *VERSION, "fhir_last_updated", "valid_from", "family_name", "patient_ref", "action"
+    )
+
+
+def outage_catch_up(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 3, 20)
+) -> DataFrame:
+    """Run the job from each feed's last successful day on; returns what every day brought."""
+    catalog, now = restored(spark, data_dir, *STATE_EXTRACTS), utc_midnight(*today.timetuple()[:3])
+    feeds, responses = load(spark, data_dir, "feeds"), load(spark, data_dir, "api_responses")
+    merged = {kind: catalog.history(kind).manifest().changes for kind in RESOURCE_TYPES}
+    plan = plan_catch_up(feeds, catalog.audit_log.read(), today, RESOURCE_TYPES)
+    daily.run_planned(catalog, plan, responses, now, keep_going=True)
+
+    added = (catalog.history(kind).change_since(merged[kind]).upserted for kind in RESOURCE_TYPES)
+    pages = catalog.landing.read_folders(plan)
+    return day_outcomes(plan, responses, pages, reduce(DataFrame.unionByName, added))
+
+
+def layer_by_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the layers as separate tasks, and count every table by its SQL name after each.
+
+    Gold runs once before silver, to show that a task takes only what is stored.
+    """
+    catalog, window = restored(spark, data_dir, *STATE_EXTRACTS), DateWindow.parse(today=TODAY)
+    responses, name = load(spark, data_dir, "api_responses"), f"trial{uuid4().hex}"
+    daily.build_silver(catalog)
+    daily.build_gold(catalog)
+    tasks = {
+        "raw": lambda own: daily.land(own, responses, window, RESOURCE_TYPES, keep_going=True),
+        "bronze": lambda own: daily.load_bronze(own, window, RESOURCE_TYPES, LOAD_TIME),
+        "silver": daily.build_silver,
+        "gold": daily.build_gold,
+    }
+
+    def counted(view: str) -> tuple:
+        table = view.removeprefix(f"{name}_")
+        current = F.count_if("is_current") if table.startswith("bronze.") else F.lit(None)
+        return table, *spark.table(view).agg(F.count("*"), current).first()
+
+    counts = []
+    try:
+        views = daily.publish_views(catalog, name)
+        for task, layer in enumerate(["raw", "bronze", "gold", "silver", "gold"], 1):
+            tasks[layer](Catalog(spark, catalog.root.path))
+            daily.publish_views(catalog, name, [layer])
+            counts += [(task, *row) for row in for_each(spark, views, counted).values()]
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {name}_{layer} CASCADE")
+    return spark.createDataFrame(
+        counts, "task int, table_name string, row_count bigint, current_rows bigint"
+    )
+
+
 def selected_resources_run(
     spark: SparkSession,
     data_dir: str,

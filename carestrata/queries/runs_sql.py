@@ -9,10 +9,12 @@ from carestrata.queries.terms_sql import (
     NEWEST_FIRST,
     RESOURCE,
     entries,
+    field,
     fields,
     is_unchanged,
     merged,
     record_counts,
+    valid_date,
 )
 
 _CANDIDATES = f"""
@@ -31,11 +33,15 @@ _CONTENTS = f"""{_CANDIDATES}, {LIVE},
 _LANDED_DAYS = "batch_date BETWEEN '2026-03-01' AND '2026-03-14'"
 _DAILY_WINDOW = "batch_date BETWEEN '2026-03-13' AND '2026-03-15'"
 
-_DAILY = f"""{CALLS},
+_FOLDER = "feed_id, resource_type, batch_date"
+_VERSION = f"{RESOURCE}, record_hash, fhir_last_updated, resource_json"
+
+_LANDING = f"""
     landing AS (
         SELECT '' AS source_file, {ADDRESS}, coalesce(f.body, l.body) AS body
-        FROM landed_pages l FULL JOIN fetched f USING ({ADDRESS})),
-    {entries(f"landing WHERE {_DAILY_WINDOW}")}, {_CONTENTS}"""
+        FROM landed_pages l FULL JOIN fetched f USING ({ADDRESS}))"""
+
+_DAILY = f"""{CALLS}, {_LANDING}, {entries(f"landing WHERE {_DAILY_WINDOW}")}, {_CONTENTS}"""
 
 # Without save_timestamp, which is the time of writing.
 APPENDED_AUDIT_ROWS = f"WITH {CALLS} SELECT * FROM appended"
@@ -71,27 +77,105 @@ DAILY_RUN = f"""
         {record_counts("contents", "'Patient/' || p.resource_id")}
     FROM contents p WHERE resource_type = 'Patient'"""
 
-DAILY_RUN_RESTART = f"""
-    WITH {_DAILY},
+_TYPE_COUNTS = f"""{_DAILY},
     types AS (
         SELECT kind,
-            (SELECT count(*) FROM resource_history WHERE resource_type = kind)
-                + (SELECT count(*) FROM accepted WHERE resource_type = kind) AS versions,
+            (SELECT count(*) FROM resource_history WHERE resource_type = kind) AS old_versions,
+            (SELECT count(*) FROM accepted WHERE resource_type = kind) AS added,
+            (SELECT count(*) FROM resource_history WHERE resource_type = kind AND is_current)
+                AS old_current,
+            (SELECT count(*) FROM stored SEMI JOIN accepted USING ({RESOURCE})
+                WHERE resource_type = kind AND is_current) AS closed,
+            (SELECT count(*) FROM live WHERE resource_type = kind) AS old_resources,
             (SELECT count(*) FROM contents WHERE resource_type = kind) AS resources
-        FROM (SELECT unnest({FOUR_TYPES}) AS kind))
+        FROM (SELECT unnest({FOUR_TYPES}) AS kind))"""
+
+DAILY_RUN_RESTART = f"""
+    WITH {_TYPE_COUNTS}
     SELECT 'raw' AS layer, 'landing' AS table_name, count(*) AS row_count FROM (
         SELECT {ADDRESS} FROM landed_pages
         UNION SELECT {ADDRESS} FROM fetched WHERE {_DAILY_WINDOW})
     UNION ALL
     SELECT 'raw', 'audit_log', (SELECT count(*) FROM audit_log) + count(*)
     FROM appended WHERE {_DAILY_WINDOW}
-    UNION ALL SELECT 'bronze', lower(kind), versions FROM types
+    UNION ALL SELECT 'bronze', lower(kind), old_versions + added FROM types
     UNION ALL SELECT 'silver', lower(kind), resources FROM types
     UNION ALL SELECT 'gold', 'patient_summary', resources FROM types WHERE kind = 'Patient'
     UNION ALL SELECT 'gold', 'encounter_detail', resources FROM types WHERE kind = 'Encounter'
     UNION ALL SELECT 'gold', 'condition_by_patient', resources FROM types WHERE kind = 'Condition'
     """
 
+LAYER_BY_LAYER_RUN = f"""
+    WITH {_TYPE_COUNTS},
+    tasks AS (SELECT CAST(unnest(range(1, 6)) AS INT) AS task),
+    reports(kind, report) AS (VALUES ('Patient', 'patient_summary'),
+        ('Encounter', 'encounter_detail'), ('Condition', 'condition_by_patient'))
+    SELECT task, 'raw.pipeline_audit_log' AS table_name,
+        (SELECT count(*) FROM audit_log) + (SELECT count(*) FROM appended WHERE {_DAILY_WINDOW})
+            AS row_count,
+        CAST(NULL AS BIGINT) AS current_rows
+    FROM tasks
+    UNION ALL
+    SELECT task, 'bronze.' || lower(kind), old_versions + if(task >= 2, added, 0),
+        old_current + if(task >= 2, added - closed, 0)
+    FROM tasks, types
+    UNION ALL
+    SELECT task, 'silver.' || lower(kind), if(task >= 4, resources, old_resources), NULL
+    FROM tasks, types
+    UNION ALL
+    SELECT task, 'gold.' || report, if(task = 5, resources, old_resources), NULL
+    FROM tasks, types JOIN reports USING (kind)"""
+
+DAILY_RUN_INCREMENTAL = f"""
+    WITH {CALLS}, {LIVE},
+    first_newest AS (
+        WITH {entries("landed_pages WHERE batch_date BETWEEN '2026-03-12' AND '2026-03-14'")},
+        {_CANDIDATES} SELECT * FROM candidates),
+    second_newest AS (
+        WITH {_LANDING}, {entries(f"landing WHERE {_DAILY_WINDOW}")}, {_CANDIDATES}
+        SELECT * FROM candidates),
+    first_added AS (SELECT * FROM first_newest c WHERE NOT {is_unchanged("c")}),
+    second_added AS (
+        SELECT c.* FROM second_newest c LEFT JOIN first_added f USING ({RESOURCE})
+        WHERE NOT coalesce(f.record_hash = c.record_hash, {is_unchanged("c")})),
+    between_runs AS (
+        SELECT {_VERSION}, {LOAD_TIME} - INTERVAL 24 HOURS AS valid_from FROM first_added
+        UNION ALL
+        SELECT {_VERSION}, valid_from FROM live ANTI JOIN first_added USING ({RESOURCE})),
+    afterwards AS (
+        SELECT *, 'kept' AS action FROM between_runs ANTI JOIN second_added USING ({RESOURCE})
+        UNION ALL
+        SELECT {_VERSION}, {LOAD_TIME}, if(known, 'updated', 'inserted') FROM second_added
+        LEFT JOIN (SELECT {RESOURCE}, true AS known FROM between_runs) USING ({RESOURCE}))
+    SELECT {RESOURCE}, record_hash, fhir_last_updated, valid_from,
+        if(resource_type = 'Patient', {field("$.name[0].family")}, NULL) AS family_name,
+        if(resource_type = 'Patient', NULL, {field("$.subject.reference")}) AS patient_ref, action
+    FROM afterwards WHERE resource_type IN {FOUR_TYPES}"""
+
+OUTAGE_CATCH_UP = f"""
+    WITH {CALLS},
+    marks AS (
+        SELECT feed_id, resource_type, max(day) AS mark
+        FROM (SELECT *, {valid_date("batch_date")} AS day FROM audit_log WHERE status = 'SUCCESS')
+        WHERE day <= '2026-03-20' GROUP BY ALL),
+    planned AS (
+        SELECT feed_id, resource_type, CAST(unnest(generate_series(
+            coalesce(mark, '2026-03-18'), DATE '2026-03-20', INTERVAL 1 DAY)) AS DATE) AS batch_date
+        FROM (SELECT feed_id, unnest({FOUR_TYPES}) AS resource_type FROM feeds)
+        LEFT JOIN marks USING (feed_id, resource_type)),
+    {_LANDING}, {entries(f"landing SEMI JOIN planned USING ({_FOLDER})")}, {_CONTENTS},
+    outcomes AS (
+        SELECT {_FOLDER}, if(bool_and(failed), 'failed', 'landed') AS told FROM calls GROUP BY ALL),
+    files AS (
+        SELECT {_FOLDER}, count(*) AS pages, sum(entry_count) AS held FROM parsed GROUP BY ALL),
+    gains AS (
+        SELECT {_FOLDER}, count(DISTINCT record_hash) AS added
+        FROM entries SEMI JOIN accepted USING ({RESOURCE}, record_hash) GROUP BY ALL)
+    SELECT {_FOLDER}, coalesce(told, 'unanswered') AS outcome, coalesce(pages, 0) AS page_count,
+        CAST(coalesce(held, 0) AS BIGINT) AS entry_count, coalesce(added, 0) AS added_count
+    FROM planned LEFT JOIN outcomes USING ({_FOLDER}) LEFT JOIN files USING ({_FOLDER})
+    LEFT JOIN gains USING ({_FOLDER})"""
+
 SELECTED_RESOURCES_RUN = f"""
     WITH {entries(f"landed_pages WHERE resource_type = 'Condition' AND {_LANDED_DAYS}")},
     {_CONTENTS},
@@ -101,10 +185,16 @@ SELECTED_RESOURCES_RUN = f"""
         clinical_status, onset_datetime, recorded_date
     FROM c LEFT JOIN p ON patient_ref = 'Patient/' || p.resource_id"""
 
-REPLAY_FROM_LANDING = f"""
-    WITH {entries()}, {_CANDIDATES},
+
+def encounter_detail_of(pages: str) -> str:
+    """The encounter detail from the newest entries on some pages."""
+    return f"""
+    WITH {CALLS}, {entries(pages)}, {_CANDIDATES},
     e AS (SELECT *, {fields("Encounter")} FROM candidates WHERE resource_type = 'Encounter'),
     p AS (SELECT *, {fields("Patient")} FROM candidates WHERE resource_type = 'Patient')
     SELECT e.resource_id AS encounter_id, status, class_code, period_start, period_end,
         patient_ref, family_name, given_name, gender
     FROM e LEFT JOIN p ON patient_ref = 'Patient/' || p.resource_id"""
+
+
+REPLAY_FROM_LANDING = encounter_detail_of("landed_pages")

@@ -1,5 +1,7 @@
 """The scheduled job and its command line, on a few made-up records."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 
 from carestrata import cli
@@ -90,6 +92,47 @@ def test_only_missing_days_are_fetched_again(catalog, command, monkeypatch):
         assert rows(table.read(), "resource_id") == [("ana",)]
 
 
+def test_the_days_of_an_outage_are_fetched_and_merged_despite_a_stop(catalog, command, monkeypatch):
+    answer = bundle(resource("Patient", "DAY"))
+
+    def transport():
+        return lambda url: answer.replace("DAY", url.partition("=ge")[2][:10])
+
+    monkeypatch.setattr(servers, "http_transport", transport)
+    days = [str(datetime.now(timezone.utc).date() - timedelta(ago)) for ago in range(6, -1, -1)]
+    arguments = "--server", "https://fhir.example", "--resources", "Patient"
+    assert command("raw", *arguments, "--start-date", days[0], "--end-date", days[0]) == 0
+    with stop_before_publishing(catalog.history("Patient")):
+        command("daily", *arguments)
+    assert command("daily", *arguments) == 0
+    patients = rows(catalog.gold("patient_summary").read(), "patient_id")
+    assert patients[: len(days)] == [(day,) for day in days]
+
+
+def test_each_layer_runs_alone_and_its_views_hide_replaced_rows(spark, catalog, command, tmp_path):
+    day, rest = ("--end-date", str(DAY)), ("--resources", "Patient", "--views", "alone")
+    for gender in ("female", "other"):
+        body = bundle(resource("Patient", "ana", gender=gender))
+        (tmp_path / gender).mkdir()
+        folder = odd_tables.write(tmp_path / gender, {"api_responses": [response("Patient", body)]})
+        tasks = {
+            "raw": ["--responses", f"{folder}/api_responses.parquet", *day, *rest],
+            "bronze": [*day, *rest],
+            "silver": ["--incremental", *rest],
+            "gold": ["--incremental", *rest[2:]],
+        }
+        for done, (layer, arguments) in enumerate(tasks.items(), 1):
+            assert command(layer, *arguments) == 0
+            assert gender == "other" or not any(map(catalog.table_names, list(tasks)[done:]))
+
+    assert rows(spark.table("alone_raw.pipeline_audit_log")) == rows(catalog.audit_log.read())
+    assert rows(spark.table("alone_bronze.patient")) == rows(catalog.history("Patient").read())
+    assert rows(spark.table("alone_bronze.patient"), "is_current") == [(False,), (True,)]
+    for view in ("alone_silver.patient", "alone_gold.patient_summary"):
+        assert rows(spark.table(view), "gender") == [("other",)]
+    assert len(catalog.silver("Patient").manifest().writes) == 2
+
+
 def test_an_imported_catalog_is_repaired_replayed_and_compacted(catalog, command, odd_dir, capsys):
     assert command("setup", "--data", odd_dir) == 0
     with pytest.raises(SystemExit, match="in use"):
@@ -114,6 +157,20 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
     assert spark.read.parquet(output).count() == 20
 
 
+def test_a_query_takes_its_parameters(spark, sample_dir, tmp_path):
+    def count(name: str, assignment: str) -> int:
+        output = str(tmp_path / name)
+        options = "--data", sample_dir, "--output", output, "--set", assignment
+        cli.main(["query", name, *options], spark)
+        return spark.read.parquet(output).count()
+
+    assert count("audit_recent", "count=3") == 3
+    assert count("scd2_as_of", "moment=2001-01-01T12:00") == 0
+    assert count("audit_missing_days", "window=2001-01-01..2001-01-05") == 3 * 4 * 5
+    with pytest.raises(SystemExit, match="no parameter"):
+        count("audit_recent", "moment=2001-01-01")
+
+
 def test_views_need_a_plain_name(catalog):
     with pytest.raises(ValueError):
         daily.publish_views(catalog, "two words")
