@@ -35,7 +35,7 @@ from carestrata.operators.versions import (
 )
 from carestrata.plans import gold
 from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, VERSION_CONTENT, Schema
-from carestrata.session import together
+from carestrata.session import setting, task_count, together
 from carestrata.sources.catalog import Catalog, table_name
 from carestrata.sources.scratch import materialize_counting, scratch_scope
 from carestrata.sources.tables import Table
@@ -88,13 +88,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with a batch ``every`` so often, or else until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.path}/stream")
-            .trigger(**trigger)
-            .foreachBatch(self.apply)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(self.apply)
+        spark = stream.sparkSession
+        # A stream's partitions are never coalesced, and each keeps a state store open.
+        with setting(spark, "spark.sql.shuffle.partitions", str(task_count(spark))):
+            return writer.start(checkpointLocation=f"{self.table.path}/stream")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
