@@ -52,12 +52,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "pages").select("page_id", "url")
     listed = spark.createDataFrame(LISTED_URLS, "host string, path string, verdict string")
     unwanted = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
-    reviewed = load(spark, data_dir, "labels").groupBy("doc_id").agg(unwanted)
+    rated = load(spark, data_dir, "labels").groupBy("doc_id").agg(unwanted)
     named = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]+)(/|\.\w+)?$", 1)
     urls = lookup(pages, url_filter.listed_verdicts(pages, listed), ["url"])
-    by_review = F.when(F.col("unwanted"), BLOCK).when(~F.col("unwanted"), ALLOW)
-    labelled = lookup(urls.withColumn("doc_id", named.try_cast("bigint")), reviewed, ["doc_id"])
-    mined = url_filter.mine_rules(labelled.withColumn("verdict", F.coalesce("verdict", by_review)))
+    by_rating = F.when(F.col("unwanted"), BLOCK).when(~F.col("unwanted"), ALLOW)
+    labelled = lookup(urls.withColumn("doc_id", named.try_cast("bigint")), rated, ["doc_id"])
+    mined = url_filter.mine_rules(labelled.withColumn("verdict", F.coalesce("verdict", by_rating)))
     return url_filter.judge_urls(pages, listed, mined).drop("url")
 
 
