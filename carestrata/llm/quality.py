@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.arrays import Batches, binary_array, small_arrays, small_batches
 from carestrata.llm.network import Network, fit_network
 from carestrata.llm.random_indexing import POOLED_EMPHASIS, POOLED_SIZE, pooled, word_vectors
-from carestrata.llm.rows import whole_text
+from carestrata.llm.rows import training_sample, whole_text
 
 _POOLED_BYTES = 1 << 18
 
@@ -35,14 +35,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     with several texts gives one example. Without both labels, all scores are their smoothed mean.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
-    sample = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    usable = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
+    averaged = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    sample = training_sample(averaged, max_examples, "doc_id")
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = (
         labelled.mapInArrow(partial(_pool, vectors), "doc_id long, label double, features binary")

@@ -32,6 +32,17 @@ def document_key() -> list[Column]:
 DOCUMENT_KEY = ["id", "variant"]
 
 
+def training_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, those whose ``keys`` have the least hashes.
+
+    All but about twice as many are dropped where they are read. Otherwise every partition would
+    send its own best ``size`` rows to one place.
+    """
+    draw = F.xxhash64(*keys) / 2.0**64 + 0.5
+    likely = rows.where(draw <= 2 * size / max(rows.count(), 1))
+    return likely.orderBy(draw, *keys).limit(size)
+
+
 def packed() -> Column:
     """All input columns as one column ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")
