@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of
 ``documents``. ``sf_dir`` is the folder of tables, from which the first stage takes its labels.
+
+Every stage reads whole texts of any length, takes a null text as empty, passes nulls in the other
+columns through, drops extra columns, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,13 +21,16 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Equal texts share their fate."""
     good = queries.learnt_quality(docs, sf_dir) >= queries.MIN_QUALITY
     return docs.where(good).select(*DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each class of similar lines, and drop documents that lose all they had."""
+    """Keep one of each class of similar lines, and drop documents that lose all they had.
+
+    Blank documents stay. Repeated rows count as one document, and all stay or all go.
+    """
     cleaned = dedup_lines(docs.select(*DOCUMENT_COLUMNS))
     changed = F.col("n_removed") > 0
     size = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -33,18 +39,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Blank documents form one class. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut oversized sources to their target weights, and put the rest in training order."""
+    """Cut oversized sources to their target weights, and put the rest in training order.
+
+    A null source is a source of its own. No row is taken twice.
+    """
     mixture = queries.tempered_mixture(docs.select(*DOCUMENT_COLUMNS))
     return mixture.orderBy("position").select(*DOCUMENT_COLUMNS)
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them."""
+    """Replace each text by its SentencePiece ids, checked by decoding them. Every row stays."""
     return pieces.encode(docs.select(*DOCUMENT_COLUMNS), queries.piece_model()).drop("text")
 
 
