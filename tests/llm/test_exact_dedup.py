@@ -29,6 +29,7 @@ def test_groups_equal_plain_grouping_at_any_depth_of_tree(spark, keep, choose, f
     draw = Random(0)
     pairs = [(n, "hot" if n % 3 == 0 else f"text {draw.randrange(200)}") for n in range(-50, 400)]
     pairs += [*enumerate(ODD_TEXTS * 2, 1000), (7, "hot"), (7, "hot"), (None, "hot"), (None, "Hot")]
+    pairs += [(2000 + n, "long " * 400_000 + ending) for n, ending in enumerate("aab")]
     pairs += [(-(2**63), "least"), (2**63 - 1, "most"), (None, "least"), (None, "most")]
     result = exact_duplicates(documents(spark, pairs, partitions=7), keep, fan_in)
     assert rows(result) == grouped(pairs, choose)
