@@ -19,7 +19,7 @@ from carestrata.operators.ingestion import plan_fetches
 from carestrata.plans import bronze, daily, migration, raw
 from carestrata.session import build_session
 from carestrata.sources import servers
-from carestrata.sources.catalog import LAYERS, Catalog
+from carestrata.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
 
@@ -143,12 +143,16 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     catalog = Catalog(spark, options.catalog)
     if options.pages:
         raw.compact_landing(catalog)
-    for layer in LAYERS:
-        for name in catalog.table_names(layer):
-            table = catalog.table(layer, name)
-            table.compact()
-            for folder in table.unused_folders():
-                print(folder)
+    for table in catalog.tables():
+        table.compact()
+    _expired(spark, options)
+
+
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of replaced writes, for your own clean-up job to delete."""
+    for table in Catalog(spark, options.catalog).tables():
+        for folder in table.unused_folders(options.keep_versions):
+            print(folder)
 
 
 def _status(spark: SparkSession, options: Namespace) -> None:
@@ -224,6 +228,8 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, catalog, types)
     compact = command("compact", _compact, catalog)
     compact.add_argument("--pages", action="store_true", help="also copy the pages to raw.pages")
+    for listing in (compact, command("expired", _expired, catalog)):
+        listing.add_argument("--keep-versions", type=int, default=1, help="versions left readable")
     command("status", _status, catalog, types)
 
     query = command("query", _query)

@@ -57,6 +57,10 @@ class Catalog:
         """The tables of a layer that have been written."""
         return [name for name in (self.root / layer).names() if self.table(layer, name).exists()]
 
+    def tables(self) -> list[Table]:
+        """All tables that have been written."""
+        return [self.table(layer, name) for layer in LAYERS for name in self.table_names(layer)]
+
     @property
     def landing(self) -> LandingZone:
         """The page files as the servers sent them."""

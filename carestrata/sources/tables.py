@@ -135,9 +135,7 @@ class Table:
         while self._has(beyond):
             beyond *= 2
         missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda v: not self._has(v))
-        if missing == 1:
-            return Manifest(**asdict(self._layout))
-        return Manifest(**json.loads(self._manifests.read_text(f"{missing - 1:010d}.json")))
+        return self._version(missing - 1) if missing > 1 else Manifest(**asdict(self._layout))
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -241,11 +239,19 @@ class Table:
             self._merge_writes(keep=0)
         return self._location(manifest := self.manifest(), *manifest.writes)
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which may be deleted while no job uses the table."""
-        used = {f"{WRITE}={name}" for name in self.manifest().writes}
-        written = (name for name in self.folder.names() if name.startswith(WRITE))
-        return [f"{self.path}/{name}" for name in written if name not in used]
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The writes that none of the latest versions names, and that can no longer be published.
+
+        They may be deleted once no reader holds an older version.
+        """
+        latest = self.manifest().version
+        kept = range(latest, max(latest - max(keep_versions, 1), 0), -1)
+        used = {f"{WRITE}={name}" for version in kept for name in self._version(version).writes}
+        past = (n for n in self.folder.names() if f"{WRITE}=" < n < f"{WRITE}={latest + 1:010d}")
+        return [f"{self.path}/{name}" for name in past if name not in used]
+
+    def _version(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._manifests.read_text(f"{version:010d}.json")))
 
     def _has(self, version: int) -> bool:
         return self._manifests.has(f"{version:010d}.json")

@@ -111,6 +111,16 @@ def test_compaction_keeps_partitions_and_deletes_nothing(spark, catalog):
     assert len(table.unused_folders()) == 2
 
 
+def test_expiry_spares_recent_versions_and_a_write_under_way(spark, keyed):
+    folders = []
+    for value in range(3):
+        keyed.overwrite(frame_of(spark, PAIR, ("a", value)))
+        folders.append(keyed.compact())
+    with stop_before_publishing(keyed):
+        keyed.overwrite(frame_of(spark, PAIR, ("a", 3)))
+    assert [keyed.unused_folders(kept) for kept in (1, 2, 9)] == [folders[:2], folders[:1], []]
+
+
 def test_split_gives_each_row_to_its_first_condition(spark, catalog):
     number = F.col("id")
     conditions = [number < 2, number < 0, F.nullif(number, F.lit(3)) < 5]
