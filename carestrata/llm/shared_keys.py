@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import Batches, binary_array, buffered, flat_bytes, ranges, runs
@@ -25,6 +25,7 @@ Entries = tuple[np.ndarray, np.ndarray]
 _BUFFERED_ENTRIES = 1 << 19
 _SHARD_ENTRIES = 1 << 18
 _OWNERS_PER_BUFFER = 16
+_FOUND = "key long, owner long, leader long, crowded boolean"
 
 
 def shared_keys(
@@ -36,19 +37,52 @@ def shared_keys(
     more than a few owners from each buffer. The others are spread over all shards and learn their
     leader by a join, so a key may be as hot as it likes. Such rows may come more than once.
     """
-    shards = max(2 * task_count(rows.sparkSession), expected // _SHARD_ENTRIES)
-    parcels = rows.mapInArrow(
-        partial(_pack, entries_of, shards), "shard long, surplus boolean, entries binary"
-    )
-    found = parcels.groupBy("shard").applyInArrow(
-        _find_shared, "key long, owner long, leader long, crowded boolean"
+    return _with_leaders(_in_shards(rows, entries_of, expected).applyInArrow(_find_shared, _FOUND))
+
+
+def shared_leaders(
+    rows: DataFrame, entries_of: Callable[[Batches], Iterator[Entries]], expected: int, groups: int
+) -> DataFrame:
+    """``shared_keys`` for when even those are too many for rows.
+
+    Owners form ``groups`` by their remainder. Each ``group`` gets rows of ``leaders``: its shared
+    keys, each followed by its leader, as big-endian numbers of 8 bytes.
+    """
+
+    def find_and_pack(parcels: pa.Table) -> pa.Table:
+        found = _find_shared(parcels)
+        crowded = found["crowded"].fill_null(True).to_numpy()
+        key, owner, leader, _ = (column.to_numpy() for column in found.filter(~crowded))
+        order = np.argsort(group := owner % groups)
+        starts, _ = runs(group[order])
+        pairs = np.column_stack([key[order], leader[order]]).astype(">i8").view(np.uint8).ravel()
+        leaders = binary_array(pairs, 16 * np.append(starts, len(order)))
+        firsts = {"owner": owner[order[starts]], "leader": leader[order[starts]]}
+        packed = pa.table(firsts | {"leaders": leaders})
+        return pa.concat_tables([found.filter(crowded), packed], promote_options="default")
+
+    shards = _in_shards(rows, entries_of, expected)
+    pair = F.unhex(F.concat(*(F.lpad(F.hex(name), 16, "0") for name in ("key", "leader"))))
+    return _with_leaders(shards.applyInArrow(find_and_pack, f"{_FOUND}, leaders binary")).select(
+        F.pmod("owner", F.lit(groups)).alias("group"), F.coalesce("leaders", pair).alias("leaders")
     )
+
+
+def _in_shards(
+    rows: DataFrame, entries_of: Callable[[Batches], Iterator[Entries]], expected: int
+) -> GroupedData:
+    shards = max(2 * task_count(rows.sparkSession), expected // _SHARD_ENTRIES)
+    pack = partial(_pack, entries_of, shards)
+    return rows.mapInArrow(pack, "shard long, surplus boolean, entries binary").groupBy("shard")
+
+
+def _with_leaders(found: DataFrame) -> DataFrame:
     found, surplus = materialize_counting(found, F.isnull("leader"))
     led = found.where(F.isnotnull("leader")).drop("crowded")
     if not surplus:
         return led
     leaders = found.where("crowded AND owner = leader").select("key", "leader")
-    leaderless = found.where(F.isnull("leader")).select("key", "owner")
+    leaderless = found.where(F.isnull("leader")).drop("leader", "crowded")
     return led.unionByName(lookup(leaderless, leaders, ["key"], "inner"))
 
 

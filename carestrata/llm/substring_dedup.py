@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.llm.arrays import (
     Batches,
@@ -34,7 +35,6 @@ from carestrata.llm.arrays import (
     flat_bytes,
     gram_hashes,
     offsets_of,
-    portions,
     ranges,
     runs,
     scramble,
@@ -42,7 +42,7 @@ from carestrata.llm.arrays import (
     whole_groups,
 )
 from carestrata.llm.rows import DOCUMENT_KEY, document_key, whole_text
-from carestrata.llm.shared_keys import Entries, shared_keys
+from carestrata.llm.shared_keys import Entries, shared_leaders
 from carestrata.llm.suffix_array import suffix_arrays
 from carestrata.operators.keyed import lookup
 from carestrata.session import task_count
@@ -51,9 +51,13 @@ from carestrata.sources.scratch import materialize, materialized
 MAX_LENGTH = 4096
 
 _CHUNK_STRINGS = 512
+_GROUP_BYTES = 1 << 21
 _HASHED_BYTES = 1 << 15
 _SHARD_BYTES = 1 << 15
 _SORTED_BYTES = 1 << 20
+_PASSAGES = pa.schema(
+    dict.fromkeys(["shard", *DOCUMENT_KEY, "start"], pa.int64()) | {"data": pa.binary()}
+)
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -95,7 +99,6 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         lookup(passages, shards.where("contested"), ["shard"], "inner")
         .select(*DOCUMENT_KEY, "start", "data", "size", part.alias("part"))
         .repartition(task_count(texts.sparkSession), "part")
-        .distinct()
         # Parts of like size take like numbers of steps when they are sorted side by side.
         .sortWithinPartitions("size", "part")
         .withColumn("split", parts > 1)
@@ -122,29 +125,30 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
     """All strings that may occur twice, as passages: ``shard``, document, ``start``, ``data``."""
     texts = texts.where(F.isnotnull("doc_id") & (F.length("data") >= length))
     size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    starts = F.sequence(F.lit(0), F.length("data") - length, F.lit(_CHUNK_STRINGS))
-    pieces = F.transform(
-        starts,
-        lambda start: F.struct(
-            start.cast("bigint").alias("start"),
-            F.substring("data", start + 1, _CHUNK_STRINGS + length - 1).alias("data"),
-        ),
-    )
-    chunks = texts.select(*DOCUMENT_KEY, F.inline(pieces))
+
+    def pieces(data: Column) -> Column:
+        def piece(start: Column) -> Column:
+            held = F.substring(data, start + 1, _CHUNK_STRINGS + length - 1)
+            return F.struct(start.cast("bigint").alias("start"), held.alias("data"))
+
+        starts = F.sequence(F.lit(0), F.length(data) - length, F.lit(_CHUNK_STRINGS))
+        return F.transform(starts, piece)
+
+    # As a lambda's variable the text is copied out of its row once, not once per piece.
+    chunks = texts.select(*DOCUMENT_KEY, F.inline(F.transform(F.array("data"), pieces)[0]))
     chunks = chunks.withColumn("owner", F.xxhash64(*DOCUMENT_KEY, "start"))
 
-    shared = shared_keys(
-        chunks.select("owner", "data"), partial(_anchor_entries, length), 4 * size // length
-    )
-    routes = (
-        shared.repartition("owner")
-        .groupBy("owner")
-        .agg(F.collect_list(F.struct("key", "leader")).alias("routes"))
-    )
-    return chunks.join(routes, "owner").mapInArrow(
-        partial(_cut_passages, length),
-        "shard long, id long, variant long, start long, data binary",
-    )
+    groups = max(2 * task_count(texts.sparkSession), size // _GROUP_BYTES)
+    anchors = partial(_anchor_entries, length)
+    routes = shared_leaders(chunks.select("owner", "data"), anchors, 4 * size // length, groups)
+
+    def cut(own: pa.Table, shared: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_cut_passages(own, shared, length), _PASSAGES)
+
+    grouped = chunks.withColumn("group", F.pmod("owner", F.lit(groups))).drop("owner")
+    grouped = grouped.repartition("group").distinct()
+    both = grouped.groupBy("group").cogroup(routes.groupBy("group"))
+    return both.applyInArrow(cut, from_arrow_schema(_PASSAGES))
 
 
 class _Anchored(NamedTuple):
@@ -176,13 +180,16 @@ def _anchor_entries(length: int, batches: Batches) -> Iterator[Entries]:
         yield found.anchor, batch["owner"].to_numpy()[found.row]
 
 
-def _cut_passages(length: int, batches: Batches) -> Batches:
-    for batch in small_batches(batches, "data", 4 * _HASHED_BYTES):
+def _cut_passages(chunks: pa.Table, routes: pa.Table, length: int) -> Batches:
+    if not len(routes):
+        return
+    pairs = flat_bytes(routes["leaders"].combine_chunks())[0].view(">i8").astype(np.int64)
+    order = np.argsort(pairs[::2])
+    keys, leaders = pairs[::2][order], pairs[1::2][order]
+    for batch in small_batches(chunks.to_batches(), "data", 2 * _HASHED_BYTES):
         data, offsets = flat_bytes(batch["data"])
         row, first, stop, anchor = _anchored(data, offsets, length)
-        keys, leaders = (field.to_numpy() for field in batch["routes"].flatten().flatten())
-        order = np.argsort(keys)
-        route = order[np.searchsorted(keys[order], anchor).clip(max=len(keys) - 1)]
+        route = np.searchsorted(keys, anchor).clip(max=len(keys) - 1)
         shared, shard = keys[route] == anchor, leaders[route]
         starts, counts = runs(row, shared, shard)
         starts, lasts = starts[shared[starts]], (starts + counts - 1)[shared[starts]]
@@ -201,51 +208,68 @@ def _search_parts(length: int, batches: Batches) -> Batches:
     """The spans that lose within their part, and each string that survives in a split shard."""
     for batch in whole_groups(batches, ["part"], "data", _SORTED_BYTES):
         data, offsets = flat_bytes(batch["data"])
-        row = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(offsets))
-        part_starts, _ = runs(batch["part"].to_numpy())
-        order = suffix_arrays(data, offsets[np.append(part_starts, len(batch))])
-        order = order[order + length <= offsets[1:][row[order]]]
-
-        ids = batch["id"].to_numpy()[row[order]]
-        starts, counts = _equal_strings(data, order, length)
-        later = ids > np.repeat(np.minimum.reduceat(ids, starts), counts)
-        lost = np.sort(order[later])
-        starts, counts = runs(lost - np.arange(len(lost)))
-        report = partial(_report, batch, batch["start"].to_numpy() - offsets[:-1], row)
-        yield report(lost[starts], counts + length - 1, pa.nulls(len(starts), pa.binary()))
+        counts = np.diff(offsets) - length + 1
+        row, at = np.arange(len(batch)).repeat(counts), ranges(offsets[:-1], counts)
+        later = batch["id"].to_numpy().repeat(counts) > _earliest_holders(batch, length)
+        shifts = batch["start"].to_numpy() - offsets[:-1]
+
+        starts, strings = runs(row, later)
+        starts, strings = starts[later[starts]], strings[later[starts]]
+        yield _report(batch, row[starts], at[starts] + shifts[row[starts]], strings + length - 1)
 
         split = batch["split"].to_numpy(zero_copy_only=False)
-        surviving = order[~later & split[row[order]]]
-        strings = np.lib.stride_tricks.sliding_window_view(data, length)
-        for some in portions(np.full(len(surviving), length), _SORTED_BYTES):
-            at = surviving[some]
-            survivors = binary_array(strings[at].ravel(), length * np.arange(len(at) + 1))
-            yield report(at, length, survivors)
+        surviving = np.flatnonzero(~later & split.repeat(counts))
+        windows = np.lib.stride_tricks.sliding_window_view(data, length)
+        for some in np.array_split(surviving, len(surviving) * length // _SORTED_BYTES + 1):
+            survivors = binary_array(windows[at[some]].ravel(), length * np.arange(len(some) + 1))
+            yield _report(batch, row[some], at[some] + shifts[row[some]], length, survivors)
+
+
+def _earliest_holders(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    """For every string of every passage, the least id that holds it within the passage's part.
+
+    A passage that a part holds several times enters its suffix array once.
+    """
+    part_starts, part_rows = runs(batch["part"].to_numpy())
+    kinds = part_starts.repeat(part_rows) * len(batch) + batch["data"].dictionary_encode().indices
+    _, examples, copy_of = np.unique(kinds, return_index=True, return_inverse=True)
+    ids = np.full(len(examples), np.iinfo(np.int64).max)
+    np.minimum.at(ids, copy_of, batch["id"].to_numpy())
+
+    data, offsets = flat_bytes(batch["data"].take(examples))
+    parts = np.append(np.minimum.reduceat(copy_of, part_starts), len(examples))
+    order, sizes = suffix_arrays(data, offsets[parts]), np.diff(offsets)
+    whole = np.zeros(len(data), bool)
+    whole[ranges(offsets[:-1], sizes - length + 1)] = True
+    order = order[whole[order]]
+
+    earliest, (starts, counts) = ids.repeat(sizes), _equal_strings(data, order, length)
+    earliest[order] = np.minimum.reduceat(earliest[order], starts).repeat(counts)
+    return earliest[ranges(offsets[copy_of], sizes[copy_of] - length + 1)]
 
 
 def _equal_strings(
     data: np.ndarray, order: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The runs of sorted suffixes that agree in their first ``length`` bytes."""
-    units, width = (eight_bytes(data), 8) if length >= 8 else (data, 1)
+    units, width = (eight_bytes(data).copy(), 8) if length >= 8 else (data, 1)
     differs = np.zeros(len(order), bool)
     for skip in [*range(0, length - width, width), length - width]:
-        values = units[order + skip]
+        values = units[skip:].take(order)
         differs[1:] |= values[1:] != values[:-1]
     return runs(np.cumsum(differs))
 
 
 def _report(
     batch: pa.RecordBatch,
-    shifts: np.ndarray,
     row: np.ndarray,
-    at: np.ndarray,
+    start: np.ndarray,
     sizes: np.ndarray | int,
-    survivors: pa.Array,
+    survivors: pa.Array | None = None,
 ) -> pa.RecordBatch:
-    """Positions in a batch of passages as ranges in their documents."""
-    start = at + shifts[row[at]]
-    document = {name: batch[name].take(row[at]) for name in DOCUMENT_KEY}
+    """Ranges in the documents of some passages."""
+    survivors = pa.nulls(len(row), pa.binary()) if survivors is None else survivors
+    document = {name: batch[name].take(row) for name in DOCUMENT_KEY}
     return pa.record_batch(document | {"start": start, "end": start + sizes, "survivor": survivors})
 
 
