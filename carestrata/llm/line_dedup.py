@@ -58,7 +58,8 @@ def _kept_lines(
 ) -> DataFrame:
     """For each document that keeps a line, the numbers of those ``kept``, in order."""
     place, text = [*DOCUMENT_KEY, "number"], F.col("text")
-    lines = split.select(*DOCUMENT_KEY, F.posexplode("lines").alias("number", "text"))
+    # For a plain explode, Catalyst would add a filter that splits each text a second time.
+    lines = split.select(*DOCUMENT_KEY, F.posexplode_outer("lines").alias("number", "text"))
     lines = lines.withColumn("blank", F.ltrim(text, F.lit(string.whitespace)) == "")
     places, size = materialize_counting(lines.select(*place, "blank", *fingerprint(text)))
     classes = similar_texts(lines.where("NOT blank"), size, shingles, banding, threshold)

@@ -39,8 +39,10 @@ class Banding:
         grams, starts = shingle_hashes(texts, shingles)
         count = self.bands * self.rows
         factors = scramble(scramble(np.arange(1, count + 1, dtype=np.uint64))) | np.uint64(1)
-        signatures, permuted = np.empty((count, len(texts)), np.uint32), np.empty_like(grams)
+        signatures = np.empty((count, len(texts)), np.uint32)
+        # Each odd factor permutes the hashes anew.
         for factor, minima in zip(factors.astype(np.uint32), signatures):
-            np.minimum.reduceat(np.multiply(grams, factor, out=permuted), starts, out=minima)
+            grams *= factor
+            np.minimum.reduceat(grams, starts, out=minima)
         terms = scramble((signatures + np.uint64(1)) * factors[:, None])
         return terms.reshape(self.bands, self.rows, -1).sum(axis=1)
