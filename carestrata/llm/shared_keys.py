@@ -41,16 +41,21 @@ def shared_keys(
 
 
 def shared_leaders(
-    rows: DataFrame, entries_of: Callable[[Batches], Iterator[Entries]], expected: int, groups: int
+    rows: DataFrame,
+    entries_of: Callable[[Batches], Iterator[Entries]],
+    expected: int,
+    groups: int,
+    kin_bits: int,
 ) -> DataFrame:
     """``shared_keys`` for when even those are too many for rows.
 
     Owners form ``groups`` by their remainder. Each ``group`` gets rows of ``leaders``: its shared
-    keys, each followed by its leader, as big-endian numbers of 8 bytes.
+    keys, each followed by its leader, as big-endian numbers of 8 bytes. Owners that differ only in
+    their last ``kin_bits`` bits are kin, and a key that only a few kin hold is not shared.
     """
 
     def find_and_pack(parcels: pa.Table) -> pa.Table:
-        found = _find_shared(parcels)
+        found = _shared(parcels, kin_bits)
         crowded = found["crowded"].fill_null(True).to_numpy()
         key, owner, leader, _ = (column.to_numpy() for column in found.filter(~crowded))
         order = np.argsort(group := owner % groups)
@@ -123,12 +128,18 @@ def _parcels(routes: np.ndarray, entries: np.ndarray, shards: int, surplus: bool
 
 
 def _find_shared(parcels: pa.Table) -> pa.Table:
+    return _shared(parcels, 0)
+
+
+def _shared(parcels: pa.Table, kin_bits: int) -> pa.Table:
     data, offsets = flat_bytes(parcels["entries"].combine_chunks())
     entries = data.view(np.int64).reshape(-1, 2)
     surplus = np.repeat(parcels["surplus"].to_numpy(), np.diff(offsets) // 16)
     keys, owners = _sorted_distinct(entries[:, 0][~surplus], entries[:, 1][~surplus])
     starts, lengths = runs(keys)
-    starts, lengths = starts[lengths > 1], lengths[lengths > 1]
+    strangers = (owners[starts] ^ owners[starts + lengths - 1]) >> kin_bits != 0
+    wanted = strangers | (lengths >= _OWNERS_PER_BUFFER)
+    starts, lengths = starts[wanted], lengths[wanted]
     shared = ranges(starts, lengths)
     led = {
         "key": keys[shared],

@@ -4,7 +4,7 @@ One suffix array of a corpus fits no machine, so it is built in shards, such tha
 always share one:
 
 1. The *anchor* of a string is the least hash of its substrings of half its length. Equal strings
-   have equal anchors, so a string whose anchor occurs in one chunk of text only is unique.
+   have equal anchors, so a string whose anchor occurs in one document only can stay.
 2. The other strings go to the shard of their anchor's first chunk. Neighbouring strings mostly
    go the same way, and travel as one passage.
 3. In a shard's suffix array equal strings are neighbours. All but the earliest document's go.
@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -51,6 +51,7 @@ from carestrata.sources.scratch import materialize, materialized
 MAX_LENGTH = 4096
 
 _CHUNK_STRINGS = 512
+_CHUNK_BITS = 12
 _GROUP_BYTES = 1 << 21
 _HASHED_BYTES = 1 << 15
 _SHARD_BYTES = 1 << 15
@@ -136,11 +137,14 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
 
     # As a lambda's variable the text is copied out of its row once, not once per piece.
     chunks = texts.select(*DOCUMENT_KEY, F.inline(F.transform(F.array("data"), pieces)[0]))
-    chunks = chunks.withColumn("owner", F.xxhash64(*DOCUMENT_KEY, "start"))
+    # A document's chunks sort together, so one document leads all along a repeated passage.
+    number = F.floor(F.col("start") / _CHUNK_STRINGS) % 2**_CHUNK_BITS
+    document = F.shiftleft(F.xxhash64(*DOCUMENT_KEY), _CHUNK_BITS)
+    chunks = chunks.withColumn("owner", document + number)
 
     groups = max(2 * task_count(texts.sparkSession), size // _GROUP_BYTES)
-    anchors = partial(_anchor_entries, length)
-    routes = shared_leaders(chunks.select("owner", "data"), anchors, 4 * size // length, groups)
+    anchors, expected = partial(_anchor_entries, length), 4 * size // length
+    routes = shared_leaders(chunks.select("owner", "data"), anchors, expected, groups, _CHUNK_BITS)
 
     def cut(own: pa.Table, shared: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_cut_passages(own, shared, length), _PASSAGES)
