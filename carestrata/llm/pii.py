@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from carestrata.llm.arrays import offsets_of, small_arrays
 from carestrata.llm.pii_examples import Example, invented_examples
 from carestrata.llm.pii_patterns import ANY_PATTERN, Span, pattern_spans
-from carestrata.llm.rows import valid_text
+from carestrata.llm.rows import training_sample, valid_text
 from carestrata.llm.segments import Candidates, Tokens
 from carestrata.llm.semi_crf import Entity, SemiCrf, fit
 
@@ -57,8 +57,8 @@ def train_tagger(examples: Sequence[Example]) -> Tagger:
 
 def default_tagger(docs: DataFrame, examples: int = 3200, sampled_docs: int = 400) -> Tagger:
     """A tagger trained on that many invented examples, set into prose of that many documents."""
-    openings = docs.select(F.left(valid_text(), F.lit(_PROSE_CHARACTERS)).alias("text"))
-    sample = openings.orderBy(F.xxhash64("text"), "text").limit(sampled_docs).collect()
+    openings = docs.select("doc_id", F.left(valid_text(), F.lit(_PROSE_CHARACTERS)).alias("text"))
+    sample = training_sample(openings, sampled_docs, "doc_id", "text").collect()
     return train_tagger(invented_examples([row.text for row in sample], examples))
 
 
