@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.rows import packed, unpacked
 from carestrata.operators.keyed import first_per_key, lookup, top_per_key
+from carestrata.session import task_count
 from carestrata.sources.scratch import materialize, materialize_observing, materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -145,11 +146,15 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     The rules are an inverted index from their rarest token, so a URL meets only rules that are
     likely to fit, and never all those that mention ``host:com``.
     """
-    index = F.broadcast(rules) if rules.count() <= _MAX_BROADCAST_RULES else rules
-    tokens = urls.withColumn("held", url_tokens(F.col("url")))
-    probes = tokens.withColumn("rarest", F.explode_outer("held"))
-    fits = F.forall("tokens", lambda token: F.array_contains("held", token))
-    return probes.join(index, "rarest").where(fits).drop("held")
+    count, longest = rules.agg(F.count("*"), F.max(F.size("tokens"))).first()
+    index = F.broadcast(rules) if count <= _MAX_BROADCAST_RULES else rules
+    # URLs are short, so Spark would give one task far more of them than it can match quickly.
+    spread = urls.repartition(task_count(urls.sparkSession), F.xxhash64("url"))
+    tokens = spread.withColumn("held", url_tokens(F.col("url")))
+    met = tokens.withColumn("rarest", F.explode_outer("held")).join(index, "rarest")
+    for place in range(longest or 0):
+        met = met.where(F.array_contains("held", F.coalesce(F.get("tokens", place), "rarest")))
+    return met.drop("held")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
