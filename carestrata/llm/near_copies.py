@@ -78,7 +78,7 @@ def similar_texts(
     entries = partial(_band_entries, shingles, banding)
     buckets = shared_keys(owned.drop("check"), entries, rows * banding.bands)
     members = _beside_pivots(_candidates(owned, buckets), shingles, closeness)
-    links = _compared(_meetings(buckets, members), members, shingles, linking)
+    links = _compared(_meetings(buckets, members, count_links), members, shingles, linking)
 
     # A clique goes by its pivot's number, and that pivot may itself be in another clique.
     pivots = members.select(F.col("clique").alias("node")).distinct()
@@ -158,12 +158,16 @@ def _reaches(shared: np.ndarray, joint: np.ndarray, similarity: Fraction) -> np.
     return shared * similarity.denominator >= joint * similarity.numerator
 
 
-def _meetings(buckets: DataFrame, members: DataFrame) -> DataFrame:
+def _meetings(buckets: DataFrame, members: DataFrame, count_links: bool) -> DataFrame:
     """For each pair of a ``low`` and a ``high`` block, each ``node`` that must be compared."""
     placed = buckets.join(members.select("owner", "node", "clique", "block"), "owner")
     # Owners are hashes, so the first one's clique is drawn in proportion to its size.
     main = F.min_by("clique", F.when(F.isnotnull("clique"), F.col("owner"))).alias("main")
-    mixed = placed.groupBy("key").agg(main, (F.min(_unit()) < F.max(_unit())).alias("mixed"))
+    unsettled = F.min(_unit()) < F.max(_unit())
+    if count_links:
+        # A pivot without a clique is one unit with its close copies, but is not counted with them.
+        unsettled |= F.bool_or(F.isnull("clique"))
+    mixed = placed.groupBy("key").agg(main, unsettled.alias("mixed"))
     cells = materialize(
         lookup(placed, mixed.where("mixed"), ["key"], "inner")
         .groupBy("key", "main", "clique", "block")

@@ -138,6 +138,19 @@ def test_the_join_finds_every_link_once(spark, tiny_blocks):
     assert rows(kept, "doc_id") == in_result_order((doc_id,) for doc_id in first.values())
 
 
+def test_near_copies_that_share_a_passage_with_strangers_keep_their_links(spark):
+    draw, texts = Random(2), []
+    passage = prose(draw, 100)
+    for group in range(150):
+        base = f"{passage} {prose(draw, 100)}"
+        # Just over 0.9 similar, so a copy may lack the band that its base shares with strangers.
+        texts += [base, *(f"{base} {prose(draw, 20)}" for _ in range(1 + group % 2))]
+    links = similar_pairs([grams(text.split()) for text in texts])
+    labels, linked = classes_of(len(texts), links), degrees(links)
+    expected = [(n, label, labels.count(label), linked[n], 0) for n, label in enumerate(labels)]
+    assert rows(jaccard_join(documents(spark, [*enumerate(texts)]))) == in_result_order(expected)
+
+
 def test_close_copies_are_compared_with_their_pivot_alone(spark, monkeypatch):
     attended, meetings = [], near_copies._meetings
 
