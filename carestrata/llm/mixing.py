@@ -5,8 +5,9 @@ released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Tak
 block with the earliest deadline meets every deadline, so after any number of slots each source is
 less than one block away from its share.
 
-That order repeats after a period. Only one period is worked out, from the weights alone. Every
-document then finds its slot by arithmetic on its rank within its source.
+That order repeats after a period. At most one period is worked out, from the exact weights, in
+ranges of slots that tasks schedule side by side. Every document then looks up its slot by its rank
+within its source.
 """
 
 from __future__ import annotations
@@ -14,18 +15,25 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import partial
 from heapq import heappop, heappush
+from itertools import accumulate
 from statistics import median_low
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carestrata.llm.arrays import Batches
 from carestrata.llm.rows import packed, unpacked
+from carestrata.operators.keyed import lookup
+from carestrata.session import task_count
 from carestrata.sources.scratch import materialize
 
 MAX_SOURCES = 10_000
-# Weights are exact if a period of this many slots can hold them, and else rounded to it.
-PERIOD = 1 << 16
+# So many slots are scheduled at a time. The order does not depend on it.
+_RANGE_SLOTS = 1 << 16
+_TIMETABLE = ["number", "turn", "slot", "release", "deadline"]
 
 Source = str | None
 
@@ -68,57 +76,161 @@ def mix_sources(
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be positive")
     quotas = _quotas(weights)
-    period = sum(quotas.values())
-    timetable = docs.sparkSession.createDataFrame(
-        list(zip(quotas, pfair_slots(list(quotas.values())))), "name string, slots array<int>"
+    period, spark = sum(quotas.values()), docs.sparkSession
+    horizon = max(min(period, _ceiling(total, block_size)), 1)
+    if horizon > _RANGE_SLOTS:
+        horizon = min(horizon, _last_deadline(docs, quotas, block_size, epochs))
+    sources = spark.createDataFrame(
+        [
+            (name, number, min(quota, horizon), quota / period)
+            for number, (name, quota) in enumerate(quotas.items())
+        ],
+        "name string, number long, turns long, share double",
     )
     ranked = _ranked(docs, seed)
-    ranked = ranked.join(F.broadcast(timetable), F.col("row.source").eqNullSafe(F.col("name")))
+    ranked = ranked.join(F.broadcast(sources), F.col("row.source").eqNullSafe(F.col("name")))
     read = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
 
-    index, quota = F.col("epoch") * F.col("size") + F.col("rank"), F.size("slots")
+    index, turns = F.col("epoch") * F.col("size") + F.col("rank"), F.col("turns")
     block = _divided(index, block_size)
-    slot = _divided(block, quota) * period + F.get("slots", (block % quota).cast("int"))
-    position = slot * block_size + index % block_size
+    timetable = _timetable(spark, list(quotas.values()), min(horizon, period))
+    placed = lookup(read.withColumn("turn", block % turns), timetable, ["number", "turn"], "inner")
+    # If the horizon is less than a period, any block of a second lap lies beyond the total.
+    lap = _divided(block, turns) * horizon
+    position = (lap + F.col("slot")) * block_size + index % block_size
     return unpacked(
-        read.where(position < total),
+        placed.where(position < total),
         position=position,
         epoch=F.col("epoch"),
-        target_share=quota / max(period, 1),
-        slot=slot,
-        release=_divided(block * period, quota),
-        deadline=_divided((block + 1) * period + quota - 1, quota),
+        target_share=F.col("share"),
+        slot=lap + F.col("slot"),
+        release=lap + F.col("release"),
+        deadline=lap + F.col("deadline"),
     )
 
 
-def pfair_slots(quotas: list[int]) -> list[list[int]]:
+def pfair_slots(
+    quotas: list[int], taken: list[int] | None = None, stop: int | None = None
+) -> list[list[int]]:
     """The slots of each source in a period that holds its quota of blocks.
 
-    Equal deadlines go to the earlier source.
+    For a part of the period, give the blocks that each source has ``taken`` before it, and the
+    slot to ``stop`` at. Equal deadlines go to the earlier source.
     """
-    period = sum(quotas)
+    period, turns = sum(quotas), list(taken or [0] * len(quotas))
     slots: list[list[int]] = [[] for _ in quotas]
-    unreleased, released = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
+    unreleased = sorted((turn * period // quotas[n], n) for n, turn in enumerate(turns))
+    released = []
+    for slot in range(sum(turns), period if stop is None else stop):
         while unreleased and unreleased[0][0] <= slot:
             _, source = heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
-            heappush(released, (deadline, source))
+            heappush(released, (_ceiling((turns[source] + 1) * period, quotas[source]), source))
         _, source = heappop(released)
         slots[source].append(slot)
-        heappush(unreleased, (len(slots[source]) * period // quotas[source], source))
+        turns[source] += 1
+        heappush(unreleased, (turns[source] * period // quotas[source], source))
     return slots
 
 
+def _timetable(spark: SparkSession, quotas: list[int], horizon: int) -> DataFrame:
+    """Each ``slot`` up to the horizon, with its block: that ``turn`` of the source ``number``.
+
+    Only the carry from range to range is sequential, and it reads one row for each range.
+    """
+    tasks = min(task_count(spark), horizon // _RANGE_SLOTS + 1)
+    stop = F.least(F.col("id") + _RANGE_SLOTS, F.lit(horizon))
+    backlogs = F.udf(partial(_least_backlogs, quotas), "array<int>", useArrow=False)("id", stop)
+    return materialize(
+        spark.range(0, horizon, _RANGE_SLOTS, tasks)
+        .select(stop.alias("stop"), backlogs.alias("backlogs"))
+        .repartition(1)
+        .sortWithinPartitions("stop")
+        .mapInArrow(partial(_carry, quotas), "taken array<long>, stop long")
+        .repartition(tasks)
+        .mapInArrow(partial(_schedule, quotas), ", ".join(f"{name} long" for name in _TIMETABLE))
+    )
+
+
+def _least_backlogs(quotas: list[int], start: int, stop: int) -> list[int]:
+    """For each of the ``_open_blocks`` at ``stop``, the least backlog in the range since its
+    release. The backlog counts the released blocks that wait after a slot, whichever they are."""
+    period, changes = sum(quotas), [-1] * (stop - start)
+    changes[0] += sum(_ceiling(start * quota, period) for quota in quotas) - start
+    for quota in quotas:
+        for turn in range(_ceiling(start * quota, period), _ceiling(stop * quota, period)):
+            changes[turn * period // quota - start] += 1
+    least = list(accumulate(reversed(list(accumulate(changes))), min))[::-1]
+    return [least[max(release - start, 0)] for release, _, _ in _open_blocks(quotas, stop)]
+
+
+def _open_blocks(quotas: list[int], slot: int) -> list[tuple[int, int, int]]:
+    """Release, deadline and source of the blocks that may be read before a slot but need not."""
+    period = sum(quotas)
+    return sorted(
+        (*_window(slot * quota // period, quota, period), source)
+        for source, quota in enumerate(quotas)
+        if slot * quota % period
+    )
+
+
+def _carry(quotas: list[int], batches: Batches) -> Batches:
+    """For each range in order, the blocks that each source has ``taken`` before it.
+
+    Blocks that are open at its end are due later than all others. So one of them is read, the
+    most urgent, only when the backlog becomes too short to hold them all.
+    """
+    period, taken = sum(quotas), [0] * len(quotas)
+    for batch in batches:
+        for stop, backlogs in zip(batch["stop"].to_pylist(), batch["backlogs"]):
+            yield pa.record_batch({"taken": [taken], "stop": [stop]})
+            due, waiting = [stop * quota // period for quota in quotas], []
+            taken = list(map(max, taken, due))
+            for (_, deadline, source), backlog in zip(_open_blocks(quotas, stop), backlogs.as_py()):
+                if taken[source] == due[source]:
+                    heappush(waiting, (deadline, source))
+                while len(waiting) > backlog:
+                    taken[heappop(waiting)[1]] += 1
+
+
+def _schedule(quotas: list[int], batches: Batches) -> Batches:
+    period = sum(quotas)
+    for batch in batches:
+        for before, stop in zip(batch["taken"], batch["stop"].to_pylist()):
+            taken = before.as_py()
+            blocks = [
+                (source, turn, slot, *_window(turn, quotas[source], period))
+                for source, slots in enumerate(pfair_slots(quotas, taken, stop))
+                for turn, slot in enumerate(slots, taken[source])
+            ]
+            yield pa.record_batch(list(map(pa.array, zip(*blocks))), _TIMETABLE)
+
+
+def _window(turn: int, quota: int, period: int) -> tuple[int, int]:
+    """The release and the deadline of a source's block."""
+    return turn * period // quota, _ceiling((turn + 1) * period, quota)
+
+
+def _last_deadline(docs: DataFrame, quotas: dict[Source, int], block_size: int, epochs: int) -> int:
+    """The slot by which every source has run out."""
+    weighted = F.col("source").isin(list(quotas)) | F.isnull("source") & F.lit(None in quotas)
+    sizes, period = docs.where(weighted).groupBy("source").count().collect(), sum(quotas.values())
+    blocks = ((_ceiling(size * epochs, block_size), quotas[source]) for source, size in sizes)
+    return max((_ceiling(count * period, quota) for count, quota in blocks), default=1)
+
+
 def _quotas(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """Blocks per period, by the name of the source; at least one for any positive weight."""
+    """Blocks per period, by the name of the source, in the exact proportions of the weights."""
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"at most {MAX_SOURCES} finite weights are needed, none negative")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
     exact = [Fraction(str(weights[name])) for name in names]
     whole = sum(exact)
-    period = min(math.lcm(*((weight / whole).denominator for weight in exact)), PERIOD)
-    return {name: max(1, round(weight / whole * period)) for name, weight in zip(names, exact)}
+    period = math.lcm(*((weight / whole).denominator for weight in exact))
+    return {name: int(weight / whole * period) for name, weight in zip(names, exact)}
+
+
+def _ceiling(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
 
 
 def _divided(dividend: Column, divisor: Column | int) -> Column:

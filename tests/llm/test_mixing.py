@@ -3,9 +3,11 @@
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carestrata.llm import mixing
 from carestrata.llm.mixing import mix_sources, pfair_slots, tempered_amounts
@@ -38,6 +40,42 @@ def test_every_prefix_of_a_schedule_is_within_one_block(quotas):
     assert_within_one_block(period * 2, dict(enumerate(quotas)))
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=9), st.integers(1, 30))
+def test_ranges_scheduled_apart_join_up_to_the_whole_schedule(quotas, step):
+    period, joined = sum(quotas), [[] for _ in quotas]
+    stops = [*range(step, period, step), period]
+    backlogs = [mixing._least_backlogs(quotas, *ends) for ends in zip([0, *stops], stops)]
+    for batch in mixing._carry(quotas, [pa.record_batch({"stop": stops, "backlogs": backlogs})]):
+        for own, slots in zip(joined, pfair_slots(quotas, **batch.to_pylist()[0])):
+            own += slots
+    assert joined == pfair_slots(quotas)
+
+
+def test_a_long_period_keeps_exact_weights_and_every_document(spark):
+    sizes = {"books": 20_011, "rare": 3, "web": 130_003}
+    source = F.when(F.col("id") < 3, "rare").when(F.col("id") < 20_014, "books").otherwise("web")
+    total = sum(sizes.values())
+    docs = spark.range(total).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixed = mix_sources(docs, sizes, total, block_size=1).toArrow().sort_by("position").to_pydict()
+    assert Counter(mixed["source"]) == sizes
+    assert mixed["position"] == sorted(mixed["doc_id"]) == list(range(total))
+    assert_within_one_block(mixed["source"], sizes)
+    for (name, size), slots in zip(sizes.items(), pfair_slots(list(sizes.values()))):
+        for turn, slot in enumerate(slots):
+            found = [mixed[column][slot] for column in ("source", "release", "deadline")]
+            assert found == [name, turn * total // size, -(-(turn + 1) * total // size)]
+
+
+@pytest.mark.parametrize("total, count", [(101, 101), (10**18, 1_030)])
+def test_weights_with_many_digits_are_not_rounded(docs, total, count):
+    weights = {"web": 2**0.5, "books": 1 / 7, None: 0.01 / 3}
+    found = rows(mix_sources(docs, weights, total, block_size=1), "position", "source")
+    assert len(found) == count
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    assert_within_one_block([source for _, source in found[:900]], exact)
+
+
 def test_a_mixture_keeps_its_weights_and_repeats_only_whole_epochs(docs):
     weights = {"web": 5, "books": 3, None: 2, "rare": 1}
     mixed = mix_sources(docs, weights, total=601, block_size=3, epochs=20)
