@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.rows import packed, unpacked
-from carestrata.operators.keyed import first_per_key, lookup, top_per_key
+from carestrata.operators.keyed import first_per_key, lookup
 from carestrata.session import task_count
-from carestrata.sources.scratch import materialize, materialize_observing, materialized
+from carestrata.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_observing,
+    materialized,
+)
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -79,9 +86,12 @@ def mine_rules(
     """Rules "these ``tokens`` imply this ``verdict``" from rows of ``url`` and ``verdict``.
 
     A rule must be true of ``min_support`` of the rows and of ``min_count`` at least, and of
-    ``min_confidence`` of those that hold its tokens. FP-growth proposes the rules. It lists every
-    subset of a frequent set, so it is given the ``mined_tokens`` most telling tokens of each URL.
-    ``support`` and ``confidence`` are then counted on all tokens of all rows.
+    ``min_confidence`` of those that hold its tokens. Every such rule of up to ``max_rule_tokens``
+    is returned, with ``support`` and ``confidence`` counted on all tokens of all rows.
+
+    FP-growth lists every subset of a frequent set, so it is given the URLs that have at most
+    ``mined_tokens`` frequent tokens. The sets in longer URLs are counted level by level. That
+    number only divides the work, and the rules do not depend on it.
 
     Rows without a verdict of allow or block are ignored, and repeated rows each count.
     """
@@ -96,29 +106,100 @@ def mine_rules(
         return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
 
     held = examples.select("*", F.explode(url_tokens(F.col("url"))).alias("token"))
-    blocked = F.sum(F.when(F.col("label") == BLOCK, F.col("rows")).otherwise(0)) / F.sum("rows")
-    usual = examples.agg(blocked).first()[0]
     frequent = materialize(
         held.groupBy("token")
-        .agg(F.sum("rows").alias("uses"), F.abs(blocked - usual).alias("telling"))
-        .where(F.col("uses") >= least)
+        .agg(F.sum("rows").alias("uses"), *_rows_by_verdict())
+        .where(F.greatest(ALLOW, BLOCK) >= least)
+        .select("token", "uses")
     )
-    scored = lookup(held, frequent, ["token"], "inner")
-    baskets = materialize(
-        top_per_key(scored, ["url", "label"], [F.desc("telling"), "token"], mined_tokens)
+    long = F.size("items") > mined_tokens
+    baskets, (short_rows, any_long) = materialize_observing(
+        lookup(held, frequent, ["token"], "inner")
         .groupBy("url", "label", "rows")
-        .agg(F.array_append(F.collect_list("token"), F.col("label")).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("items")),
+        F.struct(F.sum(F.when(~long, F.col("rows"))), F.bool_or(long)),
+    )
+    rules = labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
+    if any_long:
+        levels = _counted_rules(baskets.withColumn("long", long), least, max_rule_tokens)
+        rules = reduce(DataFrame.unionByName, levels, rules)
+    if (short_rows or 0) >= least:
+        # A set that no long URL holds has its whole support among the short ones.
+        proposed = _grown_rules(baskets.where(~long), (least - 0.5) / short_rows)
+        proposed = proposed.where(F.size("tokens") <= max_rule_tokens)
+        if any_long:
+            proposed = proposed.join(rules, ["tokens", "verdict"], "left_anti")
+        rules = rules.unionByName(_recounted(proposed, frequent, examples))
+    sure = rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
+    return sure.withColumn("support", F.col("support") / total)
+
+
+def _rows_by_verdict() -> list[Column]:
+    """Aggregates ``allow`` and ``block``: the ``rows`` with that ``label``."""
+    return [
+        F.sum(F.when(F.col("label") == verdict, F.col("rows")).otherwise(0)).alias(verdict)
+        for verdict in (ALLOW, BLOCK)
+    ]
+
+
+def _counted_rules(baskets: DataFrame, least: float, longest: int) -> Iterator[DataFrame]:
+    """Size by size, the rules true of ``least`` rows whose tokens some ``long`` basket holds.
+
+    A set is a ``stem`` and one later ``token`` of the ``items``, which start with the rarest. Sets
+    are counted in all baskets, and only those that were kept become stems.
+    """
+    stems = (
+        baskets.groupBy("items", "long")
+        .agg(*_rows_by_verdict())
+        .withColumn("stem", F.array().cast("array<string>"))
     )
-    miner = FPGrowth(minSupport=(least - 0.5) / total)
-    itemsets = miner.fit(_repeated(baskets).select("items")).freqItemsets
+    tokens, tasks = F.array_append("stem", F.col("token")), task_count(baskets.sparkSession)
+    sides = F.create_map(F.lit(ALLOW), F.col(ALLOW), F.lit(BLOCK), F.col(BLOCK))
+    for size in range(1, longest + 1):
+        stems = stems.repartition(tasks, F.xxhash64("stem", "items"))
+        kept, count = materialize_counting(
+            stems.withColumn("token", F.explode("items"))
+            .groupBy("stem", "token")
+            .agg(F.bool_or("long").alias("long"), *(F.sum(v).alias(v) for v in (ALLOW, BLOCK)))
+            .where(F.col("long") & (F.greatest(ALLOW, BLOCK) >= least))
+        )
+        if not count:
+            return
+        sided = kept.select("*", F.explode(sides).alias("verdict", "support"))
+        yield sided.where(F.col("support") >= least).select(
+            F.sort_array(tokens).alias("tokens"),
+            F.get(tokens, 0).alias("rarest"),
+            "verdict",
+            "support",
+            (F.col("support") / (F.col(ALLOW) + F.col(BLOCK))).alias("confidence"),
+        )
+        if size > 1:
+            fitting = kept.groupBy("stem").agg(F.collect_list("token").alias("fitting"))
+            stems = lookup(stems, fitting, ["stem"], "inner")
+            stems = stems.withColumn("items", F.array_intersect("items", "fitting"))
+        later = F.slice("items", F.col("place") + 2, F.size("items"))
+        stems = (
+            stems.select("*", F.posexplode("items").alias("place", "token"))
+            .where(F.col("place") + 1 < F.size("items"))
+            .select(tokens.alias("stem"), later.alias("items"), "long", ALLOW, BLOCK)
+        )
+
+
+def _grown_rules(baskets: DataFrame, support: float) -> DataFrame:
+    """The ``tokens`` and ``verdict`` that FP-growth finds together in that share of the rows."""
+    items = _repeated(baskets).select(F.array_append("items", F.col("label")).alias("items"))
+    itemsets = FPGrowth(minSupport=support).fit(items).freqItemsets
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    proposed = itemsets.where(F.arrays_overlap("items", verdicts)).select(
+    return itemsets.where(F.arrays_overlap("items", verdicts)).select(
         F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
         F.array_min(F.array_intersect("items", verdicts)).alias("verdict"),
     )
+
+
+def _recounted(proposed: DataFrame, frequent: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each rule with its ``rarest`` token, its ``support`` in rows, and its ``confidence``."""
     indexed = materialize(
-        proposed.where(F.size("tokens") <= max_rule_tokens)
-        .withColumn("token", F.explode("tokens"))
+        proposed.withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy("tokens", "verdict")
         .agg(F.min(F.struct("uses", "token"))["token"].alias("rarest"))
@@ -128,8 +209,6 @@ def mine_rules(
         _matches(examples, indexed)
         .groupBy("tokens", "rarest", "verdict")
         .agg(right.alias("support"), (right / F.sum("rows")).alias("confidence"))
-        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
-        .withColumn("support", F.col("support") / total)
     )
 
 

@@ -60,6 +60,22 @@ def test_mined_rules_equal_counting_and_block_held_out_urls(spark):
     assert dict(rows(judge_urls(pages, listed, mined), "url", "verdict")) == cases
 
 
+def test_rules_of_long_urls_equal_counting(spark):
+    draw, labelled = Random(1), invented_urls(Random(1), 300)
+    for n in range(160):
+        # These words tell nothing alone, and each pair needs its long and its short URLs.
+        colour, animal = ["red", "blue"][n % 2], ["fox", "owl"][n // 2 % 2]
+        verdict = BLOCK if n % 2 == n // 2 % 2 else ALLOW
+        filler = [f"{verdict}{k}" for k in draw.sample(range(16), 13)] if n < 100 else []
+        labelled.append(("/".join(["https://deep.test", colour, animal, *filler]), verdict))
+    expected = counted_rules(labelled, 30, 0.8)
+    assert (("path:fox", "path:red"), BLOCK) in expected
+    mined = mine_rules(spark.createDataFrame(labelled, LABELLED), min_count=30)
+    found = rows(mined, "tokens", "verdict", "support", "confidence")
+    assert len(found) == len(expected)
+    assert {(tuple(row[0]), row[1]): row[2:] for row in found} == expected
+
+
 def test_a_hot_url_with_very_many_tokens_does_not_blow_up(spark):
     long = "https://spam.test/" + "/".join(f"w{n}" for n in range(300))
     labelled = [(long, BLOCK)] * 40 + [("https://good.test/", ALLOW), (None, ALLOW)] * 40
@@ -67,6 +83,8 @@ def test_a_hot_url_with_very_many_tokens_does_not_blow_up(spark):
     pages = spark.createDataFrame([(long,)], "url string")
     judged = judge_urls(pages, spark.createDataFrame([], LISTED), mined)
     assert rows(judged, "verdict") == [(BLOCK,)]
+    last = mined.where("tokens = array('path:w299')")
+    assert rows(last, "verdict", "support", "confidence") == [(BLOCK, pytest.approx(1 / 3), 1)]
 
 
 def test_the_longest_listed_rule_wins(spark):
