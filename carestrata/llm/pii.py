@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from carestrata.llm.arrays import offsets_of, small_arrays
 from carestrata.llm.pii_examples import Example, invented_examples
 from carestrata.llm.pii_patterns import ANY_PATTERN, Span, pattern_spans
 from carestrata.llm.rows import training_sample, valid_text
-from carestrata.llm.segments import Candidates, Tokens
+from carestrata.llm.segments import MAX_TOKENS, Candidates, Tokens
 from carestrata.llm.semi_crf import Entity, SemiCrf, fit
 
 _TAGGED_BYTES = 1 << 19
@@ -27,32 +28,55 @@ _FINDINGS = pa.struct({"matched": _SPANS, "tagged": _SPANS})
 
 
 class Tagger(NamedTuple):
-    """A trained field, and the names of its kinds of entity."""
+    """A trained field, the names of its kinds of entity, and whether it only knows ``anchored``
+    ones, with or after a cue word or a digit."""
 
     crf: SemiCrf
     kinds: tuple[str, ...]
+    anchored: bool = True
 
 
 def train_tagger(examples: Sequence[Example]) -> Tagger:
     """Fit the field to short texts with their spans, all held by the calling process.
 
-    A span is learnt from only if it is a candidate of ``segments.Tokens``.
+    If any span has no cue word or digit in or just before it, the tagger learns from and scores
+    all segments of a text. A warning counts the spans that are no segment at all: those that split
+    a token, cross a line or have more than ``segments.MAX_TOKENS`` tokens.
     """
     kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
     tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
-    portions = list(tokens.candidates())
-    if not kinds or not portions:
+    entities = list(_labelled_entities(tokens, examples, kinds))
+    if not entities:
         raise ValueError("the examples hold no span to learn from")
+    labelled = sum(len(spans) for _, spans in examples)
+    if lost := labelled - len(entities):
+        warnings.warn(f"{lost} of {labelled} labelled spans fit no segment", stacklevel=2)
+
+    true = np.full((len(tokens.starts), MAX_TOKENS + 1), -1)
+    for entity in entities:
+        true[entity.first, entity.stop - entity.first] = entity.kind
+    for anchored in (True, False):
+        portions = list(tokens.candidates(anchored))
+        reached = sum((true[part.first, part.length] >= 0).sum() for part in portions)
+        if reached == (true >= 0).sum():
+            break
     segments = Candidates(*map(np.concatenate, zip(*portions)))
     bounds = np.searchsorted(segments.first, tokens.firsts)
     first = segments.first - np.repeat(tokens.firsts[:-1], np.diff(bounds))
-    gold = np.full(len(first), -1)
-    for number, (_, spans) in enumerate(examples):
-        own, (starts, ends) = slice(*bounds[number : number + 2]), tokens.code_points(number)
+    gold = true[segments.first, segments.length]
+    return Tagger(fit(segments._replace(first=first), bounds, gold, len(kinds)), kinds, anchored)
+
+
+def _labelled_entities(
+    tokens: Tokens, examples: Sequence[Example], kinds: tuple[str, ...]
+) -> Iterator[Entity]:
+    for number, (text, spans) in enumerate(examples):
+        (starts, ends), base = tokens.code_points(number), tokens.firsts[number]
         for kind, start, end in spans:
-            last = first[own] + segments.length[own] - 1
-            gold[own][(starts[first[own]] == start) & (ends[last] == end)] = kinds.index(kind)
-    return Tagger(fit(segments._replace(first=first), bounds, gold, len(kinds)), kinds)
+            first, stop = np.searchsorted(starts, [start, end])
+            whole = start in starts and end in ends and "\n" not in text[start:end]
+            if whole and 0 < stop - first <= MAX_TOKENS:
+                yield Entity(base + first, base + stop, kinds.index(kind))
 
 
 def default_tagger(docs: DataFrame, examples: int = 3200, sampled_docs: int = 400) -> Tagger:
@@ -71,11 +95,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     empty for a null or empty text. Rows are independent of each other, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tagger.crf.weights, tagger.crf.transitions))
-    kinds = tagger.kinds
+    kinds, anchored = tagger.kinds, tagger.anchored
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        local = Tagger(SemiCrf(*shared.value), kinds)
+        local = Tagger(SemiCrf(*shared.value), kinds, anchored)
         for texts in small_arrays(columns, _TAGGED_BYTES):
             yield pa.array(find_in_texts(texts, local), _FINDINGS)
 
@@ -89,7 +113,7 @@ def find_in_texts(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], lis
         findings[number][0].extend(pattern_spans(texts[number].as_py()))
 
     tokens, promising = Tokens(texts), defaultdict(list)
-    for candidates in tokens.candidates():
+    for candidates in tokens.candidates(tagger.anchored):
         for entity in tagger.crf.promising(candidates):
             promising[tokens.text_of(entity.first)].append(entity)
     for number, entities in promising.items():

@@ -55,8 +55,14 @@ class Tokens:
         points = offsets_of(self.data[base : self.offsets[text + 1]] & 0xC0 != 0x80)
         return points[self.starts[own] - base], points[self.ends[own] - base]
 
-    def candidates(self) -> Iterator[Candidates]:
-        """In portions, all segments within a line that hold or closely follow a cue or a digit."""
+    def candidates(self, anchored: bool = True) -> Iterator[Candidates]:
+        """In portions, all segments within a line, or only the ``anchored`` ones, which hold or
+        closely follow a cue or a digit."""
+        firsts = self._near_anchors() if anchored else np.arange(len(self.starts))
+        for at in range(0, len(firsts), _STARTS_AT_ONCE):
+            yield _describe(self, firsts[at : at + _STARTS_AT_ONCE], anchored)
+
+    def _near_anchors(self) -> np.ndarray:
         anchors = np.isin(self.words, _cue_words())
         digits = np.flatnonzero(self.data - np.uint8(ord("0")) < 10)
         anchors[np.searchsorted(self.starts, digits, "right") - 1] = True
@@ -64,9 +70,7 @@ class Tokens:
         anchored = np.flatnonzero(anchors)
         for shift in range(1 - MAX_TOKENS, _REACH + 1):
             near[(anchored + shift).clip(0, len(near) - 1)] = True
-        firsts = np.flatnonzero(near)
-        for at in range(0, len(firsts), _STARTS_AT_ONCE):
-            yield _describe(self, firsts[at : at + _STARTS_AT_ONCE])
+        return np.flatnonzero(near)
 
 
 def _cue_words() -> np.ndarray:
@@ -129,12 +133,12 @@ def _surroundings(tokens: Tokens, firsts: np.ndarray) -> tuple[_Traits, np.ndarr
     return _Traits(*(values[where] * present for values in traits)), present
 
 
-def _describe(tokens: Tokens, firsts: np.ndarray) -> Candidates:
+def _describe(tokens: Tokens, firsts: np.ndarray, anchored: bool) -> Candidates:
     (word, kind, shape, digits, size, cue, mark), present = _surroundings(tokens, firsts)
     inside = slice(_CONTEXT, _CONTEXT + MAX_TOKENS)
     anchor = (cue | (digits > 0))[:, _CONTEXT - _REACH : inside.stop]
-    anchored = np.logical_or.accumulate(anchor, axis=1)[:, _REACH:]
-    row, extra = np.nonzero(anchored & present[:, inside])
+    admitted = np.logical_or.accumulate(anchor, axis=1)[:, _REACH:] | (not anchored)
+    row, extra = np.nonzero(admitted & present[:, inside])
     first, last = _CONTEXT, _CONTEXT + extra
 
     def total(values: np.ndarray) -> np.ndarray:

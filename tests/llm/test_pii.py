@@ -129,6 +129,31 @@ def test_a_table_is_masked_and_clean_text_left_alone(spark, tagger):
     assert rows(found, "text", masked) == in_result_order([*cases.items()] * 2)
 
 
+def test_labelled_spans_without_a_cue_or_a_digit_are_learnt_and_found(spark):
+    draw, examples = Random(3), []
+    for _ in range(400):
+        lead, name, handle = prose(draw, 3), prose(draw, 2).title(), prose(draw, 1)
+        for kind, value, verb in (("name", name, "wrote"), ("handle", handle, "posted")):
+            span = (kind, len(lead) + 1, len(lead) + 1 + len(value))
+            examples.append((f"{lead} {value} {verb} {prose(draw, 3)}", [span]))
+    cases = {
+        "and then John Smith wrote to us": "and then <NAME> wrote to us",
+        "and later jsmith posted a reply": "and later <HANDLE> posted a reply",
+    }
+    cases |= {text: text for text in ["nothing of note here", *ODD_TEXTS]}
+    docs = documents(spark, [*enumerate(cases)])
+    found = pii.find_personal_data(docs, pii.train_tagger(examples))
+    masked = pii.masked(F.col("text"), F.col("personal_data"))
+    assert rows(found, "text", masked) == in_result_order(cases.items())
+
+
+def test_spans_that_fit_no_segment_are_counted():
+    texts = {"Dr. Berg": 8, "Dr. Bergman": 8, "Dr. Lena\nBerg": 13, "Dr." + " Berg" * 20: 103}
+    with pytest.warns(UserWarning, match="3 of 4 labelled spans"):
+        trained = pii.train_tagger([(text, [("name", 4, end)]) for text, end in texts.items()])
+    assert trained.anchored
+
+
 def test_an_empty_table_still_trains_a_tagger(spark):
     docs = documents(spark, [])
     assert pii.find_personal_data(docs, pii.default_tagger(docs, examples=100)).count() == 0
