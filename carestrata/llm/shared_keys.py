@@ -22,6 +22,10 @@ from carestrata.sources.scratch import materialize_counting
 # Uniformly distributed 64-bit keys, and the owner of each.
 Entries = tuple[np.ndarray, np.ndarray]
 
+# What ``shared_leaders`` returns, and the pairs that its ``leaders`` consist of.
+LEADERS = "group long, leaders binary"
+LEADER_PAIR = np.dtype([("key", ">i8"), ("leader", ">u4")])
+
 _BUFFERED_ENTRIES = 1 << 19
 _SHARD_ENTRIES = 1 << 18
 _OWNERS_PER_BUFFER = 16
@@ -50,8 +54,8 @@ def shared_leaders(
     """``shared_keys`` for when even those are too many for rows.
 
     Owners form ``groups`` by their remainder. Each ``group`` gets rows of ``leaders``: its shared
-    keys, each followed by its leader, as big-endian numbers of 8 bytes. Owners that differ only in
-    their last ``kin_bits`` bits are kin, and a key that only a few kin hold is not shared.
+    keys, each with a 32-bit hash of its leader. Owners that differ only in their last ``kin_bits``
+    bits are kin, and a key that only a few kin hold is not shared.
     """
 
     def find_and_pack(parcels: pa.Table) -> pa.Table:
@@ -60,14 +64,16 @@ def shared_leaders(
         key, owner, leader, _ = (column.to_numpy() for column in found.filter(~crowded))
         order = np.argsort(group := owner % groups)
         starts, _ = runs(group[order])
-        pairs = np.column_stack([key[order], leader[order]]).astype(">i8").view(np.uint8).ravel()
-        leaders = binary_array(pairs, 16 * np.append(starts, len(order)))
+        pairs = np.empty(len(order), LEADER_PAIR)
+        pairs["key"], pairs["leader"] = key[order], (leader ^ leader >> 32)[order]
+        leaders = binary_array(pairs.view(np.uint8), pairs.itemsize * np.append(starts, len(order)))
         firsts = {"owner": owner[order[starts]], "leader": leader[order[starts]]}
         packed = pa.table(firsts | {"leaders": leaders})
         return pa.concat_tables([found.filter(crowded), packed], promote_options="default")
 
     shards = _in_shards(rows, entries_of, expected)
-    pair = F.unhex(F.concat(*(F.lpad(F.hex(name), 16, "0") for name in ("key", "leader"))))
+    folded = F.col("leader").bitwiseXOR(F.shiftright("leader", 32)).bitwiseAND(2**32 - 1)
+    pair = F.unhex(F.concat(F.lpad(F.hex("key"), 16, "0"), F.lpad(F.hex(folded), 8, "0")))
     return _with_leaders(shards.applyInArrow(find_and_pack, f"{_FOUND}, leaders binary")).select(
         F.pmod("owner", F.lit(groups)).alias("group"), F.coalesce("leaders", pair).alias("leaders")
     )

@@ -11,7 +11,11 @@ always share one:
 4. A shard that is too large for one array is split. The strings that survive in its parts, about
    one of each kind per part, are then settled by an aggregation.
 
-Hashes only route strings. What is removed is decided by comparing bytes.
+Hashes only route strings and spare those that occur once. What is removed is decided by comparing
+bytes.
+
+The larger a corpus, the more of it repeats, up to passages that outweigh the texts. So each step
+runs in as many *waves* as keep the shuffle files of one wave smaller than the texts.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from carestrata.llm.arrays import (
     flat_bytes,
     gram_hashes,
     offsets_of,
+    portions,
     ranges,
     runs,
     scramble,
@@ -42,11 +47,11 @@ from carestrata.llm.arrays import (
     whole_groups,
 )
 from carestrata.llm.rows import DOCUMENT_KEY, document_key, whole_text
-from carestrata.llm.shared_keys import Entries, shared_leaders
+from carestrata.llm.shared_keys import LEADER_PAIR, LEADERS, Entries, shared_leaders
 from carestrata.llm.suffix_array import suffix_arrays
 from carestrata.operators.keyed import lookup
 from carestrata.session import task_count
-from carestrata.sources.scratch import materialize, materialized
+from carestrata.sources.scratch import Backlog, materialized, materialized_in_waves, scratch_scope
 
 MAX_LENGTH = 4096
 
@@ -55,7 +60,14 @@ _CHUNK_BITS = 12
 _GROUP_BYTES = 1 << 21
 _HASHED_BYTES = 1 << 15
 _SHARD_BYTES = 1 << 15
+_SEARCHED_BYTES = 1 << 21
 _SORTED_BYTES = 1 << 20
+# A wave shuffles this share of the texts' size before compression, or these bytes if that is more.
+_WAVE_SHARE = 2 / 3
+_WAVE_BYTES = 1 << 28
+# What a shuffle takes for an anchor, and for a row besides its text.
+_ANCHOR_BYTES = 16
+_ROW_BYTES = 64
 _PASSAGES = pa.schema(
     dict.fromkeys(["shard", *DOCUMENT_KEY, "start"], pa.int64()) | {"data": pa.binary()}
 )
@@ -90,42 +102,80 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 @materialized
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """For each document that loses bytes, ``spans`` that cover them; they may overlap."""
-    passages = _shared_passages(texts, length)
-    shards = passages.groupBy("shard").agg(
-        F.sum(F.length("data")).alias("size"), (F.min("id") < F.max("id")).alias("contested")
+    texts = texts.where(F.isnotnull("doc_id") & (F.length("data") >= length))
+    size = _total(texts, F.length("data"))
+    found = _searched_shards(texts, length, size)
+    beaten = _beaten_survivors(found.where(F.isnotnull("survivors")), length, size)
+    return (
+        found.where(F.isnull("survivors"))
+        .drop("survivors")
+        .unionByName(beaten)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
+
+
+def _total(rows: DataFrame, value: Column) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
+def _waves(shuffled: int, size: int) -> int:
+    """In how many waves to shuffle so many bytes, for texts of ``size`` bytes."""
+    return 1 + shuffled // max(int(size * _WAVE_SHARE), _WAVE_BYTES)
+
+
+@materialized_in_waves
+def _searched_shards(texts: DataFrame, length: int, size: int) -> Iterator[DataFrame]:
+    """The spans that lose in their shard, and with their bytes the ``survivors`` of split ones."""
+    spark, stored = texts.sparkSession, _shared_passages(texts, length, size)
+    waves = _waves(2 * _total(stored, F.col("bytes") + _ROW_BYTES), size)
+    tasks = max(spark.sparkContext.defaultParallelism, task_count(spark) // waves)
     parts = F.ceil(F.col("size") / _SHARD_BYTES)
     part = F.xxhash64("shard", F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), parts))
-    found = materialize(
-        lookup(passages, shards.where("contested"), ["shard"], "inner")
-        .select(*DOCUMENT_KEY, "start", "data", "size", part.alias("part"))
-        .repartition(task_count(texts.sparkSession), "part")
-        # Parts of like size take like numbers of steps when they are sorted side by side.
-        .sortWithinPartitions("size", "part")
-        .withColumn("split", parts > 1)
-        .mapInArrow(
-            partial(_search_parts, length),
-            "id long, variant long, start long, end long, survivor binary",
+    for wave in range(waves):
+        passages = stored.where(F.pmod(F.xxhash64("shard"), F.lit(waves)) == wave)
+        shards = passages.groupBy("shard").agg(
+            F.sum("bytes").alias("size"), (F.min("id") < F.max("id")).alias("contested")
         )
+        yield (
+            lookup(passages, shards.where("contested"), ["shard"], "inner")
+            .select(*DOCUMENT_KEY, "start", "data", "size", part.alias("part"))
+            .repartition(tasks, "part")
+            # Parts of like size take like numbers of steps when they are sorted side by side.
+            .sortWithinPartitions("size", "part")
+            .withColumn("split", parts > 1)
+            .mapInArrow(
+                partial(_search_parts, length),
+                "id long, variant long, start long, end long, survivors binary",
+            )
+        )
+
+
+@materialized_in_waves
+def _beaten_survivors(survivors: DataFrame, length: int, size: int) -> Iterator[DataFrame]:
+    """The spans of the surviving strings that an earlier document holds in another part."""
+    last = F.col("end") - F.col("start") - length
+    waves = _waves(2 * _total(survivors, last + 1) * (length + _ROW_BYTES), size)
+    strings = survivors.withColumn("skip", F.explode(F.sequence(F.lit(0), last))).select(
+        *DOCUMENT_KEY,
+        (F.col("start") + F.col("skip")).alias("start"),
+        F.substring("survivors", F.col("skip").cast("int") + 1, length).alias("string"),
     )
-    survivors = found.where(F.isnotnull("survivor"))
-    firsts = survivors.groupBy("survivor").agg(
-        F.min("id").alias("first"), F.max("id").alias("last")
-    )
-    beaten = lookup(survivors, firsts.where("first < last"), ["survivor"], "inner")
-    return (
-        found.where(F.isnull("survivor"))
-        .unionByName(beaten.where("id > first").select(*found.columns))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
+    ids = F.min("id").alias("first"), F.max("id").alias("last")
+    with Backlog(strings.sparkSession, strings.schema.toDDL(), waves) as backlog:
+        backlog.add(strings, F.pmod(F.xxhash64("string"), F.lit(waves)))
+        for own in backlog.drain():
+            contested = own.groupBy("string").agg(*ids).where("first < last")
+            beaten = lookup(own, contested, ["string"], "inner").where("id > first")
+            yield beaten.select(*DOCUMENT_KEY, "start", (F.col("start") + length).alias("end"))
 
 
-@materialized
-def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
-    """All strings that may occur twice, as passages: ``shard``, document, ``start``, ``data``."""
-    texts = texts.where(F.isnotnull("doc_id") & (F.length("data") >= length))
-    size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
+@materialized_in_waves
+def _shared_passages(texts: DataFrame, length: int, size: int) -> Iterator[DataFrame]:
+    """All strings that may occur twice, as passages: ``shard``, document, ``start``, ``data``.
+
+    Their size is stored too, as ``bytes``, so that it can be summed without reading them.
+    """
 
     def pieces(data: Column) -> Column:
         def piece(start: Column) -> Column:
@@ -142,17 +192,27 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
     document = F.shiftleft(F.xxhash64(*DOCUMENT_KEY), _CHUNK_BITS)
     chunks = chunks.withColumn("owner", document + number)
 
-    groups = max(2 * task_count(texts.sparkSession), size // _GROUP_BYTES)
-    anchors, expected = partial(_anchor_entries, length), 4 * size // length
-    routes = shared_leaders(chunks.select("owner", "data"), anchors, expected, groups, _CHUNK_BITS)
+    spark, expected = texts.sparkSession, 4 * size // length
+    anchor_waves = _waves(_ANCHOR_BYTES * expected, size)
+    waves = _waves(_ANCHOR_BYTES * expected + size + size * length // _CHUNK_STRINGS, size)
+    groups = max(2 * task_count(spark) * waves, size // _GROUP_BYTES)
+    grouped = chunks.withColumn("group", F.pmod("owner", F.lit(groups))).drop("owner")
+    owned, turn = chunks.select("owner", "data"), F.col("group") % waves
 
     def cut(own: pa.Table, shared: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_cut_passages(own, shared, length), _PASSAGES)
 
-    grouped = chunks.withColumn("group", F.pmod("owner", F.lit(groups))).drop("owner")
-    grouped = grouped.repartition("group").distinct()
-    both = grouped.groupBy("group").cogroup(routes.groupBy("group"))
-    return both.applyInArrow(cut, from_arrow_schema(_PASSAGES))
+    with Backlog(spark, LEADERS, waves) as backlog:
+        for wave in range(anchor_waves):
+            anchors = partial(_anchor_entries, length, wave, anchor_waves)
+            with scratch_scope():
+                led = shared_leaders(owned, anchors, expected // anchor_waves, groups, _CHUNK_BITS)
+                backlog.add(led, turn)
+        for wave, routes in enumerate(backlog.drain()):
+            own = grouped.where(turn == wave).repartition("group").distinct()
+            both = own.groupBy("group").cogroup(routes.groupBy("group"))
+            passages = both.applyInArrow(cut, from_arrow_schema(_PASSAGES))
+            yield passages.withColumn("bytes", F.length("data"))
 
 
 class _Anchored(NamedTuple):
@@ -178,18 +238,19 @@ def _anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> _Anchored:
     return _Anchored(row[inside], first, bounds[1:][inside], scramble(least[first]).view(np.int64))
 
 
-def _anchor_entries(length: int, batches: Batches) -> Iterator[Entries]:
+def _anchor_entries(length: int, wave: int, waves: int, batches: Batches) -> Iterator[Entries]:
     for batch in small_batches(batches, "data", _HASHED_BYTES):
         found = _anchored(*flat_bytes(batch["data"]), length)
-        yield found.anchor, batch["owner"].to_numpy()[found.row]
+        own = found.anchor % waves == wave
+        yield found.anchor[own], batch["owner"].to_numpy()[found.row[own]]
 
 
 def _cut_passages(chunks: pa.Table, routes: pa.Table, length: int) -> Batches:
     if not len(routes):
         return
-    pairs = flat_bytes(routes["leaders"].combine_chunks())[0].view(">i8").astype(np.int64)
-    order = np.argsort(pairs[::2])
-    keys, leaders = pairs[::2][order], pairs[1::2][order]
+    pairs = flat_bytes(routes["leaders"].combine_chunks())[0].view(LEADER_PAIR)
+    order = np.argsort(keys := pairs["key"].astype(np.int64))
+    keys, leaders = keys[order], pairs["leader"].astype(np.int64)[order]
     for batch in small_batches(chunks.to_batches(), "data", 2 * _HASHED_BYTES):
         data, offsets = flat_bytes(batch["data"])
         row, first, stop, anchor = _anchored(data, offsets, length)
@@ -209,24 +270,49 @@ def _cut_passages(chunks: pa.Table, routes: pa.Table, length: int) -> Batches:
 
 
 def _search_parts(length: int, batches: Batches) -> Batches:
-    """The spans that lose within their part, and each string that survives in a split shard."""
-    for batch in whole_groups(batches, ["part"], "data", _SORTED_BYTES):
+    """The spans that lose within their part, and those that survive in a split shard."""
+    for batch in whole_groups(batches, ["part"], "data", _SEARCHED_BYTES):
         data, offsets = flat_bytes(batch["data"])
         counts = np.diff(offsets) - length + 1
-        row, at = np.arange(len(batch)).repeat(counts), ranges(offsets[:-1], counts)
-        later = batch["id"].to_numpy().repeat(counts) > _earliest_holders(batch, length)
-        shifts = batch["start"].to_numpy() - offsets[:-1]
-
-        starts, strings = runs(row, later)
-        starts, strings = starts[later[starts]], strings[later[starts]]
-        yield _report(batch, row[starts], at[starts] + shifts[row[starts]], strings + length - 1)
-
-        split = batch["split"].to_numpy(zero_copy_only=False)
-        surviving = np.flatnonzero(~later & split.repeat(counts))
-        windows = np.lib.stride_tricks.sliding_window_view(data, length)
-        for some in np.array_split(surviving, len(surviving) * length // _SORTED_BYTES + 1):
-            survivors = binary_array(windows[at[some]].ravel(), length * np.arange(len(some) + 1))
-            yield _report(batch, row[some], at[some] + shifts[row[some]], length, survivors)
+        hashes = gram_hashes(data.astype(np.uint64), length)[ranges(offsets[:-1], counts)]
+        recurring, later = _recurring(hashes), np.zeros(len(hashes), bool)
+        if recurring.any():
+            # Without their unique ends, the copies of a passage are equal and are sorted once.
+            cores = _stretches(batch, recurring, length)
+            ids = cores["id"].to_numpy().repeat(byte_lengths(cores["data"]) - length + 1)
+            later[recurring] = ids > _earliest_holders(cores, length)
+        split = batch["split"].to_numpy(zero_copy_only=False).repeat(counts)
+        yield _report(_stretches(batch, later, length), surviving=False)
+        yield _report(_stretches(batch, split & ~later, length), surviving=True)
+
+
+def _recurring(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have the same high bits as another. The low bits make room for positions."""
+    bits = np.uint64(len(hashes).bit_length())
+    ordered = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    high = ordered >> bits
+    positions, tied = (ordered - (high << bits)).view(np.int64), high[1:] == high[:-1]
+    recurring = np.zeros(len(hashes), bool)
+    recurring[positions[1:][tied]] = recurring[positions[:-1][tied]] = True
+    return recurring
+
+
+def _stretches(batch: pa.RecordBatch, chosen: np.ndarray, length: int) -> pa.RecordBatch:
+    """The shorter passages that the ``chosen`` ones among the strings of some passages form."""
+    data, offsets = flat_bytes(batch["data"])
+    firsts = offsets_of(np.diff(offsets) - length + 1)
+    bounds = np.union1d(runs(chosen)[0], firsts)
+    wanted = chosen[bounds[:-1]]
+    starts, sizes = bounds[:-1][wanted], np.diff(bounds)[wanted] + length - 1
+    row = np.searchsorted(firsts, starts, "right") - 1
+    skips = starts - firsts[row]
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(row) for name in ["part", *DOCUMENT_KEY]},
+            "start": batch["start"].to_numpy()[row] + skips,
+            "data": binary_array(data[ranges(offsets[row] + skips, sizes)], offsets_of(sizes)),
+        }
+    )
 
 
 def _earliest_holders(batch: pa.RecordBatch, length: int) -> np.ndarray:
@@ -242,7 +328,7 @@ def _earliest_holders(batch: pa.RecordBatch, length: int) -> np.ndarray:
 
     data, offsets = flat_bytes(batch["data"].take(examples))
     parts = np.append(np.minimum.reduceat(copy_of, part_starts), len(examples))
-    order, sizes = suffix_arrays(data, offsets[parts]), np.diff(offsets)
+    order, sizes = _sorted_suffixes(data, offsets[parts]), np.diff(offsets)
     whole = np.zeros(len(data), bool)
     whole[ranges(offsets[:-1], sizes - length + 1)] = True
     order = order[whole[order]]
@@ -252,6 +338,15 @@ def _earliest_holders(batch: pa.RecordBatch, length: int) -> np.ndarray:
     return earliest[ranges(offsets[copy_of], sizes[copy_of] - length + 1)]
 
 
+def _sorted_suffixes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``suffix_arrays``, built for a bounded number of bytes at a time."""
+    orders = []
+    for some in portions(np.diff(offsets), _SORTED_BYTES):
+        own = offsets[some.start : some.stop + 1]
+        orders.append(own[0] + suffix_arrays(data[own[0] : own[-1]], own - own[0]))
+    return np.concatenate(orders)
+
+
 def _equal_strings(
     data: np.ndarray, order: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -264,17 +359,17 @@ def _equal_strings(
     return runs(np.cumsum(differs))
 
 
-def _report(
-    batch: pa.RecordBatch,
-    row: np.ndarray,
-    start: np.ndarray,
-    sizes: np.ndarray | int,
-    survivors: pa.Array | None = None,
-) -> pa.RecordBatch:
-    """Ranges in the documents of some passages."""
-    survivors = pa.nulls(len(row), pa.binary()) if survivors is None else survivors
-    document = {name: batch[name].take(row) for name in DOCUMENT_KEY}
-    return pa.record_batch(document | {"start": start, "end": start + sizes, "survivor": survivors})
+def _report(passages: pa.RecordBatch, surviving: bool) -> pa.RecordBatch:
+    """The ranges of some passages in their documents."""
+    data, start = passages["data"], passages["start"].to_numpy()
+    return pa.record_batch(
+        {
+            **{name: passages[name] for name in DOCUMENT_KEY},
+            "start": start,
+            "end": start + byte_lengths(data),
+            "survivors": data if surviving else pa.nulls(len(data), pa.binary()),
+        }
+    )
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

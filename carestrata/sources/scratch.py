@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import reduce, wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,6 +76,43 @@ def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def materialized_in_waves(compute: Callable[..., Iterator[DataFrame]]) -> Callable[..., DataFrame]:
+    """``materialized`` for a function that yields a large result in one or more waves.
+
+    Each wave is stored tightly compressed, and its shuffle files go before the next one starts.
+    """
+
+    @wraps(compute)
+    def run(*args: Any, **options: Any) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            waves = compute(*args, **options)
+            stored = [_store(wave, _folder_in(outer, wave.sparkSession), "zstd") for wave in waves]
+        return reduce(DataFrame.unionByName, stored)
+
+    return run
+
+
+class Backlog(TemporaryFolder):
+    """Rows that wait for one of several waves, and give their space back once it is done."""
+
+    def __init__(self, spark: SparkSession, schema: str, waves: int) -> None:
+        super().__init__(spark, scratch_root(spark))
+        self._schema = schema
+        self._waves = [(self / f"wave={wave}").create() for wave in range(waves)]
+
+    def add(self, rows: DataFrame, wave: Column) -> None:
+        """Store rows, each for its ``wave``, counted from 0."""
+        with _dropping_shuffles(self.spark):
+            rows.withColumn("wave", wave).write.parquet(self.path, "append", partitionBy="wave")
+
+    def drain(self) -> Iterator[DataFrame]:
+        """The rows of each wave in turn. They are removed when the next are asked for."""
+        for folder in self._waves:
+            yield self.spark.read.schema(self._schema).parquet(folder.path)
+            self._files.delete(self._hadoop_path(folder.path), True)
+
+
 class Passes:
     """The state of an iteration: each pass is materialized, and the one before it is removed."""
 
@@ -97,9 +134,13 @@ def _folder_in(scope: ExitStack | None, spark: SparkSession) -> TemporaryFolder:
     return scope.enter_context(folder) if scope else folder
 
 
-def _store(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    spark = frame.sparkSession
+def _dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     # Once the rows are written, nothing needs the shuffle files that led to them.
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        frame.write.parquet(f"{folder.path}/rows")
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def _store(frame: DataFrame, folder: TemporaryFolder, compression: str | None = None) -> DataFrame:
+    spark = frame.sparkSession
+    with _dropping_shuffles(spark):
+        frame.write.parquet(f"{folder.path}/rows", compression=compression)
     return spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from carestrata.llm import substring_dedup
 from carestrata.llm.arrays import offsets_of
 from carestrata.llm.substring_dedup import remove_repeats
 from carestrata.llm.suffix_array import suffix_arrays
+from carestrata.sources import scratch
 from tests.helpers import in_result_order
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
@@ -69,3 +71,43 @@ def test_exactly_the_bytes_of_earlier_strings_go(spark, monkeypatch, length, sha
 def test_tables_without_repeats(spark, pairs):
     found = remove_repeats(documents(spark, pairs)).collect()
     assert sorted(map(tuple, found)) == without_repeats(pairs, 50)
+
+
+def shuffled_bytes(spark) -> int:
+    """What all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_no_step_shuffles_more_than_the_texts_when_most_of_them_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_WAVE_BYTES", 1, raising=False)
+    monkeypatch.setattr(substring_dedup, "_SHARD_BYTES", 6_000)
+    draw = Random(1)
+    sentences, footer = [prose(draw, 20) for _ in range(1_200)], prose(draw, 12)
+    pairs = [(key, " ".join([*draw.choices(sentences, k=12), footer])) for key in range(300)]
+    steps, write = [], DataFrameWriter.parquet
+
+    def measured_write(*args, **options) -> None:
+        before = shuffled_bytes(spark)
+        write(*args, **options)
+        steps.append(shuffled_bytes(spark) - before)
+
+    docs = scratch.materialize(documents(spark, pairs))
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    found = remove_repeats(docs).collect()
+    plain = [(key, size, list(map(tuple, spans)), bytes(kept)) for key, size, spans, kept in found]
+    assert in_result_order(plain) == without_repeats(pairs, 50)
+    assert 0 < max(steps) < sum(row.n_bytes for row in found)
+
+
+def test_a_backlog_frees_each_wave_once_it_is_done(spark):
+    with scratch.Backlog(spark, "id long", 3) as backlog:
+        for rows in spark.range(3), spark.range(3, 5):
+            backlog.add(rows, rows.id % 2)
+        seen = [
+            (sorted(key for (key,) in rows.collect()), [backlog.has(f"wave={n}") for n in (0, 1)])
+            for rows in backlog.drain()
+        ]
+    assert seen == [([0, 2, 4], [True, True]), ([1, 3], [False, True]), ([], [False, False])]
+    assert backlog.names() == []
