@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import Batches, binary_array, buffered, flat_bytes, ranges, runs
+from carestrata.llm.arrays import (
+    Batches,
+    binary_array,
+    buffered,
+    flat_bytes,
+    ranges,
+    runs,
+    small_batches,
+)
 from carestrata.operators.keyed import lookup
 from carestrata.session import task_count
 from carestrata.sources.scratch import materialize_counting
@@ -29,7 +37,9 @@ LEADER_PAIR = np.dtype([("key", ">i8"), ("leader", ">u4")])
 _BUFFERED_ENTRIES = 1 << 19
 _SHARD_ENTRIES = 1 << 18
 _OWNERS_PER_BUFFER = 16
+_OWNERS_PER_ROW = 1 << 12
 _FOUND = "key long, owner long, leader long, crowded boolean"
+_PACKED = f"{LEADERS}, key long, leader long, owners binary"
 
 
 def shared_keys(
@@ -56,34 +66,64 @@ def shared_leaders(
     Owners form ``groups`` by their remainder. Each ``group`` gets rows of ``leaders``: its shared
     keys, each with a 32-bit hash of its leader. Owners that differ only in their last ``kin_bits``
     bits are kin, and a key that only a few kin hold is not shared.
+
+    The owners of a hot key stay packed too while they are joined to its leader.
     """
 
     def find_and_pack(parcels: pa.Table) -> pa.Table:
         found = _shared(parcels, kin_bits)
-        crowded = found["crowded"].fill_null(True).to_numpy()
-        key, owner, leader, _ = (column.to_numpy() for column in found.filter(~crowded))
-        order = np.argsort(group := owner % groups)
-        starts, _ = runs(group[order])
-        pairs = np.empty(len(order), LEADER_PAIR)
-        pairs["key"], pairs["leader"] = key[order], (leader ^ leader >> 32)[order]
-        leaders = binary_array(pairs.view(np.uint8), pairs.itemsize * np.append(starts, len(order)))
-        firsts = {"owner": owner[order[starts]], "leader": leader[order[starts]]}
-        packed = pa.table(firsts | {"leaders": leaders})
-        return pa.concat_tables([found.filter(crowded), packed], promote_options="default")
-
-    shards = _in_shards(rows, entries_of, expected)
-    folded = F.col("leader").bitwiseXOR(F.shiftright("leader", 32)).bitwiseAND(2**32 - 1)
-    pair = F.unhex(F.concat(F.lpad(F.hex("key"), 16, "0"), F.lpad(F.hex(folded), 8, "0")))
-    return _with_leaders(shards.applyInArrow(find_and_pack, f"{_FOUND}, leaders binary")).select(
-        F.pmod("owner", F.lit(groups)).alias("group"), F.coalesce("leaders", pair).alias("leaders")
-    )
+        led, waiting = found.drop_null(), found.filter(found["leader"].is_null())
+        key, owner, leader, crowded = (column.to_numpy() for column in led)
+        leading = crowded & (owner == leader)
+        kinds = [
+            _by_group(key, owner % groups, leader),
+            pa.table({"key": key[leading], "leader": leader[leading]}),
+            _by_key(waiting["key"].to_numpy(), waiting["owner"].to_numpy()),
+        ]
+        return pa.concat_tables(kinds, promote_options="default")
+
+    def regroup(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "owners", 8 * _BUFFERED_ENTRIES):
+            data, offsets = flat_bytes(batch["owners"])
+            counts = np.diff(offsets) // 8
+            key, leader = (batch[name].to_numpy().repeat(counts) for name in ("key", "leader"))
+            yield from _by_group(key, data.view(np.int64) % groups, leader).to_batches()
+
+    shards, waits = _in_shards(rows, entries_of, expected, _OWNERS_PER_ROW), F.isnotnull("owners")
+    found, surplus = materialize_counting(shards.applyInArrow(find_and_pack, _PACKED), waits)
+    led = found.where(F.isnotnull("leaders")).select("group", "leaders")
+    if not surplus:
+        return led
+    leaders = found.where(F.isnotnull("leader")).select("key", "leader")
+    joined = lookup(found.where(waits).select("key", "owners"), leaders, ["key"], "inner")
+    return led.unionByName(joined.mapInArrow(regroup, LEADERS))
+
+
+def _by_group(keys: np.ndarray, groups: np.ndarray, leaders: np.ndarray) -> pa.Table:
+    order = np.argsort(groups)
+    starts, _ = runs(groups[order])
+    pairs = np.empty(len(order), LEADER_PAIR)
+    pairs["key"], pairs["leader"] = keys[order], (leaders ^ leaders >> 32)[order]
+    packed = binary_array(pairs.view(np.uint8), pairs.itemsize * np.append(starts, len(order)))
+    return pa.table({"group": groups[order[starts]], "leaders": packed})
+
+
+def _by_key(keys: np.ndarray, owners: np.ndarray) -> pa.Table:
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    packed = binary_array(owners[order], 8 * np.append(starts, len(order)))
+    return pa.table({"key": keys[order[starts]], "owners": packed})
 
 
 def _in_shards(
-    rows: DataFrame, entries_of: Callable[[Batches], Iterator[Entries]], expected: int
+    rows: DataFrame,
+    entries_of: Callable[[Batches], Iterator[Entries]],
+    expected: int,
+    together: int = 1,
 ) -> GroupedData:
+    """Packed entries by shard. A key's surplus owners are scattered, so many ``together``."""
     shards = max(2 * task_count(rows.sparkSession), expected // _SHARD_ENTRIES)
-    pack = partial(_pack, entries_of, shards)
+    pack = partial(_pack, entries_of, shards, together)
     return rows.mapInArrow(pack, "shard long, surplus boolean, entries binary").groupBy("shard")
 
 
@@ -98,14 +138,16 @@ def _with_leaders(found: DataFrame) -> DataFrame:
 
 
 def _pack(
-    entries_of: Callable[[Batches], Iterator[Entries]], shards: int, batches: Batches
+    entries_of: Callable[[Batches], Iterator[Entries]], shards: int, together: int, batches: Batches
 ) -> Batches:
     for keys, owners in buffered(entries_of(batches), _BUFFERED_ENTRIES):
         keys, owners = _sorted_distinct(keys.view(np.uint64), owners)
-        surplus = ranges(0, runs(keys)[1]) >= _OWNERS_PER_BUFFER
+        place = ranges(-_OWNERS_PER_BUFFER, runs(keys)[1])
+        surplus = place >= 0
         entries = np.column_stack([keys.view(np.int64), owners])
         yield _parcels(keys[~surplus], entries[~surplus], shards, False)
-        scattered = keys[surplus] * (owners[surplus].view(np.uint64) | np.uint64(1))
+        guides = owners[np.flatnonzero(surplus) - place[surplus] % together]
+        scattered = keys[surplus] * (guides.view(np.uint64) | np.uint64(1))
         order = np.argsort(scattered)
         yield _parcels(scattered[order], entries[surplus][order], shards, True)
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
-from carestrata.llm import substring_dedup
+from carestrata.llm import shared_keys, substring_dedup
 from carestrata.llm.arrays import offsets_of
 from carestrata.llm.substring_dedup import remove_repeats
 from carestrata.llm.suffix_array import suffix_arrays
@@ -111,3 +111,21 @@ def test_a_backlog_frees_each_wave_once_it_is_done(spark):
         ]
     assert seen == [([0, 2, 4], [True, True]), ([1, 3], [False, True]), ([], [False, False])]
     assert backlog.names() == []
+
+
+def test_many_copies_are_not_joined_anchor_by_anchor(spark, monkeypatch):
+    joined, lookup = [], shared_keys.lookup
+
+    def counted_lookup(*args):
+        rows = lookup(*args)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(shared_keys, "lookup", counted_lookup)
+    draw = Random(2)
+    text = prose(draw, 100)
+    pairs = list(enumerate([text] * 1_000 + [edited(draw, text, 2) for _ in range(100)]))
+    found = remove_repeats(documents(spark, pairs)).collect()
+    plain = [(key, size, list(map(tuple, spans)), bytes(kept)) for key, size, spans, kept in found]
+    assert in_result_order(plain) == without_repeats(pairs, 50)
+    assert 0 < sum(joined) < len(pairs)
