@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from carestrata.config import DateWindow
 from carestrata.functions.times import in_window
 from carestrata.schemas import ADDRESS
-from carestrata.session import task_count
+from carestrata.session import setting, task_count
 from carestrata.sources.folders import Folder
 from carestrata.sources.scratch import materialize_observing
 
@@ -34,6 +34,8 @@ FILE_COLUMNS = "path string, size bigint"
 
 _TASK_BYTES = 128 * 2**20
 _READ_BATCH_BYTES = 4 * 2**20
+# Spark's own batches hold up to 64 MB of pages, which cost a Python worker several times as much.
+_WRITE_BATCH_BYTES = 2**20
 # Files that a task reads or writes at once. On an object store it would otherwise mostly wait.
 _OPEN_FILES = 16
 _PAGE_FILE = r"(-?\d+)/([^/]+)/(\d{4}-\d\d-\d\d)/page_(-?\d+)(?:\.([^/]*))?\.json\z"
@@ -122,7 +124,9 @@ class LandingZone:
         files = pages.select(_path_of(pages).alias("path"), F.col("body").cast("binary"))
         saved = Observation()
         records = files.mapInArrow(save, FILE_COLUMNS).observe(saved, F.count("*").alias("files"))
-        records.write.parquet(f"{self.arrivals.path}/{uuid4().hex}")
+        limit = str(_WRITE_BATCH_BYTES)
+        with setting(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", limit):
+            records.write.parquet(f"{self.arrivals.path}/{uuid4().hex}")
         return saved.get["files"]
 
     def files(

@@ -31,6 +31,24 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path, monkeypatch):
     assert len(list(root.glob("*/*/*/*"))) == len(pages)
 
 
+def test_a_task_holds_few_pages_at_a_time_however_many_it_writes(spark, catalog, monkeypatch):
+    pages = [page("Patient", "x" * 100_000, number) for number in range(120)]
+    given = table_of(spark, "landed_pages", *pages).coalesce(1)
+    map_in_arrow, oversized = type(given).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def measured(batch):
+        oversized.add(int(batch.nbytes > 2 * 2**20))
+        return batch
+
+    def watched(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(measured, batches)), schema)
+
+    monkeypatch.setattr(type(given), "mapInArrow", watched)
+    assert catalog.landing.write(given) == len(pages)
+    assert oversized.value == 0
+    assert rows(catalog.landing.read()) == rows(given)
+
+
 def test_reading_takes_only_page_files_of_the_window(spark, catalog, tmp_path):
     assert rows(catalog.landing.read()) == []
     wanted = page("Patient", "{}")
