@@ -91,16 +91,34 @@ def delivered_rows(delivered: DataFrame, resource_type: str) -> DataFrame:
 
 
 def with_action(
-    rows: DataFrame, stored: DataFrame, compared: Sequence[str] = ("record_hash",)
+    rows: DataFrame,
+    stored: DataFrame,
+    compared: Sequence[str] = ("record_hash",),
+    untouched: bool = False,
 ) -> DataFrame:
-    """Tell whether each row is ``inserted``, ``updated`` or ``kept`` against ``stored``."""
-    known = stored.select("resource_id", F.struct(*compared).alias("stored"))
+    """Tell whether each row is ``inserted``, ``updated`` or ``kept`` against ``stored``.
+
+    With ``untouched``, the stored rows that none of them replaces come too, as ``kept``. That is
+    the whole table after an upsert, from one read of either side.
+    """
+    new, old = rows.withColumn("_given", F.lit(True)).alias("new"), stored.alias("old")
+    same_id = F.col("new.resource_id") == F.col("old.resource_id")
+    now, was = (F.struct(*(f"{side}.{name}" for name in compared)) for side in ("new", "old"))
     action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.col("stored") == F.struct(*compared), "kept")
+        F.when(F.isnull("_given"), "kept")
+        .when(F.isnull("old.resource_id"), "inserted")
+        .when(now == was, "kept")
         .otherwise("updated")
     )
-    return rows.join(known, "resource_id", "left").select(*rows.columns, action.alias("action"))
+
+    def value(name: str) -> Column:
+        given = F.col(f"new.{name}")
+        if not untouched:
+            return given
+        return F.when(F.col("_given"), given).otherwise(F.col(f"old.{name}")).alias(name)
+
+    both = new.join(old, same_id, "full" if untouched else "left")
+    return both.select(*map(value, rows.columns), action.alias("action"))
 
 
 def changed_rows(

@@ -118,12 +118,11 @@ def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outcome(kind: str) -> DataFrame:
         before, upserted = catalog.silver(kind).change_since(written[kind])
-        actions = with_action(upserted, before, ["record_hash", "valid_from"])
-        rows = catalog.silver(kind).read().withColumn("resource_type", F.lit(kind))
-        return rows.join(actions.select("resource_id", "action"), "resource_id", "left")
+        rows = with_action(upserted, before, ["record_hash", "valid_from"], untouched=True)
+        return rows.withColumn("resource_type", F.lit(kind))
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    rows = reduce(stack, map(outcome, RESOURCE_TYPES)).fillna({"action": "kept"})
+    rows = reduce(stack, map(outcome, RESOURCE_TYPES))
     return rows.select(
         *VERSION, "fhir_last_updated", "valid_from", "family_name", "patient_ref", "action"
     )

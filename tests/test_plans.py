@@ -12,6 +12,7 @@ from carestrata.operators.keyed import lookup
 from carestrata.plans import bronze
 from carestrata.plans import gold as gold_jobs
 from carestrata.plans import silver as silver_jobs
+from carestrata.queries import runs
 from carestrata.sources.extracts import load, load_records
 from tests.helpers import at, executed_plan, settings
 
@@ -30,9 +31,9 @@ def written_plans(spark, monkeypatch):
     def run(job) -> list[str]:
         plans, write = [], DataFrameWriter.parquet
 
-        def explain_and_write(writer, path: str) -> None:
+        def explain_and_write(writer, path: str, **options) -> None:
             plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-            write(writer, path)
+            write(writer, path, **options)
 
         with settings(spark, FULL_TEXT | NO_BROADCAST), monkeypatch.context() as patch:
             patch.setattr(DataFrameWriter, "parquet", explain_and_write)
@@ -82,6 +83,15 @@ def test_a_refresh_reads_two_columns_of_each_record_table_once(
         assert read == ["struct<resource_id:string,patient_ref:string>"] * (kind != "Patient")
 
 
+def test_the_outcome_of_an_incremental_run_reads_each_silver_write_once(spark, odd_dir):
+    outcome = runs.daily_run_incremental(spark, odd_dir)
+    with settings(spark, FULL_TEXT | NO_BROADCAST):
+        plan = executed_plan(outcome)
+    writes = re.findall(r"silver/\w+/_write=\d+", plan)
+    assert len(writes) == len(set(writes)) > len(STANDARD_FIELDS)
+    assert shuffles(plan) <= len(writes)
+
+
 def test_the_summary_reads_one_column_of_each_record_table(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(gold.patient_summary(**load_records(spark, sample_dir)))

@@ -8,7 +8,7 @@ from carestrata.operators.versions import deliveries, of_type
 from carestrata.plans import bronze, daily, gold, silver
 from carestrata.schemas import LINEAGE
 from carestrata.sources.extracts import load
-from tests.helpers import at, rows, stop_before_publishing, table_of
+from tests.helpers import at, frame_of, in_result_order, rows, stop_before_publishing, table_of
 
 
 def test_a_changed_map_replaces_the_schema(spark, catalog, odd_dir):
@@ -55,6 +55,29 @@ def test_refreshing_silver_twice_writes_nothing_more(spark, catalog, odd_dir):
     assert silver.refresh(catalog, delivered, "Observation") == 0
 
 
+def test_actions_with_nulls_repeated_ids_and_no_rows(spark):
+    schema = "resource_id string, record_hash string, status string"
+    left_alone = [("d", "1", "old"), ("d", "2", "old"), (None, "1", "old")]
+    replaced = [("a", "1", "old"), ("b", None, "old")]
+    judged = [
+        ("a", "1", "new", "kept"),
+        ("a", "2", None, "updated"),
+        ("b", None, "new", "kept"),
+        ("c", None, None, "inserted"),
+        (None, "1", "new", "inserted"),
+    ]
+    stored = frame_of(spark, schema, *left_alone, *replaced)
+    given = frame_of(spark, schema, *(row[:3] for row in judged))
+    assert rows(silver_operators.with_action(given, stored)) == in_result_order(judged)
+
+    def whole(upserted, before) -> list[tuple]:
+        return rows(silver_operators.with_action(upserted, before, untouched=True))
+
+    assert whole(given, stored) == in_result_order(judged + [(*row, "kept") for row in left_alone])
+    assert whole(given.limit(0), stored) == [(*row, "kept") for row in rows(stored)]
+    assert whole(given, stored.limit(0)) == [(*row, "inserted") for row in rows(given)]
+
+
 def test_quarantined_observations_keep_their_texts(spark, catalog):
     good = {"resource_id": "1", "patient_ref": "Patient/1", "code_text": "Pulse"}
     bad = good | {"resource_id": "2", "value_quantity": "<0.5", "effective_datetime": "soon"}
