stream_landing_to_gold: read a batch once per layer

Symptom: Every parsed batch of pages was read up to twelve times on its way to bronze and silver.
Evidence: On 0.02 GB, 3.5 of the 6.5 million rows read were scans of the three batches. Each silver table and the rejects scanned all types, and key lookups scanned again even when their keys were too many to broadcast.
Fix: The batch is stored by type, and each table reads its own part in one join with the stored keys. Keys are looked up first only if Spark can broadcast them, and silver parses fields after that join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2014 -> 1769 s, shuffle 3.27 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.80 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 353 -> 247 MB; at 6 GB of input CPU 5982 -> 5842 s, shuffle 23.63 -> 16.26 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 15.09 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 428 -> 428 MB; with hot keys, at 1 GB of input CPU 1506 -> 1851 s, shuffle 3.27 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.79 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 353 -> 247 MB.

@@ -80,12 +80,18 @@ def column_names(fields: dict[str, str]) -> list[str]:
     return names
 
 
-def delivered_rows(delivered: DataFrame, resource_type: str) -> DataFrame:
+def delivered_rows(
+    delivered: DataFrame,
+    resource_type: str,
+    wanted: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The newest delivery of each resource of a type, shaped like its standard silver table.
 
-    Most versions come several times, so it pays to pick first and to parse afterwards.
+    Most versions come several times, so it pays to pick first and to parse afterwards. ``wanted``
+    may drop picked versions in between, where a join on ``resource_id`` shares the pick's shuffle.
     """
-    rows = with_standard_fields(newest(of_type(delivered, resource_type)), resource_type)
+    picked = newest(of_type(delivered, resource_type), ["resource_id"])
+    rows = with_standard_fields(wanted(picked) if wanted else picked, resource_type)
     rows = rows.withColumnRenamed("run_at", "valid_from")
     return rows.select("resource_id", *STANDARD_FIELDS[resource_type], *LINEAGE)
 

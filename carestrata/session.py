@@ -15,6 +15,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+# Parquet's default for the rows that an open file holds in memory.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -71,6 +73,24 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task fill a handful of partitions side by side, instead of sorting its rows first.
+
+    The open files share the memory of a single one. No other thread may write in the session.
+    """
+    files = "spark.sql.maxConcurrentOutputFileWriters"
+    share = _ROW_GROUP_BYTES // int(_DEFAULTS[files])
+    with setting(spark, files, _DEFAULTS[files]), setting(spark, "parquet.block.size", str(share)):
+        yield
+
+
+def outgrows_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark broadcasts small frames, but estimates this one to be too large for that."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return 0 <= frame.sparkSession._jconf.autoBroadcastJoinThreshold() < size
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -43,24 +43,31 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, until the ``scratch_scope`` or application ends.
 
     Unlike ``checkpoint()``, a written table needs one pass, prunes columns when it is read, and
-    tells the optimizer its size, which is what decides whether a join may broadcast it.
+    tells the optimizer its size, which is what decides whether a join may broadcast it. A filter on
+    the ``partition_by`` columns, which should have few values, skips the files of all other rows.
     """
-    return _store(frame, _folder_in(_scope.get(), frame.sparkSession))
+    return _store(frame, _folder_in(_scope.get(), frame.sparkSession), partition_by=partition_by)
 
 
-def materialize_observing(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+def materialize_observing(
+    frame: DataFrame, aggregate: Column, partition_by: list[str] | None = None
+) -> tuple[DataFrame, Any]:
     """``materialize``, and compute one aggregate of the rows in the same pass."""
     seen = Observation()
-    return materialize(frame.observe(seen, aggregate.alias("value"))), seen.get["value"]
+    stored = materialize(frame.observe(seen, aggregate.alias("value")), partition_by)
+    return stored, seen.get["value"]
 
 
-def materialize_counting(frame: DataFrame, only: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counting(
+    frame: DataFrame, only: Column | None = None, partition_by: list[str] | None = None
+) -> tuple[DataFrame, int]:
     """``materialize``, and count in the same pass all rows, or ``only`` those of a condition."""
-    return materialize_observing(frame, F.count("*") if only is None else F.count_if(only))
+    count = F.count("*") if only is None else F.count_if(only)
+    return materialize_observing(frame, count, partition_by)
 
 
 def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -139,8 +146,13 @@ def _dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def _store(frame: DataFrame, folder: TemporaryFolder, compression: str | None = None) -> DataFrame:
-    spark = frame.sparkSession
+def _store(
+    frame: DataFrame,
+    folder: TemporaryFolder,
+    compression: str | None = None,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder.path}/rows"
     with _dropping_shuffles(spark):
-        frame.write.parquet(f"{folder.path}/rows", compression=compression)
-    return spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+        frame.write.parquet(path, partitionBy=partition_by, compression=compression)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.schemas import WRITE, Change, Schema, ddl, no_rows
+from carestrata.session import outgrows_broadcast
 from carestrata.sources.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
@@ -165,14 +166,19 @@ class Table:
         manifest = self.manifest()
         return self._scan(manifest, list(manifest.writes)).drop(_BUCKET)
 
-    def read_for(self, rows: DataFrame) -> DataFrame:
+    def read_for(self, rows: DataFrame, exact: bool = True) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the ``bucket_by`` columns.
 
         Only their buckets are read. Those are folders in a compacted table, and ranges of rows in
         the files of later writes.
+
+        A caller who joins on those columns anyway needs no ``exact`` choice. Keys too many to
+        broadcast spare it neither buckets nor a shuffle, so it then gets all rows.
         """
         manifest = self.manifest()
         keys = rows.select(*manifest.bucket_by)
+        if not exact and outgrows_broadcast(keys):
+            return self._rows(manifest, slice(None))
         wanted = None
         if any(manifest.writes.values()):
             wanted = F.col(_BUCKET).isin(keys.agg(F.collect_set(_bucket(manifest))).first()[0])

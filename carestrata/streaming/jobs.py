@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from carestrata.functions.times import instant
 from carestrata.operators import scd2
 from carestrata.operators.audit import call_windows
 from carestrata.operators.gold import COUNTS
+from carestrata.operators.keyed import first_per_key
 from carestrata.operators.pages import rejected_entries, stage_entries, usable_entries
 from carestrata.operators.silver import delivered_rows, with_standard_fields
 from carestrata.operators.versions import (
@@ -34,8 +36,16 @@ from carestrata.operators.versions import (
     with_content,
 )
 from carestrata.plans import gold
-from carestrata.schemas import HISTORY, RESOURCE, STORED_ROW, VERSION, VERSION_CONTENT, Schema
-from carestrata.session import setting, task_count, together
+from carestrata.schemas import (
+    HISTORY,
+    RESOURCE,
+    STORED_ROW,
+    VERSION,
+    VERSION_CONTENT,
+    WRITE,
+    Schema,
+)
+from carestrata.session import outgrows_broadcast, setting, task_count, together, unsorted_writes
 from carestrata.sources.catalog import Catalog, table_name
 from carestrata.sources.scratch import materialize_counting, scratch_scope
 from carestrata.sources.tables import Table
@@ -59,13 +69,16 @@ def _keyed(*keys: str) -> dict[str, Sequence[str]]:
 def _add_versions(table: Table, rows: DataFrame) -> int:
     """Append the versions that a table of version contents lacks."""
     table.tidy()
-    return table.append(distinct_versions(rows).join(table.read_for(rows), VERSION, "left_anti"))
+    stored = table.read_for(rows, exact=False)
+    return table.append(distinct_versions(rows).join(stored, VERSION, "left_anti"))
 
 
 class StreamJob(ABC):
     """Keeps ``table`` current. The stream's checkpoint lies in the table's own folder."""
 
     table: Table
+    # Columns of the prepared rows by which ``store`` reads only a part of them at a time.
+    batch_partitions: list[str] | None = None
 
     @abstractmethod
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -81,7 +94,9 @@ class StreamJob(ABC):
 
         A cache would do that too, but keep a partition, and so a file, per shuffle partition.
         """
-        rows, count = materialize_counting(self.prepare(batch))
+        prepared, partitions = self.prepare(batch), self.batch_partitions
+        with unsorted_writes(batch.sparkSession) if partitions else nullcontext():
+            rows, count = materialize_counting(prepared, partition_by=partitions)
         if count:
             self.store(rows, batch_id)
 
@@ -130,10 +145,17 @@ class PagesToGold(VersionLog):
     job's later layers, so a catalog must not have both.
     """
 
+    batch_partitions = ["reason", "silver_type"]
+
     def __init__(self, catalog: Catalog) -> None:
         super().__init__(catalog)
         self._catalog = catalog
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        kind = F.col("resource_type")
+        for_silver = F.isnull("reason") & kind.isin(*RESOURCE_TYPES)
+        return super().prepare(batch).withColumn("silver_type", F.when(for_silver, kind))
+
     def store(self, rows: DataFrame, batch_id: int) -> None:
         upserts = (partial(self._upsert_silver, rows, kind) for kind in RESOURCE_TYPES)
         together(rows.sparkSession, partial(super().store, rows, batch_id), *upserts)
@@ -147,14 +169,20 @@ class PagesToGold(VersionLog):
 
     def _upsert_silver(self, rows: DataFrame, resource_type: str) -> int:
         table, key = self._catalog.silver(resource_type), ["resource_id"]
-        entries = as_versions(usable_entries(rows).withColumn("run_at", F.current_timestamp()))
-        ids = of_type(entries, resource_type).select(*key).distinct()
-        stored = table.read().join(ids, key, "left_semi")
-        stored, arrived = (
-            part.withColumn("last_updated", instant("fhir_last_updated"))
-            for part in (stored, delivered_rows(entries, resource_type))
-        )
-        return table.upsert(_newer_than(stored, arrived, key).drop("stored", "last_updated"))
+        own = usable_entries(rows).where(F.col("silver_type") == resource_type)
+        entries = as_versions(own.withColumn("run_at", F.current_timestamp()))
+        written = table.every_write().select(*key, "fhir_last_updated", "record_hash", WRITE)
+        ids = entries.select(*key).distinct()
+        # Only ids that are broadcast keep the rest of the table out of the shuffle.
+        if not outgrows_broadcast(ids):
+            written = written.join(ids, key, "left_semi")
+        stored = first_per_key(written, key, [F.desc(WRITE)])
+
+        def newer(arrived: DataFrame) -> DataFrame:
+            dated = {"last_updated": instant("fhir_last_updated")}
+            return _newer_than(stored.withColumns(dated), arrived.withColumns(dated), key)
+
+        return table.upsert(delivered_rows(entries, resource_type, newer))
 
 
 class SourceTimeHistory(StreamJob):

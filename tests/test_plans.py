@@ -14,6 +14,7 @@ from carestrata.plans import gold as gold_jobs
 from carestrata.plans import silver as silver_jobs
 from carestrata.queries import runs
 from carestrata.sources.extracts import load, load_records
+from carestrata.streaming import jobs
 from tests.helpers import at, executed_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -26,16 +27,16 @@ def shuffles(plan: str) -> int:
 
 @pytest.fixture
 def written_plans(spark, monkeypatch):
-    """Run a job without broadcasts, and return the plan of each frame that it writes."""
+    """Run a job, by default without broadcasts, and return the plan of each frame it writes."""
 
-    def run(job) -> list[str]:
+    def run(job, broadcasts: dict[str, str] = NO_BROADCAST) -> list[str]:
         plans, write = [], DataFrameWriter.parquet
 
         def explain_and_write(writer, path: str, **options) -> None:
             plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
             write(writer, path, **options)
 
-        with settings(spark, FULL_TEXT | NO_BROADCAST), monkeypatch.context() as patch:
+        with settings(spark, FULL_TEXT | broadcasts), monkeypatch.context() as patch:
             patch.setattr(DataFrameWriter, "parquet", explain_and_write)
             job()
         return plans
@@ -92,6 +93,30 @@ def test_the_outcome_of_an_incremental_run_reads_each_silver_write_once(spark, o
     assert shuffles(plan) <= len(writes)
 
 
+def test_each_table_reads_its_own_part_of_a_page_batch(spark, catalog, odd_dir, written_plans):
+    job, landed = jobs.PagesToGold(catalog), load(spark, odd_dir, "landed_pages")
+    encounters = catalog.silver("Encounter")
+
+    def apply(third: int, limit: str) -> list[str]:
+        batch = landed.where(f"pmod(page_number, 3) = {third}")
+        plans = written_plans(lambda: job.apply(batch, third), dict.fromkeys(NO_BROADCAST, limit))
+        return [plan for plan in plans if "resource_json" in plan]
+
+    def comparing_with(table, plans: list[str]) -> str:
+        (plan,) = (plan for plan in plans if scans_of(table, [plan]))
+        return plan
+
+    apply(0, "10m")
+    small, large = apply(1, "10m"), apply(2, "1")
+    for table in (encounters, job.table):
+        assert re.search("BroadcastHashJoin .* LeftSemi", comparing_with(table, small))
+        plan = comparing_with(table, large)
+        assert (len(scans_of(table, [plan])), plan.count("FileScan"), shuffles(plan)) == (2, 3, 2)
+    plan = comparing_with(encounters, large)
+    assert re.search(r"PartitionFilters: \[[^\]]*= Encounter", plan)
+    assert plan.index("parseJson") < plan.index("SortMergeJoin")
+
+
 def test_the_summary_reads_one_column_of_each_record_table(spark, sample_dir):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(gold.patient_summary(**load_records(spark, sample_dir)))

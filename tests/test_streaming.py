@@ -62,6 +62,35 @@ def test_pages_reach_gold_despite_a_stop(spark, catalog):
     assert rows(catalog.gold("patient_summary").read(), "encounter_count") == [(1,)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1", "10m"])
+def test_odd_pages_give_the_same_tables_in_large_and_small_batches(spark, catalog, broadcast_limit):
+    def visit(year: str | None, key: str | None = "e") -> dict:
+        return resource("Encounter", key, year, status=year)
+
+    # Made up for the test: repeats, no id, no time, unusual types, broken and empty pages.
+    batches = [
+        [
+            page("Encounter", bundle(visit("2020"), visit("2020"), visit(None, "f"))),
+            page("Encounter", bundle(visit("2020", None)), 2),
+            page("encounter", bundle(visit("2030"))),
+            page("", bundle(visit("2030"))),
+        ],
+        [],
+        [page("Encounter", bundle(visit("2026"))), page("Patient", "{"), page("Patient", None, 2)],
+        [page("Encounter", bundle(visit("2023"), visit("2026"), visit("2021", "f")))],
+        [page("Encounter", bundle(visit("2023"), visit(None, "f"))), page("Patient", bundle(), 3)],
+    ]
+    job = jobs.PagesToGold(catalog)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for batch_id, pages in enumerate(batches):
+            job.apply(table_of(spark, "landed_pages", *pages), batch_id)
+    detail = catalog.gold("encounter_detail").read()
+    assert rows(detail, "encounter_id", "status") == [("e", "2026"), ("f", "2021")]
+    assert list(catalog.silver("Encounter").manifest().writes.values()) == [2, 1, 1]
+    assert rows(job.table.read(), "resource_type") == [("",), *[("Encounter",)] * 5, ("encounter",)]
+    assert rows(job.rejects.read(), "reason") == [("no_id",), *[("unreadable_page",)] * 2]
+
+
 def test_a_batch_reads_only_the_buckets_of_its_keys(spark, catalog, monkeypatch):
     monkeypatch.setattr(tables, "BUCKETS", 16)
     job = jobs.SilverUpsert(catalog, "Patient")
