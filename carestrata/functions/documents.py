entry_validation: write each entry's JSON once

Symptom: Validating landed pages took far more CPU than parsing them does.
Evidence: One stage held 30 of 31 JVM seconds on 0.02 GB. In its stack samples 40% wrote JSON, 22% read or copied parts of the parsed page and 5% parsed: each resource was written a second time just to test for a leading brace.
Fix: Validation asks whether the resource is an object without writing it, and canonical JSON of an object is written in place instead of from copies. The stored content is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2002 -> 1346 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 115 -> 80 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 459 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -76,6 +76,9 @@ class Part(ABC):
             return F.lit(None).cast(data_type)
         return F.try_variant_get(parent, self.path, data_type)
 
+    def _is_object(self, parent: Column) -> Column:
+        return self._get(parent, "struct<>").isNotNull()
+
 
 Parts = dict[str, Part]
 
@@ -110,7 +113,9 @@ class Canonical(Part):
             kept = F.map_filter(members, lambda name, _: name != self.without)
             return F.to_json(kept)
         value = self._get(parent, "variant")
-        return F.when(~F.is_variant_null(value), F.to_json(value))
+        # An object read as a string is the same JSON, and is not first copied out of its parent.
+        in_place = F.when(self._is_object(parent), self._get(parent, "string"))
+        return in_place.when(~F.is_variant_null(value), F.to_json(value))
 
     def from_python(self, value: object) -> str | None:
         if self.without is None:
@@ -135,6 +140,19 @@ class Integer(Part):
         return int(value) if short and -(2**63) <= int(value) < 2**63 else None
 
 
+class IsObject(Part):
+    """True for an object, none of whose members is read."""
+
+    def arrow_type(self) -> pa.DataType:
+        return pa.bool_()
+
+    def from_variant(self, parent: Column, shielded: Column | None) -> Column:
+        return F.when(self._is_object(parent), True)
+
+    def from_python(self, value: object) -> bool | None:
+        return True if isinstance(value, dict) else None
+
+
 class Count(Part):
     """The number of elements of an array."""
 

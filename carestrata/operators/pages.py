@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import Canonical, Count, Each, Integer, Text, with_document
+from carestrata.functions.documents import (
+    Canonical,
+    Count,
+    Each,
+    Integer,
+    IsObject,
+    Text,
+    with_document,
+)
 from carestrata.functions.text import sha256
 from carestrata.functions.times import instant, utc_day
 from carestrata.operators.keyed import lookup, where_computed
@@ -17,14 +25,16 @@ _BUNDLE = {
     "entry_count": Count("$.entry"),
     "links": Each("$.link", {"relation": Text("$.relation"), "url": Text("$.url")}),
 }
-# Resources stay JSON: they share no schema, and one inferred from a batch would make a resource's
-# text, and so its hash, depend on the resources beside it.
-_ENTRY = {
+_ENTRY_FIELDS = {
     "resource_id": Text("$.resource.id"),
     "fhir_last_updated": Text("$.resource.meta.lastUpdated"),
     "declared_type": Text("$.resource.resourceType"),
-    "resource_json": Canonical("$.resource"),
 }
+# Resources stay JSON: they share no schema, and one inferred from a batch would make a resource's
+# text, and so its hash, depend on the resources beside it.
+_ENTRY = _ENTRY_FIELDS | {"resource_json": Canonical("$.resource")}
+# Writing JSON costs more than parsing it, so a resource is not written again beside its entry.
+_WHOLE_ENTRY = _ENTRY_FIELDS | {"has_resource": IsObject("$.resource"), "content": Canonical("$")}
 
 # What is kept of a page or entry that cannot be used.
 REJECT_COLUMNS = ["source_file", "entry_index", "resource_type", "reason", "content"]
@@ -130,7 +140,7 @@ def validate_entries(pages: DataFrame) -> DataFrame:
     )
     entries = F.posexplode_outer(F.when(F.isnull("page_fault"), F.col("bundle.entries")))
     judged = (
-        _parsed(pages, entries=Each("$.entry", _ENTRY | {"content": Canonical("$")}))
+        _parsed(pages, entries=Each("$.entry", _WHOLE_ENTRY))
         .withColumn("page_fault", page_fault)
         .withColumn("body", F.when(F.isnotnull("page_fault"), F.col("body")))
         .select("*", entries.alias("entry_index", "entry"))
@@ -149,7 +159,7 @@ def validate_entries(pages: DataFrame) -> DataFrame:
 
 def _entry_fault() -> Column:
     return (
-        F.when(~F.left("entry.resource_json", F.lit(1)).eqNullSafe("{"), "no_resource")
+        F.when(F.isnull("entry.has_resource"), "no_resource")
         .when(~F.col("entry.declared_type").eqNullSafe(F.col("resource_type")), "wrong_type")
         .when(F.isnull("entry.resource_id"), "no_id")
         .when(F.isnull("updated_on"), "no_update_time")

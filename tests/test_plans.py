@@ -142,6 +142,11 @@ def test_flattening_parses_each_page_once_without_a_shuffle(spark, sample_dir):
         assert (plan.count("parseJson"), shuffles(plan)) == (1, 0)
 
 
+def test_validation_writes_each_entry_as_json_once(spark, sample_dir):
+    plan = executed_plan(pages.validate_entries(load(spark, sample_dir, "landed_pages")))
+    assert plan.count("StructsToJson") == 1
+
+
 def test_a_dry_run_never_reads_the_stored_json(spark, sample_dir):
     delivered = versions.deliveries(load(spark, sample_dir, "staged_resources"))
     stored = load(spark, sample_dir, "resource_history")

@@ -11,7 +11,7 @@ from carestrata.operators import ingestion
 from carestrata.plans import raw
 from carestrata.sources import landing, servers
 from carestrata.sources.catalog import Catalog
-from tests.helpers import DAY, at, bundle, page, resource, response, rows, table_of
+from tests.helpers import DAY, at, bundle, in_result_order, page, resource, response, rows, table_of
 
 ANA, BEN = resource("Patient", "ana"), resource("Patient", "ben")
 
@@ -89,6 +89,26 @@ def test_every_entry_is_either_valid_or_quarantined(spark, catalog):
     assert outside[:2] == (2, "outside_day") and '"id":"old"' in outside[2]
 
 
+@pytest.mark.parametrize("total", ["1", "1e0"], ids=["usual parser", "exact parser"])
+def test_entries_of_any_shape_keep_their_reason_and_content(spark, catalog, total):
+    # Made up for the test: entries and resources that are no objects, or only look like one.
+    shapes = ['"{}"', "[{}]", "[]", "7", "true", '"null"']
+    reasons = dict.fromkeys([*shapes, "{}", '{"resource":null}'], "no_resource")
+    reasons |= {f'{{"resource":{shape}}}': "no_resource" for shape in shapes}
+    reasons['{"resource":{}}'] = "wrong_type"
+    reasons['{"resource":{"id":null,"note":"é\\n\\"","resourceType":"Patient"}}'] = "no_id"
+    body = f'{{"resourceType":"Bundle","total":{total},"entry":[{",".join(reasons)},null]}}'
+    landed = page("Patient", body)
+    others = page("Patient", None, 2), page("Patient", "{}", 3), page("Patient", bundle(), 4)
+    pages = table_of(spark, "landed_pages", landed, landed, *others)
+
+    valid, quarantine = raw.validate_pages(catalog, pages)
+    expected = [*reasons.items(), (None, "no_resource")] * 2
+    expected += [(None, "unreadable_page"), ("{}", "not_a_bundle")]
+    assert rows(quarantine.read(), "content", "reason") == in_result_order(expected)
+    assert rows(valid.read()) == []
+
+
 def test_searches_follow_next_links_and_fail_alone(spark):
     def first_url(kind: str) -> str:
         bounds = "_lastUpdated=ge2026-03-14&_lastUpdated=lt2026-03-15"
